@@ -63,17 +63,11 @@ def compare_detectors(labeled: DataFrame, detectors: Mapping[str, Detector]) ->
 
 def confusion_at(scores: DataFrame, thresholds: Sequence[float]) -> list[Confusion]:
     """The counts that each of several thresholds on ``sq_dist`` would give, from one pass."""
-    exceeded = " + ".join(["0", *(f"int(sq_dist > {sql_double(threshold)})" for threshold in thresholds)])
-    tiers = scores.groupBy("is_attack", F.expr(exceeded)).count().collect()
-    results = []
-    for threshold in thresholds:
-        needed = sum(other <= threshold for other in thresholds)
-        cells = dict.fromkeys(CONFUSION_COLUMNS, 0)
-        for attack, tier, rows in tiers:
-            flagged_cell, quiet_cell = ("tp", "fn") if attack else ("fp", "tn")
-            cells[flagged_cell if tier >= needed else quiet_cell] += rows
-        results.append(Confusion(**cells))
-    return results
+    above = [F.expr(f"count_if(sq_dist > {sql_double(threshold)})") for threshold in thresholds]
+    classes = {attack: counts for attack, *counts in scores.groupBy("is_attack").agg(F.count("*"), *above).collect()}
+    nothing = [0] * (1 + len(thresholds))
+    (attacks, *detected), (benign, *false_alarms) = classes.get(True, nothing), classes.get(False, nothing)
+    return [Confusion(tp, benign - fp, fp, attacks - tp) for tp, fp in zip(detected, false_alarms)]
 
 
 def metrics_by_service(scores: DataFrame) -> DataFrame:

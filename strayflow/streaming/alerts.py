@@ -51,7 +51,7 @@ class AnomalyBursts(UpsertJob):
     def __init__(self, feed: DataFrame, detector: Detector, folder: str, gap_minutes: int = 10):
         timed = feed.where("started_at IS NOT NULL")
         alerts = score_distinct(timed, detector, ["sensor_id", "started_at"], anomalies_only=True)
-        cell = F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ '0001-01-01', started_at) div {gap_minutes} AS cell")
+        cell = F.expr(f"(started_at - TIMESTAMP_NTZ '0001-01-01') div INTERVAL {gap_minutes} MINUTES AS cell")
         cells = alerts.groupBy("sensor_id", cell).agg(
             F.expr("min(started_at) AS first_started"),
             F.expr("max(started_at) AS last_started"),
