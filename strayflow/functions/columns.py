@@ -24,8 +24,17 @@ def _is_finite(name: str) -> str:
 
 def is_scorable() -> Column:
     """True if none of the row's features is null, NaN or infinite; never null."""
-    checks = [_is_finite(name) if name in _DOUBLE_FEATURES else f"{name} IS NOT NULL" for name in FEATURES]
-    return F.expr(f"coalesce({' AND '.join(checks)}, false)")
+    checks = [f"{name} IS NOT NULL" for name in FEATURES] + [_is_finite(name) for name in _DOUBLE_FEATURES]
+    return F.expr(" AND ".join(checks))
+
+
+def fields_where(condition: Column, fields: Column) -> Column:
+    """In a ``select``, the fields of a struct for only the rows that meet ``condition``.
+
+    Use this instead of a filter on ``~is_scorable()``. Catalyst would push that filter below any renaming of the
+    features, and then derive one constraint for every combination of old and new names.
+    """
+    return F.inline(F.when(condition, F.array(fields)))
 
 
 def null_features() -> Column:

@@ -172,7 +172,7 @@ class ReadyMadeEncoder(Encoder):
         return [F.when(F.size(vector) == self.dims, vector).otherwise(F.array_repeat(F.lit(np.nan), self.dims))]
 
     def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
-        return np.ascontiguousarray(_list_matrix(inputs[0], self.dims))
+        return _list_matrix(inputs[0], self.dims).copy()
 
     def describe(self) -> dict:
         return {"kind": "ready_made", "column": self.column, "dims": self.dims}

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayflow.functions.columns import as_doubles, is_scorable, nonfinite_features, null_features
+from strayflow.functions.columns import as_doubles, fields_where, is_scorable, nonfinite_features, null_features
 from strayflow.operators.categories import text_values
 from strayflow.runtime import local_table
 from strayflow.schema import FEATURES, NUMERIC_FEATURES
@@ -33,7 +33,7 @@ def numeric_feature_name() -> Column:
 def unscorable_connections(rows: DataFrame, identity: Sequence[str] = ("conn_id",)) -> DataFrame:
     """The connections that scoring skips, with the features at fault and the number of their ``copies``."""
     faults = [null_features().alias("null_features"), nonfinite_features().alias("nonfinite_features")]
-    faulty = rows.where(~is_scorable()).select(*identity, *faults)
+    faulty = rows.select(*identity, fields_where(~is_scorable(), F.struct(*faults)))
     return faulty.groupBy(*faulty.columns).agg(F.expr("count(*) AS copies"))
 
 

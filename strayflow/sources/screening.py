@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from strayflow import files
 from strayflow.errors import UnscorableRowsError
-from strayflow.functions.columns import as_json_record, is_scorable
+from strayflow.functions.columns import as_json_record, fields_where, is_scorable
 from strayflow.operators.encoders import Encoder
 from strayflow.runtime import fresh_folder
 from strayflow.sources.stored_table import StoredTable
@@ -24,11 +24,10 @@ _log = logging.getLogger(__name__)
 
 def skipped_record(rows: DataFrame, encoder: Encoder | None = None) -> Column:
     """The ``skipped`` column: null for a scorable row, else the ``reason`` and the whole row as a JSON ``record``."""
-    reason = F.when(~is_scorable(), "faulty_feature")
-    if encoder is not None:
-        reason = reason.when(encoder.has_unseen_value(), "unseen_value")
-    details = F.struct(reason.alias("reason"), as_json_record(rows.columns).alias("record"))
-    return F.when(reason.isNotNull(), details).alias("skipped")
+    record = as_json_record(rows.columns).alias("record")
+    faulty, unseen = (F.struct(F.lit(reason).alias("reason"), record) for reason in ("faulty_feature", "unseen_value"))
+    skipped = F.when(~is_scorable(), faulty)
+    return (skipped.when(encoder.has_unseen_value(), unseen) if encoder else skipped).alias("skipped")
 
 
 @dataclass(frozen=True)
@@ -43,7 +42,7 @@ class Screening:
     def settle(self, marked: DataFrame, input_name: str) -> None:
         """Deal with the rows of a table that has the :func:`skipped_record` column."""
         spark = marked.sparkSession
-        skipped = marked.where("skipped IS NOT NULL").select("skipped.*")
+        skipped = marked.select(fields_where(F.isnotnull("skipped"), F.col("skipped")))
         if self.strict:
             if first := skipped.first():
                 raise UnscorableRowsError(f"{first.reason} in the {input_name} input: {first.record}")
@@ -57,7 +56,7 @@ class Screening:
         """Screen ``rows`` while the block works on them. Strict mode checks before the block starts."""
 
         def screen() -> None:
-            self.settle(rows.where(~is_scorable()).select(skipped_record(rows)), input_name)
+            self.settle(rows.select(skipped_record(rows)), input_name)
 
         if self.strict:
             screen()
