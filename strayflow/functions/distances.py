@@ -10,6 +10,8 @@ depend on the batch, only serves to rule out centres that are clearly not the ne
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 
 _ERROR_PER_SLOT = 32 * float(np.finfo(np.float64).eps)
@@ -36,19 +38,49 @@ def distance_to_each(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return total
 
 
+def _estimate(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's squared length, and what to add to that for about its squared distance to each centre."""
+    offsets = (-2 * centers) @ vectors
+    offsets += np.square(centers).sum(axis=1)[:, None]
+    return np.einsum("sr,sr->r", vectors, vectors), offsets
+
+
+def nearest_in_each(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """:func:`nearest_cluster` for several sets of centres, which share one matrix product."""
+    assignments = []
+    with np.errstate(over="ignore", invalid="ignore"):
+        lengths, all_offsets = _estimate(vectors, np.vstack(center_sets))
+        for centers, offsets in zip(center_sets, _split_like(all_offsets, center_sets)):
+            best = offsets.min(axis=0)
+            contenders = offsets <= best + _ERROR_PER_SLOT * len(vectors) * (2 * lengths + best)
+            numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
+            # Where there is one contender, the sum of the contenders' numbers is the answer, and far cheaper than argmax.
+            clusters = (contenders * numbers[:, None]).sum(axis=0, dtype=numbers.dtype).astype(np.intp)
+            close_calls = np.flatnonzero(contenders.sum(axis=0, dtype=numbers.dtype) != 1)
+            if len(close_calls):
+                clusters[close_calls] = distance_to_each(vectors[:, close_calls], centers).argmin(axis=0)
+            assignments.append(clusters)
+    return assignments
+
+
+def _split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return np.split(stacked, np.cumsum([len(centers) for centers in center_sets])[:-1])
+
+
 def nearest_cluster(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     """The number of each row's nearest centre; the lowest number wins a tie."""
+    return nearest_in_each(vectors, [centers])[0]
+
+
+def rough_distance(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """About each row's squared distance to the nearest centre, as a sampling weight. It is 0 only on a centre."""
     with np.errstate(over="ignore", invalid="ignore"):
-        estimates = (-2 * centers) @ vectors
-        estimates += np.square(centers).sum(axis=1)[:, None]
-        best = estimates.min(axis=0)
-        error = _ERROR_PER_SLOT * len(vectors) * (2 * np.einsum("sr,sr->r", vectors, vectors) + best)
-        contenders = estimates <= best + error
-    clusters = contenders.argmax(axis=0)
-    close_calls = np.flatnonzero(contenders.sum(axis=0) != 1)
-    if len(close_calls):
-        clusters[close_calls] = distance_to_each(vectors[:, close_calls], centers).argmin(axis=0)
-    return clusters
+        lengths, offsets = _estimate(vectors, centers)
+        distances = lengths + offsets.min(axis=0)
+        doubtful = np.flatnonzero(~(distances > _ERROR_PER_SLOT * len(vectors) * lengths))
+    if len(doubtful):
+        distances[doubtful] = assign(vectors.take(doubtful, axis=1), centers)[1]
+    return distances
 
 
 def assign(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -63,6 +95,13 @@ def sum_by_cluster(vectors: np.ndarray, clusters: np.ndarray, cluster_count: int
     return membership.astype(np.float64) @ vectors.T
 
 
+def count_and_sum(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+    """For each set, one line per centre: the number of vectors nearest to it, followed by their sum."""
+    assignments = zip(nearest_in_each(vectors, center_sets), center_sets)
+    membership = np.vstack([clusters == np.arange(len(centers))[:, None] for clusters, centers in assignments], dtype=float)
+    return _split_like(np.column_stack([membership.sum(axis=1), membership @ vectors.T]), center_sets)
+
+
 def means_or_previous(sums: np.ndarray, counts: np.ndarray, previous: np.ndarray) -> np.ndarray:
     """Move each centre to the mean of its vectors; a centre without vectors stays where it is."""
     return np.divide(sums, counts[:, None], out=previous.copy(), where=counts[:, None] > 0)

@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from strayflow.functions.distances import assign, means_or_previous, nearest_cluster, sum_by_cluster
+from strayflow.functions.distances import assign, count_and_sum, means_or_previous, rough_distance
 from strayflow.functions.draws import DEFAULT_SEED
 from strayflow.functions.small_kmeans import cluster_points
 from strayflow.operators.training_set import Parts, TrainingSet, covers
@@ -109,11 +109,9 @@ def _cluster_sums(
     vectors: TrainingSet, fits: Sequence[Fit], center_sets: Mapping[int, np.ndarray]
 ) -> dict[int, ClusterSums]:
     def measure(block: Block):
-        for number, centers in center_sets.items():
-            if covers(fits[number].parts, block.part):
-                clusters = nearest_cluster(block.vectors, centers)
-                counts = np.bincount(clusters, minlength=len(centers))
-                yield number, np.column_stack([counts, sum_by_cluster(block.vectors, clusters, len(centers))])
+        learners = [number for number in center_sets if covers(fits[number].parts, block.part)]
+        if learners:
+            yield from zip(learners, count_and_sum(block.vectors, [center_sets[number] for number in learners]))
 
     return {number: ClusterSums(table[:, 0], table[:, 1:]) for number, table in vectors.aggregate(measure).items()}
 
@@ -181,7 +179,8 @@ def _draw(
         for number, points in candidates.items():
             if covers(fits[number].parts, block.part):
                 random = np.random.default_rng([fits[number].settings.seed, step, block.block_id])
-                priorities = (assign(block.vectors, points)[1] if step else 1.0) / random.exponential(size=row_count)
+                weights = rough_distance(block.vectors, points) if step else 1.0
+                priorities = weights / random.exponential(size=row_count)
                 best = np.argpartition(-priorities, min(most, row_count) - 1)[:most]
                 best = best[priorities[best] > 0]
                 if len(best):

@@ -6,7 +6,6 @@ is: large groups share distributed passes, like the fits of a sweep.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -23,7 +22,7 @@ from strayflow.operators.quantiles import grouped_quantiles
 from strayflow.operators.training import DEFAULT_QUANTILE
 from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.operators.vector_blocks import BLOCK_COLUMNS, pack_blocks, unpack_blocks
-from strayflow.runtime import cached, local_table, materialize
+from strayflow.runtime import local_table, materialize
 
 # A group of up to this many rows (28 MB of hashed vectors) is fitted inside one task.
 SMALL_GROUP_ROWS = 50_000
@@ -52,11 +51,9 @@ def train_per_group(
         centers = materialize(centers)
 
         uncalibrated = centers.selectExpr("*", "double('inf') AS threshold")
-        with cached(_score_blocks(vectors.blocks, uncalibrated, encoder.dims)) as scores:
-            detectors = centers.join(grouped_quantiles(scores, ["part"], "sq_dist", [quantile]), "part")
-            return materialize(
-                detectors.selectExpr(f"part AS {by}", "total_rows AS train_rows", "centers", "value AS threshold")
-            )
+        scores = materialize(_score_blocks(vectors.blocks, uncalibrated, encoder.dims).drop("is_anomaly"))
+    detectors = centers.join(grouped_quantiles(scores, ["part"], "sq_dist", [quantile]), "part")
+    return materialize(detectors.selectExpr(f"part AS {by}", "total_rows AS train_rows", "centers", "value AS threshold"))
 
 
 def score_per_group(rows: DataFrame, by: str, detectors: DataFrame, encoder: Encoder | None = None) -> DataFrame:
@@ -77,11 +74,12 @@ def _fit_small_groups(blocks: DataFrame, dims: int, kmeans: KMeansSettings) -> D
 
 def _fit_large_groups(vectors: TrainingSet, groups: DataFrame, kmeans: KMeansSettings) -> Iterator[DataFrame]:
     """Fit a bounded number of groups at a time, and put each turn's centres away before the next."""
-    names = (row.part for row in groups.toLocalIterator())
-    while turn := list(itertools.islice(names, FITS_PER_PASS)):
+    remaining = groups
+    while turn := [row.part for row in remaining.orderBy("part").take(FITS_PER_PASS)]:
         center_sets = fit_many(vectors, [Fit(kmeans, {name}) for name in turn])
         fitted = [(name, centers.tolist()) for name, centers in zip(turn, center_sets)]
         yield materialize(local_table(groups.sparkSession, fitted, _CENTERS_SCHEMA))
+        remaining = groups.where(F.col("part") > turn[-1])
 
 
 def _score_blocks(blocks: DataFrame, models: DataFrame, dims: int) -> DataFrame:

@@ -33,7 +33,8 @@ def numeric_feature_name() -> Column:
 def unscorable_connections(rows: DataFrame, identity: Sequence[str] = ("conn_id",)) -> DataFrame:
     """The connections that scoring skips, with the features at fault and the number of their ``copies``."""
     faults = [null_features().alias("null_features"), nonfinite_features().alias("nonfinite_features")]
-    faulty = rows.select(*identity, fields_where(~is_scorable(), F.struct(*faults)))
+    faulty = rows.selectExpr(*identity, *FEATURES).select(fields_where(~is_scorable(), F.struct("*")))
+    faulty = faulty.select(*identity, *faults)
     return faulty.groupBy(*faulty.columns).agg(F.expr("count(*) AS copies"))
 
 

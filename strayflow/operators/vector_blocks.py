@@ -1,8 +1,8 @@
 """Vectors packed into blocks of a few thousand rows, the form in which training reads them again and again.
 
-A block is one DataFrame row. It crosses between the JVM and NumPy as a single buffer instead of value by value, and
-stores slots that hold only small whole numbers (token counts, 0/1 marks) in one byte each, without loss. All rows of a
-block belong to one *part*, such as a fold, a week or a service, so picking parts is a filter on blocks.
+A block is one DataFrame row, so it crosses between the JVM and NumPy as a single buffer instead of value by value.
+Each slot is stored in the smallest form that loses nothing, which brings a 560-byte hashed vector down to about 50
+bytes. All rows of a block belong to one *part*, such as a fold, a week or a service, so picking parts is a filter.
 """
 
 from __future__ import annotations
@@ -26,6 +26,10 @@ BLOCK_ROWS = 2_500
 
 _BLOCK_SCHEMA = "part string, block_id bigint, row_count bigint, payload binary"
 
+# The forms that a slot can be stored in, as (type, scale): 0/1 marks, small counts, whole percents, whole numbers
+# below 2^24, and anything else.
+_SLOT_FORMS = ((np.bool_, 1), (np.uint8, 1), (np.uint8, 100), (np.float32, 1), (np.float64, 1))
+
 
 class Block(NamedTuple):
     """An unpacked block. ``extras`` holds the columns that follow :data:`BLOCK_COLUMNS`, as Arrow scalars."""
@@ -78,20 +82,32 @@ def _block_rows(parts: pa.Array, scorable: np.ndarray) -> Iterator[tuple[str, np
 
 
 def _pack(vectors: np.ndarray) -> bytes:
-    """Lay out which slots fit in a byte, then those slots, then the others as doubles."""
-    with np.errstate(invalid="ignore"):
-        as_bytes = vectors.astype(np.uint8)
-    narrow = (as_bytes == vectors).all(axis=1)
-    return narrow.tobytes() + as_bytes[narrow].tobytes() + vectors[~narrow].tobytes()
+    """Lay out each slot's form, and then the slots of one form after another."""
+    forms = np.empty(len(vectors), dtype=np.uint8)
+    waiting, sections = np.arange(len(vectors)), []
+    for form, (kind, scale) in enumerate(_SLOT_FORMS):
+        with np.errstate(invalid="ignore", over="ignore"):
+            stored = (np.rint(vectors * scale) if scale > 1 else vectors).astype(kind)
+        exact = ((stored / scale if scale > 1 else stored) == vectors).all(axis=1)
+        sections.append(np.packbits(stored[exact]) if kind is np.bool_ else stored[exact])
+        forms[waiting[exact]] = form
+        waiting, vectors = waiting[~exact], vectors[~exact]
+    return b"".join(section.tobytes() for section in [forms, *sections])
 
 
 def _unpack(payload: pa.Buffer, dims: int, row_count: int) -> np.ndarray:
-    data = np.frombuffer(payload, np.uint8)
-    narrow = data[:dims].view(bool)
-    boundary = dims + narrow.sum() * row_count
+    forms, offset = np.frombuffer(payload, np.uint8, dims), dims
     vectors = np.empty((dims, row_count))
-    vectors[narrow] = data[dims:boundary].reshape(-1, row_count)
-    vectors[~narrow] = data[boundary:].view(np.float64).reshape(-1, row_count)
+    for form, (kind, scale) in enumerate(_SLOT_FORMS):
+        slots = np.flatnonzero(forms == form)
+        cells = len(slots) * row_count
+        if kind is np.bool_:
+            section = np.frombuffer(payload, np.uint8, (cells + 7) // 8, offset)
+            stored = np.unpackbits(section, count=cells)
+        else:
+            section = stored = np.frombuffer(payload, kind, cells, offset)
+        vectors[slots] = (stored / scale if scale > 1 else stored).reshape(-1, row_count)
+        offset += section.nbytes
     return vectors
 
 

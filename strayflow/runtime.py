@@ -77,10 +77,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a table that is small by nature, failing instead of truncating if it has over ``limit`` rows."""
-    head = rows.limit(limit + 1).toArrow()
-    if head.num_rows > limit:
+    head = rows.take(limit + 1)
+    if len(head) > limit:
         raise TooManyRowsError(f"more than {limit} {what}")
-    return [Row(**fields) for fields in head.to_pylist()]
+    return head
 
 
 def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

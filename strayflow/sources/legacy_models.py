@@ -7,7 +7,7 @@ does not record its Spark version; the caller has to know it.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Row, SparkSession
 
 from strayflow import files
 from strayflow.errors import UnsoundModelError
@@ -38,7 +38,7 @@ def load_legacy_detector(
     return sound_detector(str(folder), metadata_json, centers, threshold_text, encoder)
 
 
-def _coordinates(point: dict) -> list[float]:
+def _coordinates(point: Row) -> list[float]:
     if point["indices"] is None:
         return point["values"]
     filled = dict(zip(point["indices"], point["values"]))

@@ -44,7 +44,7 @@ class ModelCatalog:
     def uncalibrated(self, name: str) -> Detector:
         """Only the centres of the named model, for work that needs no threshold or finds a new one."""
         stored = self.model_centers.where(F.col("model_name") == name).selectExpr("cluster_no", "center")
-        centers = collect_bounded(stored, _MAX_ROWS, "centres")
+        centers = collect_bounded(stored.coalesce(1), _MAX_ROWS, "centres")
         if defect := center_defect(centers, len(centers), HashedEncoder().dims):
             raise UnsoundModelError(f"model {name!r} is not sound: {defect}")
         return Detector([center for _, center in sorted(centers)])
@@ -81,7 +81,7 @@ class ModelCatalog:
     @staticmethod
     def _fetch(parts: DataFrame) -> tuple[list[Row], dict[str, list]]:
         models, centers = [], defaultdict(list)
-        for row in collect_bounded(parts, _MAX_ROWS, "saved models and centres"):
+        for row in collect_bounded(parts.coalesce(1), _MAX_ROWS, "saved models and centres"):
             if row.cluster_no is None:
                 models.append(row)
             else:

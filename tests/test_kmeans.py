@@ -17,6 +17,7 @@ from strayflow.operators.per_group import score_per_group, train_per_group
 from strayflow.operators.training import Calibration, train_detector
 from strayflow.operators.training_set import training_set
 from strayflow.operators.tuning import elbow_depths, sweep
+from strayflow.operators.vector_blocks import pack_blocks, unpack_blocks
 from strayflow.runtime import local_table
 from tests.support import brute_force
 from tests.support.records import frame, traffic
@@ -38,6 +39,15 @@ def cloud(count=2000):
     return np.random.default_rng(2).lognormal(size=(count, 2))
 
 
+def test_blocks_give_back_exactly_the_vectors_that_went_in(spark):
+    slots = [[0, 1, 1], [0, 2, 255], [0.07, 0.29, 2.55], [256, -1, 2**24], [0.071, 2**24 + 1, -1e308], [5e-324, 0, 1]]
+    points = np.tile(np.array(slots).T, (901, 1))
+    blocks = pack_blocks(table(spark, points).coalesce(1), ReadyMadeEncoder("point", 6)).toArrow()
+    unpacked = [block.vectors for block in unpack_blocks(blocks.to_batches(), 6)]
+    np.testing.assert_array_equal(np.hstack(unpacked).T, points)
+    assert len(unpacked) == 2 and blocks["payload"].nbytes < points.nbytes / 2
+
+
 def test_planted_clusters_of_very_different_sizes_are_found(spark):
     with training_set(table(spark, blobs()), PLANE) as vectors:
         centers = fit_centers(vectors)

@@ -40,15 +40,15 @@ def test_only_the_needed_columns_are_read(plan_of, query, columns):
     assert f"ReadSchema: struct<{columns}>" in plan_of(query)
 
 
-@pytest.mark.parametrize(
-    "query", [intake.check_capture_widths, evaluation.metrics_by_service, monitoring.worst_anomalies_per_sensor]
-)
+@pytest.mark.parametrize("query", [intake.check_capture_widths, evaluation.metrics_by_service])
 def test_reports_read_their_table_once(plan_of, query):
     assert plan_of(query).count("FileScan") == 1
 
 
-def test_the_worst_anomalies_are_limited_before_the_shuffle(plan_of):
-    assert re.search("WindowGroupLimit .* Partial", plan_of(monitoring.worst_anomalies_per_sensor))
+def test_the_worst_anomalies_are_scored_once_and_limited_before_the_shuffle(plan_of):
+    plan = plan_of(monitoring.worst_anomalies_per_sensor)
+    assert re.search("WindowGroupLimit .* Partial", plan)
+    assert "MapInArrow" not in plan and "live_connections" not in plan
 
 
 @pytest.mark.parametrize(
