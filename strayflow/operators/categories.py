@@ -16,7 +16,7 @@ from strayflow.functions.hashing import token_buckets, tokenize
 from strayflow.operators.encoders import OneHotEncoder
 from strayflow.operators.joins import lookup_join
 from strayflow.operators.running_totals import running_totals
-from strayflow.runtime import collect_bounded, local_table, materialize
+from strayflow.runtime import collect_bounded, local_table, map_batches, materialize
 from strayflow.schema import HASH_BUCKETS, TEXT_FEATURES
 
 # Every value is a slot of every one-hot centre. Past this many, hashing is the encoding to use.
@@ -92,7 +92,7 @@ def tokenize_values(rows: DataFrame) -> DataFrame:
             yield batch.append_column("tokens", tokens).append_column("buckets", pa.array(buckets, pa.list_(pa.int32())))
 
     schema = "feature string, value string, row_count bigint, tokens array<string>, buckets array<int>"
-    return value_counts(rows).mapInArrow(add_tokens, schema)
+    return map_batches(value_counts(rows), add_tokens, schema)
 
 
 def bucket_collisions(rows: DataFrame) -> DataFrame:

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from strayflow.functions.columns import is_scorable, sql_double
 from strayflow.functions.metrics import ratio
+from strayflow.operators.categories import text_values
+from strayflow.operators.profiling import numeric_values
 from strayflow.operators.quantiles import order_statistics
 from strayflow.operators.running_totals import running_totals
 from strayflow.runtime import cached, local_table
-from strayflow.schema import FEATURES, TEXT_FEATURES
+from strayflow.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 
 _SCORE_BINS = 10
 _SMALLEST_SHARE = 0.0001
@@ -22,20 +24,23 @@ def feature_drift(training: DataFrame, live: DataFrame) -> DataFrame:
     """Per feature, an exact ``distance`` from 0 to 1 between the scorable rows of two tables.
 
     Numbers get the Kolmogorov-Smirnov statistic and texts the total variation distance. It is null if a table has no
-    scorable row. Each table is read once, and only its counts per distinct value are sorted.
+    scorable row. Only the counts per distinct value are shuffled and sorted.
     """
-    counts = (
-        _feature_values(training, is_live=False)
-        .unionByName(_feature_values(live, is_live=True))
-        .groupBy("feature_no", "number", "text")
-        .agg(F.expr("count_if(NOT is_live) AS trained"), F.expr("count_if(is_live) AS live"))
-    )
-    totals = running_totals(counts, ["number", "text"], ["trained", "live"], by=["feature_no"])
-    distances = totals.groupBy("feature_no").agg(
+    both = training.selectExpr(*FEATURES, "false AS is_live").union(live.selectExpr(*FEATURES, "true AS is_live"))
+    both = both.where(is_scorable())
+    tally = [F.expr("count_if(NOT is_live) AS trained"), F.expr("count_if(is_live) AS live")]
+    # Numbers are counted apart from texts, and named afterwards, because fixed-width keys aggregate twice as fast.
+    numbers = numeric_values(both, ["is_live"]).groupBy("feature_no", "value").agg(*tally)
+    names = f"array({', '.join(map(repr, NUMERIC_FEATURES))})"
+    numbers = numbers.selectExpr(f"{names}[feature_no] AS feature", "value AS number", "trained", "live")
+    texts = text_values(both, ["is_live"]).groupBy("feature", "value").agg(*tally)
+    counts = numbers.unionByName(texts, allowMissingColumns=True)
+    totals = running_totals(counts, ["number", "value"], ["trained", "live"], by=["feature"])
+    distances = totals.groupBy("feature").agg(
         F.expr("max(abs(try_divide(trained_so_far, trained_total) - try_divide(live_so_far, live_total))) AS ks"),
         F.expr("sum(abs(try_divide(trained, trained_total) - try_divide(live, live_total))) / 2 AS total_variation"),
     )
-    found = {FEATURES[row.feature_no]: row.asDict() for row in distances.collect()}
+    found = {row.feature: row.asDict() for row in distances.collect()}
     measures = {name: "total_variation" if name in TEXT_FEATURES else "ks" for name in FEATURES}
     return local_table(
         training.sparkSession,
@@ -44,13 +49,6 @@ def feature_drift(training: DataFrame, live: DataFrame) -> DataFrame:
     )
 
 
-def _feature_values(rows: DataFrame, is_live: bool) -> DataFrame:
-    numbers = ", ".join("0D" if name in TEXT_FEATURES else f"double({name})" for name in FEATURES)
-    texts = " ".join(f"WHEN {FEATURES.index(name)} THEN {name}" for name in TEXT_FEATURES)
-    cells = rows.where(is_scorable()).selectExpr(*TEXT_FEATURES, f"posexplode(array({numbers})) AS (feature_no, number)")
-    return cells.selectExpr("feature_no", "number", f"CASE feature_no {texts} ELSE '' END AS text", f"{is_live} AS is_live")
-
-
 def score_drift(training_scores: DataFrame, live_scores: DataFrame, period: str) -> DataFrame:
     """Per value of the ``period`` column: ``scored_rows``, ``anomaly_rate`` and ``psi``.
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strayflow.operators.encoders import Encoder
+from strayflow.runtime import map_batches
 
 Keep = Sequence[str | Column]
 
@@ -89,7 +90,7 @@ def map_vectors(
                 positions = np.flatnonzero(~batch.scorable)
                 yield output(batch, positions, [pa.nulls(len(positions), kind) for kind in added_types])
 
-    return pruned.mapInArrow(apply, StructType(kept_schema.fields + added_schema.fields))
+    return map_batches(pruned, apply, StructType(kept_schema.fields + added_schema.fields))
 
 
 def _first_copies(batch: pa.RecordBatch) -> pa.RecordBatch:

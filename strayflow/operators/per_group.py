@@ -22,7 +22,7 @@ from strayflow.operators.quantiles import grouped_quantiles
 from strayflow.operators.training import DEFAULT_QUANTILE
 from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.operators.vector_blocks import BLOCK_COLUMNS, pack_blocks, unpack_blocks
-from strayflow.runtime import local_table, materialize
+from strayflow.runtime import local_table, map_batches, materialize
 
 # A group of up to this many rows (28 MB of hashed vectors) is fitted inside one task.
 SMALL_GROUP_ROWS = 50_000
@@ -96,4 +96,4 @@ def _score_blocks(blocks: DataFrame, models: DataFrame, dims: int) -> DataFrame:
 
     paired = lookup_join(blocks, models, ["part"], hot_key_rows=_HOT_GROUP_BLOCKS)
     schema = "part string, sq_dist double, is_anomaly boolean"
-    return paired.select(*BLOCK_COLUMNS, "centers", "threshold").mapInArrow(score_task, schema)
+    return map_batches(paired.select(*BLOCK_COLUMNS, "centers", "threshold"), score_task, schema)

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.functions.columns import as_doubles, fields_where, is_scorable, nonfinite_features, null_features
-from strayflow.operators.categories import text_values
 from strayflow.runtime import local_table
 from strayflow.schema import FEATURES, NUMERIC_FEATURES
 
-_FINITE_VALUE = "IF(abs(value) < double('inf'), value, NULL)"
-
 # 2^14 registers estimate a distinct count to about 0.8%.
 _HLL_LOG_REGISTERS = 14
-# The rank of an estimated quantile is off by at most 1/2000 of the values.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size holds about 200 kB and errs by less than 0.04% in rank.
+_KLL_SIZE = 8_192
+
+
+def _finite_or_null(name: str) -> str:
+    return f"IF(abs(double({name})) < double('inf'), {name}, NULL)"
 
 
 def numeric_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -25,11 +26,6 @@ def numeric_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return rows.select(*keep, F.posexplode(as_doubles(NUMERIC_FEATURES)).alias("feature_no", "value"))
 
 
-def numeric_feature_name() -> Column:
-    """The ``feature`` column for a ``feature_no`` of :func:`numeric_values`."""
-    return F.expr(f"array({', '.join(map(repr, NUMERIC_FEATURES))})[feature_no] AS feature")
-
-
 def unscorable_connections(rows: DataFrame, identity: Sequence[str] = ("conn_id",)) -> DataFrame:
     """The connections that scoring skips, with the features at fault and the number of their ``copies``."""
     faults = [null_features().alias("null_features"), nonfinite_features().alias("nonfinite_features")]
@@ -43,7 +39,7 @@ def profile_numeric_features(rows: DataFrame) -> DataFrame:
 
     ``variance_share`` is the feature's part of the summed variances, and so of the typical unscaled distance.
     """
-    values = numeric_values(rows).selectExpr("*", f"{_FINITE_VALUE} AS finite")
+    values = numeric_values(rows).selectExpr("*", f"{_finite_or_null('value')} AS finite")
     measured = values.groupBy("feature_no").agg(
         F.expr("count(*) - count(value)"),
         F.expr("count(value) - count(finite)"),
@@ -69,21 +65,16 @@ def sketch_features(rows: DataFrame) -> DataFrame:
 
     One pass with fixed-size sketches: what is shuffled does not grow with the table.
     """
-    counts = [
-        F.expr("count(*) AS value_count"),
-        F.expr(f"hll_sketch_estimate(hll_sketch_agg(xxhash64(value), {_HLL_LOG_REGISTERS})) AS distinct_values"),
-    ]
-    numbers = (
-        numeric_values(rows)
-        .where("abs(value) < double('inf')")
-        .groupBy("feature_no")
-        .agg(*counts, F.expr(f"percentile_approx(value, array(0.5, 0.99), {_QUANTILE_ACCURACY}) AS cuts"))
-        .select(numeric_feature_name(), "value_count", "distinct_values", F.expr("cuts[0] p50"), F.expr("cuts[1] p99"))
-    )
-    texts = text_values(rows).groupBy("feature").agg(*counts)
-    found = {row.feature: row for row in numbers.unionByName(texts, allowMissingColumns=True).collect()}
+    usable = rows.selectExpr(*TEXT_FEATURES, *(f"{_finite_or_null(name)} AS {name}" for name in NUMERIC_FEATURES))
+    sketched = usable.selectExpr(*map(_sketch_summary, FEATURES)).first()
     return local_table(
         rows.sparkSession,
-        [found.get(name, (name, 0, 0, None, None)) for name in FEATURES],
+        [(name, count, distinct, *(cuts or (None, None))) for name, (count, distinct, cuts) in zip(FEATURES, sketched)],
         "feature string, value_count bigint, distinct_values bigint, p50 double, p99 double",
     )
+
+
+def _sketch_summary(name: str) -> str:
+    distinct = f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_HLL_LOG_REGISTERS}))"
+    cuts = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(double({name}), {_KLL_SIZE}), array(0.5D, 0.99D))"
+    return f"struct(count({name}), {distinct}, IF(count({name}) > 0, {'NULL' if name in TEXT_FEATURES else cuts}, NULL))"

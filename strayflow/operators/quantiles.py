@@ -64,8 +64,7 @@ def lower_quantiles(rows: DataFrame, column: str, quantiles: Sequence[float]) ->
 def order_statistics(rows: DataFrame, column: str, ranks_for: Callable[[int], Sequence[int]]) -> list[OrderStatistic]:
     """The values at the ranks ``ranks_for(n)`` among a column's ``n`` values; an empty list if ``n`` is 0."""
     values = rows.selectExpr(f"double({column}) AS value").where("value IS NOT NULL")
-    cell_summary = [F.expr("count(*) AS inside"), F.expr("min(value) AS low"), F.expr("max(value) AS high")]
-    ranges = _line_up(values.groupBy(F.expr(_BAND)).agg(*cell_summary).collect(), below=0)
+    ranges = _line_up(_summarize_cells(values, [F.expr(_BAND)]).collect(), below=0)
     if not ranges:
         return []
     total = ranges[-1].below + ranges[-1].inside
@@ -78,7 +77,7 @@ def order_statistics(rows: DataFrame, column: str, ranks_for: Callable[[int], Se
         if not unresolved:
             return [OrderStatistic(span.low, total - span.below - span.inside, total) for span in found]
         cell = F.expr(f"CASE {' '.join(map(_cell_case, unresolved))} END").alias("cell")
-        cells = values.select("value", cell).where("cell IS NOT NULL").groupBy("cell").agg(*cell_summary).collect()
+        cells = _summarize_cells(values.select("value", cell).where("cell IS NOT NULL"), ["cell"]).collect()
         finer = {span for span in found if span not in unresolved}
         for span in unresolved:
             finer.update(_line_up((row for row in cells if row.cell.below == span.below), span.below))
@@ -103,38 +102,33 @@ def _cell_case(span: _Range) -> str:
     return f"WHEN value >= {low} AND value <= {high} THEN named_struct('below', {span.below}L, 'cell', {cell})"
 
 
-def grouped_quantiles(
-    rows: DataFrame, by: Sequence[str], column: str, quantiles: Sequence[float], weight: str = "1"
-) -> DataFrame:
+def grouped_quantiles(rows: DataFrame, by: Sequence[str], column: str, quantiles: Sequence[float]) -> DataFrame:
     """Exact quantiles for any number of groups of any size. Nothing is collected.
 
     Returns the ``by`` columns, which must not be null, then ``quantile``, ``value``, ``rows_above`` and ``total_rows``.
-    ``weight`` says how many rows each input row stands for.
     """
     _check(quantiles)
-    points = rows.selectExpr(*by, f"double({column}) AS value", f"bigint({weight}) AS weight")
-    points = points.where("value IS NOT NULL").selectExpr("*", f"{_BAND} AS band")
+    points = rows.selectExpr(*by, f"double({column}) AS value").where("value IS NOT NULL")
+    points = points.selectExpr("*", f"{_BAND} AS band")
     group = f"PARTITION BY {', '.join(by)}"
-    ranges = materialize(
-        _summarize_cells(points, [*by, "band"])
-        .selectExpr(
-            "*", f"sum(inside) OVER ({group}) AS total_rows", f"sum(inside) OVER ({group} ORDER BY low) - inside AS below"
-        )
-        .selectExpr("*", f"explode(array({', '.join(map(sql_double, dict.fromkeys(quantiles)))})) AS quantile")
-        .transform(_holding_the_rank)
+    bands = _summarize_cells(points, [*by, "band"]).selectExpr(
+        "*", f"sum(inside) OVER ({group}) AS total_rows", f"sum(inside) OVER ({group} ORDER BY low) - inside AS below"
     )
+    wanted = f"explode(array({', '.join(map(sql_double, dict.fromkeys(quantiles)))})) AS quantile"
+    ranges = materialize(_holding_the_rank(bands.selectExpr("*", wanted)))
     while not ranges.where(_is_crowded()).isEmpty():
         ranges = materialize(_narrow(points, ranges, by))
-    resolved = _narrow(points, ranges, by)
-    return resolved.selectExpr(*by, "quantile", "low AS value", "total_rows - below - inside AS rows_above", "total_rows")
+    return _narrow(points, ranges, by).selectExpr(
+        *by, "quantile", "low AS value", "total_rows - below - inside AS rows_above", "total_rows"
+    )
 
 
 def _is_crowded() -> str:
-    return f"low < high AND entries > {MAX_CELLS}"
+    return f"low < high AND inside > {MAX_CELLS}"
 
 
 def _summarize_cells(points: DataFrame, keys: Sequence) -> DataFrame:
-    summary = ["sum(weight) AS inside", "count(*) AS entries", "min(value) AS low", "max(value) AS high"]
+    summary = ["count(*) AS inside", "min(value) AS low", "max(value) AS high"]
     return points.groupBy(*keys).agg(*map(F.expr, summary))
 
 

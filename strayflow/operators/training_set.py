@@ -18,7 +18,7 @@ from strayflow.operators.detector import SCORE_COLUMNS, Detector
 from strayflow.operators.encoders import Encoder, StandardizedEncoder
 from strayflow.operators.encoding import Keep
 from strayflow.operators.vector_blocks import BLOCK_COLUMNS, Block, pack_blocks, unpack_blocks
-from strayflow.runtime import cached, collect_bounded
+from strayflow.runtime import cached, collect_bounded, map_batches
 
 # The parts that a model applies to; None stands for all of them.
 Parts = Collection[str] | None
@@ -96,7 +96,7 @@ class TrainingSet:
                         numbers = np.full(block.vectors.shape[1], number, dtype=np.int32)
                         yield pa.record_batch([numbers, *detector.score_vectors(block.vectors), *kept], names)
 
-        return self.blocks.mapInArrow(score_task, schema)
+        return map_batches(self.blocks, score_task, schema)
 
     def standardized(self) -> TrainingSet:
         """A view in which every slot has mean 0 and sample deviation 1, or is 0 if it was constant."""

@@ -20,6 +20,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from strayflow.operators.encoders import Encoder
 from strayflow.operators.encoding import Keep, encoder_input, vector_batches
+from strayflow.runtime import map_batches
 
 BLOCK_COLUMNS = ("part", "block_id", "row_count", "payload")
 BLOCK_ROWS = 2_500
@@ -67,7 +68,7 @@ def pack_blocks(rows: DataFrame, encoder: Encoder, part: Column | None = None, k
             columns += [pa.ListArray.from_arrays(offsets, column.take(order)) for column in kept]
             yield pa.record_batch(columns, names)
 
-    return pruned.mapInArrow(pack, schema)
+    return map_batches(pruned, pack, schema)
 
 
 def _block_rows(parts: pa.Array, scorable: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:

@@ -1,4 +1,4 @@
-"""Where intermediate results live, and how small results enter and leave Spark."""
+"""Where intermediate results live, and how data passes between Spark and Python."""
 
 from __future__ import annotations
 
@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from strayflow import files
 from strayflow.errors import StrayflowError, TooManyRowsError
 
+# How much output an Arrow step holds back before it sends any.
+HELD_OUTPUT_BYTES = 128 * 1024 * 1024
+
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
@@ -90,6 +93,29 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def map_batches(
+    rows: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for a step whose output grows with its input. The output is sent in a few large bursts.
+
+    The JVM feeds a Python worker for as long as it accepts input, and reads only then. A worker that answers batch by
+    batch therefore keeps their socket full in both directions, where loopback TCP has been seen to stall for good.
+    """
+    limit = HELD_OUTPUT_BYTES
+
+    def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in step(batches):
+            held.append(batch)
+            size += batch.nbytes
+            if size >= limit:
+                yield from held
+                held, size = [], 0
+        yield from held
+
+    return rows.mapInArrow(in_bursts, schema)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     inherit = inheritable_thread_target(spark)
