@@ -29,12 +29,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def _entries(spark: SparkSession, folder: str):
+    system, location = hadoop_path(spark, folder)
+    return system.listStatus(location) if system.exists(location) else []
+
+
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """The number of entries in ``folder``. Unlike their names, it takes no call to the JVM per entry."""
+    return len(_entries(spark, folder))
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in ``folder``, without hidden ones. A missing folder has none."""
-    system, location = hadoop_path(spark, folder)
-    if not system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in _entries(spark, folder))
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 

@@ -54,7 +54,7 @@ def nearest_in_each(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> l
             best = offsets.min(axis=0)
             contenders = offsets <= best + _ERROR_PER_SLOT * len(vectors) * (2 * lengths + best)
             numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
-            # Where there is one contender, the sum of the contenders' numbers is the answer, and far cheaper than argmax.
+            # With one contender, the sum of the contenders' numbers is the answer, and far cheaper than argmax.
             clusters = (contenders * numbers[:, None]).sum(axis=0, dtype=numbers.dtype).astype(np.intp)
             close_calls = np.flatnonzero(contenders.sum(axis=0, dtype=numbers.dtype) != 1)
             if len(close_calls):
@@ -89,16 +89,19 @@ def assign(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     return clusters, distance_to_assigned(vectors, centers, clusters)
 
 
+def _membership(clusters: np.ndarray, cluster_count: int) -> np.ndarray:
+    return clusters == np.arange(cluster_count)[:, None]
+
+
 def sum_by_cluster(vectors: np.ndarray, clusters: np.ndarray, cluster_count: int) -> np.ndarray:
     """The sum of each cluster's vectors, with the shape (clusters, slots)."""
-    membership = clusters == np.arange(cluster_count)[:, None]
-    return membership.astype(np.float64) @ vectors.T
+    return _membership(clusters, cluster_count).astype(float) @ vectors.T
 
 
 def count_and_sum(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each set, one line per centre: the number of vectors nearest to it, followed by their sum."""
     assignments = zip(nearest_in_each(vectors, center_sets), center_sets)
-    membership = np.vstack([clusters == np.arange(len(centers))[:, None] for clusters, centers in assignments], dtype=float)
+    membership = np.vstack([_membership(clusters, len(centers)) for clusters, centers in assignments], dtype=float)
     return _split_like(np.column_stack([membership.sum(axis=1), membership @ vectors.T]), center_sets)
 
 

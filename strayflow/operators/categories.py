@@ -87,9 +87,10 @@ def tokenize_values(rows: DataFrame) -> DataFrame:
     def add_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = list(zip(batch["feature"].to_pylist(), batch["value"].to_pylist()))
-            tokens = pa.array([tokenize(value) for _, value in pairs], pa.list_(pa.string()))
+            tokens = [tokenize(value) for _, value in pairs]
             buckets = [token_buckets(value, HASH_BUCKETS[feature]) for feature, value in pairs]
-            yield batch.append_column("tokens", tokens).append_column("buckets", pa.array(buckets, pa.list_(pa.int32())))
+            batch = batch.append_column("tokens", pa.array(tokens, pa.list_(pa.string())))
+            yield batch.append_column("buckets", pa.array(buckets, pa.list_(pa.int32())))
 
     schema = "feature string, value string, row_count bigint, tokens array<string>, buckets array<int>"
     return map_batches(value_counts(rows), add_tokens, schema)

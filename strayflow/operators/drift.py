@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from strayflow.functions.columns import is_scorable, sql_double
 from strayflow.functions.metrics import ratio
 from strayflow.operators.categories import text_values
 from strayflow.operators.profiling import numeric_values
-from strayflow.operators.quantiles import order_statistics
+from strayflow.operators.quantiles import OrderStatistic, order_statistics
 from strayflow.operators.running_totals import running_totals
 from strayflow.runtime import cached, local_table
 from strayflow.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
@@ -59,19 +60,23 @@ def score_drift(training_scores: DataFrame, live_scores: DataFrame, period: str)
         cuts = order_statistics(
             distances, "sq_dist", lambda count: [step * (count - 1) // _SCORE_BINS for step in range(1, _SCORE_BINS)]
         )
-    psi = "double(NULL)"
-    if cuts:
-        total = cuts[0].total_rows
-        trained_above = [total, *(cut.rows_above for cut in cuts), 0]
-        live_above = ["count(*)", *(f"count_if(sq_dist > {sql_double(cut.value)})" for cut in cuts), "0"]
-        expected = [sql_double(max((more - less) / total, _SMALLEST_SHARE)) for more, less in pairwise(trained_above)]
-        actual = [f"greatest(({more} - {less}) / count(*), {_SMALLEST_SHARE}D)" for more, less in pairwise(live_above)]
-        psi = " + ".join(f"({now} - {then}) * ln({now} / {then})" for now, then in zip(actual, expected))
-    return live_scores.groupBy(period).agg(
-        F.expr("count(*) AS scored_rows"),
-        F.expr("count_if(is_anomaly) / count(*) AS anomaly_rate"),
-        F.expr(f"{psi} AS psi"),
+    above = [F.expr(f"count_if(sq_dist > {sql_double(cut.value)}) AS above_{step}") for step, cut in enumerate(cuts)]
+    periods = live_scores.groupBy(period).agg(
+        F.expr("count(*) AS scored_rows"), F.expr("count_if(is_anomaly) / count(*) AS anomaly_rate"), *above
     )
+    return periods.selectExpr(period, "scored_rows", "anomaly_rate", f"{_stability_index(cuts)} AS psi")
+
+
+def _stability_index(cuts: Sequence[OrderStatistic]) -> str:
+    """A bin's rows are those above its lower cut minus those above its upper one, in training and in a period."""
+    if not cuts:
+        return "double(NULL)"
+    total = cuts[0].total_rows
+    trained_above = [total, *(cut.rows_above for cut in cuts), 0]
+    live_above = ["scored_rows", *(f"above_{step}" for step in range(len(cuts))), "0"]
+    expected = [sql_double(max((more - less) / total, _SMALLEST_SHARE)) for more, less in pairwise(trained_above)]
+    actual = [f"greatest(({more} - {less}) / scored_rows, {_SMALLEST_SHARE}D)" for more, less in pairwise(live_above)]
+    return " + ".join(f"({now} - {then}) * ln({now} / {then})" for now, then in zip(actual, expected))
 
 
 def score_percentiles(training_scores: DataFrame, scores: DataFrame, key: str = "conn_id") -> DataFrame:

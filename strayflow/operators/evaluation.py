@@ -79,12 +79,15 @@ def metrics_by_service(scores: DataFrame) -> DataFrame:
     grain = F.expr("CASE grouping_id() WHEN 0 THEN 'service' WHEN 1 THEN 'protocol' ELSE 'all' END AS grain")
     sums = [F.expr(f"sum({name}) AS {name}") for name in CONFUSION_COLUMNS]
     rolled = finest.unionByName(zeros, allowMissingColumns=True).rollup(*keys).agg(grain, *sums)
-    return with_ratios(rolled.where("grain = 'all' OR tp + tn + fp + fn > 0").select("grain", *keys, *CONFUSION_COLUMNS))
+    occurring = rolled.where("grain = 'all' OR tp + tn + fp + fn > 0")
+    return with_ratios(occurring.select("grain", *keys, *CONFUSION_COLUMNS))
 
 
 def detection_by_label(scores: DataFrame, training: DataFrame, attack_types: DataFrame) -> DataFrame:
     """The flagged share of each exact label and of its attack family, and whether training has seen the label."""
-    labels = scores.groupBy("label").agg(F.expr("count(*) AS row_count"), F.expr("count_if(is_anomaly) AS flagged_rows"))
+    labels = scores.groupBy("label").agg(
+        F.expr("count(*) AS row_count"), F.expr("count_if(is_anomaly) AS flagged_rows")
+    )
     families = attack_types.selectExpr("concat(attack_name, '.') AS label", "attack_family")
     trained = training.where(is_scorable()).selectExpr("label AS trained_label", "true AS in_training").distinct()
     described = materialize(

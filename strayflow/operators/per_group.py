@@ -53,7 +53,8 @@ def train_per_group(
         uncalibrated = centers.selectExpr("*", "double('inf') AS threshold")
         scores = materialize(_score_blocks(vectors.blocks, uncalibrated, encoder.dims).drop("is_anomaly"))
     detectors = centers.join(grouped_quantiles(scores, ["part"], "sq_dist", [quantile]), "part")
-    return materialize(detectors.selectExpr(f"part AS {by}", "total_rows AS train_rows", "centers", "value AS threshold"))
+    columns = [f"part AS {by}", "total_rows AS train_rows", "centers", "value AS threshold"]
+    return materialize(detectors.selectExpr(*columns))
 
 
 def score_per_group(rows: DataFrame, by: str, detectors: DataFrame, encoder: Encoder | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from strayflow.functions.columns import as_doubles, fields_where, is_scorable, nonfinite_features, null_features
 from strayflow.runtime import local_table
-from strayflow.schema import FEATURES, NUMERIC_FEATURES
+from strayflow.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 
 # 2^14 registers estimate a distinct count to about 0.8%.
 _HLL_LOG_REGISTERS = 14
@@ -77,4 +77,5 @@ def sketch_features(rows: DataFrame) -> DataFrame:
 def _sketch_summary(name: str) -> str:
     distinct = f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_HLL_LOG_REGISTERS}))"
     cuts = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(double({name}), {_KLL_SIZE}), array(0.5D, 0.99D))"
-    return f"struct(count({name}), {distinct}, IF(count({name}) > 0, {'NULL' if name in TEXT_FEATURES else cuts}, NULL))"
+    cuts = "NULL" if name in TEXT_FEATURES else f"IF(count({name}) > 0, {cuts}, NULL)"
+    return f"struct(count({name}), {distinct}, {cuts})"

@@ -18,7 +18,7 @@ from strayflow.operators.detector import SCORE_COLUMNS, Detector
 from strayflow.operators.encoders import Encoder, StandardizedEncoder
 from strayflow.operators.encoding import Keep
 from strayflow.operators.vector_blocks import BLOCK_COLUMNS, Block, pack_blocks, unpack_blocks
-from strayflow.runtime import cached, collect_bounded, map_batches
+from strayflow.runtime import cached, checkpoint, collect_bounded, map_batches
 
 # The parts that a model applies to; None stands for all of them.
 Parts = Collection[str] | None
@@ -118,16 +118,17 @@ class TrainingSet:
 
 @contextmanager
 def training_set(
-    rows: DataFrame, encoder: Encoder, part: Column | None = None, keep: Keep = ()
+    rows: DataFrame, encoder: Encoder, part: Column | None = None, keep: Keep = (), shuffled: bool = False
 ) -> Iterator[TrainingSet]:
     """Encode and cache the scorable ``rows`` for the duration of the block.
 
-    The cache keeps its lineage, so a lost executor only costs recomputation. For that, ``rows`` must come in a
-    repeatable order: straight from files, or sorted within their partitions.
+    The cache keeps its lineage, so a lost executor only costs recomputation. That presumes rows in a repeatable
+    order, as they come from files. If they come out of a shuffle, say ``shuffled``, and the blocks are checkpointed.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
+    packed = pack_blocks(rows, encoder, part, keep)
     with ExitStack() as caches:
-        blocks = caches.enter_context(cached(pack_blocks(rows, encoder, part, keep)))
+        blocks = caches.enter_context(cached(checkpoint(packed) if shuffled else packed))
         partition_count = blocks.rdd.getNumPartitions()
         if 2 * partition_count <= cores:
             blocks, partition_count = caches.enter_context(cached(blocks.repartition(cores))), cores

@@ -69,8 +69,7 @@ def cross_validate(labeled: DataFrame, fold_count: int = 5, kmeans: KMeansSettin
 def backtest_weekly_retraining(live: DataFrame, kmeans: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Score each week's distinct connections with a detector trained on the calendar week before it alone."""
     connections = live.select("conn_id", week_start("received_at"), *FEATURES).distinct()
-    in_order = connections.sortWithinPartitions("week_start", "conn_id")
-    with training_set(in_order, HashedEncoder(), F.col("week_start")) as vectors:
+    with training_set(connections, HashedEncoder(), F.col("week_start"), shuffled=True) as vectors:
         sizes = {date.fromisoformat(week): row_count for week, row_count in vectors.part_sizes().items()}
         weeks = [week for week in sorted(sizes) if week - timedelta(weeks=1) in sizes]
         trained = train_many(vectors, [Fit(kmeans, {str(week - timedelta(weeks=1))}) for week in weeks])

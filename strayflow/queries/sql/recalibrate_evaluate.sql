@@ -1,7 +1,9 @@
 WITH sided AS (
     SELECT * FROM scores JOIN portable_sides USING (conn_id) WHERE source = 'labeled'
 ), calibration AS (
-    SELECT count(*) AS sample_rows, list(sq_dist ORDER BY sq_dist)[1 + floor(0.95::DOUBLE * (count(*) - 1))::BIGINT] AS cut
+    SELECT
+        count(*) AS sample_rows,
+        list(sq_dist ORDER BY sq_dist)[1 + floor(0.95::DOUBLE * (count(*) - 1))::BIGINT] AS cut
     FROM sided
     WHERE in_sample
 ), counts AS (

@@ -1,5 +1,7 @@
 WITH alerts AS (
-    SELECT *, started_at > lag(started_at) OVER (PARTITION BY sensor_id ORDER BY started_at) + INTERVAL 10 MINUTE AS opens
+    SELECT
+        *,
+        started_at > lag(started_at) OVER (PARTITION BY sensor_id ORDER BY started_at) + INTERVAL 10 MINUTE AS opens
     FROM live_once
     WHERE is_anomaly AND started_at IS NOT NULL
 ), numbered AS (

@@ -24,16 +24,33 @@ HELD_OUTPUT_BYTES = 128 * 1024 * 1024
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> str:
-    """A path that nothing uses yet, inside the shared folder named by ``spark.checkpoint.dir``."""
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole session lives in one process on one machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master.partition("[")[0] != "local":
+        if not runs_locally(spark):
             raise StrayflowError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="strayflow-"))
-        shared = context.getCheckpointDir()
-    return files.child(shared, f"strayflow-{purpose}-{uuid.uuid4().hex}")
+        shared = tempfile.mkdtemp(prefix="strayflow-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared)
+    return shared
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path that nothing uses yet, inside the shared folder named by ``spark.checkpoint.dir``."""
+    return files.child(_shared_folder(spark), f"strayflow-{purpose}-{uuid.uuid4().hex}")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """A reliable checkpoint in the shared folder. For rows that are large buffers, it beats :func:`materialize`."""
+    _shared_folder(rows.sparkSession)
+    return rows.checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ def _wrong_width(what: str, width: int, labeled: bool) -> InputShapeError:
 
 def bind_columns(rows: DataFrame, labeled: bool = False) -> DataFrame:
     """Check a table's columns. One that lacks the feature names is named by position; other columns pass through."""
-    if not set(FEATURES) <= set(rows.columns):
-        if set(FEATURES) & set(rows.columns):
-            raise InputShapeError(f"the input lacks the features {[name for name in FEATURES if name not in rows.columns]}")
+    if missing := [name for name in FEATURES if name not in rows.columns]:
+        if len(missing) < len(FEATURES):
+            raise InputShapeError(f"the input lacks the features {missing}")
         if len(rows.columns) not in _accepted_widths(labeled):
             raise _wrong_width("the input", len(rows.columns), labeled)
         rows = rows.toDF(*[*FEATURES, "label"][: len(rows.columns)])

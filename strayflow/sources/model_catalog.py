@@ -71,7 +71,8 @@ class ModelCatalog:
             for batch in batches:
                 yield pa.RecordBatch.from_pylist([examine_row(row) for row in batch.to_pylist()], arrow_schema)
 
-        centers = self.model_centers.groupBy("model_name").agg(F.expr("collect_list(struct(cluster_no, center)) centers"))
+        gathered = F.expr("collect_list(struct(cluster_no, center)) AS centers")
+        centers = self.model_centers.groupBy("model_name").agg(gathered)
         return self.saved_models.join(centers, "model_name", "left").mapInArrow(examine_all, schema)
 
     def _parts(self) -> DataFrame:

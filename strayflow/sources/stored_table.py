@@ -51,6 +51,8 @@ class StoredTable:
         self._key = list(key)
         self._newest_by = list(newest_by)
         self._format = file_format
+        self._markers = files.child(path, "_commits")
+        self._known: list[_Commit] = []
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -58,7 +60,7 @@ class StoredTable:
 
     def has(self, batch: str) -> bool:
         """Whether the named batch has been committed."""
-        return any(commit.batch_digest == _digest(batch) for commit in self._commits())
+        return _digest(batch) in (commit.batch_digest for commit in self._commits())
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add or upsert ``rows``, unless the named batch is there already. Only ``rows`` are written."""
@@ -95,16 +97,19 @@ class StoredTable:
             return
         name = f"{len(self._commits()):010d}-{uuid.uuid4().hex}"
         batch = name if batch is None else batch
+        commit = _Commit(name, kind, _digest(batch))
         rows.write.save(self._folder(name), self._format)
-        files.write_text(self.spark, files.child(self.path, "_commits", f"{name}.{kind}.{_digest(batch)}"), batch)
+        files.write_text(self.spark, files.child(self._markers, ".".join(commit)), batch)
+        self._known = sorted({*self._known, commit})
         self._schema = self._schema or rows.schema
 
     def _folder(self, name: str) -> str:
         return files.child(self.path, f"commit={name}")
 
     def _commits(self) -> list[_Commit]:
-        markers = files.list_names(self.spark, files.child(self.path, "_commits"))
-        return [_Commit(*marker.split(".")) for marker in markers]
+        if files.count_entries(self.spark, self._markers) != len(self._known):
+            self._known = [_Commit(*marker.split(".")) for marker in files.list_names(self.spark, self._markers)]
+        return self._known
 
     def _current(self) -> list[_Commit]:
         commits = self._commits()

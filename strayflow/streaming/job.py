@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strayflow import files
+from strayflow.runtime import runs_locally
 from strayflow.sources.stored_table import StoredTable
 
 # No row is dropped for being late, so there are no watermarks and state grows with the feed. RocksDB keeps it on
@@ -41,7 +42,11 @@ class StreamJob(ABC):
         """Start a batch every ``interval``, such as ``"1 minute"``; without one, stop after what has arrived."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self._writer().trigger(**trigger).option("checkpointLocation", self._path("checkpoint"))
-        with _defaults(self.spark, _STATE_SETTINGS):
+        settings = dict(_STATE_SETTINGS)
+        if runs_locally(self.spark):
+            # Adaptive execution cannot merge state partitions, and 200 state stores would swamp a single machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        with _defaults(self.spark, settings):
             return writer.start()
 
     def catch_up(self) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from hashlib import md5
 from itertools import pairwise
 
 import numpy as np
@@ -262,10 +263,10 @@ def test_weekly_retrain_backtest(run, live):
         assert (row.scored_rows, row.anomaly_count) == (len(own), (own > row.threshold).sum())
 
 
-def test_train_on_sample(run, filled_tables, labeled):
+def test_train_on_sample(run, labeled):
     (row,) = run(variants.train_on_sample)
-    drawn = "SELECT conn_id FROM labeled_connections WHERE ('0x' || md5('sample:42:' || conn_id)[:8])::BIGINT % 10000 < 1000"
-    sample = matrix(labeled[labeled.conn_id.isin(filled_tables.query(drawn).conn_id)])
+    draws = labeled.conn_id.map(lambda key: int(md5(f"sample:42:{key}".encode()).hexdigest()[:8], 16) % 10_000)
+    sample = matrix(labeled[draws < 1000])
     overall = scores(matrix(labeled), row.centers)
     assert_trained_on_all(row, sample)
     assert (row.scored_rows, row.anomaly_count) == (len(overall), (overall > row.threshold).sum())
@@ -281,7 +282,8 @@ def test_detect_vector_outliers(run, filled_tables):
     distances = scores(matrix(usable), row.centers)
     outliers = list(usable.vec_id[distances > row.threshold])
     assert_trained_on_all(row, matrix(usable))
-    assert (row.wssse, row.anomaly_count, row.example_ids) == (pytest.approx(distances.sum()), len(outliers), outliers[:10])
+    assert row.wssse == pytest.approx(distances.sum())
+    assert (row.anomaly_count, row.example_ids) == (len(outliers), outliers[:10])
 
 
 def test_stream_center_updates(run, filled_tables, live):

@@ -78,8 +78,11 @@ def test_floods_give_one_centre_per_distinct_vector(spark, distinct):
 
 def test_shared_passes_give_what_separate_fits_give(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "FITS_PER_PASS", 2)
-    quick = {"max_iter": 2, "init_steps": 1}
-    fits = [Fit(KMeansSettings(2, **quick), {"a"}), Fit(KMeansSettings(4, 3, 2)), Fit(KMeansSettings(3, **quick), {"b"})]
+    fits = [
+        Fit(KMeansSettings(k=2, max_iter=2, init_steps=1), {"a"}),
+        Fit(KMeansSettings(k=4, max_iter=3, init_steps=2)),
+        Fit(KMeansSettings(k=3, max_iter=2, init_steps=1), {"b"}),
+    ]
     with training_set(table(spark, cloud(400), "ab" * 200), PLANE, F.col("name")) as vectors:
         for fit, centers in zip(fits, fit_many(vectors, fits), strict=True):
             np.testing.assert_array_equal(centers, fit_centers(vectors.only(fit.parts), fit.settings))

@@ -52,7 +52,9 @@ def test_an_incomplete_folder_is_refused(spark, tmp_path, name, damage):
         load_detector(spark, tmp_path)
 
 
-@pytest.mark.parametrize("name", ["torn", "no centres", "extra centre", "short", "threshold '1,5'", "unlisted", "absent"])
+@pytest.mark.parametrize(
+    "name", ["torn", "no centres", "extra centre", "short", "threshold '1,5'", "unlisted", "absent"]
+)
 def test_the_catalog_refuses_unsound_models(spark, odd_tables, name):
     with pytest.raises(UnsoundModelError):
         ModelCatalog.open(spark, odd_tables.folder).detector(name)

@@ -98,10 +98,12 @@ def test_bursts_do_not_depend_on_arrival_order(run_in_thirds, odd_tables):
 def test_a_late_alert_joins_two_bursts_and_a_microsecond_too_long_a_gap_does_not(arrivals):
     start, gap = datetime(1969, 12, 31, 23, 55), timedelta(minutes=10)
 
+    def build_job():
+        return AnomalyBursts(arrivals.stream(), bytes_detector(0), arrivals.job_folder)
+
     def deliver(**times):
-        rows = [connection(conn_id=ord(name), sensor_id=1, started_at=time, src_bytes=20) for name, time in times.items()]
-        job = arrivals.run(lambda: AnomalyBursts(arrivals.stream(), bytes_detector(0), arrivals.job_folder), {LIVE: rows})
-        return [row.anomaly_count for row in sorted(job.result().collect())]
+        rows = [connection(conn_id=ord(key), sensor_id=1, started_at=time, src_bytes=20) for key, time in times.items()]
+        return [row.anomaly_count for row in sorted(arrivals.run(build_job, {LIVE: rows}).result().collect())]
 
     assert deliver(a=start, c=start + 2 * gap, d=start + 3 * gap + timedelta(microseconds=1)) == [1, 1, 1]
     assert deliver(b=start + gap) == [3, 1]
