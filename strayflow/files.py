@@ -5,6 +5,7 @@ Only metadata goes through here (models, thresholds, reports, commit markers). R
 
 from __future__ import annotations
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -18,7 +19,7 @@ def hadoop_path(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     system = location.getFileSystem(spark._jsc.hadoopConfiguration())
     # Without checksum side files, a threshold on a local disk can be edited by hand and still be read.
-    if system.getClass().getSimpleName() == "LocalFileSystem":
+    if is_instance_of(spark.sparkContext._gateway, system, "org.apache.hadoop.fs.LocalFileSystem"):
         system = system.getRawFileSystem()
     return system, location
 
