@@ -18,7 +18,7 @@ _KLL_SIZE = 8_192
 
 
 def _finite_or_null(name: str) -> str:
-    return f"IF(abs(double({name})) < double('inf'), {name}, NULL)"
+    return f"IF(abs(double({name})) < double('inf'), double({name}), NULL)"
 
 
 def numeric_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -75,7 +75,12 @@ def sketch_features(rows: DataFrame) -> DataFrame:
 
 
 def _sketch_summary(name: str) -> str:
-    distinct = f"hll_sketch_estimate(hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_HLL_LOG_REGISTERS}))"
-    cuts = f"kll_sketch_get_quantile_double(kll_sketch_agg_double(double({name}), {_KLL_SIZE}), array(0.5D, 0.99D))"
-    cuts = "NULL" if name in TEXT_FEATURES else f"IF(count({name}) > 0, {cuts}, NULL)"
-    return f"struct(count({name}), {distinct}, {cuts})"
+    """SQL for a feature's value count, distinct values and two quantiles."""
+    count, cuts = f"count({name})", "NULL"
+    if name in NUMERIC_FEATURES:
+        sketch = f"kll_sketch_agg_double({name}, {_KLL_SIZE})"
+        count = f"kll_sketch_get_n_double({sketch})"
+        cuts = f"IF({count} > 0, kll_sketch_get_quantile_double({sketch}, array(0.5D, 0.99D)), NULL)"
+    hashes = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({name}), {_HLL_LOG_REGISTERS}))"
+    hash_of_null = f"int({count} < count(*))"
+    return f"struct({count}, {hashes} - {hash_of_null}, {cuts})"

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from strayflow.runtime import collect_bounded, local_table, materialize
@@ -26,23 +24,27 @@ def running_totals(
     # Range boundaries come from a sample, so the slices are written down once and cannot shift on a retry.
     sliced = materialize(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
     keys = [*by, "_slice"]
-    within_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_slice) for name in counts}
-    return sliced.join(F.broadcast(_slice_offsets(sliced, counts, by)), keys).withColumns(so_far).drop("_slice")
-
-
-def _slice_offsets(sliced: DataFrame, counts: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """One row per group and slice, with the sums of the group's earlier slices and of all its slices."""
-    sums = sliced.groupBy(*by, "_slice").agg(*[F.sum(name).alias(name) for name in counts])
-    totals = defaultdict(lambda: np.zeros(len(counts), dtype=np.int64))
-    starts = []
-    for row in sorted(collect_bounded(sums, _MAX_SLICES, "groups and slices"), key=lambda row: row["_slice"]):
-        group = tuple(row[name] for name in by)
-        starts.append((group, row["_slice"], totals[group].tolist()))
-        totals[group] += [row[name] for name in counts]
+    sums = sliced.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in counts])
+    slices = sorted(collect_bounded(sums, _MAX_SLICES, "groups and slices"), key=lambda row: row["_slice"])
 
     types = dict(sliced.dtypes)
-    columns = [f"{name} {types[name]}" for name in [*by, "_slice"]]
+    columns = [f"{name} {types[name]}" for name in keys]
     columns += [f"{name}_{suffix} bigint" for suffix in ("so_far", "total") for name in counts]
-    offsets = [(*group, number, *before, *totals[group].tolist()) for group, number, before in starts]
-    return local_table(sliced.sparkSession, offsets, ", ".join(columns))
+    offsets = local_table(rows.sparkSession, _offsets(slices, len(by)), ", ".join(columns))
+
+    # Hashing the slice numbers would give some tasks several slices and others none.
+    one_per_task = sliced.repartitionById(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "_slice")
+    within_slice = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    so_far = {f"{name}_so_far": F.col(f"{name}_so_far") + F.sum(name).over(within_slice) for name in counts}
+    return one_per_task.join(F.broadcast(offsets), keys).withColumns(so_far).drop("_slice")
+
+
+def _offsets(slices: Sequence[Row], group_width: int) -> list[tuple]:
+    """Replace the sums of each group and slice by those of the group's earlier slices and of all its slices."""
+    totals, starts = {}, []
+    for row in slices:
+        group, (number, *sums) = row[:group_width], row[group_width:]
+        before = totals.get(group, [0] * len(sums))
+        starts.append((group, number, before))
+        totals[group] = [earlier + own for earlier, own in zip(before, sums)]
+    return [(*group, number, *before, *totals[group]) for group, number, before in starts]

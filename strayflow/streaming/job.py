@@ -14,12 +14,14 @@ from strayflow.runtime import runs_locally
 from strayflow.sources.stored_table import StoredTable
 
 # No row is dropped for being late, so there are no watermarks and state grows with the feed. RocksDB keeps it on
-# disk instead of the heap, and changelog checkpoints upload only what a batch changed.
+# disk instead of the heap, changelog checkpoints upload only what a batch changed, and not counting the stored rows
+# saves a lookup per write.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
