@@ -31,15 +31,23 @@ class ScoreTable:
             return
         with scratch_scope(load.sparkSession):
             if self._table.exists():
-                # Only ids meet the stored table. The overlap is usually small, so the wide rows need no shuffle.
-                overlap = materialize(self.read().select("conn_id").join(load.select("conn_id").distinct(), "conn_id"))
-                load = lookup_join(load, overlap, ["conn_id"], "left_anti")
+                load = lookup_join(load, self._already_scored(load), ["conn_id"], "left_anti")
             self._table.add(score_distinct(load, detector, [received_date(), "sensor_id"]), name)
 
     def read(self) -> DataFrame:
         """The scores of all finished loads."""
         return self._table.read()
 
+    def _already_scored(self, load: DataFrame) -> DataFrame:
+        """The load's ids that the table has. They are usually few, so the load's wide rows need no shuffle.
+
+        Copies share their received date, so Parquet statistics skip all stored files outside the load's dates.
+        """
+        ids = load.select("conn_id", received_date())
+        first, last = ids.selectExpr("min(received_date)", "max(received_date)").first()
+        stored = self.read().where(F.col("received_date").between(first, last)).select("conn_id")
+        return materialize(stored.join(ids.select("conn_id").distinct(), "conn_id"))
+
 
 class AlertTable:
     """The connections that a model has flagged, and what the latest model made of them."""

@@ -18,8 +18,9 @@ from pyspark.sql.types import StructType
 
 from strayflow import files
 from strayflow.errors import StrayflowError
+from strayflow.runtime import local_table
 
-# After this many additions the table is rewritten as one commit, so that reading it stays cheap.
+# More additions than this are folded into one commit, so that reading stays cheap. Older rows are not rewritten.
 MAX_ADDITIONS = 100
 
 
@@ -65,8 +66,9 @@ class StoredTable:
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add or upsert ``rows``, unless the named batch is there already. Only ``rows`` are written."""
         self._write(rows, "add", batch)
-        if len(self._current()) > MAX_ADDITIONS:
-            self.replace(self.read())
+        additions = [commit for commit in self._current() if commit.kind == "add"]
+        if len(additions) > MAX_ADDITIONS:
+            self._write(self._read(additions), "fold", None)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Make ``rows`` the whole table, unless the named batch is there already."""
@@ -74,11 +76,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands. Later commits do not change the returned DataFrame."""
-        commits = self._current()
-        if not commits:
-            if self._schema is None:
-                raise StrayflowError(f"there is no stored table at {self.path}")
-            return self.spark.createDataFrame([], self._schema)
+        if commits := self._current():
+            return self._read(commits)
+        if self._schema is None:
+            raise StrayflowError(f"there is no stored table at {self.path}")
+        return local_table(self.spark, [], self._schema)
+
+    def superseded(self) -> list[str]:
+        """The folders of commits that a later one has made obsolete."""
+        return [self._folder(commit.name) for commit in sorted(set(self._commits()) - set(self._current()))]
+
+    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
         folders = [self._folder(commit.name) for commit in commits]
         rows = self.spark.read.load(folders, self._format, self._schema, basePath=self.path)
         if self._key and len(commits) > 1:
@@ -87,11 +95,6 @@ class StoredTable:
             rows = rows.selectExpr("*", age).where("_age = 1")
         return rows.drop("commit", "_age")
 
-    def superseded(self) -> list[str]:
-        """The folders of commits that a later replacement has made obsolete."""
-        current = self._current()
-        return [self._folder(commit.name) for commit in self._commits() if commit not in current]
-
     def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
         if batch is not None and self.has(batch):
             return
@@ -112,9 +115,14 @@ class StoredTable:
         return self._known
 
     def _current(self) -> list[_Commit]:
-        commits = self._commits()
-        replacements = [place for place, commit in enumerate(commits) if commit.kind == "replace"]
-        return commits[max(replacements, default=0) :]
+        current = []
+        for commit in self._commits():
+            if commit.kind == "replace":
+                current = []
+            elif commit.kind == "fold":
+                current = [earlier for earlier in current if earlier.kind != "add"]
+            current.append(commit)
+        return current
 
 
 def _digest(batch: str) -> str:

@@ -137,6 +137,7 @@ def _capture_lines() -> list[dict]:
         "dir/läbeled + 100%.csv": ["", *labeled, *(line + ",normal." for line in strange), unlabeled[0] + ",", ""],
         "_header.csv": [",".join([*FEATURES, "label"]), *labeled[:5]],
         "no labels given.csv": [line + "," for line in unlabeled[:3]],
+        "marked.csv": ["\ufeff" + labeled[0], labeled[1]],
         "torn.csv": [labeled[0][40:], *labeled[:5]],
         "wide.csv": [line + ",x" for line in labeled[:5]],
         "": [line.replace(",", ";") for line in labeled[:5]],

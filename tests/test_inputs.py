@@ -10,12 +10,13 @@ from strayflow.errors import InputShapeError, UnscorableRowsError
 from strayflow.functions.columns import is_scorable
 from strayflow.operators.categories import fit_onehot
 from strayflow.operators.profiling import unscorable_connections
+from strayflow.operators.scoring import score
 from strayflow.schema import FEATURE_TYPES, FEATURES
 from strayflow.sources.captures import read_captures
 from strayflow.sources.connections import load_connections
 from strayflow.sources.screening import Screening
 from strayflow.sources.stored_table import StoredTable
-from tests.support.records import connection, csv_line, frame, traffic
+from tests.support.records import bytes_detector, connection, csv_line, frame, traffic
 
 
 def test_lines_are_numbered_across_splits_parts_and_line_endings(spark, tmp_path):
@@ -53,6 +54,12 @@ def test_csv_files_come_back_as_the_records_that_they_were_written_from(spark, t
     assert loaded == [{"conn_id": number, **record} for number, record in enumerate(records, 1)]
 
 
+def test_bytes_that_are_not_utf8_do_not_stop_scoring(spark, tmp_path):
+    (tmp_path / "latin.csv").write_bytes(csv_line(connection(service="privé")).encode("latin-1"))
+    scores = score(load_connections(spark, str(tmp_path)), bytes_detector(0), ["service"])
+    assert [row.service for row in scores.collect()] == ["priv\ufffd"]
+
+
 @pytest.mark.parametrize(("width", "labeled"), [(40, False), (43, False), (41, True)])
 def test_other_widths_are_refused(spark, tmp_path, width, labeled):
     (tmp_path / "good.csv").write_text(csv_line(connection(label="normal.")))

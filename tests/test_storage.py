@@ -3,6 +3,7 @@
 import json
 import math
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -10,6 +11,7 @@ import pytest
 from pyspark.mllib.clustering import KMeansModel
 from pyspark.mllib.linalg import Vectors
 
+from strayflow import runtime
 from strayflow.errors import StrayflowError, TooManyRowsError, UnsoundModelError
 from strayflow.functions.hashing import token_buckets
 from strayflow.operators.detector import Detector
@@ -111,13 +113,13 @@ def test_a_write_that_stops_before_its_marker_is_invisible(spark, tmp_path, monk
     assert sorted(table.read().collect()) == [("a", 1), ("b", 1)]
 
 
-def test_many_additions_are_compacted_and_still_remembered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_ADDITIONS", 2)
+def test_many_additions_are_folded_and_still_remembered(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_ADDITIONS", 1)
     table = StoredTable(spark, tmp_path, key=["key"])
-    for number in [0, 1, 2, 0]:
+    for number in [0, 1, 2, 3, 4, 0]:
         table.add(pairs(spark, ("shared", number), (f"own {number}", number)), f"batch {number}")
-    assert sorted(table.read().collect()) == [("own 0", 0), ("own 1", 1), ("own 2", 2), ("shared", 2)]
-    assert len(table.superseded()) == 3 and all(Path(folder).exists() for folder in table.superseded())
+    assert sorted(table.read().collect()) == [*((f"own {number}", number) for number in range(5)), ("shared", 4)]
+    assert len(table.superseded()) == 4 and all(Path(folder).exists() for folder in table.superseded())
 
 
 def test_a_table_without_commits_needs_a_schema(spark, tmp_path):
@@ -138,6 +140,18 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert inner.parent == Path(urlparse(fresh_folder(spark, "anything")).path).parent
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(StrayflowError, match="spark.checkpoint.dir"):
+        fresh_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
+
+
+def test_output_sent_in_many_bursts_is_complete(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "HELD_OUTPUT_BYTES", 100_000)
+    rows = spark.range(55_000, numPartitions=1)
+    assert runtime.map_batches(rows, iter, rows.schema).toArrow() == rows.toArrow()
+
+
 def test_collecting_fails_rather_than_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(TooManyRowsError):
