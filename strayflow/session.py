@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
-    # All vectors cross between the JVM and Python, and a Unix socket carries them with less overhead than TCP.
+    # All vectors cross between the JVM and Python. A Unix socket, unlike loopback TCP, drops nothing when it is full.
     "spark.python.unix.domain.socket.enabled": "true",
 }
 

@@ -1,6 +1,6 @@
 """The Spark session and the data folders that tests run on.
 
-``TEST_DATA_DIR`` holds the sample tables. ``TEST_SCALES`` picks among its folders, for example ``sf0.01,sf0.1``.
+``TEST_DATA_DIR`` holds the sample tables. ``TEST_SCALES`` picks among its folders, for example ``sf0.001,sf0.01``.
 """
 
 import os
