@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -11,7 +12,8 @@ from contextvars import ContextVar, copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, GroupedData, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,6 +22,7 @@ from strayflow.errors import StrayflowError, TooManyRowsError
 
 # How much output an Arrow step holds back before it sends any.
 HELD_OUTPUT_BYTES = 128 * 1024 * 1024
+MERGE_FAN_IN = 64
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
@@ -72,12 +75,16 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that :func:`materialize` writes inside the block, so that a long run leaves no pile."""
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that :func:`materialize` writes inside the block, so that a long run leaves no pile.
+
+    The block is given a function that materializes a result outside the scope, where it outlives the block.
+    """
+    outside = copy_context()
     written_here: list[str] = []
     token = _scoped_tables.set(written_here)
     try:
-        yield
+        yield lambda result: outside.copy().run(materialize, result)
     finally:
         _scoped_tables.reset(token)
         for table in written_here:
@@ -133,6 +140,21 @@ def map_batches(
     return rows.mapInArrow(in_bursts, schema)
 
 
+def merge_in_levels(
+    partials: DataFrame, merge: Callable[[GroupedData], DataFrame], fan_in: int = MERGE_FAN_IN
+) -> DataFrame:
+    """Reduce a table with one row per task to one row, or none, without any task reading over ``fan_in`` of them.
+
+    ``merge`` turns each group of rows into one row of the same columns.
+    """
+    tasks = partials.rdd.getNumPartitions()
+    while tasks > 1:
+        tasks = math.ceil(tasks / fan_in)
+        dealt = partials.withColumn("_group", F.spark_partition_id() % tasks).repartitionById(tasks, "_group")
+        partials = merge(dealt.groupBy("_group")).drop("_group")
+    return partials
+
+
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:
     """Run independent steps as concurrent Spark jobs and return their results in order."""
     inherit = inheritable_thread_target(spark)
