@@ -7,7 +7,7 @@ often as the counts allow, all at once.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 Pattern = tuple[int, ...]
 
@@ -45,6 +45,11 @@ class _Stock:
             if not is_alive:
                 del longest[place]
 
+    def pair_up(self, begun: Pattern, capacity: int) -> Pattern | None:
+        """Fill a sequence exactly with a single further piece."""
+        pattern = (*begun, capacity - sum(begun))
+        return pattern if self.copies(pattern) else None
+
     def complete(self, begun: Pattern, capacity: int) -> Pattern | None:
         """Fill a sequence exactly. A gap that no three pieces fit is narrowed by the longest piece that leaves room."""
         while gap := capacity - sum(begun):
@@ -64,11 +69,19 @@ def plan_sequences(counts: Mapping[int, int], capacity: int) -> list[tuple[Patte
     """Patterns of lengths, each with its number of sequences, that use up exactly the given pieces.
 
     From the longest piece down, gaps are filled exactly. The pieces for which that fails are packed by best fit.
+
+    Where long pieces abound, filling their gaps with several short ones can strand the middling ones. A second plan
+    therefore uses single complements only, and the plan with fewer sequences is taken.
     """
+    plans = (_exact_then_best_fit(counts, capacity, fill) for fill in (_Stock.complete, _Stock.pair_up))
+    return min(plans, key=lambda plan: sum(sequences for _, sequences in plan))
+
+
+def _exact_then_best_fit(counts: Mapping[int, int], capacity: int, fill: Callable) -> list[tuple[Pattern, int]]:
     stock, plan, residuals = _Stock(counts), [], {}
     while stock.counts:
         longest = max(stock.counts)
-        if pattern := stock.complete((longest,), capacity):
+        if pattern := fill(stock, (longest,), capacity):
             plan.append((pattern, stock.take(pattern)))
         else:
             residuals[longest] = stock.counts.pop(longest)
