@@ -72,7 +72,7 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that five or more documents have?"""
     deduped = dedup_lines(read_corpus_table(spark, data_dir, "documents"), min_chars=40, min_documents=5)
-    return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"), "keep_bitmap")
+    return deduped.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
