@@ -15,7 +15,7 @@ from strayflow.errors import StrayflowError
 from strayflow.operators.detector import Detector
 from strayflow.operators.kmeans import KMeansSettings
 from strayflow.operators.training import Calibration
-from strayflow.plans import captures, onehot, scoring, training, tuning
+from strayflow.plans import captures, migration, onehot, scoring, training, tuning
 from strayflow.runtime import local_table
 from strayflow.session import build_session
 from strayflow.sources.connections import load_connections
@@ -83,6 +83,12 @@ def _load_captures(spark: SparkSession, args: Namespace) -> DataFrame:
     return captures.load_captures(spark, args.folder, args.table, args.quarantine).groupBy("labeled").count()
 
 
+def _migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Convert an MLlib model folder to today's hashed vectors, and count the decisions that change."""
+    paths = args.legacy_model, args.training, args.traffic, args.model
+    return migration.migrate_detector(spark, *paths, args.mllib_version).drop("center")
+
+
 def _watch(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score the captures that are new in a folder; with --interval, keep watching it."""
     job = CaptureScoring(spark, args.inbox, _saved_detector(spark, args), args.folder)
@@ -123,6 +129,8 @@ def _parser() -> ArgumentParser:
     sweep.add_argument("setting", choices=["k", "init_steps", "max_iter", "runs"])
     sweep.add_argument("values", type=int, nargs="+")
     command("load-captures", _load_captures, ["folder", "table", "quarantine"])
+    migrate = command("migrate", _migrate, ["legacy_model", "training", "traffic", "model"])
+    migrate.add_argument("--mllib-version", type=int, default=1, help="major Spark version that saved the folder")
     watch = command("watch", _watch, ["inbox", "model", "folder"], saved)
     watch.add_argument("--interval", help='time between batches, such as "1 minute"')
     return parser

@@ -19,6 +19,8 @@ TABLE_SCHEMAS = {
     "capture_lines": "file_name string, line_no bigint, line_text string",
     "saved_models": "model_name string, metadata_json string, threshold_text string",
     "model_centers": "model_name string, cluster_no int, center array<double>",
+    "legacy_models": "model_name string, metadata_json string, threshold_text string",
+    "legacy_centers": "model_name string, cluster_no bigint, center array<double>",
     "attack_types": "attack_name string, attack_family string",
     "embeddings": "vec_id bigint, embedding array<float>",
 }

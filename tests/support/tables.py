@@ -179,7 +179,12 @@ def _models(random: np.random.Generator) -> dict[str, list[dict]]:
         **{f"holds {value}": (metadata(1), "1", [[value, *one[0][1:]]]) for value in (None, math.nan, math.inf)},
         **{f"threshold {text!r}": (metadata(1), text, one) for text in ("", "1,5", "NaN", "1e999", "\n1", "\t1", "1d")},
     }
+    archived = centers(0, 700, 3000, 30_000, 70_000, -(10**7))
     return {
+        "legacy_models": [{"model_name": "archived", "metadata_json": metadata(6), "threshold_text": "4000000.5"}],
+        "legacy_centers": [
+            {"model_name": "archived", "cluster_no": number, "center": center} for number, center in enumerate(archived)
+        ][::-1],
         "saved_models": [
             {"model_name": name, "metadata_json": text, "threshold_text": threshold}
             for name, (text, threshold, _) in models.items()
