@@ -30,20 +30,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def _entries(spark: SparkSession, folder: str):
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in ``folder``, without hidden ones. A missing folder has none."""
     system, location = hadoop_path(spark, folder)
-    return system.listStatus(location) if system.exists(location) else []
+    names = (status.getPath().getName() for status in (system.listStatus(location) if system.exists(location) else []))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """The number of entries in ``folder``. Unlike their names, it takes no call to the JVM per entry."""
-    return len(_entries(spark, folder))
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files in a folder."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in ``folder``, without hidden ones. A missing folder has none."""
-    names = (status.getPath().getName() for status in _entries(spark, folder))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Rename a file or folder to a path that is not taken, creating the folders above it as needed."""
+    (system, location), (_, destination) = hadoop_path(spark, path), hadoop_path(spark, target)
+    system.mkdirs(destination.getParent())
+    if system.exists(destination) or not system.rename(location, destination):
+        raise OSError(f"{path} could not be moved to {target}")
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -57,6 +57,13 @@ def as_doubles(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'double(`{name}`)' for name in names)})")
 
 
+def tokens_of(name: str) -> Column:
+    """The tokens of a text column, by the rule of :func:`strayflow.functions.hashing.tokenize`."""
+    trimmed = F.regexp_replace(F.lower(name), r"\s++\z", "")
+    is_blank = (trimmed == "") & (F.col(name) != "")
+    return F.when(is_blank, F.array().cast("array<string>")).otherwise(F.split(trimmed, r"\s"))
+
+
 def is_attack() -> Column:
     """The ``is_attack`` column: false only for the exact benign label, so true for a null label."""
     return F.expr(f"NOT label <=> '{BENIGN_LABEL}'").alias("is_attack")

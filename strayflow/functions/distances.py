@@ -4,8 +4,8 @@
 (clusters, slots).
 
 A threshold is some row's own score, and floods repeat that row many times, so equal vectors must get bit-equal scores
-wherever they stand. Scores are therefore always summed slot by slot. The faster matrix product, whose last bits
-depend on the batch, only serves to rule out centres that are clearly not the nearest.
+wherever they stand. Scores are therefore always summed in one order: slot by slot, and then one-hot block by block. The
+faster matrix product, whose last bits depend on the batch, only rules out centres that are clearly not the nearest.
 """
 
 from __future__ import annotations
@@ -14,11 +14,16 @@ from collections.abc import Sequence
 
 import numpy as np
 
+from strayflow.functions.indicators import IndicatorVectors, Vectors
+
 _ERROR_PER_SLOT = 32 * float(np.finfo(np.float64).eps)
 
 
-def distance_to_assigned(vectors: np.ndarray, centers: np.ndarray, clusters: np.ndarray) -> np.ndarray:
+def distance_to_assigned(vectors: Vectors, centers: np.ndarray, clusters: np.ndarray) -> np.ndarray:
     """Each row's squared distance to the centre that ``clusters`` names for it."""
+    if isinstance(vectors, IndicatorVectors):
+        numeric = distance_to_assigned(vectors.numbers, centers[:, vectors.numeric_slots], clusters)
+        return sum((table[clusters, ranks] for table, ranks in vectors.block_distances(centers)), numeric)
     total = np.zeros(vectors.shape[1])
     with np.errstate(over="ignore"):
         gaps = np.take(centers.T, clusters, axis=1)
@@ -29,8 +34,11 @@ def distance_to_assigned(vectors: np.ndarray, centers: np.ndarray, clusters: np.
     return total
 
 
-def distance_to_each(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def distance_to_each(vectors: Vectors, centers: np.ndarray) -> np.ndarray:
     """Every row's squared distance to every centre, with the shape (clusters, rows)."""
+    if isinstance(vectors, IndicatorVectors):
+        numeric = distance_to_each(vectors.numbers, centers[:, vectors.numeric_slots])
+        return sum((table[:, ranks] for table, ranks in vectors.block_distances(centers)), numeric)
     total = np.zeros((len(centers), vectors.shape[1]))
     with np.errstate(over="ignore"):
         for slot, coordinates in zip(vectors, centers.T):
@@ -38,27 +46,31 @@ def distance_to_each(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
     return total
 
 
-def _estimate(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _estimate(vectors: Vectors, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's squared length, and what to add to that for about its squared distance to each centre."""
-    offsets = (-2 * centers) @ vectors
+    if isinstance(vectors, IndicatorVectors):
+        ones = sum(ranks < block.stop - block.start for block, ranks in zip(vectors.blocks, vectors.ranks))
+        lengths, offsets = ones + np.einsum("sr,sr->r", vectors.numbers, vectors.numbers), vectors.products(-2 * centers)
+    else:
+        lengths, offsets = np.einsum("sr,sr->r", vectors, vectors), (-2 * centers) @ vectors
     offsets += np.square(centers).sum(axis=1)[:, None]
-    return np.einsum("sr,sr->r", vectors, vectors), offsets
+    return lengths, offsets
 
 
-def nearest_in_each(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+def nearest_in_each(vectors: Vectors, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """:func:`nearest_cluster` for several sets of centres, which share one matrix product."""
     assignments = []
     with np.errstate(over="ignore", invalid="ignore"):
         lengths, all_offsets = _estimate(vectors, np.vstack(center_sets))
         for centers, offsets in zip(center_sets, _split_like(all_offsets, center_sets)):
             best = offsets.min(axis=0)
-            contenders = offsets <= best + _ERROR_PER_SLOT * len(vectors) * (2 * lengths + best)
+            contenders = offsets <= best + _ERROR_PER_SLOT * vectors.shape[0] * (2 * lengths + best)
             numbers = np.arange(len(centers), dtype=np.min_scalar_type(len(centers)))
             # With one contender, the sum of the contenders' numbers is the answer, and far cheaper than argmax.
             clusters = (contenders * numbers[:, None]).sum(axis=0, dtype=numbers.dtype).astype(np.intp)
             close_calls = np.flatnonzero(contenders.sum(axis=0, dtype=numbers.dtype) != 1)
             if len(close_calls):
-                clusters[close_calls] = distance_to_each(vectors[:, close_calls], centers).argmin(axis=0)
+                clusters[close_calls] = distance_to_each(vectors.take(close_calls, axis=1), centers).argmin(axis=0)
             assignments.append(clusters)
     return assignments
 
@@ -67,42 +79,41 @@ def _split_like(stacked: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[
     return np.split(stacked, np.cumsum([len(centers) for centers in center_sets])[:-1])
 
 
-def nearest_cluster(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def nearest_cluster(vectors: Vectors, centers: np.ndarray) -> np.ndarray:
     """The number of each row's nearest centre; the lowest number wins a tie."""
     return nearest_in_each(vectors, [centers])[0]
 
 
-def rough_distance(vectors: np.ndarray, centers: np.ndarray) -> np.ndarray:
+def rough_distance(vectors: Vectors, centers: np.ndarray) -> np.ndarray:
     """About each row's squared distance to the nearest centre, as a sampling weight. It is 0 only on a centre."""
     with np.errstate(over="ignore", invalid="ignore"):
         lengths, offsets = _estimate(vectors, centers)
         distances = lengths + offsets.min(axis=0)
-        doubtful = np.flatnonzero(~(distances > _ERROR_PER_SLOT * len(vectors) * lengths))
+        doubtful = np.flatnonzero(~(distances > _ERROR_PER_SLOT * vectors.shape[0] * lengths))
     if len(doubtful):
         distances[doubtful] = assign(vectors.take(doubtful, axis=1), centers)[1]
     return distances
 
 
-def assign(vectors: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def assign(vectors: Vectors, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's nearest centre and its squared distance to it."""
     clusters = nearest_cluster(vectors, centers)
     return clusters, distance_to_assigned(vectors, centers, clusters)
 
 
-def _membership(clusters: np.ndarray, cluster_count: int) -> np.ndarray:
-    return clusters == np.arange(cluster_count)[:, None]
-
-
-def sum_by_cluster(vectors: np.ndarray, clusters: np.ndarray, cluster_count: int) -> np.ndarray:
+def sum_by_cluster(vectors: Vectors, clusters: np.ndarray, cluster_count: int) -> np.ndarray:
     """The sum of each cluster's vectors, with the shape (clusters, slots)."""
-    return _membership(clusters, cluster_count).astype(float) @ vectors.T
+    if isinstance(vectors, IndicatorVectors):
+        return vectors.sums(clusters, sum_by_cluster(vectors.numbers, clusters, cluster_count))
+    return (clusters == np.arange(cluster_count)[:, None]).astype(float) @ vectors.T
 
 
-def count_and_sum(vectors: np.ndarray, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
+def count_and_sum(vectors: Vectors, center_sets: Sequence[np.ndarray]) -> list[np.ndarray]:
     """For each set, one line per centre: the number of vectors nearest to it, followed by their sum."""
-    assignments = zip(nearest_in_each(vectors, center_sets), center_sets)
-    membership = np.vstack([_membership(clusters, len(centers)) for clusters, centers in assignments], dtype=float)
-    return _split_like(np.column_stack([membership.sum(axis=1), membership @ vectors.T]), center_sets)
+    return [
+        np.column_stack([np.bincount(clusters, minlength=count), sum_by_cluster(vectors, clusters, count)])
+        for clusters, count in zip(nearest_in_each(vectors, center_sets), map(len, center_sets))
+    ]
 
 
 def means_or_previous(sums: np.ndarray, counts: np.ndarray, previous: np.ndarray) -> np.ndarray:

@@ -1,4 +1,4 @@
-"""Weighted k-means for a point set of bounded size: the seeding candidates of a fit, or one small group."""
+"""Weighted k-means for a point set of bounded size: the seeding candidates of a fit."""
 
 from __future__ import annotations
 

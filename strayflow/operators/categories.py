@@ -5,23 +5,21 @@ Everything starts from counts per value, which partial aggregation makes small h
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayflow.functions.columns import is_scorable
-from strayflow.functions.hashing import token_buckets, tokenize
+from strayflow.functions.columns import is_scorable, tokens_of
+from strayflow.functions.hashing import murmur3
 from strayflow.operators.encoders import OneHotEncoder
 from strayflow.operators.joins import lookup_join
 from strayflow.operators.running_totals import running_totals
-from strayflow.runtime import collect_bounded, local_table, map_batches, materialize
+from strayflow.runtime import local_table, materialize
 from strayflow.schema import HASH_BUCKETS, TEXT_FEATURES
 
-# Every value is a slot of every one-hot centre. Past this many, hashing is the encoding to use.
-MAX_VOCABULARY = 200_000
-
 
 def text_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and non-null text feature: the ``keep`` columns, ``feature`` and ``value``."""
@@ -50,22 +48,21 @@ def rank_vocabulary(rows: DataFrame) -> DataFrame:
 
 
 def fit_onehot(rows: DataFrame) -> OneHotEncoder:
-    """Learn a one-hot encoder from the scorable rows, with slots in the order of :func:`rank_vocabulary`."""
-    counts = value_counts(rows.where(is_scorable()))
-    found = collect_bounded(counts, MAX_VOCABULARY, "distinct text values; use the hashed encoding")
-    found.sort(key=lambda row: (-row.row_count, row.value))
-    return OneHotEncoder({name: [row.value for row in found if row.feature == name] for name in TEXT_FEATURES})
+    """Learn a one-hot encoder from the scorable rows, with slots in the order of :func:`rank_vocabulary`.
+
+    The vocabulary is part of the model: it has one entry for each slot of a centre, and travels with the centres.
+    """
+    ranked = value_counts(rows.where(is_scorable())).toArrow().sort_by([("row_count", "descending"), ("value", "ascending")])
+    return OneHotEncoder({name: ranked.filter(pc.field("feature") == name)["value"].to_pylist() for name in TEXT_FEATURES})
 
 
-def index_values(rows: DataFrame, encoder: OneHotEncoder, keep: Sequence[str] = ()) -> DataFrame:
-    """For each scorable row, ``<feature>_index``: its value's rank in the vocabulary, or null if it is unseen."""
-    indexes = [
-        (F.nullif(F.array_position(F.lit(values).cast("array<string>"), F.col(name)), F.lit(0)) - 1)
-        .cast("int")
-        .alias(f"{name}_index")
-        for name, values in encoder.vocabulary.items()
-    ]
-    return rows.where(is_scorable()).select(*keep, *indexes)
+def index_values(rows: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """For each scorable row, ``<feature>_index``: its value's rank in a :func:`rank_vocabulary` table, else null."""
+    vocabulary, indexed = materialize(vocabulary), rows.where(is_scorable())
+    for name in TEXT_FEATURES:
+        ranks = vocabulary.where(F.col("feature") == name).select("value", "value_index")
+        indexed = lookup_join(indexed, ranks.toDF(name, f"{name}_index"), [name], "left")
+    return indexed.select(*keep, *(f"{name}_index" for name in TEXT_FEATURES))
 
 
 def unseen_values(training: DataFrame, live: DataFrame) -> DataFrame:
@@ -84,16 +81,15 @@ def unseen_values(training: DataFrame, live: DataFrame) -> DataFrame:
 def tokenize_values(rows: DataFrame) -> DataFrame:
     """:func:`value_counts` with each value's ``tokens`` and their hash ``buckets``."""
 
-    def add_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            pairs = list(zip(batch["feature"].to_pylist(), batch["value"].to_pylist()))
-            tokens = [tokenize(value) for _, value in pairs]
-            buckets = [token_buckets(value, HASH_BUCKETS[feature]) for feature, value in pairs]
-            batch = batch.append_column("tokens", pa.array(tokens, pa.list_(pa.string())))
-            yield batch.append_column("buckets", pa.array(buckets, pa.list_(pa.int32())))
+    @F.arrow_udf("array<int>")
+    def token_hashes(token_lists: pa.Array) -> pa.Array:
+        distinct = token_lists.values.dictionary_encode()
+        hashes = pa.array(map(murmur3, distinct.dictionary.to_pylist()), pa.int32())
+        return pa.ListArray.from_arrays(token_lists.offsets, hashes.take(distinct.indices))
 
-    schema = "feature string, value string, row_count bigint, tokens array<string>, buckets array<int>"
-    return map_batches(value_counts(rows), add_tokens, schema)
+    bucket_count = F.create_map(*(F.lit(part) for entry in HASH_BUCKETS.items() for part in entry))[F.col("feature")]
+    tokenized = value_counts(rows).withColumn("tokens", tokens_of("value")).withColumn("buckets", token_hashes("tokens"))
+    return tokenized.withColumn("buckets", F.transform("buckets", lambda code: F.pmod(code, bucket_count)))
 
 
 def bucket_collisions(rows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Encoders: the rules by which a row becomes a vector.
 
-An encoder is a small value that is saved with its detector. It names the columns that Spark has to read, and turns one
-Arrow batch of them into a matrix of the shape (slots, rows). A row that cannot be encoded comes out with a NaN or an
-infinite slot.
+An encoder is a value that is saved with its detector. It names the columns that Spark has to read, and turns one Arrow
+batch of them into *cells*, a matrix of the shape (width, rows). For most encoders the cells are the vectors. A row that
+cannot be encoded comes out with a NaN or an infinite cell.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from strayflow.functions.columns import as_doubles
 from strayflow.functions.hashing import TOKEN_HASHES, token_buckets
+from strayflow.functions.indicators import IndicatorVectors, Vectors, dense
 from strayflow.schema import FEATURES, HASH_BUCKETS
 
 
@@ -32,7 +33,16 @@ class Encoder(ABC):
 
     @abstractmethod
     def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
-        """The vectors of one batch of :meth:`inputs`."""
+        """The cells of one batch of :meth:`inputs`."""
+
+    @property
+    def width(self) -> int:
+        """The number of cells per row."""
+        return self.dims
+
+    def vectors(self, cells: np.ndarray) -> Vectors:
+        """The vectors that finite cells stand for."""
+        return cells
 
     @abstractmethod
     def describe(self) -> dict:
@@ -51,6 +61,12 @@ def _list_matrix(lists: pa.Array, width: int) -> np.ndarray:
     return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), width).T
 
 
+def _distinct_values(column: pa.Array) -> tuple[list[str | None], np.ndarray]:
+    """A batch's different values, so that each is looked at once, and every row's place among them."""
+    distinct = column.dictionary_encode(null_encoding="encode")
+    return distinct.dictionary.to_pylist(), distinct.indices.to_numpy()
+
+
 class RecordEncoder(Encoder):
     """Lays features out in order: one unscaled slot per number, and a block of slots per text feature."""
 
@@ -63,40 +79,12 @@ class RecordEncoder(Encoder):
         for name in features:
             self.slots[name] = slice(self.dims, self.dims + text_widths.get(name, 1))
             self.dims = self.slots[name].stop
-
-    @abstractmethod
-    def _places(self, feature: str, value: str) -> list[int] | None:
-        """The places in the feature's block that each get 1 added, or None if the value cannot be encoded."""
+        self.numeric_slots = [self.slots[name].start for name in self.numeric_features]
 
     def inputs(self) -> list[Column]:
         # One array crosses into Arrow markedly faster than dozens of separate columns.
         return [as_doubles(self.numeric_features), *map(F.col, self.text_features)]
 
-    def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
-        numbers, *texts = inputs
-        vectors = np.empty((self.dims, len(numbers)))
-        numeric_slots = [self.slots[name].start for name in self.numeric_features]
-        vectors[numeric_slots] = _list_matrix(numbers, len(numeric_slots))
-        encodable = np.ones(len(numbers), dtype=bool)
-        for feature, column in zip(self.text_features, texts):
-            encodable &= self._fill_block(vectors[self.slots[feature]], feature, column)
-        vectors[:, np.flatnonzero(~encodable)] = np.nan
-        return vectors
-
-    def _fill_block(self, block: np.ndarray, feature: str, column: pa.Array) -> np.ndarray:
-        """Encode each distinct value once, copy the result to its rows, and say which rows could be encoded."""
-        distinct = column.dictionary_encode(null_encoding="encode")
-        patterns = np.zeros((len(block), len(distinct.dictionary)))
-        encodable = np.zeros(len(distinct.dictionary), dtype=bool)
-        for code, value in enumerate(distinct.dictionary.to_pylist()):
-            places = None if value is None else self._places(feature, value)
-            encodable[code] = places is not None
-            for place in places or ():
-                patterns[place, code] += 1
-        codes = distinct.indices.to_numpy()
-        np.take(patterns, codes, axis=1, out=block, mode="clip")
-        return encodable[codes]
-
     def slot_names(self) -> list[tuple[str, int | None]]:
         """For each slot, its feature and, for a text feature, its place in that feature's block."""
         return [
@@ -121,8 +109,20 @@ class HashedEncoder(RecordEncoder):
         self.buckets = dict(buckets)
         self.hash_name = hash_name
 
-    def _places(self, feature: str, value: str) -> list[int]:
-        return token_buckets(value, self.buckets[feature], self.hash_name)
+    def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
+        numbers, *texts = inputs
+        vectors = np.empty((self.dims, len(numbers)))
+        vectors[self.numeric_slots] = _list_matrix(numbers, len(self.numeric_slots))
+        for feature, column in zip(self.text_features, texts):
+            values, codes = _distinct_values(column)
+            patterns = np.column_stack([self._bucket_counts(value, self.buckets[feature]) for value in values])
+            np.take(patterns, codes, axis=1, out=vectors[self.slots[feature]], mode="clip")
+        return vectors
+
+    def _bucket_counts(self, value: str | None, buckets: int) -> np.ndarray:
+        if value is None:
+            return np.full(buckets, np.nan)
+        return np.bincount(np.array(token_buckets(value, buckets, self.hash_name), int), minlength=buckets).astype(float)
 
     def describe(self) -> dict:
         return {"kind": "hashed", "features": self.features, "buckets": self.buckets, "hash_name": self.hash_name}
@@ -131,7 +131,8 @@ class HashedEncoder(RecordEncoder):
 class OneHotEncoder(RecordEncoder):
     """Gives each known value of a text feature its own 0/1 slot; the feature's last value is all zeros.
 
-    Values are compared exactly. A row with a value outside the vocabulary cannot be encoded.
+    Values are compared exactly. A row with a value outside the vocabulary cannot be encoded. The cells of a row are
+    its numbers and one rank per text feature, so the work per row does not depend on the size of the vocabulary.
     """
 
     def __init__(self, vocabulary: Mapping[str, Sequence[str]], features: Sequence[str] = FEATURES):
@@ -139,21 +140,46 @@ class OneHotEncoder(RecordEncoder):
         self.vocabulary = {name: list(values) for name, values in vocabulary.items()}
         self._ranks = {name: {value: rank for rank, value in enumerate(values)} for name, values in vocabulary.items()}
 
-    def _places(self, feature: str, value: str) -> list[int] | None:
-        ranks = self._ranks[feature]
-        if value not in ranks:
-            return None
-        return [ranks[value]] if ranks[value] < len(ranks) - 1 else []
+    @property
+    def width(self) -> int:
+        return len(self.features)
+
+    def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
+        numbers, *texts = inputs
+        cells = np.empty((self.width, len(numbers)))
+        cells[: len(self.numeric_slots)] = _list_matrix(numbers, len(self.numeric_slots))
+        for line, feature, column in zip(cells[len(self.numeric_slots) :], self.text_features, texts):
+            line[:] = self._look_up(feature, column)
+        return cells
+
+    def vectors(self, cells: np.ndarray) -> IndicatorVectors:
+        numbers, ranks = np.split(cells, [len(self.numeric_slots)])
+        blocks = [self.slots[name] for name in self.text_features]
+        return IndicatorVectors(self.dims, self.numeric_slots, blocks, numbers, ranks.astype(np.intp))
+
+    def _look_up(self, feature: str, column: pa.Array) -> np.ndarray:
+        values, codes = _distinct_values(column)
+        return np.array([self._ranks[feature].get(value, np.nan) for value in values], float)[codes]
+
+    def _unseen_marks(self) -> Column:
+        """One bit for each text feature whose value is neither null nor in the vocabulary."""
+
+        @F.arrow_udf("bigint")
+        def marks(texts: pa.Array) -> pa.Array:
+            columns = zip(self.text_features, texts.flatten())
+            unseen = (np.isnan(self._look_up(name, own)) & np.asarray(own.is_valid()) for name, own in columns)
+            return pa.array(sum(own.astype(np.int64) << bit for bit, own in enumerate(unseen)))
 
-    def _unseen_names(self) -> list[Column]:
-        return [F.when(~F.col(name).isin(self.vocabulary[name]), name) for name in self.text_features]
+        return marks(F.struct(*self.text_features))
 
     def has_unseen_value(self) -> Column:
-        return F.coalesce(*self._unseen_names()).isNotNull()
+        return self._unseen_marks() != 0
 
     def unseen_features(self) -> Column:
         """The names of the row's text features whose value is outside the vocabulary, in feature order."""
-        return F.array_compact(F.array(*self._unseen_names()))
+        marks = self._unseen_marks()
+        names = (F.when(F.bit_get(marks, F.lit(bit)) == 1, name) for bit, name in enumerate(self.text_features))
+        return F.array_compact(F.array(*names))
 
     def describe(self) -> dict:
         return {"kind": "onehot", "features": self.features, "vocabulary": self.vocabulary}
@@ -192,16 +218,18 @@ class StandardizedEncoder(Encoder):
         return self.base.inputs()
 
     def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
-        return self.standardize(self.base.encode(inputs))
+        cells = self.base.encode(inputs)
+        usable = np.isfinite(cells).all(axis=0)
+        return np.where(usable, self.standardize(self.base.vectors(np.where(usable, cells, 0))), np.nan)
 
     def has_unseen_value(self) -> Column:
         return self.base.has_unseen_value()
 
-    def standardize(self, vectors: np.ndarray) -> np.ndarray:
+    def standardize(self, vectors: Vectors) -> np.ndarray:
         """Convert vectors of the base encoder to standardized units."""
         divisors = np.where(self.deviations > 0, self.deviations, np.inf)
         with np.errstate(invalid="ignore"):
-            return (vectors - self.means[:, None]) / divisors[:, None]
+            return (dense(vectors) - self.means[:, None]) / divisors[:, None]
 
     def describe(self) -> dict:
         scaling = {"means": self.means.tolist(), "deviations": self.deviations.tolist()}

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strayflow.functions.indicators import Vectors, dense
 from strayflow.operators.encoders import Encoder
-from strayflow.runtime import map_batches
 
 Keep = Sequence[str | Column]
 
@@ -26,16 +26,23 @@ _MAX_CELLS = 2_000_000
 
 
 class VectorBatch(NamedTuple):
-    """A batch of rows: their carried columns, their vectors, and which of those vectors are usable."""
+    """A batch of rows: their carried columns, their cells and vectors, and which of those are usable."""
 
     kept: list[pa.Array]
-    vectors: np.ndarray
+    cells: np.ndarray
+    vectors: Vectors
     scorable: np.ndarray
 
-    def as_lists(self, positions: np.ndarray) -> pa.ListArray:
-        """The vectors of the rows at ``positions``, as an Arrow column."""
-        offsets = np.arange(len(positions) + 1, dtype=np.int32) * len(self.vectors)
-        return pa.ListArray.from_arrays(offsets, self.vectors.T[positions].ravel())
+    def spelled_out(self, positions: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Runs of ``positions`` with their vectors as plain matrices, each of a bounded size."""
+        step = max(1, _MAX_CELLS // max(1, self.vectors.shape[0]))
+        for start in range(0, len(positions), step):
+            yield positions[start : start + step], dense(self.vectors, positions[start : start + step])
+
+
+def as_lists(vectors: np.ndarray) -> pa.ListArray:
+    """A matrix of the shape (slots, rows) as an Arrow column."""
+    return pa.ListArray.from_arrays(np.arange(vectors.shape[1] + 1, dtype=np.int32) * len(vectors), vectors.T.ravel())
 
 
 def encoder_input(rows: DataFrame, encoder: Encoder, keep: Keep) -> tuple[DataFrame, StructType]:
@@ -47,14 +54,14 @@ def encoder_input(rows: DataFrame, encoder: Encoder, keep: Keep) -> tuple[DataFr
 
 def vector_batches(batches: Iterable[pa.RecordBatch], encoder: Encoder, kept_count: int) -> Iterator[VectorBatch]:
     """Encode the batches of an :func:`encoder_input` table. Unusable vectors are zeroed and marked."""
-    step = max(1, _MAX_CELLS // encoder.dims)
+    step = max(1, _MAX_CELLS // encoder.width)
     for batch in batches:
         for start in range(0, batch.num_rows, step):
             columns = batch.slice(start, step).columns
-            vectors = encoder.encode(columns[kept_count:])
-            scorable = np.isfinite(vectors).all(axis=0)
-            vectors[:, np.flatnonzero(~scorable)] = 0
-            yield VectorBatch(columns[:kept_count], vectors, scorable)
+            cells = encoder.encode(columns[kept_count:])
+            scorable = np.isfinite(cells).all(axis=0)
+            cells[:, np.flatnonzero(~scorable)] = 0
+            yield VectorBatch(columns[:kept_count], cells, encoder.vectors(cells), scorable)
 
 
 def map_vectors(
@@ -90,7 +97,7 @@ def map_vectors(
                 positions = np.flatnonzero(~batch.scorable)
                 yield output(batch, positions, [pa.nulls(len(positions), kind) for kind in added_types])
 
-    return map_batches(pruned, apply, StructType(kept_schema.fields + added_schema.fields))
+    return pruned.mapInArrow(apply, StructType(kept_schema.fields + added_schema.fields))
 
 
 def _first_copies(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -102,7 +109,7 @@ def encode(rows: DataFrame, encoder: Encoder, keep: Keep = (), keep_unscorable:
     """The ``keep`` columns and ``features``, each row's vector as an ``array<double>``."""
 
     def emit(batch: VectorBatch):
-        positions = np.flatnonzero(batch.scorable)
-        yield positions, [batch.as_lists(positions)]
+        for positions, vectors in batch.spelled_out(np.flatnonzero(batch.scorable)):
+            yield positions, [as_lists(vectors)]
 
     return map_vectors(rows, encoder, keep, "features array<double>", emit, keep_unscorable)

@@ -12,7 +12,7 @@ from strayflow.runtime import materialize
 
 BROADCAST_BYTES = 64 * 1024 * 1024
 HOT_KEY_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
+HOT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 _CELL_BYTES = 16
 _VARIABLE_SIZE = (ArrayType, BinaryType, MapType, StringType, StructType)
@@ -37,22 +37,32 @@ def lookup_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join that never sends a hot key of ``rows`` to one task.
 
-    ``lookup`` is measured and, if it is within ``broadcast_bytes``, broadcast. Otherwise only the entries of the
-    hottest keys are broadcast, so their rows stay where they are, and all other rows meet their entries in a shuffle.
-    Both tables are read more than once, so they should be plain scans or materialized.
+    ``lookup`` is measured and, if it is within ``broadcast_bytes``, broadcast. Otherwise the entries of the hot keys
+    are, as many of the hottest as measure within ``HOT_BROADCAST_BYTES``. Their rows stay where they are, and all other
+    rows meet their entries in a shuffle. Both tables are read more than once, so they should be scans or materialized.
     """
     on = list(on)
     if measure_bytes(lookup) <= (BROADCAST_BYTES if broadcast_bytes is None else broadcast_bytes):
         return rows.join(F.broadcast(lookup), on, how)
 
     sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows"))
-    crowded = sizes.where(F.col("_rows") > (HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows))
-    hot_keys = materialize(crowded.orderBy(F.desc("_rows")).limit(MAX_HOT_KEYS).select(*on))
-    if hot_keys.isEmpty():
-        return rows.join(lookup, on, how)
-
-    hot_keys = F.broadcast(hot_keys)
-    hot_entries = F.broadcast(lookup.join(hot_keys, on, "left_semi"))
-    hot = rows.join(hot_keys, on, "left_semi").join(hot_entries, on, how)
-    rest = rows.join(hot_keys, on, "left_anti").join(lookup, on, how)
-    return hot.unionByName(rest)
+    crowded = materialize(sizes.where(F.col("_rows") > (HOT_KEY_ROWS if hot_key_rows is None else hot_key_rows)))
+    count = min(crowded.count(), HOT_BROADCAST_BYTES // _CELL_BYTES)
+    while count:
+        hot_keys = materialize(crowded.orderBy(F.desc("_rows")).limit(count).select(*on))
+        if measure_bytes(hot_keys) <= HOT_BROADCAST_BYTES:
+            hot_entries = lookup.join(F.broadcast(hot_keys), on, "left_semi")
+            if measure_bytes(hot_entries) <= HOT_BROADCAST_BYTES:
+                hot = rows.join(F.broadcast(hot_keys), on, "left_semi").join(F.broadcast(hot_entries), on, how)
+                return hot.unionByName(rows.join(F.broadcast(hot_keys), on, "left_anti").join(lookup, on, how))
+        count //= 4
+    return rows.join(lookup, on, how)
+
+
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``, for a table in which few keys repeat. Those are found from the key column alone, and only
+    their rows are grouped.
+    """
+    repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
+    thinned = lookup_join(rows, repeated, [key], "left_semi").dropDuplicates([key])
+    return lookup_join(rows, repeated, [key], "left_anti").unionByName(thinned)

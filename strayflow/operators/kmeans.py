@@ -18,12 +18,13 @@ import numpy as np
 
 from strayflow.functions.distances import assign, count_and_sum, means_or_previous, rough_distance
 from strayflow.functions.draws import DEFAULT_SEED
+from strayflow.functions.indicators import dense
 from strayflow.functions.small_kmeans import cluster_points
 from strayflow.operators.training_set import Parts, TrainingSet, covers
 from strayflow.operators.vector_blocks import Block
 
 # At most this many fits share their passes, which bounds the centres sent to each task. More fits run in turns.
-FITS_PER_PASS = 256
+FITS_PER_PASS = 1024
 
 _DRAWS_PER_CENTER = 2
 _CANDIDATE_ITERATIONS = 30
@@ -184,6 +185,6 @@ def _draw(
                 best = np.argpartition(-priorities, min(most, row_count) - 1)[:most]
                 best = best[priorities[best] > 0]
                 if len(best):
-                    yield number, highest(np.column_stack([priorities[best], block.vectors.T[best]]))
+                    yield number, highest(np.column_stack([priorities[best], dense(block.vectors, best).T]))
 
     return {number: table[: wanted[number], 1:] for number, table in vectors.aggregate(measure, highest).items()}

@@ -1,20 +1,18 @@
 """A separate detector for every value of a text column, however many values there are and however skewed.
 
-The detectors are a table, never a Python collection. A small group is fitted whole by one task. A large one never
-is: large groups share distributed passes, like the fits of a sweep.
+Every group, whatever its size, gets the same distributed fit as a single detector. Up to a thousand groups at a time
+share their passes, like the fits of a sweep, and the finished detectors are a table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.functions.distances import assign
-from strayflow.functions.small_kmeans import cluster_points
 from strayflow.operators.encoders import Encoder, HashedEncoder
 from strayflow.operators.joins import lookup_join
 from strayflow.operators.kmeans import FITS_PER_PASS, Fit, KMeansSettings, fit_many
@@ -22,10 +20,7 @@ from strayflow.operators.quantiles import grouped_quantiles
 from strayflow.operators.training import DEFAULT_QUANTILE
 from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.operators.vector_blocks import BLOCK_COLUMNS, pack_blocks, unpack_blocks
-from strayflow.runtime import local_table, map_batches, materialize
-
-# A group of up to this many rows (28 MB of hashed vectors) is fitted inside one task.
-SMALL_GROUP_ROWS = 50_000
+from strayflow.runtime import local_table, materialize, scratch_scope
 
 _HOT_GROUP_BLOCKS = 200
 _CENTERS_SCHEMA = "part string, centers array<array<double>>"
@@ -37,45 +32,30 @@ def train_per_group(
     encoder: Encoder | None = None,
     kmeans: KMeansSettings = KMeansSettings(),
     quantile: float = DEFAULT_QUANTILE,
-    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
     """One row per non-null value of ``by``: ``train_rows``, ``centers``, and the exact ``threshold`` of its rows."""
     encoder = encoder or HashedEncoder()
-    with training_set(rows.where(F.col(by).isNotNull()), encoder, F.col(by)) as vectors:
-        sizes = vectors.blocks.groupBy("part").agg(F.expr("sum(row_count) AS row_count"))
-        large = materialize(sizes.where(F.col("row_count") > small_group_rows).select("part"))
-        small = lookup_join(vectors.blocks, large, ["part"], "left_anti", hot_key_rows=_HOT_GROUP_BLOCKS)
-        centers = _fit_small_groups(small, encoder.dims, kmeans)
-        for turn in _fit_large_groups(vectors, large, kmeans):
-            centers = centers.unionByName(turn)
-        centers = materialize(centers)
-
-        uncalibrated = centers.selectExpr("*", "double('inf') AS threshold")
-        scores = materialize(_score_blocks(vectors.blocks, uncalibrated, encoder.dims).drop("is_anomaly"))
-    detectors = centers.join(grouped_quantiles(scores, ["part"], "sq_dist", [quantile]), "part")
-    columns = [f"part AS {by}", "total_rows AS train_rows", "centers", "value AS threshold"]
-    return materialize(detectors.selectExpr(*columns))
+    with scratch_scope(rows.sparkSession) as keep:
+        with training_set(rows.where(F.col(by).isNotNull()), encoder, F.col(by)) as vectors:
+            centers = local_table(rows.sparkSession, [], _CENTERS_SCHEMA)
+            for turn in _fit_in_turns(vectors, kmeans):
+                centers = centers.unionByName(turn)
+            uncalibrated = centers.selectExpr("*", "double('inf') AS threshold")
+            scores = materialize(_score_blocks(vectors.blocks, uncalibrated, encoder).drop("is_anomaly"))
+        detectors = centers.join(grouped_quantiles(scores, ["part"], "sq_dist", [quantile]), "part")
+        return keep(detectors.selectExpr(f"part AS {by}", "total_rows AS train_rows", "centers", "value AS threshold"))
 
 
 def score_per_group(rows: DataFrame, by: str, detectors: DataFrame, encoder: Encoder | None = None) -> DataFrame:
     """``by``, ``sq_dist`` and ``is_anomaly`` of each scorable row under its own group's detector, if it has one."""
     encoder = encoder or HashedEncoder()
     models = detectors.selectExpr(f"{by} AS part", "centers", "threshold")
-    return _score_blocks(pack_blocks(rows, encoder, F.col(by)), models, encoder.dims).withColumnRenamed("part", by)
-
-
-def _fit_small_groups(blocks: DataFrame, dims: int, kmeans: KMeansSettings) -> DataFrame:
-    def fit(group: pa.Table) -> pa.Table:
-        points = np.hstack([block.vectors for block in unpack_blocks(group.sort_by("block_id").to_batches(), dims)])
-        centers = cluster_points(points, np.ones(points.shape[1]), kmeans.k, kmeans.max_iter, kmeans.seed)
-        return pa.table({"part": group["part"][:1], "centers": [centers.tolist()]})
-
-    return blocks.groupBy("part").applyInArrow(fit, _CENTERS_SCHEMA)
+    return _score_blocks(pack_blocks(rows, encoder, F.col(by)), models, encoder).withColumnRenamed("part", by)
 
 
-def _fit_large_groups(vectors: TrainingSet, groups: DataFrame, kmeans: KMeansSettings) -> Iterator[DataFrame]:
+def _fit_in_turns(vectors: TrainingSet, kmeans: KMeansSettings) -> Iterator[DataFrame]:
     """Fit a bounded number of groups at a time, and put each turn's centres away before the next."""
-    remaining = groups
+    remaining = groups = materialize(vectors.blocks.select("part").distinct())
     while turn := [row.part for row in remaining.orderBy("part").take(FITS_PER_PASS)]:
         center_sets = fit_many(vectors, [Fit(kmeans, {name}) for name in turn])
         fitted = [(name, centers.tolist()) for name, centers in zip(turn, center_sets)]
@@ -83,18 +63,18 @@ def _fit_large_groups(vectors: TrainingSet, groups: DataFrame, kmeans: KMeansSet
         remaining = groups.where(F.col("part") > turn[-1])
 
 
-def _score_blocks(blocks: DataFrame, models: DataFrame, dims: int) -> DataFrame:
+def _score_blocks(blocks: DataFrame, models: DataFrame, encoder: Encoder) -> DataFrame:
     """Join each block, rather than each row, to its group's centres, and score it."""
 
     def score_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             scored = []
-            for part, _, vectors, (centers, threshold) in unpack_blocks([batch], dims):
-                _, distances = assign(vectors, centers.values.flatten().to_numpy().reshape(-1, dims))
+            for part, _, vectors, (centers, threshold) in unpack_blocks([batch], encoder):
+                _, distances = assign(vectors, centers.values.flatten().to_numpy().reshape(-1, encoder.dims))
                 columns = [pa.repeat(part, len(distances)), distances, distances > threshold.as_py()]
                 scored.append(pa.record_batch(columns, ["part", "sq_dist", "is_anomaly"]))
             yield pa.concat_batches(scored)
 
     paired = lookup_join(blocks, models, ["part"], hot_key_rows=_HOT_GROUP_BLOCKS)
     schema = "part string, sq_dist double, is_anomaly boolean"
-    return map_batches(paired.select(*BLOCK_COLUMNS, "centers", "threshold"), score_task, schema)
+    return paired.select(*BLOCK_COLUMNS, "centers", "threshold").mapInArrow(score_task, schema)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.functions.columns import as_doubles, fields_where, is_scorable, nonfinite_features, null_features
-from strayflow.runtime import local_table
+from strayflow.runtime import local_table, merge_in_levels
 from strayflow.schema import FEATURES, NUMERIC_FEATURES, TEXT_FEATURES
 
 # 2^14 registers estimate a distinct count to about 0.8%.
@@ -63,24 +63,34 @@ def profile_numeric_features(rows: DataFrame) -> DataFrame:
 def sketch_features(rows: DataFrame) -> DataFrame:
     """Each feature's exact value count, and estimates of its distinct values, median and 99th percentile.
 
-    One pass with fixed-size sketches: what is shuffled does not grow with the table.
+    One pass makes sketches of a fixed size, which are merged in levels.
     """
     usable = rows.selectExpr(*TEXT_FEATURES, *(f"{_finite_or_null(name)} AS {name}" for name in NUMERIC_FEATURES))
-    sketched = usable.selectExpr(*map(_sketch_summary, FEATURES)).first()
+    made, merged = zip(*(pair for name in FEATURES for pair in _sketches(name)))
+    summary = merge_in_levels(usable, lambda groups: groups.agg(*merged), lambda groups: groups.agg(*made))
+    found = summary.selectExpr(*map(_estimates, FEATURES)).first() or [(0, 0, None)] * len(FEATURES)
     return local_table(
         rows.sparkSession,
-        [(name, count, distinct, *(cuts or (None, None))) for name, (count, distinct, cuts) in zip(FEATURES, sketched)],
+        [(name, count, distinct, *(cuts or (None, None))) for name, (count, distinct, cuts) in zip(FEATURES, found)],
         "feature string, value_count bigint, distinct_values bigint, p50 double, p99 double",
     )
 
 
-def _sketch_summary(name: str) -> str:
-    """SQL for a feature's value count, distinct values and two quantiles."""
-    count, cuts = f"count({name})", "NULL"
+def _sketches(name: str) -> list[tuple[Column, Column]]:
+    """For each summary of a feature, the aggregate that makes it from values and the one that merges several."""
+    kinds = {
+        "count": (f"count({name})", "sum"),
+        "hll": (f"hll_sketch_agg(IF({name} IS NULL, NULL, xxhash64({name})), {_HLL_LOG_REGISTERS})", "hll_union_agg"),
+    }
     if name in NUMERIC_FEATURES:
-        sketch = f"kll_sketch_agg_double({name}, {_KLL_SIZE})"
-        count = f"kll_sketch_get_n_double({sketch})"
-        cuts = f"IF({count} > 0, kll_sketch_get_quantile_double({sketch}, array(0.5D, 0.99D)), NULL)"
-    hashes = f"hll_sketch_estimate(hll_sketch_agg(xxhash64({name}), {_HLL_LOG_REGISTERS}))"
-    hash_of_null = f"int({count} < count(*))"
-    return f"struct({count}, {hashes} - {hash_of_null}, {cuts})"
+        kinds["kll"] = (f"kll_sketch_agg_double({name}, {_KLL_SIZE})", "kll_merge_agg_double")
+    return [
+        (F.expr(f"{made} AS {name}__{kind}"), F.expr(f"{merge}({name}__{kind}) AS {name}__{kind}"))
+        for kind, (made, merge) in kinds.items()
+    ]
+
+
+def _estimates(name: str) -> str:
+    """SQL for a feature's value count, distinct values and two quantiles."""
+    cuts = f"IF({name}__count > 0, kll_sketch_get_quantile_double({name}__kll, array(0.5D, 0.99D)), NULL)"
+    return f"struct({name}__count, hll_sketch_estimate({name}__hll), {cuts if name in NUMERIC_FEATURES else 'NULL'})"

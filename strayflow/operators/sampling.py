@@ -25,6 +25,11 @@ def random_split(
     return rows.withColumn("side", _side(uniform_draw("split", seed, key), train_share))
 
 
+def is_test_row(train_share: float = TRAIN_SHARE, seed: int = DEFAULT_SEED, key: str | None = None) -> Column:
+    """Whether :func:`random_split` puts a row on the test side."""
+    return uniform_draw("split", seed, key) >= train_share
+
+
 def bernoulli_sample(
     rows: DataFrame, fraction: float = SAMPLE_FRACTION, seed: int = DEFAULT_SEED, key: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from strayflow.operators.detector import SCORE_COLUMNS, Detector
 from strayflow.operators.encoders import HashedEncoder
-from strayflow.operators.encoding import Keep, VectorBatch, map_vectors
+from strayflow.operators.encoding import Keep, VectorBatch, as_lists, map_vectors
 
 
 def _scorer(detector: Detector):
@@ -64,8 +64,8 @@ def flagged_vectors(rows: DataFrame, detector: Detector, keep: Keep = ()) -> Dat
 
     def flag_batch(batch: VectorBatch):
         clusters, distances, flagged = detector.score_vectors(batch.vectors)
-        positions = np.flatnonzero(flagged & batch.scorable)
-        yield positions, [batch.as_lists(positions), clusters[positions], distances[positions]]
+        for positions, vectors in batch.spelled_out(np.flatnonzero(flagged & batch.scorable)):
+            yield positions, [as_lists(vectors), clusters[positions], distances[positions]]
 
     added = "features array<double>, cluster_no int, sq_dist double"
     return map_vectors(rows, detector.encoder, keep, added, flag_batch)

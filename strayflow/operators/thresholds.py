@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +14,11 @@ from strayflow.functions.columns import sql_double, week_start
 from strayflow.operators.joins import lookup_join
 from strayflow.operators.quantiles import grouped_quantiles, lower_quantiles
 from strayflow.operators.training import DEFAULT_QUANTILE
-from strayflow.runtime import cached, local_table, materialize
+from strayflow.runtime import MERGE_GROUP, cached, local_table, materialize, merge_in_levels
 
-# The rank of an estimated threshold is off by at most 1/10000 of the scores.
-_ESTIMATE_ACCURACY = 10_000
+# A summary holds the scores at this many evenly spaced ranks. Making it, and each level of merging, moves a rank by at
+# most one such step, so that even a billion tasks stay within 1/1000 of the scores.
+_SUMMARY_STEPS = 10_000
 # A KLL sketch of this size holds about 25 kB and errs by about 0.3% in rank, however often it is merged.
 _SKETCH_SIZE = 1_000
 
@@ -32,12 +36,30 @@ def exact_thresholds(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
 
 def estimated_thresholds(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
     """For each percent, a one-pass estimate of the quantile whose rank error is guaranteed, not just likely."""
-    quantiles = ", ".join(sql_double(percent / 100) for percent in percents)
-    summary = scores.selectExpr(
-        "count(sq_dist) AS scored_rows", f"percentile_approx(sq_dist, array({quantiles}), {_ESTIMATE_ACCURACY}) AS cuts"
+    shares = F.from_json(F.lit(json.dumps(_even_shares().tolist())), "array<double>")
+    summary = F.count("sq_dist").alias("scored_rows"), F.percentile_approx("sq_dist", shares, _SUMMARY_STEPS).alias("steps")
+    schema = f"{MERGE_GROUP} int, scored_rows bigint, steps array<double>"
+    merged = merge_in_levels(
+        scores.select("sq_dist").dropna(),
+        lambda groups: groups.applyInArrow(_merge_summaries, schema),
+        lambda groups: groups.agg(*summary),
     )
-    pairs = F.inline(F.arrays_zip(F.lit(list(percents)), "cuts")).alias("percent", "threshold")
-    return summary.select("scored_rows", pairs).select("percent", "scored_rows", "threshold")
+    step = f"int(greatest(1, ceil(percent * {_SUMMARY_STEPS} / 100)))"
+    each = merged.select(F.explode(F.lit(list(percents))).alias("percent"), "scored_rows", "steps")
+    return each.selectExpr("percent", "scored_rows", f"element_at(steps, {step}) AS threshold")
+
+
+def _even_shares() -> np.ndarray:
+    return np.arange(1, _SUMMARY_STEPS + 1) / _SUMMARY_STEPS
+
+
+def _merge_summaries(summaries: pa.Table) -> pa.Table:
+    """Each score of a summary stands for an equal part of its rows."""
+    counts, scores = summaries["scored_rows"].to_numpy(), summaries["steps"].combine_chunks().flatten().to_numpy()
+    order = np.argsort(scores)
+    reached = np.cumsum(np.repeat(counts, _SUMMARY_STEPS)[order])
+    steps = scores[order][np.searchsorted(reached / reached[-1], _even_shares())]
+    return pa.table({MERGE_GROUP: summaries[MERGE_GROUP][:1], "scored_rows": [counts.sum()], "steps": [steps]})
 
 
 def daily_sketches(scores: DataFrame) -> DataFrame:

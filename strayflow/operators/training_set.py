@@ -14,20 +14,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from strayflow.functions.indicators import dense
 from strayflow.operators.detector import SCORE_COLUMNS, Detector
 from strayflow.operators.encoders import Encoder, StandardizedEncoder
 from strayflow.operators.encoding import Keep
-from strayflow.operators.vector_blocks import BLOCK_COLUMNS, Block, pack_blocks, unpack_blocks
-from strayflow.runtime import cached, checkpoint, collect_bounded, map_batches
+from strayflow.operators.vector_blocks import BLOCK_COLUMNS, UNSCORABLE, Block, pack_blocks, unpack_blocks
+from strayflow.runtime import MERGE_FAN_IN, cached, collect_bounded, temporary_table
 
 # The parts that a model applies to; None stands for all of them.
 Parts = Collection[str] | None
 Partials = Iterable[tuple[int, np.ndarray]]
 Combine = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
-# How many tasks' partial results are merged in one place. More tasks than this are merged in a tree of shuffles.
-MERGE_FAN_IN = 64
-
 _PARTIALS_SCHEMA = "task bigint, key bigint, width bigint, cells binary"
 _MAX_PARTS = 1_000_000
 
@@ -43,8 +41,19 @@ class TrainingSet:
 
     blocks: DataFrame
     partition_count: int
-    encoder: Encoder
-    rescale: Callable[[np.ndarray], np.ndarray] | None = None
+    packed_with: Encoder
+    rescaling: StandardizedEncoder | None = None
+
+    @property
+    def encoder(self) -> Encoder:
+        """The encoder whose vectors this set yields."""
+        return self.rescaling or self.packed_with
+
+    def split_off_unscorable(self, column: str) -> tuple[TrainingSet, DataFrame]:
+        """A view of the scorable rows without a kept ``column``, and that column's values for all other rows."""
+        is_unscorable = F.col("part").eqNullSafe(UNSCORABLE)
+        others = self.blocks.where(is_unscorable).select(F.explode(column).alias(column))
+        return replace(self, blocks=self.blocks.where(~is_unscorable).drop(column)), others
 
     def only(self, parts: Parts) -> TrainingSet:
         """A view of some parts, sharing this set's cache."""
@@ -96,39 +105,46 @@ class TrainingSet:
                         numbers = np.full(block.vectors.shape[1], number, dtype=np.int32)
                         yield pa.record_batch([numbers, *detector.score_vectors(block.vectors), *kept], names)
 
-        return map_batches(self.blocks, score_task, schema)
+        return self.blocks.mapInArrow(score_task, schema)
 
     def standardized(self) -> TrainingSet:
         """A view in which every slot has mean 0 and sample deviation 1, or is 0 if it was constant."""
         nothing = np.zeros((5, self.encoder.dims))
-        count, mean, scatter, low, high = self.aggregate(_block_moments, _merge_moments).get(0, nothing)
+        unscaled = replace(self, rescaling=None)
+        count, mean, scatter, low, high = unscaled.aggregate(_block_moments, _merge_moments).get(0, nothing)
         deviations = np.where(low < high, np.sqrt(scatter / np.maximum(count - 1, 1)), 0.0)
-        encoder, earlier = StandardizedEncoder(self.encoder, mean, deviations), self.rescale or np.asarray
-        return replace(self, encoder=encoder, rescale=lambda vectors: encoder.standardize(earlier(vectors)))
+        return replace(self, rescaling=StandardizedEncoder(self.packed_with, mean, deviations))
 
     def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Block]]:
-        dims, rescale = self.encoder.dims, self.rescale
+        packed_with, rescaling = self.packed_with, self.rescaling
 
         def read(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-            for block in unpack_blocks(batches, dims):
-                yield block._replace(vectors=rescale(block.vectors)) if rescale else block
+            for block in unpack_blocks(batches, packed_with):
+                yield block._replace(vectors=rescaling.standardize(block.vectors)) if rescaling else block
 
         return read
 
 
 @contextmanager
 def training_set(
-    rows: DataFrame, encoder: Encoder, part: Column | None = None, keep: Keep = (), shuffled: bool = False
+    rows: DataFrame,
+    encoder: Encoder,
+    part: Column | None = None,
+    keep: Keep = (),
+    shuffled: bool = False,
+    keep_unscorable: bool = False,
 ) -> Iterator[TrainingSet]:
     """Encode and cache the scorable ``rows`` for the duration of the block.
 
     The cache keeps its lineage, so a lost executor only costs recomputation. That presumes rows in a repeatable
-    order, as they come from files. If they come out of a shuffle, say ``shuffled``, and the blocks are checkpointed.
+    order, as they come from files. If they come out of a shuffle, say ``shuffled``, and the blocks are written down.
+    ``keep_unscorable`` is for :meth:`TrainingSet.split_off_unscorable`.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    packed = pack_blocks(rows, encoder, part, keep)
+    packed = pack_blocks(rows, encoder, part, keep, keep_unscorable)
     with ExitStack() as caches:
-        blocks = caches.enter_context(cached(checkpoint(packed) if shuffled else packed))
+        stable = caches.enter_context(temporary_table(packed)) if shuffled else packed
+        blocks = caches.enter_context(cached(stable))
         partition_count = blocks.rdd.getNumPartitions()
         if 2 * partition_count <= cores:
             blocks, partition_count = caches.enter_context(cached(blocks.repartition(cores))), cores
@@ -160,7 +176,7 @@ def _read_partials(batches: Iterable[pa.RecordBatch]) -> Partials:
 
 def _block_moments(block: Block) -> Partials:
     """Per slot: count, mean, sum of squared deviations, minimum and maximum."""
-    vectors = block.vectors
+    vectors = dense(block.vectors)
     count = np.full(len(vectors), vectors.shape[1])
     scatter = vectors.var(axis=1) * count
     yield 0, np.array([count, vectors.mean(axis=1), scatter, vectors.min(axis=1), vectors.max(axis=1)])

@@ -1,8 +1,8 @@
 """Vectors packed into blocks of a few thousand rows, the form in which training reads them again and again.
 
 A block is one DataFrame row, so it crosses between the JVM and NumPy as a single buffer instead of value by value.
-Each slot is stored in the smallest form that loses nothing, which brings a 560-byte hashed vector down to about 50
-bytes. All rows of a block belong to one *part*, such as a fold, a week or a service, so picking parts is a filter.
+That buffer is a compressed Arrow stream. All rows of a block belong to one *part*, such as a fold, a week or a service,
+so picking parts is a filter.
 """
 
 from __future__ import annotations
@@ -18,31 +18,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from strayflow.functions.indicators import Vectors
 from strayflow.operators.encoders import Encoder
 from strayflow.operators.encoding import Keep, encoder_input, vector_batches
-from strayflow.runtime import map_batches
 
 BLOCK_COLUMNS = ("part", "block_id", "row_count", "payload")
 BLOCK_ROWS = 2_500
+# The one part whose rows are kept although they cannot be scored. Their vectors mean nothing.
+UNSCORABLE = "unscorable"
 
 _BLOCK_SCHEMA = "part string, block_id bigint, row_count bigint, payload binary"
 
-# The forms that a slot can be stored in, as (type, scale): 0/1 marks, small counts, whole percents, whole numbers
-# below 2^24, and anything else.
-_SLOT_FORMS = ((np.bool_, 1), (np.uint8, 1), (np.uint8, 100), (np.float32, 1), (np.float64, 1))
-
 
 class Block(NamedTuple):
     """An unpacked block. ``extras`` holds the columns that follow :data:`BLOCK_COLUMNS`, as Arrow scalars."""
 
     part: str
     block_id: int
-    vectors: np.ndarray
+    vectors: Vectors
     extras: list[pa.Scalar]
 
 
-def pack_blocks(rows: DataFrame, encoder: Encoder, part: Column | None = None, keep: Keep = ()) -> DataFrame:
-    """Encode the scorable rows into blocks, without a shuffle. Each ``keep`` column becomes an array per block."""
+def pack_blocks(
+    rows: DataFrame, encoder: Encoder, part: Column | None = None, keep: Keep = (), keep_unscorable: bool = False
+) -> DataFrame:
+    """Encode the scorable rows into blocks, without a shuffle. Each ``keep`` column becomes an array per block.
+
+    With ``keep_unscorable``, the other rows make up the part ``UNSCORABLE``.
+    """
     part = F.lit("") if part is None else part.cast("string")
     pruned, kept_schema = encoder_input(rows, encoder, [part.alias("part"), *keep])
     schema = StructType.fromDDL(_BLOCK_SCHEMA)
@@ -52,8 +55,10 @@ def pack_blocks(rows: DataFrame, encoder: Encoder, part: Column | None = None, k
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block_ids = itertools.count(TaskContext.get().partitionId() << 32)
-        for (parts, *kept), vectors, scorable in vector_batches(batches, encoder, kept_count):
+        for (parts, *kept), cells, _, scorable in vector_batches(batches, encoder, kept_count):
             groups = list(_block_rows(parts, scorable))
+            if keep_unscorable and not scorable.all():
+                groups.append((UNSCORABLE, np.flatnonzero(~scorable)))
             if not groups:
                 continue
             part_names, members = zip(*groups)
@@ -62,13 +67,13 @@ def pack_blocks(rows: DataFrame, encoder: Encoder, part: Column | None = None, k
                 pa.array(part_names, pa.string()),
                 pa.array([next(block_ids) for _ in members], pa.int64()),
                 pa.array(sizes, pa.int64()),
-                pa.array([_pack(vectors.take(positions, axis=1)) for positions in members], pa.binary()),
+                pa.array([_pack(cells.take(positions, axis=1)) for positions in members], pa.binary()),
             ]
             offsets, order = np.cumsum([0, *sizes], dtype=np.int32), np.concatenate(members)
             columns += [pa.ListArray.from_arrays(offsets, column.take(order)) for column in kept]
             yield pa.record_batch(columns, names)
 
-    return map_batches(pruned, pack, schema)
+    return pruned.mapInArrow(pack, schema)
 
 
 def _block_rows(parts: pa.Array, scorable: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
@@ -82,38 +87,18 @@ def _block_rows(parts: pa.Array, scorable: np.ndarray) -> Iterator[tuple[str, np
             yield distinct.dictionary[codes[members[0]]].as_py(), members[start : start + BLOCK_ROWS]
 
 
-def _pack(vectors: np.ndarray) -> bytes:
-    """Lay out each slot's form, and then the slots of one form after another."""
-    forms = np.empty(len(vectors), dtype=np.uint8)
-    waiting, sections = np.arange(len(vectors)), []
-    for form, (kind, scale) in enumerate(_SLOT_FORMS):
-        with np.errstate(invalid="ignore", over="ignore"):
-            stored = (np.rint(vectors * scale) if scale > 1 else vectors).astype(kind)
-        exact = ((stored / scale if scale > 1 else stored) == vectors).all(axis=1)
-        sections.append(np.packbits(stored[exact]) if kind is np.bool_ else stored[exact])
-        forms[waiting[exact]] = form
-        waiting, vectors = waiting[~exact], vectors[~exact]
-    return b"".join(section.tobytes() for section in [forms, *sections])
-
-
-def _unpack(payload: pa.Buffer, dims: int, row_count: int) -> np.ndarray:
-    forms, offset = np.frombuffer(payload, np.uint8, dims), dims
-    vectors = np.empty((dims, row_count))
-    for form, (kind, scale) in enumerate(_SLOT_FORMS):
-        slots = np.flatnonzero(forms == form)
-        cells = len(slots) * row_count
-        if kind is np.bool_:
-            section = np.frombuffer(payload, np.uint8, (cells + 7) // 8, offset)
-            stored = np.unpackbits(section, count=cells)
-        else:
-            section = stored = np.frombuffer(payload, kind, cells, offset)
-        vectors[slots] = (stored / scale if scale > 1 else stored).reshape(-1, row_count)
-        offset += section.nbytes
-    return vectors
-
-
-def unpack_blocks(batches: Iterable[pa.RecordBatch], dims: int) -> Iterator[Block]:
-    """Inside a task, unpack blocks one at a time."""
+def _pack(cells: np.ndarray) -> bytes:
+    column, sink = pa.record_batch({"cells": cells.ravel()}), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="lz4", use_threads=False)
+    with pa.ipc.new_stream(sink, column.schema, options=options) as writer:
+        writer.write_batch(column)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_blocks(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[Block]:
+    """Inside a task, unpack the blocks that were packed with ``encoder``, one at a time."""
+    options = pa.ipc.IpcReadOptions(use_threads=False)
     for batch in batches:
         for part, block_id, row_count, payload, *extras in zip(*batch.columns):
-            yield Block(part.as_py(), block_id.as_py(), _unpack(payload.as_buffer(), dims, row_count.as_py()), extras)
+            cells = pa.ipc.open_stream(payload.as_buffer(), options=options).read_next_batch()["cells"].to_numpy()
+            yield Block(part.as_py(), block_id.as_py(), encoder.vectors(cells.reshape(-1, row_count.as_py())), extras)

@@ -5,58 +5,94 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strayflow.errors import StrayflowError
+from strayflow.functions.columns import is_attack
 from strayflow.operators.capture_checks import WIDTH_IS_ACCEPTED, good_records, parse_lines, rejected_lines
 from strayflow.operators.detector import Detector
+from strayflow.operators.encoders import HashedEncoder
 from strayflow.operators.joins import lookup_join
 from strayflow.operators.kmeans import KMeansSettings
 from strayflow.operators.scoring import score
 from strayflow.operators.training import Calibration
-from strayflow.plans.training import evaluation_report, train_and_test
-from strayflow.runtime import materialize, side_by_side
+from strayflow.operators.training_set import training_set
+from strayflow.plans.training import evaluation_report, side_of, train_and_test
+from strayflow.runtime import cached, materialize, scratch_scope, side_by_side
+from strayflow.schema import FEATURES
 from strayflow.sources.captures import read_captures
 from strayflow.sources.model_folder import save_detector
 from strayflow.sources.stored_table import StoredTable
 
+_LINE = ["file_name", "line_no"]
 
-def _add_new_lines(rows: DataFrame, table_path: str) -> DataFrame:
-    """Store the rows beyond the last ``line_no`` that the table has for their file, and return the whole table."""
-    table = StoredTable(rows.sparkSession, table_path, rows.schema)
-    if table.exists():
-        reached = materialize(table.read().groupBy("file_name").agg(F.expr("max(line_no) AS reached")))
-        marked = lookup_join(rows, reached, ["file_name"], "left")
-        rows = marked.where("reached IS NULL OR line_no > reached").select(rows.columns)
-    table.add(rows)
-    return table.read()
+
+def _of_the_same_files(stored: DataFrame, lines: DataFrame) -> DataFrame:
+    return lookup_join(stored, materialize(lines.select("file_name").distinct()), ["file_name"], "left_semi")
 
 
 def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
-    """Add the lines that cannot be loaded to a quarantine table, and return it. A rerun adds nothing."""
-    return _add_new_lines(rejected_lines(lines), quarantine_path)
+    """Bring a quarantine table up to date with ``lines``, which may come in any order, and return it.
+
+    A rerun adds nothing. If a quarantined line comes again changed, its old entry is retired with the earlier state of
+    the table, so that a repaired line is no longer listed.
+    """
+    spark = lines.sparkSession
+    with scratch_scope(spark):
+        rejected = rejected_lines(lines)
+        table = StoredTable(spark, quarantine_path, rejected.schema)
+        if not table.exists():
+            table.add(rejected)
+            return table.read()
+
+        rejected, stored = materialize(rejected), table.read()
+        earlier = materialize(_of_the_same_files(stored, lines))
+        met_again = materialize(lookup_join(lines.select(_LINE), earlier, _LINE))
+        outdated, new = met_again.subtract(rejected), rejected.subtract(met_again)
+        if not outdated.isEmpty():
+            table.replace(stored.join(outdated, _LINE, "left_anti").unionByName(new))
+        elif not new.isEmpty():
+            table.add(new)
+    return table.read()
 
 
 def load_captures(spark: SparkSession, folder: str, table_path: str, quarantine_path: str) -> DataFrame:
-    """Add the good lines of all captures to a typed table, and return it. Loading a file again adds nothing."""
-    lines = read_captures(spark, folder)
-    loaded, _ = side_by_side(
-        spark,
-        lambda: _add_new_lines(good_records(lines), table_path),
-        lambda: quarantine_lines(lines, quarantine_path),
-    )
-    return loaded
-
-
-def tally_captures(lines: DataFrame, detector: Detector) -> DataFrame:
-    """Per file: its width, whether it is refused, and its scored, rejected and flagged lines."""
-    keep = ["file_name", "width", F.expr("line_text != '' AS has_text")]
-    return (
-        score(parse_lines(lines), detector, keep, keep_unscorable=True)
-        .groupBy("file_name", "width")
-        .agg(
-            F.expr(f"NOT {WIDTH_IS_ACCEPTED} AS refused"),
-            F.expr("count(sq_dist) AS scored_rows"),
-            F.expr("count_if(has_text AND sq_dist IS NULL) AS rejected_lines"),
-            F.expr("count_if(is_anomaly) AS anomaly_count"),
+    """Add the good lines that a typed table lacks to it, and return it. Loading a file again adds nothing.
+
+    A capture may come again with lines added or repaired. If it differs in a line that was loaded, it is another file
+    of the same name, and the load is refused before anything is written.
+    """
+    with scratch_scope(spark):
+        lines = read_captures(spark, folder)
+        table = StoredTable(spark, table_path, good_records(lines).schema)
+        new = _not_yet_loaded(lines, table.read()) if table.exists() else lines
+        side_by_side(spark, lambda: table.add(good_records(new)), lambda: quarantine_lines(lines, quarantine_path))
+    return table.read()
+
+
+def _not_yet_loaded(lines: DataFrame, stored: DataFrame) -> DataFrame:
+    content = F.xxhash64(*FEATURES, "label")
+    loaded = materialize(_of_the_same_files(stored, lines).select(*_LINE, content.alias("loaded_as")))
+    if clash := parse_lines(lookup_join(lines, loaded, _LINE)).where(content != F.col("loaded_as")).select(_LINE).first():
+        raise StrayflowError(
+            f"the table has another capture called {clash.file_name!r}: line {clash.line_no} differs; "
+            "rename the file, or load a folder above it so that its name has more of its path"
         )
+    return lookup_join(lines, loaded.select(_LINE), _LINE, "left_anti")
+
+
+def score_lines(lines: DataFrame, detector: Detector) -> DataFrame:
+    """``lines`` with ``is_anomaly``. Only the lines that cannot be scored keep their text, so this is cheap to cache."""
+    unparsed_text = F.expr(f"IF({FEATURES[0]} IS NULL, line_text, NULL) AS line_text")
+    scores = score(parse_lines(lines), detector, [*_LINE, unparsed_text, "width"], keep_unscorable=True)
+    return scores.drop("cluster_no", "sq_dist")
+
+
+def tally_captures(scored_lines: DataFrame) -> DataFrame:
+    """Per file of :func:`score_lines`: its width, whether it is refused, and its scored, rejected and flagged lines."""
+    return scored_lines.groupBy("file_name", "width").agg(
+        F.expr(f"NOT {WIDTH_IS_ACCEPTED} AS refused"),
+        F.expr("count(is_anomaly) AS scored_rows"),
+        F.expr("count_if(line_text != '') AS rejected_lines"),
+        F.expr("count_if(is_anomaly) AS anomaly_count"),
     )
 
 
@@ -68,10 +104,9 @@ def score_captures(
     The text table at ``result_path`` is replaced by one line per accepted file: its name, a tab and
     ``anomaly_count=N``.
     """
-    lines = read_captures(spark, folder)
-    tally, _ = side_by_side(
-        spark, lambda: materialize(tally_captures(lines, detector)), lambda: quarantine_lines(lines, quarantine_path)
-    )
+    with cached(score_lines(read_captures(spark, folder), detector)) as lines:
+        tally = materialize(tally_captures(lines))
+        quarantine_lines(lines, quarantine_path)
     results = tally.where("NOT refused").select(F.format_string("%s\tanomaly_count=%d", "file_name", "anomaly_count"))
     StoredTable(spark, result_path, file_format="text").replace(results.toDF("value"))
     return tally
@@ -87,12 +122,14 @@ def train_evaluate_captures(
 ) -> DataFrame:
     """Train on the unlabelled captures of a folder, measure on its labelled ones, and save the detector."""
     lines = read_captures(spark, folder)
-    (trained, outcomes), line_count, _ = side_by_side(
-        spark,
-        lambda: train_and_test(good_records(lines), F.col("labeled"), kmeans, calibration),
-        lines.where("line_text != ''").count,
-        lambda: quarantine_lines(lines, quarantine_path),
-    )
+    part = side_of(F.col("labeled"), calibration)
+    with training_set(good_records(lines), HashedEncoder(), part, [is_attack()]) as vectors:
+        (trained, outcomes), line_count, _ = side_by_side(
+            spark,
+            lambda: train_and_test(vectors, kmeans, calibration),
+            lines.where("line_text != ''").count,
+            lambda: quarantine_lines(lines, quarantine_path),
+        )
     save_detector(spark, trained.detector, model_path)
     used = {"train_rows": trained.train_rows, "test_rows": outcomes.rows}
     row_counts = {**used, "rejected_lines": line_count - sum(used.values())}

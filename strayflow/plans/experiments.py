@@ -11,6 +11,7 @@ from strayflow.functions.columns import is_attack, week_start
 from strayflow.operators.categories import fit_onehot
 from strayflow.operators.encoders import Encoder, HashedEncoder, ReadyMadeEncoder
 from strayflow.operators.evaluation import CONFUSION_DDL, Confusion, confusion_by, evaluate, metrics_table
+from strayflow.operators.joins import without_copies
 from strayflow.operators.kmeans import Fit, KMeansSettings
 from strayflow.operators.per_group import score_per_group, train_per_group
 from strayflow.operators.sampling import SAMPLE_FRACTION, portable_sample
@@ -68,7 +69,7 @@ def cross_validate(labeled: DataFrame, fold_count: int = 5, kmeans: KMeansSettin
 
 def backtest_weekly_retraining(live: DataFrame, kmeans: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Score each week's distinct connections with a detector trained on the calendar week before it alone."""
-    connections = live.select("conn_id", week_start("received_at"), *FEATURES).distinct()
+    connections = without_copies(live.select("conn_id", week_start("received_at"), *FEATURES), "conn_id")
     with training_set(connections, HashedEncoder(), F.col("week_start"), shuffled=True) as vectors:
         sizes = {date.fromisoformat(week): row_count for week, row_count in vectors.part_sizes().items()}
         weeks = [week for week in sorted(sizes) if week - timedelta(weeks=1) in sizes]

@@ -10,7 +10,7 @@ from strayflow.operators.clusters import center_table
 from strayflow.operators.encoding import encode
 from strayflow.operators.kmeans import KMeansSettings, fit_centers
 from strayflow.operators.scoring import score
-from strayflow.operators.training import Calibration, calibrate, train_detector
+from strayflow.operators.training import Calibration, calibrate
 from strayflow.operators.training_set import training_set
 from strayflow.operators.triage import first_anomalies
 from strayflow.runtime import cached, local_table
@@ -35,8 +35,8 @@ def train_and_score(
     The second input is encoded with the training vocabulary. Its rows with other values are counted and screened.
     """
     training_rows, rows = load_connections(spark, training), load_connections(spark, traffic)
-    with screening.watch(training_rows, "training"):
-        detector = train_detector(training_rows, fit_onehot(training_rows), kmeans, calibration).detector
+    with screening.encoded(training_rows, "training", fit_onehot(training_rows), calibration.part()) as (vectors, _):
+        detector = calibrate(vectors, fit_centers(vectors, kmeans), calibration.quantile).detector
     keep = ["conn_id", skipped_record(rows, detector.encoder)]
     with cached(score(rows, detector, keep, keep_unscorable=True)) as scores:
         screening.settle(scores, "traffic")
@@ -61,7 +61,7 @@ def train_and_calibrate(
 ) -> DataFrame:
     """Train a one-hot detector and count the training rows that its threshold leaves above."""
     rows = load_connections(spark, labeled, labeled=True)
-    with screening.watch(rows, "training"), training_set(rows, fit_onehot(rows), calibration.part()) as vectors:
+    with screening.encoded(rows, "training", fit_onehot(rows), calibration.part()) as (vectors, _):
         detector, train_rows, sample_rows = calibrate(vectors, fit_centers(vectors, kmeans), calibration.quantile)
         rows_above = vectors.score(detector).where("is_anomaly").count()
     return local_table(

@@ -11,10 +11,10 @@ from strayflow.functions.columns import is_attack
 from strayflow.operators.clusters import center_table
 from strayflow.operators.detector import Detector
 from strayflow.operators.encoders import HashedEncoder
-from strayflow.operators.evaluation import Confusion, confusion, confusion_by, evaluate, metrics_table
+from strayflow.operators.evaluation import Confusion, confusion, confusion_by, metrics_table
 from strayflow.operators.kmeans import KMeansSettings, fit_centers, refine_centers
 from strayflow.operators.quantiles import lower_quantiles
-from strayflow.operators.sampling import TRAIN_SHARE, portable_split, random_split
+from strayflow.operators.sampling import TRAIN_SHARE, is_test_row, portable_split
 from strayflow.operators.scoring import score
 from strayflow.operators.training import (
     DEFAULT_QUANTILE,
@@ -24,13 +24,12 @@ from strayflow.operators.training import (
     Trained,
     calibrate,
     pick_threshold,
-    train_detector,
 )
-from strayflow.operators.training_set import training_set
+from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.runtime import cached
 from strayflow.sources.connections import Source, load_connections
 from strayflow.sources.model_folder import save_detector
-from strayflow.sources.screening import Screening
+from strayflow.sources.screening import Screening, skipped_record
 
 _TEST = "test"
 
@@ -44,15 +43,21 @@ def evaluation_report(
     return metrics_table(spark, [figures], leading)
 
 
-def train_and_test(
-    rows: DataFrame, is_test: Column, kmeans: KMeansSettings, calibration: Calibration
-) -> tuple[Trained, Confusion]:
-    """Train a hashed detector on one side of a table and test it on the other, reading the table once."""
-    part = F.when(is_test, _TEST).otherwise(calibration.part())
-    with training_set(rows, HashedEncoder(), part, [is_attack()]) as vectors:
-        training = vectors.only([SAMPLED, UNSAMPLED])
-        trained = calibrate(training, fit_centers(training, kmeans), calibration.quantile)
-        return trained, confusion(vectors.only([_TEST]).score(trained.detector))
+def side_of(is_test: Column, calibration: Calibration) -> Column:
+    """The part of a training set for :func:`train_and_test` that a row goes to."""
+    return F.when(is_test, _TEST).otherwise(calibration.part())
+
+
+def train_and_test(vectors: TrainingSet, kmeans: KMeansSettings, calibration: Calibration) -> tuple[Trained, Confusion]:
+    """Train on one side of a set that is divided by :func:`side_of` and keeps ``is_attack``, and test on the other."""
+    training = vectors.only([SAMPLED, UNSAMPLED])
+    trained = calibrate(training, fit_centers(training, kmeans), calibration.quantile)
+    return trained, confusion(vectors.only([_TEST]).score(trained.detector))
+
+
+def _train_screened(rows: DataFrame, screening: Screening, kmeans: KMeansSettings, calibration: Calibration) -> Trained:
+    with screening.encoded(rows, "training", HashedEncoder(), calibration.part()) as (vectors, _):
+        return calibrate(vectors, fit_centers(vectors, kmeans), calibration.quantile)
 
 
 def split_train_evaluate(
@@ -69,12 +74,11 @@ def split_train_evaluate(
     Attacks stay in the training side: the labels are used only to measure.
     """
     rows = load_connections(spark, labeled, labeled=True)
-    with screening.watch(rows, "labeled"):
-        sides = random_split(rows, train_share, kmeans.seed, key="conn_id")
-        trained, outcomes = train_and_test(sides, F.col("side") == "test", kmeans, calibration)
+    part = side_of(is_test_row(train_share, kmeans.seed, "conn_id"), calibration)
+    with screening.encoded(rows, "labeled", HashedEncoder(), part, [is_attack()]) as (vectors, skipped_rows):
+        trained, outcomes = train_and_test(vectors, kmeans, calibration)
     save_detector(spark, trained.detector, model_path)
-    used = {"train_rows": trained.train_rows, "test_rows": outcomes.rows}
-    row_counts = {"skipped_rows": rows.count() - sum(used.values()), **used}
+    row_counts = {"skipped_rows": skipped_rows, "train_rows": trained.train_rows, "test_rows": outcomes.rows}
     return evaluation_report(spark, row_counts, trained.detector, outcomes)
 
 
@@ -87,9 +91,7 @@ def train_and_save(
     calibration: Calibration = Calibration(),
 ) -> Trained:
     """Train a hashed detector on all of the input, ignoring any label, and save it."""
-    rows = load_connections(spark, training)
-    with screening.watch(rows, "training"):
-        trained = train_detector(rows, kmeans=kmeans, calibration=calibration)
+    trained = _train_screened(load_connections(spark, training), screening, kmeans, calibration)
     save_detector(spark, trained.detector, model_path)
     return trained
 
@@ -103,11 +105,14 @@ def train_then_evaluate(
     kmeans: KMeansSettings = KMeansSettings(),
     calibration: Calibration = Calibration(),
 ) -> DataFrame:
-    """Train on one input, save the detector, and measure it on a separate labelled input."""
+    """Train on one input, measure on a separate labelled one, and save the detector. Each input is read once."""
     test_rows = load_connections(spark, test, labeled=True)
-    with screening.watch(test_rows, "test"):
-        trained = train_and_save(spark, training, model_path, screening, kmeans, calibration)
-        outcomes = evaluate(test_rows, trained.detector)
+    trained = _train_screened(load_connections(spark, training), screening, kmeans, calibration)
+    scores = score(test_rows, trained.detector, [skipped_record(test_rows), is_attack()], keep_unscorable=True)
+    with cached(scores.select("skipped", "is_attack", "is_anomaly")) as flags:
+        screening.settle(flags, "test")
+        outcomes = confusion(flags.where("is_anomaly IS NOT NULL"))
+    save_detector(spark, trained.detector, model_path)
     row_counts = {"train_rows": trained.train_rows, "test_rows": outcomes.rows}
     return evaluation_report(spark, row_counts, trained.detector, outcomes)
 

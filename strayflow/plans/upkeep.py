@@ -1,7 +1,8 @@
 """Stored tables that are kept up to date batch by batch: scores, alerts and analyst labels.
 
 Every step is named. A step that has finished is skipped when it comes again, and one that was stopped midway left
-nothing visible, so a scheduler can simply run the same steps again.
+nothing visible, so a scheduler can simply run the same steps again. An upsert appends the new versions of its rows, and
+reading takes the latest version of each key.
 """
 
 from __future__ import annotations
@@ -13,9 +14,9 @@ from strayflow.functions.columns import is_attack, received_date
 from strayflow.operators.detector import SCORE_COLUMNS, Detector
 from strayflow.operators.joins import lookup_join
 from strayflow.operators.scoring import score_distinct
-from strayflow.runtime import materialize, scratch_scope, side_by_side
+from strayflow.runtime import materialize, scratch_scope
 from strayflow.schema import FEATURES, FEATURES_DDL
-from strayflow.sources.stored_table import StoredTable
+from strayflow.sources.stored_table import StoredTable, latest_versions
 from strayflow.sources.tables import TABLE_SCHEMAS
 
 
@@ -54,7 +55,7 @@ class AlertTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "conn_id bigint, sensor_id bigint, status string, old_sq_dist double, new_sq_dist double"
-        self._table = StoredTable(spark, path, schema, key=["conn_id"])
+        self._table = StoredTable(spark, path, schema)
 
     def apply_model(self, change: str, history: DataFrame, detector: Detector) -> None:
         """Score ``history`` and merge the outcome by ``conn_id``: each alert is ``new``, ``kept`` or ``cleared``."""
@@ -67,7 +68,7 @@ class AlertTable:
 
     def read(self) -> DataFrame:
         """One row per connection that was ever flagged."""
-        return self._table.read()
+        return latest_versions(self._table.history(), ["conn_id"])
 
 
 class LabeledTraffic:
@@ -79,40 +80,29 @@ class LabeledTraffic:
     def __init__(self, spark: SparkSession, path: str, unmatched_path: str):
         verdict = "verdict_id bigint, decided_at timestamp_ntz, label string, is_attack boolean"
         schema = f"conn_id bigint, sensor_id bigint, {verdict}, {FEATURES_DDL}"
-        self._table = StoredTable(spark, path, schema, key=["conn_id"], newest_by=["decided_at", "verdict_id"])
-        self._unmatched = StoredTable(spark, unmatched_path, TABLE_SCHEMAS["verdicts"], key=["verdict_id"])
+        self._table = StoredTable(spark, path, schema)
+        self._unmatched = StoredTable(spark, unmatched_path, TABLE_SCHEMAS["verdicts"])
 
     def add_verdicts(self, name: str, verdicts: DataFrame, connections: DataFrame) -> None:
-        """Upsert a batch of verdicts, and set aside those that name none of ``connections``."""
+        """Upsert a batch of verdicts, and set aside those that name none of ``connections``.
+
+        The connections are read once, and only the files whose ids overlap those of the batch.
+        """
+        if self._table.has(name):
+            return
         with scratch_scope(verdicts.sparkSession):
-            side_by_side(
-                verdicts.sparkSession,
-                lambda: self._add_matched(name, verdicts, connections),
-                lambda: self._add_unmatched(name, verdicts, connections),
-            )
+            newest = verdicts.groupBy("conn_id").agg(F.expr("max(struct(decided_at, verdict_id, label)) AS verdict"))
+            newest = materialize(newest.select("conn_id", "verdict.*").select("*", is_attack()))
+            in_range = F.col("conn_id").between(*newest.selectExpr("min(conn_id)", "max(conn_id)").first())
+            candidates = connections.where(in_range).select("conn_id", "sensor_id", *FEATURES)
+            judged = materialize(lookup_join(candidates, newest, ["conn_id"]).dropDuplicates(["conn_id"]))
+            self._unmatched.add(lookup_join(verdicts, judged.select("conn_id"), ["conn_id"], "left_anti"), name)
+            self._table.add(judged, name)
 
     def read(self) -> DataFrame:
         """One row per connection that has a verdict."""
-        return self._table.read()
+        return latest_versions(self._table.history(), ["conn_id"], ["decided_at", "verdict_id"])
 
     def unmatched(self) -> DataFrame:
         """Verdicts whose connection was unknown when they came. They can be offered again as a new batch."""
-        return self._unmatched.read()
-
-    def _add_matched(self, name: str, verdicts: DataFrame, connections: DataFrame) -> None:
-        if self._table.has(name):
-            return
-        newest = verdicts.groupBy("conn_id").agg(F.expr("max(struct(decided_at, verdict_id, label)) AS verdict"))
-        judged = lookup_join(
-            connections.selectExpr("conn_id", "sensor_id", *FEATURES),
-            materialize(newest.select("conn_id", "verdict.*").select("*", is_attack())),
-            ["conn_id"],
-        )
-        self._table.add(judged.distinct(), name)
-
-    def _add_unmatched(self, name: str, verdicts: DataFrame, connections: DataFrame) -> None:
-        if self._unmatched.has(name):
-            return
-        named, known = (rows.select("conn_id").distinct() for rows in (verdicts, connections))
-        unknown = materialize(named.join(known, "conn_id", "left_anti"))
-        self._unmatched.add(lookup_join(verdicts, unknown, ["conn_id"], "left_semi"), name)
+        return latest_versions(self._unmatched.history(), ["verdict_id"])

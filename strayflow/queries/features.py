@@ -39,7 +39,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def string_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace each labelled record's three text values by their ranks in the vocabulary."""
     labeled = read_table(spark, data_dir, "labeled_connections")
-    return categories.index_values(labeled, categories.fit_onehot(labeled), ["conn_id"])
+    return categories.index_values(labeled, categories.rank_vocabulary(labeled), ["conn_id"])
 
 
 def onehot_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strayflow.errors import UnsoundModelError
 from strayflow.files import child
-from strayflow.operators.clusters import center_slots
 from strayflow.plans import onehot, scoring, training
 from strayflow.queries import CANDIDATE, PRIMARY
 from strayflow.runtime import fresh_folder
 from strayflow.sources.model_catalog import ModelCatalog
-from strayflow.sources.model_folder import THRESHOLD_FILE, load_detector, save_detector
+from strayflow.sources.model_folder import THRESHOLD_FILE, load_detector, read_center_slots, save_detector
 from strayflow.sources.tables import read_table
 
 
@@ -96,4 +95,4 @@ def save_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
     catalog, model = ModelCatalog.open(spark, data_dir), fresh_folder(spark, "model")
     save_detector(spark, catalog.detector(CANDIDATE), model)
     save_detector(spark, catalog.detector(PRIMARY), model)
-    return center_slots(spark, load_detector(spark, model))
+    return read_center_slots(spark, model)

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from strayflow.queries import PRIMARY
 from strayflow.runtime import fresh_folder
 from strayflow.sources.model_catalog import ModelCatalog
-from strayflow.sources.tables import stream_table
+from strayflow.sources.tables import read_table, stream_table
 from strayflow.streaming.alerts import AnomalyAlerts, AnomalyBursts
-from strayflow.streaming.centers import CenterUpdates
+from strayflow.streaming.centers import replay_backlog
 from strayflow.streaming.sensors import HourlyAnomalyRates, SensorThresholds
 from strayflow.streaming.verdicts import VerdictMetrics
 
@@ -17,8 +17,12 @@ from strayflow.streaming.verdicts import VerdictMetrics
 _BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def _paced(spark: SparkSession, data_dir: str, table: str = "live_connections") -> DataFrame:
-    return stream_table(spark, data_dir, table, _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+    return stream_table(spark, data_dir, table, _batch_bytes(spark))
 
 
 def stream_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +59,5 @@ def stream_verdict_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_center_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the primary centres follow the feed day by day, learning only from unflagged traffic."""
     detector = ModelCatalog.open(spark, data_dir).detector(PRIMARY)
-    # The table's files are in no date order, so the backlog is taken at once and the job orders its dates.
-    feed = stream_table(spark, data_dir, "live_connections")
-    return CenterUpdates(feed, detector, fresh_folder(spark, "centers")).catch_up()
+    backlog = read_table(spark, data_dir, "live_connections")
+    return replay_backlog(backlog, detector, fresh_folder(spark, "centers"), _batch_bytes(spark)).result()

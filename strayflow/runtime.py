@@ -20,9 +20,9 @@ from pyspark.sql.types import StructType
 from strayflow import files
 from strayflow.errors import StrayflowError, TooManyRowsError
 
-# How much output an Arrow step holds back before it sends any.
-HELD_OUTPUT_BYTES = 128 * 1024 * 1024
+# How many tasks' summaries are merged in one place. More tasks than this are merged in a tree of shuffles.
 MERGE_FAN_IN = 64
+MERGE_GROUP = "merge_group"
 
 _scoped_tables: ContextVar[list[str] | None] = ContextVar("scoped_tables", default=None)
 
@@ -35,14 +35,12 @@ def runs_locally(spark: SparkSession) -> bool:
 def _shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session without one gets a temporary folder."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not runs_locally(spark):
-            raise StrayflowError("set spark.checkpoint.dir to a folder that every executor can reach")
-        shared = tempfile.mkdtemp(prefix="strayflow-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(shared)
-    return shared
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not runs_locally(spark):
+        raise StrayflowError("set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="strayflow-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -50,28 +48,20 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return files.child(_shared_folder(spark), f"strayflow-{purpose}-{uuid.uuid4().hex}")
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """A reliable checkpoint in the shared folder. For rows that are large buffers, it beats :func:`materialize`."""
-    _shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Evaluate ``rows`` once into a Parquet table in the shared folder, and return that table.
 
     This cuts the lineage in a way that survives the loss of any executor. The table is removed at the end of the
     enclosing :func:`scratch_scope`, or else when the application ends.
     """
-    spark = rows.sparkSession
-    table = fresh_folder(spark, "scratch")
-    rows.write.parquet(table)
+    folder, table = _write_scratch(rows)
     scope = _scoped_tables.get()
     if scope is None:
-        system, location = files.hadoop_path(spark, table)
+        system, location = files.hadoop_path(rows.sparkSession, folder)
         system.deleteOnExit(location)
     else:
-        scope.append(table)
-    return spark.read.schema(rows.schema).parquet(table)
+        scope.append(folder)
+    return table
 
 
 @contextmanager
@@ -87,9 +77,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFra
         yield lambda result: outside.copy().run(materialize, result)
     finally:
         _scoped_tables.reset(token)
-        for table in written_here:
-            system, location = files.hadoop_path(spark, table)
-            system.delete(location, True)
+        for folder in written_here:
+            _remove_scratch(spark, folder)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` for the duration of the block. Unlike a scope, this leaves the block's own tables alone."""
+    folder, table = _write_scratch(rows)
+    try:
+        yield table
+    finally:
+        _remove_scratch(rows.sparkSession, folder)
+
+
+def _write_scratch(rows: DataFrame) -> tuple[str, DataFrame]:
+    folder = fresh_folder(rows.sparkSession, "scratch")
+    rows.write.parquet(folder)
+    return folder, rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _remove_scratch(spark: SparkSession, folder: str) -> None:
+    """Only ever given a folder that :func:`_write_scratch` made in this run."""
+    system, location = files.hadoop_path(spark, folder)
+    system.delete(location, True)
 
 
 @contextmanager
@@ -117,42 +128,24 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def map_batches(
-    rows: DataFrame, step: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: StructType | str
-) -> DataFrame:
-    """``mapInArrow`` for a step whose output grows with its input. The output is sent in a few large bursts.
-
-    The JVM feeds a Python worker for as long as it accepts input, and reads only then. A worker that answers batch by
-    batch therefore keeps their socket full in both directions, where loopback TCP has been seen to stall for good.
-    """
-    limit = HELD_OUTPUT_BYTES
-
-    def in_bursts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in step(batches):
-            held.append(batch)
-            size += batch.nbytes
-            if size >= limit:
-                yield from held
-                held, size = [], 0
-        yield from held
-
-    return rows.mapInArrow(in_bursts, schema)
-
-
 def merge_in_levels(
-    partials: DataFrame, merge: Callable[[GroupedData], DataFrame], fan_in: int = MERGE_FAN_IN
+    rows: DataFrame,
+    merge: Callable[[GroupedData], DataFrame],
+    summarize: Callable[[GroupedData], DataFrame] | None = None,
 ) -> DataFrame:
-    """Reduce a table with one row per task to one row, or none, without any task reading over ``fan_in`` of them.
+    """Reduce a table to one summary row, or none if it is empty, merging at most ``MERGE_FAN_IN`` tasks in one place.
 
-    ``merge`` turns each group of rows into one row of the same columns.
+    A plain global aggregate would send the summary of every task to a single one. Here ``summarize`` aggregates the
+    rows of a few tasks, and ``merge`` a few summaries; without the former, the rows are summaries already. Both keep
+    the grouping column ``MERGE_GROUP``, as ``agg`` does.
     """
-    tasks = partials.rdd.getNumPartitions()
-    while tasks > 1:
-        tasks = math.ceil(tasks / fan_in)
-        dealt = partials.withColumn("_group", F.spark_partition_id() % tasks).repartitionById(tasks, "_group")
-        partials = merge(dealt.groupBy("_group")).drop("_group")
-    return partials
+    groups, step = rows.rdd.getNumPartitions(), summarize or merge
+    rows = rows.withColumn(MERGE_GROUP, F.spark_partition_id())
+    while True:
+        groups = max(1, math.ceil(groups / MERGE_FAN_IN))
+        rows, step = step(rows.withColumn(MERGE_GROUP, F.col(MERGE_GROUP) % groups).groupBy(MERGE_GROUP)), merge
+        if groups == 1:
+            return rows.drop(MERGE_GROUP)
 
 
 def side_by_side(spark: SparkSession, *steps: Callable) -> list:

@@ -6,6 +6,8 @@ folder ``file_name=<name>`` of part files, which are read in order of their name
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -15,41 +17,60 @@ from strayflow.operators.capture_checks import FIELD_COUNT
 from strayflow.operators.joins import lookup_join
 from strayflow.runtime import materialize
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
+
+class Captures(NamedTuple):
+    """``lines`` as :func:`read_captures` gives them, and ``files``: each ``file_name`` with ``width`` and ``lines``."""
+
+    lines: DataFrame
+    files: DataFrame
+
 
 def read_captures(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no``, ``line_text`` and the file's ``width`` for every line under ``path``."""
-    return number_lines(scan_text(spark.read, path), path)
+    return number_lines(scan_text(spark.read, path), path).lines
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
     """Raw lines, batch or streaming, each with the file split that it came from."""
-    lines = reader.option("recursiveFileLookup", True).text(str(path))
-    return lines.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS split", "value AS line_text")
+    split = "_metadata.file_path AS path", "_metadata.file_block_start AS split", "_metadata.file_block_length AS bytes"
+    return reader.option("recursiveFileLookup", True).text(str(path)).selectExpr(*split, "value AS line_text")
 
 
-def number_lines(raw: DataFrame, path: str) -> DataFrame:
-    """Turn the output of :func:`scan_text` into that of :func:`read_captures`.
+def number_lines(raw: DataFrame, path: str) -> Captures:
+    """Number the output of :func:`scan_text`.
 
     A large file is read by many tasks, and none of them knows how many lines come before its split. So lines are
-    numbered within their task, and one summary row per split supplies the offset and the file's width. No line is
-    shuffled or sorted. The lines are written down first because a second scan might split the files differently.
+    numbered within their task, and a first scan leaves one summary row per split that supplies the offset and the
+    file's width. No line is copied, shuffled or sorted. Every later scan is checked to be split like the first.
     """
-    lines = materialize(raw.selectExpr("*", "monotonically_increasing_id() AS position"))
-    splits = lines.groupBy("path", "split").agg(
+    spark = raw.sparkSession
+    # Left unset, this follows the number of live cores, and a lost executor would change the splits.
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+
+    lines = raw.selectExpr("*", "monotonically_increasing_id() AS position")
+    splits = lines.groupBy("path", "split", "bytes").agg(
         F.expr("count(*) AS lines"),
         F.expr("min(position) AS first_position"),
         F.expr(f"min_by({FIELD_COUNT}, IF(line_text = '', NULL, position)) AS first_width"),
     )
     in_order = "PARTITION BY file_name ORDER BY length(path), path, split ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    offsets = splits.withColumn("file_name", _capture_name(raw.sparkSession, path)).selectExpr(
-        "path",
-        "split",
-        "file_name",
+    offsets = splits.withColumn("file_name", _capture_name(spark, path)).selectExpr(
+        "* EXCEPT (first_width)",
         f"sum(lines) OVER ({in_order} CURRENT ROW) - lines - first_position + 1 AS shift",
         f"coalesce(first(first_width, true) OVER ({in_order} UNBOUNDED FOLLOWING), 0) AS width",
     )
-    numbered = lookup_join(lines, materialize(offsets), ["path", "split"])
-    return numbered.selectExpr("file_name", "position + shift AS line_no", "line_text", "width")
+    offsets = materialize(offsets)
+    as_before = F.expr("position - first_position BETWEEN 0 AND lines - 1")
+    numbered = lookup_join(lines, offsets, ["path", "split", "bytes"], "left").where(
+        F.assert_true(as_before, f"the files under {path}, or how they are split, changed while in use").isNull()
+    )
+    return Captures(
+        numbered.selectExpr("file_name", "position + shift AS line_no", "line_text", "width"),
+        offsets.groupBy("file_name", "width").agg(F.expr("sum(lines) AS lines")),
+    )
 
 
 def _unescape(text: str) -> str:

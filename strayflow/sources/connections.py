@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType, StructField
 
 from strayflow.errors import InputShapeError
 from strayflow.operators.capture_checks import parse_lines
@@ -11,7 +12,7 @@ from strayflow.operators.joins import lookup_join
 from strayflow.operators.running_totals import running_totals
 from strayflow.runtime import materialize
 from strayflow.schema import FEATURE_TYPES, FEATURES, LABELED_WIDTH, UNLABELED_WIDTH
-from strayflow.sources.captures import read_captures
+from strayflow.sources.captures import number_lines, scan_text
 
 # A DataFrame, the path of a Parquet table (ending in ``.parquet``), or the path of headerless CSV files.
 Source = DataFrame | str
@@ -51,17 +52,25 @@ def bind_columns(rows: DataFrame, labeled: bool = False) -> DataFrame:
         raise InputShapeError("the input has no label column")
 
     types = dict(rows.dtypes)
-    changes = {name: F.col(name).try_cast(kind) for name, kind in FEATURE_TYPES.items() if types[name] != kind}
+    changes = {name: _typed(rows.schema[name], kind) for name, kind in FEATURE_TYPES.items() if types[name] != kind}
     if "conn_id" not in types:
         changes["conn_id"] = F.monotonically_increasing_id()
     return rows.withColumns(changes) if changes else rows
 
 
+def _typed(field: StructField, kind: str) -> Column:
+    """A feature in its own type, except that a count which comes with a fraction keeps it."""
+    value = F.col(field.name)
+    if kind == "bigint" and isinstance(field.dataType, FractionalType):
+        return F.when(F.abs(value) < float("inf"), value.cast("double"))
+    return value.try_cast(kind)
+
+
 def _read_csv(spark: SparkSession, path: str, labeled: bool) -> DataFrame:
     """Parse every non-empty line. ``conn_id`` is the line's number when the files are read in order of their names."""
-    lines = read_captures(spark, path).where("line_text != ''")
-    captures = lines.groupBy("file_name", "width").agg(F.expr("max(line_no) AS lines"))
-    captures = materialize(running_totals(captures, ["file_name"], ["lines"]))
+    lines, captures = number_lines(scan_text(spark.read, path), path)
+    lines = lines.where("line_text != ''")
+    captures = materialize(running_totals(captures.where("width > 0"), ["file_name"], ["lines"]))
     refused = captures.where(~F.col("width").isin(_accepted_widths(labeled))).first()
     if refused:
         raise _wrong_width(refused.file_name, refused.width, labeled)

@@ -3,20 +3,16 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from strayflow.errors import UnsoundModelError
 from strayflow.operators.detector import Detector
 from strayflow.operators.encoders import HashedEncoder
 from strayflow.runtime import collect_bounded
-from strayflow.sources.model_checks import SOUND, center_defect, examine, sound_detector
+from strayflow.sources.model_checks import SOUND, THRESHOLD_PATTERN, center_defect, examine, sound_detector
 from strayflow.sources.tables import read_table
 
 _MAX_ROWS = 100_000
@@ -59,21 +55,28 @@ class ModelCatalog:
 
     def audit(self) -> DataFrame:
         """One row per saved model: its ``k``, ``center_count``, ``threshold`` and ``status``."""
-        schema = StructType.fromDDL("model_name string, k int, center_count bigint, threshold double, status string")
-        arrow_schema, dims = to_arrow_schema(schema), HashedEncoder().dims
-
-        def examine_row(row: dict) -> dict:
-            centers = [(entry["cluster_no"], entry["center"]) for entry in row["centers"] or ()]
-            findings = examine(row["metadata_json"], centers, row["threshold_text"], dims)
-            return {"model_name": row["model_name"], **findings._asdict()}
-
-        def examine_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.RecordBatch.from_pylist([examine_row(row) for row in batch.to_pylist()], arrow_schema)
-
-        gathered = F.expr("collect_list(struct(cluster_no, center)) AS centers")
-        centers = self.model_centers.groupBy("model_name").agg(gathered)
-        return self.saved_models.join(centers, "model_name", "left").mapInArrow(examine_all, schema)
+        is_finite = "forall(center, value -> coalesce(abs(value) < double('inf'), false))"
+        centers = self.model_centers.groupBy("model_name").agg(
+            F.expr("count(*) AS center_count"),
+            F.expr("min(cluster_no) = 0 AND max(cluster_no) + 1L = count(DISTINCT cluster_no) AS gapless"),
+            F.expr("count(DISTINCT cluster_no) AS numbers"),
+            F.expr(f"every(size(center) = {HashedEncoder().dims} AND {is_finite}) AS well_formed"),
+        )
+        # The parser stops after one value, so the text is wrapped to make anything that trails it an error.
+        metadata = """try_parse_json(concat('{"metadata":', metadata_json, ',"end":0}'))"""
+        stated_k, number = "variant_get(parsed, '$.metadata.k')", F.regexp_extract("threshold_text", THRESHOLD_PATTERN, 1)
+        models = self.saved_models.withColumns({"parsed": F.expr(metadata), "number": number.try_cast("double")})
+        is_whole = f"schema_of_variant({stated_k}) = 'BIGINT' AND variant_get(parsed, '$.end') IS NOT NULL"
+        return models.join(centers, "model_name", "left").selectExpr(
+            "model_name",
+            f"IF({is_whole}, nullif(greatest(try_cast({stated_k} AS int), 0), 0), NULL) AS k",
+            "coalesce(center_count, 0) AS center_count",
+            "IF(abs(number) < double('inf'), number, NULL) AS threshold",
+            "CASE WHEN k IS NULL THEN 'bad_metadata' "
+            "WHEN (gapless AND numbers = k AND center_count = k) IS NOT TRUE THEN 'missing_centers' "
+            "WHEN NOT well_formed THEN 'bad_center' "
+            f"WHEN threshold IS NULL THEN 'bad_threshold' ELSE '{SOUND}' END AS status",
+        )
 
     def _parts(self) -> DataFrame:
         """Both tables stacked, so that one job fetches a model."""

@@ -18,8 +18,9 @@ from strayflow.operators.detector import Detector
 from strayflow.operators.encoders import Encoder
 
 SOUND = "sound"
+# A text whose first line is a decimal number, which is the first group, between any spaces.
+THRESHOLD_PATTERN = r"\A *([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?) *(?![^\r\n])"
 
-_DECIMAL = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?")
 _MAX_K = 2**31 - 1
 
 NumberedCenters = Sequence[tuple[int, Sequence[float | None]]]
@@ -49,8 +50,8 @@ def parse_metadata(text: str) -> dict:
 
 def parse_threshold(text: str) -> float | None:
     """The number on the first line, spaces trimmed; None unless it is a finite decimal number."""
-    line = re.split("[\r\n]", text, maxsplit=1)[0].strip(" ")
-    return float(line) if _DECIMAL.fullmatch(line) and math.isfinite(float(line)) else None
+    number = re.match(THRESHOLD_PATTERN, text)
+    return float(number[1]) if number and math.isfinite(float(number[1])) else None
 
 
 def center_defect(centers: NumberedCenters, k: int, dims: int) -> str | None:

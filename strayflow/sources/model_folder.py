@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strayflow import files
 from strayflow.errors import UnsoundModelError
 from strayflow.operators.detector import Detector
 from strayflow.operators.encoders import Encoder, restore_encoder
+from strayflow.runtime import local_table
 from strayflow.sources.model_checks import parse_metadata, sound_detector
 
 METADATA_FILE = "metadata.json"
@@ -48,6 +50,16 @@ def load_detector(spark: SparkSession, folder: str, threshold_path: str | None =
     return sound_detector(str(folder), metadata_json, centers, threshold_text, encoder)
 
 
+def read_center_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Every coordinate in the folder of a sound hashed or one-hot detector, with its feature and the threshold."""
+    detector = load_detector(spark, folder)
+    names = [(slot, *name) for slot, name in enumerate(detector.encoder.slot_names())]
+    centers = spark.read.schema("cluster_no int, center array<double>").json(files.child(folder, CENTERS_FILE))
+    values = centers.select("cluster_no", F.posexplode("center").alias("slot", "value"))
+    named = values.join(local_table(spark, names, "slot int, feature string, bucket_no int"), "slot")
+    return named.select("cluster_no", "slot", "feature", "bucket_no", "value", F.lit(detector.threshold).alias("threshold"))
+
+
 def save_threshold(spark: SparkSession, threshold: float, path: str) -> None:
     """Write a threshold as the first line of a text file."""
     files.write_text(spark, path, f"{float(threshold)!r}\n")

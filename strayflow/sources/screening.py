@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from strayflow import files
 from strayflow.errors import UnscorableRowsError
 from strayflow.functions.columns import as_json_record, fields_where, is_scorable
 from strayflow.operators.encoders import Encoder
+from strayflow.operators.encoding import Keep
+from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.runtime import fresh_folder
 from strayflow.sources.stored_table import StoredTable
 
@@ -39,30 +39,28 @@ class Screening:
     quarantine_path: str | None = None
     strict: bool = False
 
-    def settle(self, marked: DataFrame, input_name: str) -> None:
-        """Deal with the rows of a table that has the :func:`skipped_record` column."""
+    def settle(self, marked: DataFrame, input_name: str) -> int:
+        """Deal with the unscorable rows of a table that has the :func:`skipped_record` column, and count them."""
         spark = marked.sparkSession
         skipped = marked.select(fields_where(F.isnotnull("skipped"), F.col("skipped")))
         if self.strict:
             if first := skipped.first():
                 raise UnscorableRowsError(f"{first.reason} in the {input_name} input: {first.record}")
-            return
+            return 0
         path = files.child(self.quarantine_path or fresh_folder(spark, "quarantine"), input_name)
-        StoredTable(spark, path).replace(skipped)
+        tally = Observation()
+        StoredTable(spark, path).replace(skipped.observe(tally, F.count("*").alias("rows")))
         _log.info("unscorable rows of the %s input are in %s", input_name, path)
+        return tally.get["rows"]
 
     @contextmanager
-    def watch(self, rows: DataFrame, input_name: str) -> Iterator[None]:
-        """Screen ``rows`` while the block works on them. Strict mode checks before the block starts."""
+    def encoded(
+        self, rows: DataFrame, input_name: str, encoder: Encoder, part: Column | None = None, keep: Keep = ()
+    ) -> Iterator[tuple[TrainingSet, int]]:
+        """The training set of ``rows`` and the number of rows set aside, from one read of the input.
 
-        def screen() -> None:
-            self.settle(rows.select(skipped_record(rows)), input_name)
-
-        if self.strict:
-            screen()
-            yield
-            return
-        with ThreadPoolExecutor(1) as pool:
-            screening = pool.submit(inheritable_thread_target(rows.sparkSession)(screen))
-            yield
-            screening.result()
+        Strict mode stops before the block starts.
+        """
+        with training_set(rows, encoder, part, [*keep, skipped_record(rows)], keep_unscorable=True) as everything:
+            vectors, unscorable = everything.split_off_unscorable("skipped")
+            yield vectors, self.settle(unscorable, input_name)

@@ -1,128 +1,92 @@
-"""A result table that can be added to and replaced safely, on plain Parquet.
+"""A result table that is written batch by batch: plain partitioned Parquet, which any reader can open.
 
-Each write goes to a new folder ``commit=<number>-<token>``, and counts only once its marker is in ``_commits``. A job
-that stops midway therefore leaves nothing that a reader sees, and a batch that has its marker is never written twice.
-Nothing is overwritten or removed; :meth:`StoredTable.superseded` lists what a retention policy may expire. One writer
-at a time is assumed.
+A batch is written aside and then renamed to the partition ``batch=<number>-<digest of its name>``. A job that stops
+midway therefore leaves nothing that a reader sees, and the partition names are the ledger of finished batches. Nothing
+is ever deleted: replaced batches are kept under ``_retired``, which readers skip. One writer at a time is assumed, and a
+file system that renames a folder in one step.
 """
 
 from __future__ import annotations
 
 import hashlib
+import re
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strayflow import files
 from strayflow.errors import StrayflowError
 from strayflow.runtime import local_table
 
-# More additions than this are folded into one commit, so that reading stays cheap. Older rows are not rewritten.
-MAX_ADDITIONS = 100
-
-
-class _Commit(NamedTuple):
-    name: str
-    kind: str
-    batch_digest: str
+_PARTITION = re.compile("batch=[0-9]{10}-[0-9a-f]{32}")
 
 
 class StoredTable:
-    """A table at ``path``. With a ``key``, :meth:`add` is an upsert.
-
-    Of the rows with one key, the highest by the ``newest_by`` columns is current, and then the last written. A batch
-    should hold one row per key. ``schema`` lets the table be read before its first commit.
-    """
+    """The table at ``path``. ``schema`` lets it be read before its first batch."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType | str | None = None,
-        key: Sequence[str] = (),
-        newest_by: Sequence[str] = (),
-        file_format: str = "parquet",
+        self, spark: SparkSession, path: str, schema: StructType | str | None = None, file_format: str = "parquet"
     ):
         self.spark = spark
         self.path = str(path)
         self._schema = schema
-        self._key = list(key)
-        self._newest_by = list(newest_by)
         self._format = file_format
-        self._markers = files.child(path, "_commits")
-        self._known: list[_Commit] = []
+        self._retired = files.child(path, "_retired")
 
     def exists(self) -> bool:
-        """Whether anything has been committed."""
-        return bool(self._commits())
+        """Whether any batch has been finished."""
+        return bool(self._partitions(self.path))
 
     def has(self, batch: str) -> bool:
-        """Whether the named batch has been committed."""
-        return _digest(batch) in (commit.batch_digest for commit in self._commits())
+        """Whether the named batch has been finished, even if it was replaced since."""
+        digest = _digest(batch)
+        return any(name.endswith(digest) for folder in (self.path, self._retired) for name in self._partitions(folder))
 
     def add(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Add or upsert ``rows``, unless the named batch is there already. Only ``rows`` are written."""
-        self._write(rows, "add", batch)
-        additions = [commit for commit in self._current() if commit.kind == "add"]
-        if len(additions) > MAX_ADDITIONS:
-            self._write(self._read(additions), "fold", None)
+        """Append ``rows``, unless the named batch has been finished already."""
+        if batch is not None and self.has(batch):
+            return
+        token, earlier = uuid.uuid4().hex, self._partitions(self.path)
+        number = int(re.search("[0-9]+", earlier[-1])[0]) + 1 if earlier else 0
+        aside = files.child(self.path, "_unfinished", token)
+        rows.write.save(aside, self._format)
+        name = f"batch={number:010d}-{_digest(token if batch is None else batch)}"
+        files.move(self.spark, aside, files.child(self.path, name))
+        self._schema = self._schema or rows.schema
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Make ``rows`` the whole table, unless the named batch is there already."""
-        self._write(rows, "replace", batch)
+        """Make ``rows`` the whole table. If this stops halfway, running it again completes it.
+
+        DataFrames that were read from the table before are no longer valid.
+        """
+        self.add(rows, batch)
+        for name in self._partitions(self.path)[:-1]:
+            files.move(self.spark, files.child(self.path, name), files.child(self._retired, name))
 
     def read(self) -> DataFrame:
-        """The table as it stands. Later commits do not change the returned DataFrame."""
-        if commits := self._current():
-            return self._read(commits)
+        """The rows of the batches that the table has now."""
+        return self.history().drop("batch")
+
+    def history(self) -> DataFrame:
+        """:meth:`read` with the column ``batch``, which sorts in the order of writing."""
+        if names := self._partitions(self.path):
+            folders = [files.child(self.path, name) for name in names]
+            return self.spark.read.load(folders, self._format, self._schema, basePath=self.path)
         if self._schema is None:
             raise StrayflowError(f"there is no stored table at {self.path}")
-        return local_table(self.spark, [], self._schema)
-
-    def superseded(self) -> list[str]:
-        """The folders of commits that a later one has made obsolete."""
-        return [self._folder(commit.name) for commit in sorted(set(self._commits()) - set(self._current()))]
-
-    def _read(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [self._folder(commit.name) for commit in commits]
-        rows = self.spark.read.load(folders, self._format, self._schema, basePath=self.path)
-        if self._key and len(commits) > 1:
-            newest_first = ", ".join(f"{name} DESC" for name in [*self._newest_by, "commit"])
-            age = f"row_number() OVER (PARTITION BY {', '.join(self._key)} ORDER BY {newest_first}) AS _age"
-            rows = rows.selectExpr("*", age).where("_age = 1")
-        return rows.drop("commit", "_age")
-
-    def _write(self, rows: DataFrame, kind: str, batch: str | None) -> None:
-        if batch is not None and self.has(batch):
-            return
-        name = f"{len(self._commits()):010d}-{uuid.uuid4().hex}"
-        batch = name if batch is None else batch
-        commit = _Commit(name, kind, _digest(batch))
-        rows.write.save(self._folder(name), self._format)
-        files.write_text(self.spark, files.child(self._markers, ".".join(commit)), batch)
-        self._known = sorted({*self._known, commit})
-        self._schema = self._schema or rows.schema
+        return local_table(self.spark, [], self._schema).withColumn("batch", F.lit(""))
+
+    def _partitions(self, folder: str) -> list[str]:
+        return list(filter(_PARTITION.fullmatch, files.list_names(self.spark, folder)))
+
 
-    def _folder(self, name: str) -> str:
-        return files.child(self.path, f"commit={name}")
-
-    def _commits(self) -> list[_Commit]:
-        if files.count_entries(self.spark, self._markers) != len(self._known):
-            self._known = [_Commit(*marker.split(".")) for marker in files.list_names(self.spark, self._markers)]
-        return self._known
-
-    def _current(self) -> list[_Commit]:
-        current = []
-        for commit in self._commits():
-            if commit.kind == "replace":
-                current = []
-            elif commit.kind == "fold":
-                current = [earlier for earlier in current if earlier.kind != "add"]
-            current.append(commit)
-        return current
+def latest_versions(history: DataFrame, key: Sequence[str], newest_by: Sequence[str] = ()) -> DataFrame:
+    """Of the rows with one ``key``, the highest by the ``newest_by`` columns, and then that of the last batch."""
+    newest_first = Window.partitionBy(*key).orderBy(*map(F.desc, [*newest_by, "batch"]))
+    return history.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("batch", "_age")
 
 
 def _digest(batch: str) -> str:

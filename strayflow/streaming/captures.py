@@ -7,8 +7,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from strayflow.operators.capture_checks import rejected_lines
 from strayflow.operators.detector import Detector
-from strayflow.plans.captures import tally_captures
-from strayflow.runtime import scratch_scope, side_by_side
+from strayflow.plans.captures import score_lines, tally_captures
+from strayflow.runtime import cached, scratch_scope
 from strayflow.sources.captures import number_lines, scan_text
 from strayflow.sources.reports import write_report
 from strayflow.sources.stored_table import StoredTable
@@ -37,13 +37,9 @@ class CaptureScoring(StreamJob):
         return scan_text(self.spark.readStream, self._inbox).writeStream.foreachBatch(self._process)
 
     def _process(self, raw: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark):
-            lines = number_lines(raw, self._inbox)
-            side_by_side(
-                raw.sparkSession,
-                lambda: self.per_file.add(tally_captures(lines, self._detector), batch_name(batch_id)),
-                lambda: self.quarantine.add(rejected_lines(lines), batch_name(batch_id)),
-            )
+        with scratch_scope(self.spark), cached(score_lines(number_lines(raw, self._inbox).lines, self._detector)) as lines:
+            self.per_file.add(tally_captures(lines), batch_name(batch_id))
+            self.quarantine.add(rejected_lines(lines), batch_name(batch_id))
         write_report(self.spark, self.result_path, {"anomaly_count": self.result().first().anomaly_count})
 
     def result(self) -> DataFrame:

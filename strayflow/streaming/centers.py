@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from collections import deque
 from datetime import date
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from strayflow import files
 from strayflow.functions.columns import received_date
 from strayflow.functions.distances import assign, means_or_previous, sum_by_cluster
 from strayflow.operators.detector import Detector
@@ -16,7 +20,7 @@ from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.operators.vector_blocks import Block
 from strayflow.runtime import local_table
 from strayflow.sources.model_folder import save_detector
-from strayflow.sources.stored_table import StoredTable
+from strayflow.sources.stored_table import StoredTable, latest_versions
 from strayflow.streaming.job import StreamJob, batch_name
 
 _PROGRESS_SCHEMA = (
@@ -43,7 +47,7 @@ class CenterUpdates(StreamJob):
 
     All rows of a received date meet the centres as they stood before that date, even if they come in several batches.
     The feed should arrive in date order: a row of an earlier date meets the centres of the newest one. After every
-    batch, the current detector is saved to ``model_path``.
+    date of every batch, the progress is stored and the current detector is saved to ``model_path``.
     """
 
     def __init__(self, feed: DataFrame, detector: Detector, folder: str):
@@ -62,21 +66,22 @@ class CenterUpdates(StreamJob):
 
     def _process(self, rows: DataFrame, batch_id: int) -> None:
         progress = self._load()
-        if not self._table.has(batch_name(batch_id)):
-            with training_set(rows, self._start.encoder, received_date()) as vectors:
-                for day in sorted(map(date.fromisoformat, vectors.part_sizes())):
+        with training_set(rows, self._start.encoder, received_date()) as vectors:
+            for day in sorted(map(date.fromisoformat, vectors.part_sizes())):
+                step = f"{batch_name(batch_id)}, {day}"
+                if not self._table.has(step):
                     if day > progress.open_date:
                         progress = progress._replace(standing_center=progress.centers(), open_date=day)
                     progress = _absorb(vectors.only([str(day)]), progress, self._start.threshold)
-            self._table.replace(self._as_table(progress).coalesce(1), batch_name(batch_id))
-        current = Detector(progress.centers(), self._start.threshold, self._start.encoder)
-        save_detector(self.spark, current, self.model_path)
+                self._table.replace(self._as_table(progress).coalesce(1), step)
+                current = Detector(progress.centers(), self._start.threshold, self._start.encoder)
+                save_detector(self.spark, current, self.model_path)
 
     def _load(self) -> _Progress:
         if not self._table.exists():
             nothing = np.zeros(self._start.k, dtype=np.int64)
             return _Progress(nothing, nothing, np.zeros_like(self._start.centers), self._start.centers, date.min)
-        rows = sorted(self._table.read().collect())
+        rows = sorted(latest_versions(self._table.history(), ["cluster_no"]).collect())
         return _Progress(*(np.array([row[name] for row in rows]) for name in _Progress._fields[:-1]), rows[0].open_date)
 
     def _as_table(self, progress: _Progress) -> DataFrame:
@@ -85,6 +90,36 @@ class CenterUpdates(StreamJob):
         return local_table(self.spark, rows, _PROGRESS_SCHEMA)
 
 
+def replay_backlog(
+    backlog: DataFrame, detector: Detector, folder: str, batch_bytes: int, batch_days: int = 7
+) -> CenterUpdates:
+    """Stream a table whose rows are in no order through :class:`CenterUpdates`, date by date, and return the job.
+
+    The backlog is laid out by date once. Its dates then enter the job's inbox in order, no more at a time than
+    ``batch_days`` and than fit in one batch of ``batch_bytes``; a larger date takes several batches. A run on the same
+    ``folder`` goes on where an earlier one stopped.
+    """
+    spark = backlog.sparkSession
+    waiting, inbox = files.child(folder, "waiting"), files.child(folder, "inbox")
+    if not files.exists(spark, waiting):
+        unfinished = f"{waiting}-{uuid.uuid4().hex}"
+        backlog.select("*", received_date()).write.partitionBy("received_date").parquet(unfinished)
+        files.move(spark, unfinished, waiting)
+
+    feed = spark.readStream.schema(backlog.schema).option("maxBytesPerTrigger", batch_bytes)
+    job = CenterUpdates(feed.parquet(files.child(inbox, "*")), detector, folder)
+    if files.exists(spark, inbox):
+        job.catch_up()
+    dates = deque((name, files.total_bytes(spark, files.child(waiting, name))) for name in files.list_names(spark, waiting))
+    while dates:
+        sizes = accumulate(size for _, size in islice(dates, batch_days))
+        for _ in range(max(1, sum(size <= batch_bytes for size in sizes))):
+            name, _ = dates.popleft()
+            files.move(spark, files.child(waiting, name), files.child(inbox, name.partition("=")[2]))
+        job.start().awaitTermination()
+    return job
+
+
 def _absorb(vectors: TrainingSet, progress: _Progress, threshold: float) -> _Progress:
     centers = progress.standing_center
     k = len(centers)

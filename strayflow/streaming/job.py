@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strayflow import files
 from strayflow.runtime import runs_locally
-from strayflow.sources.stored_table import StoredTable
+from strayflow.sources.stored_table import StoredTable, latest_versions
 
 # No row is dropped for being late, so there are no watermarks and state grows with the feed. RocksDB keeps it on
 # disk instead of the heap, changelog checkpoints upload only what a batch changed, and not counting the stored rows
@@ -61,12 +61,13 @@ class StreamJob(ABC):
 
 
 class UpsertJob(StreamJob):
-    """Keeps a stored table equal to a streaming aggregate, by upserting the groups that each batch changes."""
+    """Stores the groups of a streaming aggregate that each batch changes. The latest version of each is the result."""
 
     def __init__(self, aggregate: DataFrame, key: Sequence[str], folder: str):
         super().__init__(aggregate.sparkSession, folder)
         self._aggregate = aggregate
-        self._table = StoredTable(self.spark, self._path("table"), aggregate.schema, key)
+        self._key = key
+        self._table = StoredTable(self.spark, self._path("table"), aggregate.schema)
 
     def _writer(self) -> DataStreamWriter:
         return self._aggregate.writeStream.outputMode("update").foreachBatch(self._store)
@@ -79,7 +80,7 @@ class UpsertJob(StreamJob):
             self._table.add(changes, batch_name(batch_id))
 
     def result(self) -> DataFrame:
-        return self._table.read()
+        return latest_versions(self._table.history(), self._key)
 
 
 def batch_name(batch_id: int) -> str:

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.functions.columns import is_attack, received_date
-from strayflow.functions.metrics import confusion_counts, with_ratios
+from strayflow.functions.metrics import CONFUSION_COLUMNS, confusion_counts, with_ratios
 from strayflow.operators.detector import Detector
 from strayflow.operators.evaluation import CONFUSION_DDL
+from strayflow.operators.joins import lookup_join
 from strayflow.operators.scoring import score
-from strayflow.runtime import cached
-from strayflow.sources.stored_table import StoredTable
+from strayflow.runtime import cached, scratch_scope
+from strayflow.sources.stored_table import StoredTable, latest_versions
 from strayflow.streaming.job import UpsertJob, batch_name
 
 
@@ -35,19 +36,28 @@ class VerdictMetrics(UpsertJob):
             )
             .where("is_anomaly IS NOT NULL AND is_attack IS NOT NULL")
         )
-        # A connection never changes its date. With the date in the key, a filter on it reaches the stored files.
-        super().__init__(matched, ["received_date", "conn_id"], folder)
-        schema = f"received_date date, {CONFUSION_DDL}"
-        self._report = StoredTable(self.spark, self._path("report"), schema, ["received_date"])
+        super().__init__(matched, ["conn_id"], folder)
+        self._steps = StoredTable(self.spark, self._path("report"), f"received_date date, {CONFUSION_DDL}")
 
     def _store(self, changes: DataFrame, batch_id: int) -> None:
-        """Upsert the changed connections, then recount only the dates that they fall on."""
-        with cached(changes):
+        """Store how the batch moves the daily counts, and only then its connections, so that a replay is harmless."""
+        with scratch_scope(self.spark), cached(changes):
+            signed = changes.withColumn("sign", F.lit(1))
+            if self._table.exists():
+                signed = signed.unionByName(self._earlier_versions(changes).withColumn("sign", F.lit(-1)))
+            counts = signed.groupBy("received_date", "sign").agg(*confusion_counts())
+            steps = counts.selectExpr("received_date", *(f"sign * {name} AS {name}" for name in CONFUSION_COLUMNS))
+            self._steps.add(steps, batch_name(batch_id))
             super()._store(changes, batch_id)
-            dates = [row.received_date for row in changes.select("received_date").distinct().collect()]
-        affected = self._table.read().where(F.col("received_date").isin(dates))
-        self._report.add(affected.groupBy("received_date").agg(*confusion_counts()), batch_name(batch_id))
+
+    def _earlier_versions(self, changes: DataFrame) -> DataFrame:
+        """What the changed connections counted as so far. Files outside their ids and dates are not read."""
+        stored = self._table.history()
+        for name in ("conn_id", "received_date"):
+            stored = stored.where(F.col(name).between(*changes.agg(F.min(name), F.max(name)).first()))
+        return latest_versions(lookup_join(stored, changes.select("conn_id"), ["conn_id"], "left_semi"), ["conn_id"])
 
     def result(self) -> DataFrame:
         """One row of metrics per date with a judged connection."""
-        return with_ratios(self._report.read())
+        sums = (F.sum(name).alias(name) for name in CONFUSION_COLUMNS)
+        return with_ratios(self._steps.read().groupBy("received_date").agg(*sums))

@@ -1,6 +1,7 @@
 """Plain NumPy versions of the detector's arithmetic, and the laws that every fitted detector has to obey."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,26 @@ def scores(vectors: np.ndarray, centers) -> np.ndarray:
     return nearest(vectors, centers)[1]
 
 
+def onehot_scores(vectors: np.ndarray, centers, widths: list[int]) -> np.ndarray:
+    """:func:`scores` to the last bit, for vectors that have one-hot blocks of these widths after their first slot.
+
+    Such scores add up the numeric slots and then each block: its 1, the slots before it, and those after it backwards.
+    """
+    blocks = list(pairwise(np.cumsum([1, *widths])))
+    distances = []
+    for center in np.array(centers):
+        gaps = (vectors - center) ** 2
+        total = np.cumsum(np.delete(gaps, slice(1, 1 + sum(widths)), axis=1), axis=1)[:, -1]
+        for first, last in (block for block in blocks if block[1] > block[0]):
+            ones, own = vectors[:, first:last], gaps[:, first:last]
+            reached = np.cumsum(ones, axis=1)
+            before, after = np.cumsum(own * (1 - reached), axis=1), np.cumsum((own * (reached - ones))[:, ::-1], axis=1)
+            total = total + ((own * ones).sum(axis=1) + before[:, -1] + after[:, -1])
+        distances.append(total)
+    np.testing.assert_allclose(np.min(distances, axis=0), scores(vectors, centers), rtol=1e-12)
+    return np.min(distances, axis=0)
+
+
 def iterate(vectors: np.ndarray, centers) -> np.ndarray:
     """One k-means iteration."""
     clusters, _ = nearest(vectors, centers)

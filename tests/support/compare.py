@@ -1,5 +1,8 @@
 """Comparing a Spark result with the rows that it should have."""
 
+import uuid
+from contextlib import contextmanager
+
 import pytest
 
 
@@ -30,3 +33,26 @@ def assert_matches_sql(result, tables, sql: str) -> None:
 def physical_plan(rows) -> str:
     """The physical plan as text; after a ``collect`` of ``rows``, the one that actually ran."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@contextmanager
+def jobs_run(spark):
+    """A list that holds the ids of the block's Spark jobs once the block has ended."""
+    group, jobs = uuid.uuid4().hex, []
+    spark.sparkContext.setJobGroup(group, "counted")
+    yield jobs
+    spark.sparkContext._jsc.clearJobGroup()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+
+
+def counting_reads(rows):
+    """The same rows, and an accumulator of how many of them have been read."""
+    counter = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), counter

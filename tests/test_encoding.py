@@ -6,10 +6,10 @@ import math
 import pytest
 from pyspark.ml import Pipeline, feature
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
-from strayflow.errors import TooManyRowsError
 from strayflow.functions.columns import is_scorable
-from strayflow.functions.hashing import java_string_hash, murmur3, murmur3_bytewise_tail, tokenize
+from strayflow.functions.hashing import java_string_hash, murmur3, murmur3_bytewise_tail, token_buckets, tokenize
 from strayflow.operators import categories
 from strayflow.operators.encoders import (
     HashedEncoder,
@@ -21,6 +21,7 @@ from strayflow.operators.encoders import (
 from strayflow.operators.encoding import encode
 from strayflow.runtime import local_table
 from strayflow.schema import FEATURES, HASH_BUCKETS, TEXT_FEATURES
+from tests.support.compare import physical_plan
 from tests.support.records import connection, frame
 
 WORDS = ["", "a", "sf", "tcp", "icmp", "https", "relais_privé", "名前", "𝒳y", "ÿ", "x" * 1001]
@@ -79,10 +80,22 @@ def test_onehot_tells_the_dropped_value_from_an_unseen_one(spark):
     assert vectors == {"tcp": [1, 0], "icmp": [0, 1], "udp": [0, 0], "gre": None, "TCP": None, None: None}
 
 
-def test_a_vocabulary_over_its_bound_is_refused_not_cut(spark, monkeypatch):
-    monkeypatch.setattr(categories, "MAX_VOCABULARY", 5)
-    with pytest.raises(TooManyRowsError, match="hashed"):
-        categories.fit_onehot(varied_rows(spark))
+def test_a_vocabulary_of_any_size_is_indexed_by_a_join_and_never_enters_a_plan(spark):
+    constants = {name: F.lit(value) for name, value in connection().items()}
+    rows = spark.range(210_000).withColumns(constants).withColumn("service", F.expr("lpad(id, 6, '0')"))
+    indexed = categories.index_values(rows, categories.rank_vocabulary(rows), ["id"])
+    assert indexed.where("service_index = id AND flag_index = 0").count() == 210_000
+
+    encoder = categories.fit_onehot(rows)
+    others = frame(spark, [connection(service="209999"), connection(service="new"), connection(service=None)])
+    unseen = others.select(encoder.unseen_features())
+    assert encoder.dims == 38 + 209_999 and unseen.collect() == [([],), (["service"],), ([],)]
+    assert "000007" not in physical_plan(indexed) + physical_plan(unseen)
+
+
+def test_sql_tokens_and_their_buckets_are_those_of_the_encoder(spark):
+    found = categories.tokenize_values(varied_rows(spark)).where("feature = 'service'").collect()
+    assert {row.value: row[3:] for row in found} == {value: (tokenize(value), token_buckets(value, 16)) for value in VALUES}
 
 
 def test_a_wide_vocabulary_is_encoded_in_slices(spark):

@@ -2,6 +2,7 @@
 
 import math
 from datetime import timedelta
+from functools import partial
 from hashlib import md5
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ import numpy as np
 import pytest
 
 from strayflow.queries import clustering, lifecycle, live_feed, variants
+from strayflow.schema import TEXT_FEATURES
 from tests.support import brute_force
 from tests.support.brute_force import (
     assert_report,
@@ -47,7 +49,13 @@ def onehot(filled_tables):
     return matrix(filled_tables.onehot("labeled"))
 
 
-def assert_trained_on_sample(row, vectors):
+@pytest.fixture
+def onehot_scores(filled_tables):
+    sizes = filled_tables.query("SELECT feature FROM vocabulary").feature.value_counts()
+    return partial(brute_force.onehot_scores, widths=[sizes[name] - 1 for name in TEXT_FEATURES])
+
+
+def assert_trained_on_sample(row, vectors, scores=scores):
     assert_settled(vectors, row.centers)
     assert_sampled_threshold(row.threshold, scores(vectors, row.centers), len(vectors) / 10)
 
@@ -88,25 +96,25 @@ def test_train_save_reload_score(run, labeled, live):
         assert (row.scored_rows, row.anomaly_count) == (len(own), (own > threshold).sum())
 
 
-def test_onehot_train_score(run, filled_tables, onehot):
+def test_onehot_train_score(run, filled_tables, onehot, onehot_scores):
     (row,) = run(lifecycle.onehot_train_score)
-    assert_trained_on_sample(row, onehot)
+    assert_trained_on_sample(row, onehot, onehot_scores)
     live = filled_tables.onehot("live")
     known = live[live.features.notna()]
-    flagged = known.assign(score=scores(matrix(known), row.centers)).query("score > @row.threshold")
+    flagged = known.assign(score=onehot_scores(matrix(known), row.centers)).query("score > @row.threshold")
     examples = flagged.drop_duplicates("conn_id").head(10)
     assert (row.dims, row.scored_rows, row.unseen_rows) == (onehot.shape[1], len(known), len(live) - len(known))
     assert row.anomaly_count == len(flagged)
     assert (row.example_ids, row.example_scores) == (list(examples.conn_id), list(examples.score))
 
 
-def test_onehot_calibrate(run, onehot):
+def test_onehot_calibrate(run, onehot, onehot_scores):
     (row,) = run(lifecycle.onehot_calibrate)
     assert (row.train_rows, row.dims) == onehot.shape
     assert abs(row.sample_rows - 0.15 * len(onehot)) <= 5 * math.sqrt(0.15 * 0.85 * len(onehot))
     assert_settled(onehot, row.centers)
-    assert_sampled_threshold(row.threshold, scores(onehot, row.centers), row.sample_rows, share=0.90)
-    assert row.rows_above == (scores(onehot, row.centers) > row.threshold).sum()
+    assert_sampled_threshold(row.threshold, onehot_scores(onehot, row.centers), row.sample_rows, share=0.90)
+    assert row.rows_above == (onehot_scores(onehot, row.centers) > row.threshold).sum()
 
 
 def test_onehot_center_projection(run, onehot):
@@ -187,16 +195,16 @@ def test_sweeps(run, onehot, query, values, never_rises):
     assert not never_rises or all(later.wssse <= earlier.wssse for earlier, later in pairwise(rows))
 
 
-def test_choose_cluster_count(run, onehot):
+def test_choose_cluster_count(run, onehot, onehot_scores):
     rows = run(clustering.choose_cluster_count)
     (chosen,) = [row for row in rows if row.chosen]
     assert [row.k for row in rows] == list(range(2, 11))
     assert chosen.elbow_depth == max(row.elbow_depth for row in rows)
     assert_settled(onehot, chosen.centers, k=chosen.k)
-    assert_sampled_threshold(chosen.threshold, scores(onehot, chosen.centers), len(onehot) / 10)
+    assert_sampled_threshold(chosen.threshold, onehot_scores(onehot, chosen.centers), len(onehot) / 10)
 
 
-def test_compare_encodings(run, filled_tables, labeled, holdout, onehot):
+def test_compare_encodings(run, filled_tables, labeled, holdout, onehot, onehot_scores):
     onehot_test = filled_tables.onehot("holdout")
     known = onehot_test.features.notna()
     inputs = {"hashed": (matrix(labeled), holdout[known]), "onehot": (onehot, onehot_test[known])}
@@ -206,8 +214,9 @@ def test_compare_encodings(run, filled_tables, labeled, holdout, onehot):
         training, test = inputs[row.encoding]
         assert_settled(training, row.centers)
         assert (row.dims, row.test_rows) == (training.shape[1], len(test))
-        assert row.threshold == quantile(scores(training, row.centers), 0.95)
-        flags = scores(matrix(test), row.centers) > row.threshold
+        measure = onehot_scores if row.encoding == "onehot" else scores
+        assert row.threshold == quantile(measure(training, row.centers), 0.95)
+        flags = measure(matrix(test), row.centers) > row.threshold
         assert [row.tp, row.tn, row.fp, row.fn] == brute_force.confusion(holdout.is_attack[known], flags)
 
 

@@ -5,10 +5,13 @@ import json
 import math
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from strayflow.errors import InputShapeError, UnscorableRowsError
 from strayflow.functions.columns import is_scorable
 from strayflow.operators.categories import fit_onehot
+from strayflow.operators.encoders import HashedEncoder
 from strayflow.operators.profiling import unscorable_connections
 from strayflow.operators.scoring import score
 from strayflow.schema import FEATURE_TYPES, FEATURES
@@ -16,6 +19,7 @@ from strayflow.sources.captures import read_captures
 from strayflow.sources.connections import load_connections
 from strayflow.sources.screening import Screening
 from strayflow.sources.stored_table import StoredTable
+from tests.support.compare import physical_plan
 from tests.support.records import bytes_detector, connection, csv_line, frame, traffic
 
 
@@ -95,8 +99,8 @@ def test_a_named_table_needs_all_features_and_may_carry_more(spark, odd_tables):
 def test_unscorable_rows_are_set_aside_whole(spark, tmp_path):
     rows = frame(spark, [connection(), connection(flag=None, serror_rate=math.inf, label="x.")])
     for _ in range(2):
-        with Screening(tmp_path).watch(rows, "training"):
-            pass
+        with Screening(tmp_path).encoded(rows, "training", HashedEncoder()) as (vectors, skipped_rows):
+            assert (vectors.part_sizes(), skipped_rows) == ({"": 1}, 1)
     (skipped,) = StoredTable(spark, tmp_path / "training").read().collect()
     assert skipped.reason == "faulty_feature"
     assert json.loads(skipped.record) == connection(conn_id=1, flag=None, serror_rate="Infinity", label="x.")
@@ -105,7 +109,24 @@ def test_unscorable_rows_are_set_aside_whole(spark, tmp_path):
 def test_strict_mode_stops_before_any_work_and_shows_the_line(spark, tmp_path):
     (tmp_path / "torn.csv").write_text(f"{csv_line(connection())}\n\n0,tcp,ht\n")
     rows = load_connections(spark, str(tmp_path))
-    with pytest.raises(UnscorableRowsError, match="0,tcp,ht"), Screening(strict=True).watch(rows, "training"):
+    strict = Screening(strict=True)
+    with pytest.raises(UnscorableRowsError, match="0,tcp,ht"), strict.encoded(rows, "training", HashedEncoder()):
         pytest.fail("the block must not start")
-    with Screening(strict=True).watch(rows.where(is_scorable()), "training"):
+    with strict.encoded(rows.where(is_scorable()), "training", HashedEncoder()):
         pass
+
+
+def test_a_count_that_comes_with_a_fraction_keeps_it(spark):
+    rows = frame(spark, [connection()] * 2).withColumn("duration", F.expr("IF(conn_id = 0, 0.5D, double('nan'))"))
+    bound = load_connections(spark, rows)
+    assert score(bound, bytes_detector(0)).collect() == [(0, 0.25, False)] and bound.where(is_scorable()).count() == 1
+
+
+def test_lines_come_straight_from_their_files_and_are_never_misnumbered(spark, tmp_path):
+    session = spark.newSession()
+    (tmp_path / "a.csv").write_text("x,y\n" * 500)
+    lines = read_captures(session, tmp_path)
+    assert "FileScan text" in physical_plan(lines)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    with pytest.raises(SparkRuntimeException, match="changed while in use"):
+        lines.select("line_no").collect()

@@ -5,7 +5,8 @@ from datetime import datetime
 import pytest
 
 from strayflow.cli import main
-from strayflow.errors import UnscorableRowsError
+from strayflow.errors import StrayflowError, UnscorableRowsError
+from strayflow.operators.capture_checks import rejected_lines
 from strayflow.operators.evaluation import evaluate
 from strayflow.operators.kmeans import KMeansSettings
 from strayflow.plans import captures, onehot, scoring, training, tuning
@@ -13,6 +14,8 @@ from strayflow.plans.upkeep import AlertTable, LabeledTraffic, ScoreTable
 from strayflow.sources.model_folder import load_detector, save_detector
 from strayflow.sources.screening import Screening
 from strayflow.sources.stored_table import StoredTable
+from strayflow.sources.tables import read_table
+from tests.support.compare import counting_reads
 from tests.support.records import bytes_detector, connection, csv_line, frame, traffic
 
 QUICK = KMeansSettings(k=2, max_iter=2, init_steps=1)
@@ -102,9 +105,12 @@ def test_unseen_values_fail_a_strict_onehot_job(spark):
 
 def test_exported_anomalies_replace_those_of_the_earlier_run(spark, tmp_path):
     rows = live(spark, {1: 0, 2: 500})
+    (tmp_path / "_notes.txt").write_text("not part of the table")
     for center, flagged in ((0, 2), (500, 1)):
         exported = scoring.export_anomalies(rows, bytes_detector(center), tmp_path)
         assert [row.conn_id for row in exported.collect()] == [flagged]
+        assert [row.conn_id for row in spark.read.parquet(str(tmp_path)).collect()] == [flagged]
+    assert (tmp_path / "_notes.txt").exists()
 
 
 def test_loading_captures_again_adds_only_new_lines(spark, tmp_path):
@@ -119,12 +125,65 @@ def test_loading_captures_again_adds_only_new_lines(spark, tmp_path):
     assert sorted(row[:2] for row in StoredTable(spark, quarantine).read().collect()) == [("a.csv", 2), ("b.csv", 1)]
 
 
+def test_a_repaired_line_moves_from_the_quarantine_to_the_table(spark, tmp_path):
+    def load(*records):
+        write_csv(tmp_path / "inbox" / "a.csv", records)
+        loaded = captures.load_captures(spark, tmp_path / "inbox", tmp_path / "table", tmp_path / "quarantine")
+        tables = loaded, StoredTable(spark, tmp_path / "quarantine").read()
+        return [sorted(row.line_no for row in table.collect()) for table in tables]
+
+    good, torn = connection(), connection(duration="x")
+    assert load(good, torn, good, torn) == [[1, 3], [2, 4]]
+    assert load(good, good, good, torn) == load(good, good, good, torn) == [[1, 2, 3], [4]]
+
+
+def test_another_capture_of_the_same_name_is_refused_not_dropped(spark, tmp_path):
+    inbox, outputs = tmp_path / "inbox", (tmp_path / "table", tmp_path / "quarantine")
+    inbox.mkdir()
+    write_csv(inbox / "mon" / "a.csv", traffic(3, seed=1))
+    write_csv(inbox / "tue" / "a.csv", traffic(4, seed=2))
+    captures.load_captures(spark, inbox / "mon", *outputs)
+    with pytest.raises(StrayflowError, match="another capture called 'a.csv'"):
+        captures.load_captures(spark, inbox / "tue", *outputs)
+    assert StoredTable(spark, outputs[0]).read().count() == 3
+
+
+def test_lines_may_reach_the_quarantine_in_any_order(spark, odd_tables, tmp_path):
+    lines = read_table(spark, odd_tables.folder, "capture_lines")
+    captures.quarantine_lines(lines.where("line_no % 2 = 0"), tmp_path)
+    assert sorted(captures.quarantine_lines(lines, tmp_path).collect()) == sorted(rejected_lines(lines).collect())
+
+
+def test_training_on_captures_saves_its_detector_and_quarantines_bad_lines(spark, tmp_path):
+    inbox, model, quarantine = (tmp_path / name for name in ("inbox", "model", "quarantine"))
+    write_csv(inbox / "unlabeled.csv", [record for record in traffic(300) if record.pop("label")])
+    write_csv(inbox / "labeled.csv", [*traffic(20, seed=1), connection(hot="x", label="x.")])
+    report = captures.train_evaluate_captures(spark, inbox, model, quarantine, QUICK).first()
+    saved = load_detector(spark, model)
+    assert (saved.centers.tolist(), saved.threshold) == (report.centers, report.threshold)
+    assert [row[:2] for row in StoredTable(spark, quarantine).read().collect()] == [("labeled.csv", 21)]
+
+
+def test_a_new_threshold_is_written_with_all_its_digits(spark, tmp_path):
+    report = scoring.recalibrate_threshold(frame(spark, traffic(300)), bytes_detector(0.1), tmp_path / "threshold.txt")
+    assert float((tmp_path / "threshold.txt").read_text()) == report.first().threshold
+
+
+def test_hashed_training_reads_each_input_once(spark, tmp_path):
+    records = [*traffic(300), connection(flag=None)]
+    (whole, first), (train, second), (test, third) = (counting_reads(frame(spark, records)) for _ in range(3))
+    assert training.split_train_evaluate(spark, whole, tmp_path, kmeans=QUICK).first().skipped_rows == 1
+    training.train_then_evaluate(spark, train, test, tmp_path, kmeans=QUICK)
+    assert first.value == second.value == third.value == len(records)
+
+
 def test_scored_captures_get_one_result_line_per_accepted_file(spark, tmp_path):
     inbox, results, quarantine = (tmp_path / name for name in ("inbox", "results", "quarantine"))
     write_csv(inbox / "a.csv", [connection(src_bytes=50), connection(), connection(flag="")])
     (inbox / "refused.csv").write_text("1;2;3\n")
-    captures.score_captures(spark, inbox, bytes_detector(0), results, quarantine)
-    assert StoredTable(spark, results, file_format="text").read().collect() == [("a.csv\tanomaly_count=1",)]
+    for center in (500, 0):
+        captures.score_captures(spark, inbox, bytes_detector(center), results, quarantine)
+    assert spark.read.text(str(results)).select("value").collect() == [("a.csv\tanomaly_count=1",)]
     reasons = StoredTable(spark, quarantine).read().select("reason", "feature")
     assert dict(reasons.collect()) == {"empty_field": "flag", "file_width": None}
 
@@ -154,11 +213,11 @@ def test_an_older_verdict_never_replaces_a_newer_one(spark, tmp_path):
         return frame(spark, [dict(zip(names, row)) for row in rows], "verdicts")
 
     early, late = datetime(2026, 6, 2), datetime(2026, 6, 3)
-    connections = live(spark, {1: 50, 2: 0})
+    connections, reads = counting_reads(live(spark, {1: 50, 2: 0}))
     labeled = LabeledTraffic(spark, tmp_path / "labeled", tmp_path / "unmatched")
     labeled.add_verdicts("a", verdicts((1, 1, late, None), (5, 2, early, "normal."), (6, 7, early, "x.")), connections)
     labeled.add_verdicts("b", verdicts((9, 1, early, "normal."), (4, 2, early, "x.")), connections)
-    assert dict(labeled.read().select("conn_id", "verdict_id").collect()) == {1: 1, 2: 5}
+    assert dict(labeled.read().select("conn_id", "verdict_id").collect()) == {1: 1, 2: 5} and reads.value == 2 * 2
     assert labeled.unmatched().collect() == [(6, 7, early, "x.")]
     assert evaluate(labeled.read(), bytes_detector(0)) == (1, 1, 0, 0)
 

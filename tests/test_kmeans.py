@@ -11,7 +11,7 @@ from strayflow.errors import EmptySampleError
 from strayflow.operators import joins, kmeans
 from strayflow.operators import training_set as training_sets
 from strayflow.operators.clusters import silhouettes
-from strayflow.operators.encoders import ReadyMadeEncoder
+from strayflow.operators.encoders import OneHotEncoder, ReadyMadeEncoder
 from strayflow.operators.kmeans import Fit, KMeansSettings, cluster_costs, fit_centers, fit_many
 from strayflow.operators.per_group import score_per_group, train_per_group
 from strayflow.operators.training import Calibration, train_detector
@@ -20,6 +20,7 @@ from strayflow.operators.tuning import elbow_depths, sweep
 from strayflow.operators.vector_blocks import pack_blocks, unpack_blocks
 from strayflow.runtime import local_table
 from tests.support import brute_force
+from tests.support.compare import jobs_run
 from tests.support.records import frame, traffic
 
 PLANE = ReadyMadeEncoder("point", 2)
@@ -43,7 +44,7 @@ def test_blocks_give_back_exactly_the_vectors_that_went_in(spark):
     slots = [[0, 1, 1], [0, 2, 255], [0.07, 0.29, 2.55], [256, -1, 2**24], [0.071, 2**24 + 1, -1e308], [5e-324, 0, 1]]
     points = np.tile(np.array(slots).T, (901, 1))
     blocks = pack_blocks(table(spark, points).coalesce(1), ReadyMadeEncoder("point", 6)).toArrow()
-    unpacked = [block.vectors for block in unpack_blocks(blocks.to_batches(), 6)]
+    unpacked = [block.vectors for block in unpack_blocks(blocks.to_batches(), ReadyMadeEncoder("point", 6))]
     np.testing.assert_array_equal(np.hstack(unpacked).T, points)
     assert len(unpacked) == 2 and blocks["payload"].nbytes < points.nbytes / 2
 
@@ -130,7 +131,7 @@ def test_small_and_large_groups_each_get_their_own_detector(spark, monkeypatch,
     monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     groups = {"large": blobs(), "small": cloud(80) - 500, "": np.array([[7.0, 7.0]] * 2)}
     rows = table(spark, np.vstack(list(groups.values())), [name for name in groups for _ in groups[name]])
-    detectors = train_per_group(rows, "name", PLANE, small_group_rows=100)
+    detectors = train_per_group(rows, "name", PLANE)
     assert detectors.count() == len(groups)
     for name, train_rows, centers, threshold in detectors.collect():
         brute_force.assert_settled(groups[name], centers)
@@ -141,6 +142,27 @@ def test_small_and_large_groups_each_get_their_own_detector(spark, monkeypatch,
     assert dict(flags.collect()) == {"large": False, "small": True, "": False}
 
 
+def test_hundreds_of_groups_get_the_fit_of_a_single_detector_from_a_few_jobs(spark):
+    settings = KMeansSettings(k=2, max_iter=2, init_steps=1)
+    rows = table(spark, cloud(), [str(max(0, number - 500) % 300) for number in range(2000)])
+    with jobs_run(spark) as jobs:
+        detectors = {row.name: row.centers for row in train_per_group(rows, "name", PLANE, settings).collect()}
+    assert len(detectors) == 300 and len(jobs) < 60
+    with training_set(rows, PLANE, F.col("name")) as vectors:
+        for name in ("0", "7"):
+            np.testing.assert_array_equal(detectors[name], fit_centers(vectors.only([name]), settings))
+
+
+def test_a_fit_never_spells_out_a_wide_vocabulary(spark):
+    rows = spark.range(40_000).selectExpr("string(id) AS name", "1000 * (id % 2) AS size")
+    encoder = OneHotEncoder({"name": [str(number) for number in range(40_000)]}, features=["name", "size"])
+    with training_set(rows, encoder) as vectors:
+        assert vectors.blocks.selectExpr("sum(length(payload))").first()[0] < 20 * 40_000
+        centers = fit_centers(vectors, KMeansSettings(k=2, max_iter=2, init_steps=1))
+    small, large = centers[np.argsort(centers[:, -1])]
+    np.testing.assert_allclose([small[:2], large[:2], large[-2:]], [[1 / 20_000, 0], [0, 1 / 20_000], [0, 1000]])
+
+
 def test_training_releases_its_caches(spark):
     spark.catalog.clearCache()
     train_detector(frame(spark, traffic(200)), kmeans=KMeansSettings(2, 1, 1))

@@ -10,14 +10,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strayflow import runtime
 from strayflow.operators import joins, quantiles
-from strayflow.operators.joins import lookup_join, measure_bytes
+from strayflow.operators.joins import lookup_join, measure_bytes, without_copies
+from strayflow.operators.profiling import sketch_features
 from strayflow.operators.quantiles import grouped_quantiles, lower_quantiles
 from strayflow.operators.running_totals import running_totals
 from strayflow.operators.sampling import bernoulli_sample, random_split
-from strayflow.runtime import local_table
-from tests.support.brute_force import quantile
+from strayflow.operators.thresholds import estimated_thresholds
+from strayflow.runtime import local_table, merge_in_levels
+from tests.support.brute_force import assert_within_ranks, quantile
 from tests.support.compare import physical_plan
+from tests.support.records import connection
 
 SHARES = [0.0, 0.3, 0.7, 0.95, 1.0]
 
@@ -107,6 +111,42 @@ def test_only_a_measured_lookup_is_broadcast(spark):
     assert "Broadcast" not in physical_plan(lookup_join(rows, lookup, ["id"], broadcast_bytes=10_000))
 
 
+@pytest.mark.parametrize(("bound", "broadcasts"), [(500, False), (3_000, True)])
+def test_only_as_many_hot_keys_as_fit_are_broadcast(spark, monkeypatch, bound, broadcasts):
+    monkeypatch.setattr(joins, "HOT_BROADCAST_BYTES", bound)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows, lookup = session.range(100).selectExpr("id % 10 AS id"), session.range(10).withColumn("note", F.lit("x" * 1000))
+    joined = lookup_join(rows, lookup, ["id"], broadcast_bytes=0, hot_key_rows=5)
+    assert ("Broadcast" in physical_plan(joined)) == broadcasts and joined.count() == 100
+
+
+def test_copies_are_dropped(spark):
+    rows = spark.range(300).selectExpr("least(id, 200) AS key", "least(id, 200) * 2 AS detail")
+    assert sorted(without_copies(rows, "key").collect()) == [(key, 2 * key) for key in range(201)]
+
+
+def test_no_merge_sees_more_summaries_than_the_fan_in(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MERGE_FAN_IN", 3)
+    summaries = spark.range(40, numPartitions=40).selectExpr("id AS total", "0L AS widest")
+    merge = F.expr("sum(total) AS total"), F.expr("greatest(count(*), max(widest)) AS widest")
+    assert merge_in_levels(summaries, lambda groups: groups.agg(*merge)).collect() == [(sum(range(40)), 3)]
+
+
+def test_sketches_keep_their_error_through_several_levels(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "MERGE_FAN_IN", 3)
+    values = np.arange(150_000) ** 2 // 10**6
+    rows = spark.range(len(values), numPartitions=12).selectExpr("double(id * id div 1000000) AS sq_dist")
+    for percent, scored_rows, threshold in estimated_thresholds(rows, [0, 50, 99, 100]).collect():
+        assert scored_rows == len(values)
+        assert_within_ranks(threshold, values, percent / 100, error=0.001)
+
+    records = rows.withColumns({name: F.lit(value) for name, value in connection().items()} | {"hot": F.col("sq_dist")})
+    hot = sketch_features(records).where("feature = 'hot'").first()
+    assert hot.value_count == len(values) and hot.distinct_values == pytest.approx(len(set(values)), rel=0.05)
+    assert_within_ranks(hot.p99, values, 0.99, error=0.001)
+
+
 def test_a_keyed_split_ignores_layout_and_is_independent_of_the_sample(spark):
     sides = [dict(random_split(spark.range(4000, numPartitions=count), key="id").collect()) for count in (1, 7)]
     assert sides[0] == sides[1]

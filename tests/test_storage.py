@@ -11,7 +11,6 @@ import pytest
 from pyspark.mllib.clustering import KMeansModel
 from pyspark.mllib.linalg import Vectors
 
-from strayflow import runtime
 from strayflow.errors import StrayflowError, TooManyRowsError, UnsoundModelError
 from strayflow.functions.hashing import token_buckets
 from strayflow.operators.detector import Detector
@@ -22,7 +21,7 @@ from strayflow.sources import stored_table
 from strayflow.sources.legacy_models import load_legacy_detector
 from strayflow.sources.model_catalog import ModelCatalog
 from strayflow.sources.model_folder import load_detector, save_detector
-from strayflow.sources.stored_table import StoredTable
+from strayflow.sources.stored_table import StoredTable, latest_versions
 from tests.support.records import bytes_detector, connection, frame
 
 
@@ -90,36 +89,36 @@ def pairs(spark, *rows):
 
 
 def test_upserts_and_repeated_batches(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, key=["key"])
+    table = StoredTable(spark, tmp_path)
     table.add(pairs(spark, ("a", 5), ("b", 5)), "first")
     table.add(pairs(spark, ("b", 1), ("c", 1)), "second/with. odd name")
     table.add(pairs(spark, ("a", 9)), "first")
-    assert sorted(StoredTable(spark, tmp_path, key=["key"]).read().collect()) == [("a", 5), ("b", 1), ("c", 1)]
-    by_version = StoredTable(spark, tmp_path, key=["key"], newest_by=["version"])
-    assert sorted(by_version.read().collect()) == [("a", 5), ("b", 5), ("c", 1)]
+    history = StoredTable(spark, tmp_path).history()
+    assert sorted(latest_versions(history, ["key"]).collect()) == [("a", 5), ("b", 1), ("c", 1)]
+    assert sorted(latest_versions(history, ["key"], ["version"]).collect()) == [("a", 5), ("b", 5), ("c", 1)]
 
 
-def test_a_write_that_stops_before_its_marker_is_invisible(spark, tmp_path, monkeypatch):
+def test_a_write_that_stops_before_its_rename_is_invisible(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     table = StoredTable(spark, tmp_path)
     table.add(pairs(spark, ("a", 1)), "first")
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(stored_table.files, "write_text", stop)
+        patch.setattr(stored_table.files, "move", stop)
         table.add(pairs(spark, ("b", 1)), "second")
     assert table.read().collect() == [("a", 1)] and not table.has("second")
+    assert spark.read.parquet(str(tmp_path)).count() == 1
     table.add(pairs(spark, ("b", 1)), "second")
     assert sorted(table.read().collect()) == [("a", 1), ("b", 1)]
 
 
-def test_many_additions_are_folded_and_still_remembered(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_ADDITIONS", 1)
-    table = StoredTable(spark, tmp_path, key=["key"])
-    for number in [0, 1, 2, 3, 4, 0]:
-        table.add(pairs(spark, ("shared", number), (f"own {number}", number)), f"batch {number}")
-    assert sorted(table.read().collect()) == [*((f"own {number}", number) for number in range(5)), ("shared", 4)]
-    assert len(table.superseded()) == 4 and all(Path(folder).exists() for folder in table.superseded())
+def test_replaced_batches_are_kept_aside_and_still_remembered(spark, tmp_path):
+    table = StoredTable(spark, tmp_path)
+    for number in [0, 1, 2, 0]:
+        table.replace(pairs(spark, ("shared", number)), f"batch {number}")
+    assert table.read().collect() == [("shared", 2)]
+    assert len(list((tmp_path / "_retired").glob("*/_SUCCESS"))) == 2
 
 
 def test_a_table_without_commits_needs_a_schema(spark, tmp_path):
@@ -133,10 +132,10 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
         return Path(urlparse(rows.inputFiles()[0]).path).parent
 
     outer = materialize(spark.range(3))
-    with scratch_scope(spark):
-        inner = folder_of(materialize(spark.range(3)))
+    with scratch_scope(spark) as keep:
+        inner, result = folder_of(materialize(spark.range(3))), keep(spark.range(3))
         assert inner.exists()
-    assert not inner.exists() and outer.count() == 3
+    assert not inner.exists() and outer.count() == result.count() == 3
     assert inner.parent == Path(urlparse(fresh_folder(spark, "anything")).path).parent
 
 
@@ -146,12 +145,6 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         fresh_folder(SimpleNamespace(sparkContext=context, conf={}), "anything")
 
 
-def test_output_sent_in_many_bursts_is_complete(spark, monkeypatch):
-    monkeypatch.setattr(runtime, "HELD_OUTPUT_BYTES", 100_000)
-    rows = spark.range(55_000, numPartitions=1)
-    assert runtime.map_batches(rows, iter, rows.schema).toArrow() == rows.toArrow()
-
-
 def test_collecting_fails_rather_than_truncates(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(TooManyRowsError):

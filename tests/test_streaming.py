@@ -4,14 +4,16 @@ from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from strayflow.queries.sql import load_sql
 from strayflow.sources.model_catalog import ModelCatalog
-from strayflow.sources.model_folder import load_detector
-from strayflow.sources.tables import stream_table
+from strayflow.sources.model_folder import load_detector, save_detector
+from strayflow.sources.tables import read_table, stream_table
+from strayflow.streaming import centers
 from strayflow.streaming.alerts import AnomalyAlerts, AnomalyBursts
 from strayflow.streaming.captures import CaptureScoring
-from strayflow.streaming.centers import CenterUpdates
+from strayflow.streaming.centers import CenterUpdates, replay_backlog
 from strayflow.streaming.sensors import HourlyAnomalyRates, SensorThresholds
 from strayflow.streaming.verdicts import VerdictMetrics
 from tests.support.brute_force import assert_within_ranks
@@ -137,6 +139,26 @@ def test_centres_do_not_depend_on_how_dates_fall_into_batches(spark, run_in_thir
     assert (saved.centers.tolist(), saved.threshold) == ([row.center for row in rows], detector.threshold)
 
 
+def test_a_backlog_advances_by_date_and_resumes_after_a_stop(spark, odd_tables, detector, tmp_path, monkeypatch):
+    def save_then_stop_once(*arguments):
+        save_detector(*arguments)
+        saves.append(arguments[1])
+        if len(saves) == 6:
+            raise InterruptedError
+
+    def replay():
+        return replay_backlog(read_table(spark, odd_tables.folder, LIVE), detector, tmp_path / "job", 10**9, batch_days=4)
+
+    saves = []
+    at_once = CenterUpdates(stream_table(spark, odd_tables.folder, LIVE), detector, tmp_path / "at once").catch_up()
+    monkeypatch.setattr(centers, "save_detector", save_then_stop_once)
+    with pytest.raises(StreamingQueryException):
+        replay()
+    assert load_detector(spark, tmp_path / "job" / "model") == saves[-1] != saves[0]
+    assert_same_rows(replay().result().collect(), at_once.collect())
+    assert len(list((tmp_path / "job" / "checkpoint" / "commits").glob("[0-9]*"))) > 2
+
+
 def test_each_arriving_capture_is_counted_once(spark, tmp_path):
     inbox, folder = tmp_path / "inbox", tmp_path / "job"
     inbox.mkdir()
