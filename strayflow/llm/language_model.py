@@ -23,7 +23,7 @@ from strayflow.llm.arrays import bounds_of, from_binary, run_bounds, text_chunks
 from strayflow.llm.corpus import is_held_out, whole_text
 from strayflow.llm.gru import END, Network, Trainer, log_likelihoods
 from strayflow.llm.words import Words
-from strayflow.runtime import materialize, merge_in_levels, scratch_scope
+from strayflow.runtime import MERGE_GROUP, materialize, merge_in_levels, scratch_scope
 
 SMOOTHING = 0.1
 _OTHER = 1
@@ -220,9 +220,9 @@ def _learn(
         return from_binary(column, np.float64)[0].reshape(-1, len(parameters) + 1).sum(axis=0)
 
     def add_up(group: pa.Table) -> pa.Table:
-        return pa.table({"sums": [total(group["sums"]).tobytes()]})
+        return pa.table({MERGE_GROUP: group[MERGE_GROUP][:1], "sums": [total(group["sums"]).tobytes()]})
 
     partial_sums = texts.mapInArrow(learn, "sums binary")
-    merged = merge_in_levels(partial_sums, lambda groups: groups.applyInArrow(add_up, "sums binary"))
+    merged = merge_in_levels(partial_sums, lambda groups: groups.applyInArrow(add_up, f"{MERGE_GROUP} int, sums binary"))
     sums = total(merged.toArrow()["sums"])
     return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else parameters
