@@ -50,7 +50,8 @@ def _estimate(vectors: Vectors, centers: np.ndarray) -> tuple[np.ndarray, np.nda
     """Each row's squared length, and what to add to that for about its squared distance to each centre."""
     if isinstance(vectors, IndicatorVectors):
         ones = sum(ranks < block.stop - block.start for block, ranks in zip(vectors.blocks, vectors.ranks))
-        lengths, offsets = ones + np.einsum("sr,sr->r", vectors.numbers, vectors.numbers), vectors.products(-2 * centers)
+        lengths = ones + np.einsum("sr,sr->r", vectors.numbers, vectors.numbers)
+        offsets = vectors.products(-2 * centers)
     else:
         lengths, offsets = np.einsum("sr,sr->r", vectors, vectors), (-2 * centers) @ vectors
     offsets += np.square(centers).sum(axis=1)[:, None]
@@ -101,6 +102,22 @@ def assign(vectors: Vectors, centers: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return clusters, distance_to_assigned(vectors, centers, clusters)
 
 
+def all_nearest(vectors: np.ndarray, points: np.ndarray, tie_factor: float) -> tuple[np.ndarray, ...]:
+    """Each row, point and squared distance for which that is at most ``tie_factor`` times the row's least."""
+    with np.errstate(over="ignore", invalid="ignore"):
+        lengths, offsets = _estimate(vectors, points)
+        best = offsets.min(axis=0)
+        slack = (_ERROR_PER_SLOT * len(vectors) + tie_factor - 1) * (2 * lengths + best)
+        contenders, rows = np.nonzero(~(offsets > best + slack))
+    distances = np.zeros(len(rows))
+    for slot, coordinates in zip(vectors, points.T):
+        distances += np.square(coordinates[contenders] - slot[rows])
+    least = np.full(vectors.shape[1], np.inf)
+    np.minimum.at(least, rows, distances)
+    tied = distances <= least[rows] * tie_factor
+    return rows[tied], contenders[tied], distances[tied]
+
+
 def sum_by_cluster(vectors: Vectors, clusters: np.ndarray, cluster_count: int) -> np.ndarray:
     """The sum of each cluster's vectors, with the shape (clusters, slots)."""
     if isinstance(vectors, IndicatorVectors):

@@ -52,8 +52,10 @@ def fit_onehot(rows: DataFrame) -> OneHotEncoder:
 
     The vocabulary is part of the model: it has one entry for each slot of a centre, and travels with the centres.
     """
-    ranked = value_counts(rows.where(is_scorable())).toArrow().sort_by([("row_count", "descending"), ("value", "ascending")])
-    return OneHotEncoder({name: ranked.filter(pc.field("feature") == name)["value"].to_pylist() for name in TEXT_FEATURES})
+    counts = value_counts(rows.where(is_scorable())).toArrow()
+    ranked = counts.sort_by([("row_count", "descending"), ("value", "ascending")])
+    vocabulary = {name: ranked.filter(pc.field("feature") == name)["value"].to_pylist() for name in TEXT_FEATURES}
+    return OneHotEncoder(vocabulary)
 
 
 def index_values(rows: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -88,8 +90,9 @@ def tokenize_values(rows: DataFrame) -> DataFrame:
         return pa.ListArray.from_arrays(token_lists.offsets, hashes.take(distinct.indices))
 
     bucket_count = F.create_map(*(F.lit(part) for entry in HASH_BUCKETS.items() for part in entry))[F.col("feature")]
-    tokenized = value_counts(rows).withColumn("tokens", tokens_of("value")).withColumn("buckets", token_hashes("tokens"))
-    return tokenized.withColumn("buckets", F.transform("buckets", lambda code: F.pmod(code, bucket_count)))
+    tokenized = value_counts(rows).withColumn("tokens", tokens_of("value"))
+    hashed = tokenized.withColumn("buckets", token_hashes("tokens"))
+    return hashed.withColumn("buckets", F.transform("buckets", lambda code: F.pmod(code, bucket_count)))
 
 
 def bucket_collisions(rows: DataFrame) -> DataFrame:

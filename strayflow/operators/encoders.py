@@ -122,7 +122,8 @@ class HashedEncoder(RecordEncoder):
     def _bucket_counts(self, value: str | None, buckets: int) -> np.ndarray:
         if value is None:
             return np.full(buckets, np.nan)
-        return np.bincount(np.array(token_buckets(value, buckets, self.hash_name), int), minlength=buckets).astype(float)
+        places = np.array(token_buckets(value, buckets, self.hash_name), int)
+        return np.bincount(places, minlength=buckets).astype(float)
 
     def describe(self) -> dict:
         return {"kind": "hashed", "features": self.features, "buckets": self.buckets, "hash_name": self.hash_name}

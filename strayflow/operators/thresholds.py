@@ -37,7 +37,8 @@ def exact_thresholds(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
 def estimated_thresholds(scores: DataFrame, percents: Sequence[int]) -> DataFrame:
     """For each percent, a one-pass estimate of the quantile whose rank error is guaranteed, not just likely."""
     shares = F.from_json(F.lit(json.dumps(_even_shares().tolist())), "array<double>")
-    summary = F.count("sq_dist").alias("scored_rows"), F.percentile_approx("sq_dist", shares, _SUMMARY_STEPS).alias("steps")
+    steps = F.percentile_approx("sq_dist", shares, _SUMMARY_STEPS)
+    summary = F.count("sq_dist").alias("scored_rows"), steps.alias("steps")
     schema = f"{MERGE_GROUP} int, scored_rows bigint, steps array<double>"
     merged = merge_in_levels(
         scores.select("sq_dist").dropna(),

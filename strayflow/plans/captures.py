@@ -71,7 +71,8 @@ def load_captures(spark: SparkSession, folder: str, table_path: str, quarantine_
 def _not_yet_loaded(lines: DataFrame, stored: DataFrame) -> DataFrame:
     content = F.xxhash64(*FEATURES, "label")
     loaded = materialize(_of_the_same_files(stored, lines).select(*_LINE, content.alias("loaded_as")))
-    if clash := parse_lines(lookup_join(lines, loaded, _LINE)).where(content != F.col("loaded_as")).select(_LINE).first():
+    changed = parse_lines(lookup_join(lines, loaded, _LINE)).where(content != F.col("loaded_as"))
+    if clash := changed.select(_LINE).first():
         raise StrayflowError(
             f"the table has another capture called {clash.file_name!r}: line {clash.line_no} differs; "
             "rename the file, or load a folder above it so that its name has more of its path"
@@ -80,7 +81,7 @@ def _not_yet_loaded(lines: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def score_lines(lines: DataFrame, detector: Detector) -> DataFrame:
-    """``lines`` with ``is_anomaly``. Only the lines that cannot be scored keep their text, so this is cheap to cache."""
+    """``lines`` with ``is_anomaly``. Only lines that cannot be scored keep their text, so this is cheap to cache."""
     unparsed_text = F.expr(f"IF({FEATURES[0]} IS NULL, line_text, NULL) AS line_text")
     scores = score(parse_lines(lines), detector, [*_LINE, unparsed_text, "width"], keep_unscorable=True)
     return scores.drop("cluster_no", "sq_dist")

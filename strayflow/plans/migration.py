@@ -22,9 +22,9 @@ def migrate_detector(
 ) -> DataFrame:
     """Convert and save the detector, and report for each centre how the decisions on ``traffic`` change.
 
-    An old bucket mixes tokens that today's hash tells apart, so its weight cannot simply be moved. Each centre's buckets
-    are instead averaged anew over the ``training`` rows that it attracts, and are 0 without any. Numeric slots, cluster
-    numbers and the threshold stay. The old folder is only read.
+    An old bucket mixes tokens that today's hash tells apart, so its weight cannot simply be moved. Each centre's
+    buckets are instead averaged anew over the ``training`` rows that it attracts, and are 0 without any. Numeric slots,
+    cluster numbers and the threshold stay. The old folder is only read.
     """
     old = load_legacy_detector(spark, legacy_path, spark_version=spark_version)
     new, train_rows = _with_new_buckets(load_connections(spark, training), old)

@@ -64,7 +64,8 @@ class ModelCatalog:
         )
         # The parser stops after one value, so the text is wrapped to make anything that trails it an error.
         metadata = """try_parse_json(concat('{"metadata":', metadata_json, ',"end":0}'))"""
-        stated_k, number = "variant_get(parsed, '$.metadata.k')", F.regexp_extract("threshold_text", THRESHOLD_PATTERN, 1)
+        stated_k = "variant_get(parsed, '$.metadata.k')"
+        number = F.regexp_extract("threshold_text", THRESHOLD_PATTERN, 1)
         models = self.saved_models.withColumns({"parsed": F.expr(metadata), "number": number.try_cast("double")})
         is_whole = f"schema_of_variant({stated_k}) = 'BIGINT' AND variant_get(parsed, '$.end') IS NOT NULL"
         return models.join(centers, "model_name", "left").selectExpr(

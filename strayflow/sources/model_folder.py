@@ -57,7 +57,8 @@ def read_center_slots(spark: SparkSession, folder: str) -> DataFrame:
     centers = spark.read.schema("cluster_no int, center array<double>").json(files.child(folder, CENTERS_FILE))
     values = centers.select("cluster_no", F.posexplode("center").alias("slot", "value"))
     named = values.join(local_table(spark, names, "slot int, feature string, bucket_no int"), "slot")
-    return named.select("cluster_no", "slot", "feature", "bucket_no", "value", F.lit(detector.threshold).alias("threshold"))
+    threshold = F.lit(detector.threshold).alias("threshold")
+    return named.select("cluster_no", "slot", "feature", "bucket_no", "value", threshold)
 
 
 def save_threshold(spark: SparkSession, threshold: float, path: str) -> None:

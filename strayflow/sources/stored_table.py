@@ -2,8 +2,8 @@
 
 A batch is written aside and then renamed to the partition ``batch=<number>-<digest of its name>``. A job that stops
 midway therefore leaves nothing that a reader sees, and the partition names are the ledger of finished batches. Nothing
-is ever deleted: replaced batches are kept under ``_retired``, which readers skip. One writer at a time is assumed, and a
-file system that renames a folder in one step.
+is ever deleted: replaced batches are kept under ``_retired``, which readers skip. One writer at a time is assumed, and
+a file system that renames a folder in one step.
 """
 
 from __future__ import annotations

@@ -37,9 +37,11 @@ class CaptureScoring(StreamJob):
         return scan_text(self.spark.readStream, self._inbox).writeStream.foreachBatch(self._process)
 
     def _process(self, raw: DataFrame, batch_id: int) -> None:
-        with scratch_scope(self.spark), cached(score_lines(number_lines(raw, self._inbox).lines, self._detector)) as lines:
-            self.per_file.add(tally_captures(lines), batch_name(batch_id))
-            self.quarantine.add(rejected_lines(lines), batch_name(batch_id))
+        with scratch_scope(self.spark):
+            captures = number_lines(raw, self._inbox)
+            with cached(score_lines(captures.lines, self._detector)) as lines:
+                self.per_file.add(tally_captures(lines), batch_name(batch_id))
+                self.quarantine.add(rejected_lines(lines), batch_name(batch_id))
         write_report(self.spark, self.result_path, {"anomaly_count": self.result().first().anomaly_count})
 
     def result(self) -> DataFrame:

@@ -110,7 +110,8 @@ def replay_backlog(
     job = CenterUpdates(feed.parquet(files.child(inbox, "*")), detector, folder)
     if files.exists(spark, inbox):
         job.catch_up()
-    dates = deque((name, files.total_bytes(spark, files.child(waiting, name))) for name in files.list_names(spark, waiting))
+    names = files.list_names(spark, waiting)
+    dates = deque((name, files.total_bytes(spark, files.child(waiting, name))) for name in names)
     while dates:
         sizes = accumulate(size for _, size in islice(dates, batch_days))
         for _ in range(max(1, sum(size <= batch_bytes for size in sizes))):

@@ -13,13 +13,14 @@ from pyspark.sql import functions as F
 from strayflow import runtime
 from strayflow.operators import joins, quantiles
 from strayflow.operators.joins import lookup_join, measure_bytes, without_copies
+from strayflow.operators.neighbors import nearest_records
 from strayflow.operators.profiling import sketch_features
 from strayflow.operators.quantiles import grouped_quantiles, lower_quantiles
 from strayflow.operators.running_totals import running_totals
 from strayflow.operators.sampling import bernoulli_sample, random_split
 from strayflow.operators.thresholds import estimated_thresholds
 from strayflow.runtime import local_table, merge_in_levels
-from tests.support.brute_force import assert_within_ranks, quantile
+from tests.support.brute_force import assert_within_ranks, nearest, quantile
 from tests.support.compare import physical_plan
 from tests.support.records import connection
 
@@ -147,6 +148,15 @@ def test_sketches_keep_their_error_through_several_levels(spark, monkeypatch):
     assert_within_ranks(hot.p99, values, 0.99, error=0.001)
 
 
+def test_nearest_records_are_found_across_leaves(spark):
+    random = np.random.default_rng(4)
+    points, asked = np.round(random.lognormal(2, 1, (900, 3))), np.round(random.lognormal(2, 1.5, (200, 3)))
+    records = local_table(spark, enumerate(points.tolist()), "match bigint, features array<double>")
+    queries = local_table(spark, enumerate(asked.tolist()), "query_id bigint, features array<double>")
+    matches, distances = nearest(asked, points)
+    assert sorted(nearest_records(queries, records, 3, leaf_rows=20).collect()) == list(zip(range(200), distances, matches))
+
+
 def test_a_keyed_split_ignores_layout_and_is_independent_of_the_sample(spark):
     sides = [dict(random_split(spark.range(4000, numPartitions=count), key="id").collect()) for count in (1, 7)]
     assert sides[0] == sides[1]
