@@ -62,7 +62,7 @@ def approx_weekly_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of each day's live scores, and derive weekly thresholds from the stored sketches alone."""
     centers = ModelCatalog.open(spark, data_dir).uncalibrated(PRIMARY)
     scores = score(read_table(spark, data_dir, "live_connections"), centers, [received_date()])
-    sketches = StoredTable(spark, fresh_folder(spark, "sketches"), key=["received_date"])
+    sketches = StoredTable(spark, fresh_folder(spark, "sketches"))
     sketches.add(thresholds.daily_sketches(scores))
     return thresholds.weekly_thresholds(sketches.read())
 

@@ -95,7 +95,8 @@ def test_a_vocabulary_of_any_size_is_indexed_by_a_join_and_never_enters_a_plan(s
 
 def test_sql_tokens_and_their_buckets_are_those_of_the_encoder(spark):
     found = categories.tokenize_values(varied_rows(spark)).where("feature = 'service'").collect()
-    assert {row.value: row[3:] for row in found} == {value: (tokenize(value), token_buckets(value, 16)) for value in VALUES}
+    expected = {value: (tokenize(value), token_buckets(value, 16)) for value in VALUES}
+    assert {row.value: row[3:] for row in found} == expected
 
 
 def test_a_wide_vocabulary_is_encoded_in_slices(spark):

@@ -117,7 +117,8 @@ def test_only_as_many_hot_keys_as_fit_are_broadcast(spark, monkeypatch, bound, b
     monkeypatch.setattr(joins, "HOT_BROADCAST_BYTES", bound)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    rows, lookup = session.range(100).selectExpr("id % 10 AS id"), session.range(10).withColumn("note", F.lit("x" * 1000))
+    rows = session.range(100).selectExpr("id % 10 AS id")
+    lookup = session.range(10).withColumn("note", F.lit("x" * 1000))
     joined = lookup_join(rows, lookup, ["id"], broadcast_bytes=0, hot_key_rows=5)
     assert ("Broadcast" in physical_plan(joined)) == broadcasts and joined.count() == 100
 
@@ -154,7 +155,8 @@ def test_nearest_records_are_found_across_leaves(spark):
     records = local_table(spark, enumerate(points.tolist()), "match bigint, features array<double>")
     queries = local_table(spark, enumerate(asked.tolist()), "query_id bigint, features array<double>")
     matches, distances = nearest(asked, points)
-    assert sorted(nearest_records(queries, records, 3, leaf_rows=20).collect()) == list(zip(range(200), distances, matches))
+    found = nearest_records(queries, records, 3, leaf_rows=20)
+    assert sorted(found.collect()) == list(zip(range(200), distances, matches))
 
 
 def test_a_keyed_split_ignores_layout_and_is_independent_of_the_sample(spark):

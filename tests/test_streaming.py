@@ -147,7 +147,8 @@ def test_a_backlog_advances_by_date_and_resumes_after_a_stop(spark, odd_tables,
             raise InterruptedError
 
     def replay():
-        return replay_backlog(read_table(spark, odd_tables.folder, LIVE), detector, tmp_path / "job", 10**9, batch_days=4)
+        backlog = read_table(spark, odd_tables.folder, LIVE)
+        return replay_backlog(backlog, detector, tmp_path / "job", 10**9, batch_days=4)
 
     saves = []
     at_once = CenterUpdates(stream_table(spark, odd_tables.folder, LIVE), detector, tmp_path / "at once").catch_up()

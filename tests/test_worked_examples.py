@@ -25,7 +25,8 @@ def test_feature_drift(spark):
 def test_score_drift(spark):
     training = local_table(spark, zip(range(1, 11)), "sq_dist double")
     days = [("same", score, False) for score in range(1, 11)] + [("split", 1, False), ("split", 50, True)]
-    same, split = sorted(score_drift(training, local_table(spark, days, "day string, sq_dist double, is_anomaly boolean"), "day").collect())
+    live = local_table(spark, days, "day string, sq_dist double, is_anomaly boolean")
+    same, split = sorted(score_drift(training, live, "day").collect())
     assert same == ("same", 10, 0, 0) and split[:3] == ("split", 2, 0.5)
     assert split.psi == pytest.approx(2 * 0.4 * math.log(5) + 8 * 0.0999 * math.log(1000))
 
@@ -44,5 +45,6 @@ def test_inferred_types(spark):
     records = [connection(duration="1.5", hot="?", urgent=""), connection(urgent="", land="")]
     lines = [{"file_name": "a", "line_no": n, "line_text": csv_line(record)} for n, record in enumerate(records, 1)]
     types = {row.column_name: row[3:] for row in infer_types(frame(spark, lines, "capture_lines")).collect()}
-    expected = {"duration": ("double", 0, 0), "hot": ("string", 0, 1), "urgent": ("string", 2, 0), "land": ("bigint", 1, 0)}
+    expected = {"duration": ("double", 0, 0), "hot": ("string", 0, 1)}
+    expected |= {"urgent": ("string", 2, 0), "land": ("bigint", 1, 0)}
     assert len(types) == 41 and expected.items() <= types.items()
