@@ -60,9 +60,12 @@ def lookup_join(
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """One row per ``key``, for a table in which few keys repeat. Those are found from the key column alone, and only
-    their rows are grouped.
+    """One row per ``key``, for a table in which few keys repeat.
+
+    Those are found from the key column alone. Unless they measure too large to broadcast, no other row is shuffled.
     """
     repeated = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")).where("_rows > 1").select(key))
-    thinned = lookup_join(rows, repeated, [key], "left_semi").dropDuplicates([key])
-    return lookup_join(rows, repeated, [key], "left_anti").unionByName(thinned)
+    if measure_bytes(repeated) > BROADCAST_BYTES:
+        return rows.dropDuplicates([key])
+    thinned = rows.join(F.broadcast(repeated), key, "left_semi").dropDuplicates([key])
+    return rows.join(F.broadcast(repeated), key, "left_anti").unionByName(thinned)

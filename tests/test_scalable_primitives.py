@@ -123,7 +123,9 @@ def test_only_as_many_hot_keys_as_fit_are_broadcast(spark, monkeypatch, bound, b
     assert ("Broadcast" in physical_plan(joined)) == broadcasts and joined.count() == 100
 
 
-def test_copies_are_dropped(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_copies_are_dropped(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     rows = spark.range(300).selectExpr("least(id, 200) AS key", "least(id, 200) * 2 AS detail")
     assert sorted(without_copies(rows, "key").collect()) == [(key, 2 * key) for key in range(201)]
 
