@@ -20,7 +20,9 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
     """Cut batches into runs of whole rows with about ``chunk_bytes`` of ``text``, which bounds a task's memory."""
     for batch in batches:
         sizes = pc.binary_length(batch["text"]).to_numpy().astype(np.int64) + _ROW_BYTES
-        for first, last in pairwise(run_bounds(bounds_of(sizes)[:-1] // chunk_bytes)):
+        starts = bounds_of(sizes)
+        chunks = max(1, round(starts[-1] / chunk_bytes))
+        for first, last in pairwise(run_bounds(starts[:-1] * chunks // starts[-1])):
             yield batch.slice(first, last - first)
 
 

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from strayflow.errors import StrayflowError
 from strayflow.llm.arrays import bounds_of, from_binary, from_lists, rows_of, text_chunks, to_binary, to_lists
-from strayflow.llm.corpus import whole_text
+from strayflow.llm.corpus import limit_batch_bytes, texts_of
 
 _REMEMBERED_SEGMENTS = 500_000
 _SEGMENTS_PER_CALL = 128
@@ -172,8 +172,7 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = Fals
             yield pa.record_batch(columns)
 
     schema = "doc_id bigint, ids array<int>" + ", starts array<int>, ends array<int>" * offsets + ", decoded binary" * decoded
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return map_with_codec(texts, tokenizer, encode, schema)
+    return map_with_codec(texts_of(docs), tokenizer, encode, schema)
 
 
 def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -189,5 +188,6 @@ def decode_documents(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
             texts = pa.array([data[a:b].tobytes().decode(errors="replace") for a, b in pairwise(bounds)], pa.string())
             yield pa.record_batch({"doc_id": batch["doc_id"], "decoded": to_binary(data, bounds), "text": texts})
 
+    limit_batch_bytes(encoded.sparkSession)
     rows = encoded.select(F.col("doc_id").cast("bigint"), "ids")
     return map_with_codec(rows, tokenizer, decode, "doc_id bigint, decoded binary, text string")

@@ -8,13 +8,16 @@ are never looked at and travel inside a struct, so their names cannot clash with
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayflow.operators.joins import lookup_join
 
 IDENTITY = ["id", "tag"]
 FIRST_STAND_IN = 1 << 62
+BATCH_BYTES = 6 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def id_or_stand_in(id_column: str, content: Column) -> Column:
@@ -28,6 +31,22 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def limit_batch_bytes(spark: SparkSession) -> None:
+    """Have Spark send Python small batches, unless the session says otherwise.
+
+    By default a batch is 10,000 rows or 64 MB, and both sides of every task keep several copies of one. Plans read the
+    setting only when they run, so it has to stay on the session.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
+    """``doc_id``, any further columns and a ``text`` that is never null, ready to be handed to Python."""
+    limit_batch_bytes(docs.sparkSession)
+    return docs.select(F.col("doc_id").cast("bigint"), *further, whole_text().alias("text"))
+
+
 def _keys(further: dict[str, Column]) -> list[Column]:
     keys = {"id": id_or_stand_in("doc_id", whole_text()), "tag": F.xxhash64(whole_text()), **further}
     return [column.alias(name) for name, column in keys.items()]
@@ -35,7 +54,7 @@ def _keys(further: dict[str, Column]) -> list[Column]:
 
 def identified(docs: DataFrame, **further_keys: Column) -> DataFrame:
     """``doc_id``, ``id``, ``tag``, any further keys and a ``text`` that is never null, for every row."""
-    return docs.select(F.col("doc_id").cast("bigint"), *_keys(further_keys), whole_text().alias("text"))
+    return texts_of(docs, *_keys(further_keys))
 
 
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left", **further_keys: Column) -> DataFrame:

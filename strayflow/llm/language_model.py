@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.llm.arrays import bounds_of, from_binary, run_bounds, text_chunks, to_lists
-from strayflow.llm.corpus import is_held_out, whole_text
+from strayflow.llm.corpus import BATCH_BYTES, is_held_out, texts_of
 from strayflow.llm.gru import END, Network, Trainer, log_likelihoods
 from strayflow.llm.words import Words
 from strayflow.runtime import MERGE_GROUP, materialize, merge_in_levels, scratch_scope
@@ -28,7 +28,6 @@ from strayflow.runtime import MERGE_GROUP, materialize, merge_in_levels, scratch
 SMOOTHING = 0.1
 _OTHER = 1
 _FIRST_WORD = 2
-_CHUNK_BYTES = 6 << 20
 _MAX_LANES = 512
 _MIN_UPDATES_PER_CHUNK = 64
 
@@ -94,7 +93,7 @@ def score_corpus(docs: DataFrame, folds: int = 10, settings: ModelSettings = Mod
 def train_model(docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
     """Count and learn from every token of every row. Repeated rows count as often as they occur."""
     part = F.pmod(F.xxhash64("doc_id"), F.lit(settings.parts))
-    texts = docs.select(part.alias("part"), whole_text().alias("text"))
+    texts = texts_of(docs, part.alias("part"))
     vocabulary = _count_words(texts.select("text"), max(settings.common_words, settings.shortlist))
 
     own_counts = vocabulary.common.value[1][: settings.shortlist] + SMOOTHING
@@ -142,10 +141,9 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     schema = "doc_id bigint, n_tokens bigint, log_counts double, score double, rare array<bigint>"
     numbered = {"row": F.monotonically_increasing_id(), "n_rare": F.size("rare")}
-    scored = materialize(texts.mapInArrow(score, schema).withColumns(numbered))
+    scored = materialize(texts_of(docs).mapInArrow(score, schema).withColumns(numbered))
 
     met = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.counts, "word").groupBy("row")
     sums = met.agg(F.count("*").alias("n_met"), F.sum(F.log10(F.col("count") + SMOOTHING)).alias("met_log_counts"))
@@ -164,7 +162,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def _count_words(texts: DataFrame, common_words: int) -> Vocabulary:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
+        for chunk in text_chunks(batches, BATCH_BYTES):
             hashes = np.sort(Words(chunk["text"], lower=True).hashes.view(np.int64))
             runs = run_bounds(hashes)
             yield pa.record_batch({"word": hashes[runs[:-1]], "count": np.diff(runs)})
@@ -189,7 +187,7 @@ def _ranked_words(
     batches: Iterable[pa.RecordBatch], common: Broadcast
 ) -> Iterator[tuple[pa.RecordBatch, Words, np.ndarray]]:
     by_rank = pd.Index(common.value[0])
-    for chunk in text_chunks(batches, _CHUNK_BYTES):
+    for chunk in text_chunks(batches, BATCH_BYTES):
         words = Words(chunk["text"], lower=True)
         yield chunk, words, by_rank.get_indexer(words.hashes.view(np.int64))
 

@@ -120,7 +120,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Data
         linked = [_link(shingles[a], shingles[b], similarity) for a, b in zip(nodes.tolist(), others.tolist())]
         return pa.table({"node": nodes[linked], "other": others[linked]})
 
-    return lookup_join(sets.select("node", "shingles"), needed, ["node"]).groupBy("cell").applyInArrow(compare, LINKS)
+    cells = lookup_join(sets.select("node", "shingles"), needed, ["node"]).groupBy("cell")
+    # Handed straight to the next Python step, the links would make each task hold a second worker.
+    return materialize(cells.applyInArrow(compare, LINKS))
 
 
 def _link(left: np.ndarray, right: np.ndarray, similarity: Similarity) -> bool:

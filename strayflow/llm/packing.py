@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 from strayflow.errors import StrayflowError
 from strayflow.llm.arrays import bounds_of, rows_of, text_chunks, to_binary
 from strayflow.llm.bpe import Codec, map_with_codec
-from strayflow.llm.corpus import whole_text
+from strayflow.llm.corpus import texts_of
 from strayflow.llm.packing_plan import plan_sequences
 from strayflow.operators.running_totals import running_totals
 from strayflow.runtime import collect_bounded, local_table, materialize
@@ -55,8 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
                 }
             )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-    return map_with_codec(texts, tokenizer, cut, _PIECES)
+    return map_with_codec(texts_of(docs), tokenizer, cut, _PIECES)
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

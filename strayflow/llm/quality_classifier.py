@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayflow.llm.corpus import is_held_out, whole_text
+from strayflow.llm.corpus import is_held_out, texts_of
 from strayflow.llm.gaussians import inverse_cholesky, mean_and_covariance, moment_sums, squared_distance
 from strayflow.llm.text_statistics import STATISTICS, statistic_vector, with_counts
 from strayflow.runtime import materialize
@@ -57,8 +57,7 @@ class Discriminant:
 
 def describe_texts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``vector``, which depends on the text alone."""
-    counted = with_counts(docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text")))
-    return counted.select("doc_id", statistic_vector(STATISTICS).alias("vector"))
+    return with_counts(texts_of(docs)).select("doc_id", statistic_vector(STATISTICS).alias("vector"))
 
 
 def fit_discriminant(

@@ -23,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strayflow import files
 from strayflow.errors import StrayflowError
 from strayflow.llm.arrays import CHUNK_BYTES, text_chunks
-from strayflow.llm.corpus import whole_text
+from strayflow.llm.corpus import limit_batch_bytes, whole_text
 from strayflow.llm.warc_format import DamagedArchiveError, Record, read_records, sha1_label, write_record
 from strayflow.operators.joins import lookup_join
 from strayflow.runtime import materialize, scratch_scope
@@ -76,6 +76,7 @@ def write_archives(
         members = (_page_record(page, target, date, level) for page in rows)
         yield pa.record_batch({"records": [_write_archive(target, TaskContext.get().partitionId(), members)]})
 
+    limit_batch_bytes(spark)
     payload = whole_text("html").cast("binary")
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("text"))
     rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
