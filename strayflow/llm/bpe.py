@@ -11,7 +11,7 @@ import base64
 import json
 import os
 from collections.abc import Callable, Iterable, Iterator
-from itertools import chain, pairwise
+from itertools import chain, compress, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -65,7 +65,8 @@ def tokenizer_from_ranks(ranks: dict[bytes, int]) -> Tokenizer:
     """
     characters = byte_characters()
     vocabulary = {"".join(characters[byte] for byte in token): rank for token, rank in ranks.items()}
-    halves = ((token[:cut], token[cut:]) for token in sorted(vocabulary, key=vocabulary.get) for cut in range(1, len(token)))
+    by_rank = sorted(vocabulary, key=vocabulary.get)
+    halves = ((token[:cut], token[cut:]) for token in by_rank for cut in range(1, len(token)))
     merges = [(left, right) for left, right in halves if left in vocabulary and right in vocabulary]
     tokenizer = Tokenizer(models.BPE(vocabulary, merges, ignore_merges=True))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
@@ -83,9 +84,10 @@ class Codec:
         to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         tokens = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary.items()}
-        tokens |= {number: added.content.encode() for number, added in self._tokenizer.get_added_tokens_decoder().items()}
+        special = self._tokenizer.get_added_tokens_decoder()
+        tokens |= {number: token.content.encode() for number, token in special.items()}
         # One more entry, the replacement character, stands for all ids that the vocabulary lacks.
-        table = [tokens.get(number, "�".encode()) for number in range(max(tokens) + 2)]
+        table = [tokens.get(number, "\ufffd".encode()) for number in range(max(tokens) + 2)]
         self._token_bytes = pa.array(table, pa.large_binary())
         self._token_sizes = np.array([len(token) for token in table])
 
@@ -117,7 +119,7 @@ class Codec:
         self._known.update(zip(in_order, to_binary(ids, bounds).to_pylist()))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The bytes of each row. Tokens are joined as bytes, so a character that was split over several is whole again."""
+        """The bytes of each row. Tokens are joined as bytes, so a character split over several is whole again."""
         unknown = len(self._token_sizes) - 1
         ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
         data, offsets = from_binary(self._token_bytes.take(ids))
@@ -156,8 +158,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = Fals
     """One row per input row: ``doc_id`` and the ``ids`` of its whole text, without special tokens.
 
     ``offsets`` adds the tokens' ``starts`` and ``ends`` in code points. ``decoded`` adds the bytes that the ids decode
-    to, for checking a vocabulary in the same pass. A null or empty text has no ids, and bytes that are no UTF-8 are read
-    as U+FFFD. Null ids and repeated rows pass through, further columns are ignored, and no rows give no rows.
+    to, for checking a vocabulary in the same pass. A null or empty text has no ids, and bytes that are no UTF-8 are
+    read as U+FFFD. Null ids and repeated rows pass through, further columns are ignored, and no rows give no rows.
     """
 
     def encode(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +173,8 @@ def encode_documents(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = Fals
                 columns["decoded"] = to_binary(*codec.decode(ids, bounds))
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, ids array<int>" + ", starts array<int>, ends array<int>" * offsets + ", decoded binary" * decoded
+    columns = ["doc_id bigint, ids array<int>", "starts array<int>, ends array<int>", "decoded binary"]
+    schema = ", ".join(compress(columns, [True, offsets, decoded]))
     return map_with_codec(texts_of(docs), tokenizer, encode, schema)
 
 

@@ -33,9 +33,9 @@ class PivotIndex:
     """The shape of the index.
 
     There are ``pivots_per_root`` pivots times the square root of the number of distinct vectors, drawn from those by
-    their hashes. A vector is described by its ``described_by`` nearest pivots and listed under the first ``listed_under``
-    of them. Two vectors of one list are candidates if their descriptions have ``min_shared`` pivots in common. Lists
-    are cut into slices of about ``slice_rows`` vectors, and a task holds two slices at a time.
+    their hashes. A vector is described by its ``described_by`` nearest pivots and listed under the first
+    ``listed_under`` of them. Two vectors of one list are candidates if their descriptions have ``min_shared`` pivots in
+    common. Lists are cut into slices of about ``slice_rows`` vectors, and a task holds two slices at a time.
     """
 
     pivots_per_root: float = 8.0
@@ -158,7 +158,7 @@ def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, index: PivotInd
 
 
 def _compare_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Table:
-    """For each linked node of a tile, the number of rows that it links with there, and the first node that it reaches."""
+    """For each linked node of a tile, the number of rows that it links with there and the first node it reaches."""
     dims, pivot, *sides = (tile[name][0].as_py() for name in ("dims", "pivot", "left", "right"))
     left, right = (np.flatnonzero(tile["slice"].to_numpy() == side) for side in sides)
     nodes, weights, vectors = tile["node"].to_numpy(), tile["weight"].to_numpy(), _unit_rows(tile["embedding"], dims)

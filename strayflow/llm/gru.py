@@ -19,7 +19,7 @@ Weights = dict[str, np.ndarray]
 
 @dataclass(frozen=True)
 class Network:
-    """The shape of a network. Its parameters are one flat array, so that they can be averaged and updated as a whole."""
+    """The shape of a network. Its parameters are one flat array, which is averaged and updated as a whole."""
 
     width: int
     class_bounds: np.ndarray
@@ -57,7 +57,12 @@ class Network:
         return parameters
 
     def predict(
-        self, weights: Weights, state: np.ndarray, inputs: np.ndarray, targets: np.ndarray, slopes: Weights | None = None
+        self,
+        weights: Weights,
+        state: np.ndarray,
+        inputs: np.ndarray,
+        targets: np.ndarray,
+        slopes: Weights | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
         """The natural log probability of each target of a window, and the state after it. Negative targets are padding.
 

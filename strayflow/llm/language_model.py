@@ -36,8 +36,8 @@ _MIN_UPDATES_PER_CHUNK = 64
 class ModelSettings:
     """The size of the model and how it is trained.
 
-    The state has ``width`` units. ``shortlist`` words have symbols of their own, in about ``classes`` classes. The counts
-    of the ``common_words`` most frequent words are broadcast, so that no frequent word is ever a join key.
+    The state has ``width`` units. ``shortlist`` words have symbols of their own, in about ``classes`` classes. The
+    counts of the ``common_words`` most frequent words are broadcast, so that no frequent word is ever a join key.
 
     Training goes ``epochs`` times over all its documents, in ``parts`` jobs each. In a job every task starts from the
     current parameters and learns from its own documents, backpropagating through ``window`` tokens, and the results are
@@ -221,6 +221,7 @@ def _learn(
         return pa.table({MERGE_GROUP: group[MERGE_GROUP][:1], "sums": [total(group["sums"]).tobytes()]})
 
     partial_sums = texts.mapInArrow(learn, "sums binary")
-    merged = merge_in_levels(partial_sums, lambda groups: groups.applyInArrow(add_up, f"{MERGE_GROUP} int, sums binary"))
+    schema = f"{MERGE_GROUP} int, sums binary"
+    merged = merge_in_levels(partial_sums, lambda groups: groups.applyInArrow(add_up, schema))
     sums = total(merged.toArrow()["sums"])
     return (sums[:-1] / sums[-1]).astype(np.float32) if sums[-1] else parameters

@@ -25,15 +25,17 @@ from strayflow.operators.running_totals import running_totals
 from strayflow.runtime import collect_bounded, local_table, materialize
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_SLOTS = "length bigint, first_number bigint, end_number bigint, times bigint, first_sequence bigint, first_offset bigint"
+_SLOTS = (
+    "length bigint, first_number bigint, end_number bigint, times bigint, first_sequence bigint, first_offset bigint"
+)
 
 
 def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
     """Tokenize each text, add ``end_id``, and cut it only if it is longer than ``capacity``.
 
-    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit numbers). All pieces of a text
-    but its first are full. A null or empty text is one piece holding ``end_id``. Every row is cut on its own, whether
-    its id is null or repeated, and further columns are ignored.
+    Returns ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian 32-bit numbers). All pieces of a
+    text but its first are full. A null or empty text is one piece holding ``end_id``. Every row is cut on its own,
+    whether its id is null or repeated, and further columns are ignored.
     """
 
     def cut(codec: Codec, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +61,7 @@ def cut_pieces(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with a ``doc_id``, a ``piece`` and a ``length`` of 1 to ``capacity``.
+    """Add ``sequence_id`` and ``offset`` to rows with ``doc_id``, ``piece`` and a ``length`` of 1 to ``capacity``.
 
     Sequences are numbered from 0, and their offsets leave no gaps. Pieces of equal length take their places in order of
     id, nulls first, and repeated rows get a place each. Other columns are passed on, except that any named like the

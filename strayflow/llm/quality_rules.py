@@ -68,9 +68,9 @@ def judge_quality(docs: DataFrame, rule: QualityRule = QualityRule()) -> DataFra
     """One row per input row: ``doc_id``, its counts, ``base_failed``, ``kept`` and the Mahalanobis ``distance``.
 
     ``docs`` also needs ``lang`` and ``source``, in which null is a value like any other. A null or empty text has no
-    words and fails the base rules. Texts of any length count in full. A distance equal to the cut-off is kept, and it is
-    null where no pool is large enough. Repeated rows weigh as often as they occur and get equal verdicts. Ids, null or
-    not, play no part. Further columns are ignored, and an empty table gives an empty result.
+    words and fails the base rules. Texts of any length count in full. A distance equal to the cut-off is kept, and it
+    is null where no pool is large enough. Repeated rows weigh as often as they occur and get equal verdicts. Ids, null
+    or not, play no part. Further columns are ignored, and an empty table gives an empty result.
     """
     return _verdicts(docs, rule).select("doc_id", *_RESULTS)
 
@@ -98,7 +98,8 @@ def _verdicts(docs: DataFrame, rule: QualityRule) -> DataFrame:
         choices = described.select("source_pool", F.posexplode(F.array(*_POOLS)).alias("width", "pool")).distinct()
         narrowest = F.min_by(F.struct("mean", "factor"), "width").alias("estimate")
         chosen = lookup_join(choices, estimates, ["pool"]).groupBy("source_pool").agg(narrowest)
-        judged = lookup_join(described, materialize(chosen.select("source_pool", "estimate.*")), ["source_pool"], "left")
+        by_source = materialize(chosen.select("source_pool", "estimate.*"))
+        judged = lookup_join(described, by_source, ["source_pool"], "left")
         distance = F.sqrt(squared_distance(_DIMS))
         is_outlier = F.coalesce(F.col("distance") > math.sqrt(_chi_square_quantile(1 - rule.tail, _DIMS)), F.lit(False))
         judged = judged.withColumn("distance", distance).withColumn("kept", ~F.col("base_failed") & ~is_outlier)

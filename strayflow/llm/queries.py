@@ -1,4 +1,4 @@
-"""The corpus operators bound to the standard tables of a data folder. Each query is a function of ``(spark, data_dir)``.
+"""The corpus operators bound to the standard tables of a data folder. Each query takes ``(spark, data_dir)``.
 
 Queries whose operator returns whole texts or token ids report digests of them, which are small and easy to compare.
 """

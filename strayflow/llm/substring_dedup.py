@@ -92,7 +92,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
 
 
 def dedup_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFrame:
-    """One row per input row: ``doc_id``, the ``spans`` of :func:`repeated_spans`, ``removed_bytes`` and the ``text`` left.
+    """One row per input row: ``doc_id``, its :func:`repeated_spans`, ``removed_bytes`` and the remaining ``text``.
 
     Null, empty and short texts have no spans, and a null text comes back empty. Texts of any length are searched in
     full. A row without an id ranks after the others. Further columns are ignored; an empty table gives an empty result.
@@ -230,7 +230,7 @@ def _merged(span_lists: pa.Array) -> pa.Array:
 
 
 def without_spans(text: bytes, spans: list[dict]) -> bytes:
-    """Cut the spans out, each with one white space character beside it, so that no empty line or double space is left."""
+    """Cut the spans out, each with one white space character beside it, to leave no empty line or double space."""
     remaining, done = bytearray(), 0
     for span in spans:
         remaining += text[done : span["position"]]

@@ -57,9 +57,10 @@ def write_archives(
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a folder without files, and count them.
 
     Among equal payloads of at least ``min_revisit_bytes``, the page with the smallest id is a response and the others
-    are revisits of it. Rows that tie for the smallest id are all responses, and a null id ranks last. A null ``html`` is
-    an empty payload, a null ``url`` is left out, and control characters and spaces in one are percent-encoded. Payloads
-    may have any length, and further columns are ignored. The ids and a revisit's full length go into further headers.
+    are revisits of it. Rows that tie for the smallest id are all responses, and a null id ranks last. A null ``html``
+    is an empty payload, a null ``url`` is left out, and control characters and spaces in one are percent-encoded.
+    Payloads may have any length, and further columns are ignored. The ids and a revisit's full length go into further
+    headers.
 
     Each task with rows writes one archive, under a hidden name until it is complete, so a retry leaves no torn file.
     """
@@ -81,7 +82,8 @@ def write_archives(
     rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), payload.alias("text"))
     rows = rows.withColumn("content", F.unhex(F.sha2("text", 256)))
     first = F.min(F.struct(F.isnull("page_id"), "page_id", "url")).alias("first")
-    copies = rows.where(F.length("text") >= min_revisit_bytes).groupBy("content").agg(first, F.count("*").alias("pages"))
+    large_enough = rows.where(F.length("text") >= min_revisit_bytes)
+    copies = large_enough.groupBy("content").agg(first, F.count("*").alias("pages"))
     originals = copies.where("pages > 1").selectExpr("content", "first.page_id AS first_id", "first.url AS first_url")
     with scratch_scope(spark):
         written = lookup_join(rows, materialize(originals), ["content"], "left").mapInArrow(write, "records bigint")
@@ -107,7 +109,7 @@ def read_archives(spark: SparkSession, folder: str, payloads: bool = True, stric
                     rows, size = [], 0
         yield pa.RecordBatch.from_pylist(rows, _RECORDS)
 
-    archives = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True).load(folder)
+    archives = spark.read.load(folder, "binaryFile", pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     return archives.select(F.col("_metadata.file_path").alias("path")).mapInArrow(read, from_arrow_schema(_RECORDS))
 
 

@@ -40,7 +40,8 @@ def write_record(headers: Mapping[str, object], block: bytes, level: int) -> byt
     fields = {**headers, "WARC-Block-Digest": sha1_label(block), "Content-Length": len(block)}
     lines = ["WARC/1.1", *(f"{name}: {value}" for name, value in fields.items() if value is not None)]
     deflater = zlib.compressobj(level, wbits=_GZIP_FRAMING)
-    return deflater.compress(b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])) + deflater.flush()
+    record = b"".join(["\r\n".join(lines).encode(), _BLANK_LINE, block, _BLANK_LINE])
+    return deflater.compress(record) + deflater.flush()
 
 
 def read_records(stream: BinaryIO, read_bytes: int = READ_BYTES) -> Iterator[Record]:

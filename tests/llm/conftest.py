@@ -19,7 +19,10 @@ def sample_texts(sample_dir) -> dict[int, str]:
 @pytest.fixture
 def tiny_batches(spark):
     """Many partitions and batches of a few rows, so that runs of equal keys cross their boundaries."""
-    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": 7, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    settings = {
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
     for name, value in settings.items():
         spark.conf.set(name, value)
     yield

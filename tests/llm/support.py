@@ -11,7 +11,7 @@ import duckdb
 from strayflow.runtime import local_table
 
 # Further columns of every test table, named like the operators' own.
-CLASHING = ("id", "tag", "doc", "kept", "node", "size", "spans", "score", "length", "vector", "component_id", "new_text")
+CLASHING = tuple("id tag doc kept node size spans score length vector component_id new_text".split())
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -38,7 +38,7 @@ ODD_ROWS = [
     (9003, " \t\r\n\v\f "),
     (9004, "One"),
     (9005, "oNE\n"),
-    (9006, "Ünï cödé   😀😀 \x00 \x1f 漢字\u0085  İ it's <|endoftext|> #1 & 2%  \n\n"),
+    (9006, "Ünï\u00a0cödé \u2003 😀😀 \x00 \x1f 漢字\u0085\u2028 İ it's <|endoftext|> #1 & 2%  \n\n"),
     (9007, prose("long", 40_000, 90)),
     (9008, "x" * 3_000),
     (9009, prose("twice", 70)),
@@ -101,4 +101,5 @@ def smallest_linked(count: int, links) -> list[int]:
 def jaccard_groups(sets: list[set], percent: int) -> list[int]:
     """:func:`smallest_linked` by comparing all pairs of sets."""
     pairs = combinations(enumerate(sets), 2)
-    return smallest_linked(len(sets), [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)])
+    links = [(i, j) for (i, a), (j, b) in pairs if a and 100 * len(a & b) >= percent * len(a | b)]
+    return smallest_linked(len(sets), links)

@@ -19,7 +19,7 @@ from tests.llm.support import ODD_ROWS, bag, corpus, table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_PARTS = [*"ab'st1.é漢😀  \n\n\t\r\x00\x1c\x85\xa0     　​﻿", "aaa", "'ll", "<|endoftext|>"]
+_PARTS = [*"ab'st1.é漢😀  \n\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b\ufeff", "aaa", "'ll", "<|endoftext|>"]
 
 
 @cache
@@ -69,7 +69,8 @@ def test_odd_rows_get_the_ids_and_offsets_of_the_library_and_come_back(spark):
     for row in encoded.collect():
         direct = tokenizer.encode(bytes(row.decoded).decode(), add_special_tokens=False)
         assert (row.ids, list(zip(row.starts, row.ends))) == (direct.ids, direct.offsets)
-    assert bag(decode_documents(encoded, tokenizer), "doc_id", "text") == Counter((n, text or "") for n, text in ODD_ROWS)
+    decoded = decode_documents(encoded, tokenizer)
+    assert bag(decoded, "doc_id", "text") == Counter((doc_id, text or "") for doc_id, text in ODD_ROWS)
 
 
 def test_split_characters_and_unknown_ids(spark):
@@ -78,7 +79,7 @@ def test_split_characters_and_unknown_ids(spark):
     rows = [(0, ids[:-1]), (1, ids[-1:]), (2, [ids[0], None, -1, 10**6, 50256]), (3, None)]
     found = sorted(decode_documents(table(spark, rows, "doc_id bigint, ids array<int>"), tokenizer).collect())
     assert found[0].decoded + found[1].decoded == "a漢".encode()
-    assert [row.text for row in found] == ["a�", "�", "a���<|endoftext|>", ""]
+    assert [row.text for row in found] == ["a\ufffd", "\ufffd", "a\ufffd\ufffd\ufffd<|endoftext|>", ""]
 
 
 def test_other_kinds_of_tokenizer_are_refused():

@@ -42,7 +42,8 @@ def test_a_flood_that_spans_many_tiles_is_counted_exactly(spark):
     flood = _at_cosine(np.repeat(others[:1], 200, axis=0), 0.99, draw)
     angles = np.arange(6)[:, None] * 0.3
     arc = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
-    found, links = _dedup(spark, draw.permutation(np.vstack([others, flood, flood[:40], arc])), PivotIndex(slice_rows=48))
+    vectors = draw.permutation(np.vstack([others, flood, flood[:40], arc]))
+    found, links = _dedup(spark, vectors, PivotIndex(slice_rows=48))
     firsts = smallest_linked(len(links), zip(*np.nonzero(links)))
     assert found == [(n, links[n].sum(), first, n == first) for n, first in enumerate(firsts)]
 

@@ -27,7 +27,8 @@ def test_components_are_those_of_all_pairs(spark, width, percent):
     rows = [*zip(random.Random(4).sample(range(1000), len(texts)), texts), *ODD_ROWS, (None, texts[0])]
     rows.sort(key=lambda row: (row[0] is None, row[0]))
     sets = [shingles_of(text, width) for _, text in rows]
-    expected = [(row[0], len(own), rows[first][0]) for row, own, first in zip(rows, sets, jaccard_groups(sets, percent))]
+    firsts = jaccard_groups(sets, percent)
+    expected = [(doc_id, len(own), rows[first][0]) for (doc_id, _), own, first in zip(rows, sets, firsts)]
 
     found = jaccard_components(corpus(spark, rows), width, percent / 100)
     named = found.selectExpr("doc_id", "n_shingles", f"IF(component_id < {FIRST_STAND_IN}, component_id, NULL)")

@@ -26,8 +26,10 @@ def _one_by_one(symbols: list[int]) -> float:
         update, reset = np.split(1 / (1 + np.exp(-driven[:6] - recurrent[:6])), 2)
         state = update * state + (1 - update) * np.tanh(driven[6:] + reset * recurrent[6:])
         own = np.searchsorted(NETWORK.class_bounds, symbol, side="right") - 1
-        classes, words = (np.exp(weights[f"{k}_weights"] @ state + weights[f"{k}_bias"][:, 0]) for k in ("class", "symbol"))
-        total += math.log(classes[own] / classes.sum() * words[symbol] / words[slice(*NETWORK.class_bounds[own : own + 2])].sum())
+        classes = np.exp(weights["class_weights"] @ state + weights["class_bias"][:, 0])
+        words = np.exp(weights["symbol_weights"] @ state + weights["symbol_bias"][:, 0])
+        first, last = NETWORK.class_bounds[own : own + 2]
+        total += math.log(classes[own] / classes.sum() * words[symbol] / words[first:last].sum())
         previous = symbol
     return total
 
@@ -60,7 +62,8 @@ def test_gradients_equal_finite_differences():
 def test_state_is_carried_through_a_document_and_no_further(window_cells):
     draw = random.Random(15)
     documents = [[*draw.choices(range(1, 9), k=length), END] for length in (5, 0, 90, 1, 40, 40, 0, 17)]
-    found = log_likelihoods(NETWORK, PARAMETERS, np.concatenate(documents), bounds_of(list(map(len, documents))), window_cells)
+    symbols, bounds = np.concatenate(documents), bounds_of(list(map(len, documents)))
+    found = log_likelihoods(NETWORK, PARAMETERS, symbols, bounds, window_cells)
     assert found == pytest.approx(list(map(_one_by_one, documents)))
 
 
@@ -77,7 +80,8 @@ def test_word_order_is_learnt(spark):
         return " ".join(f"w{(start + step * n) % 12}" for n in range(200))
 
     model = train_model(corpus(spark, [(n, counting(n, 1)) for n in range(300)]))
-    forward, backward = sorted(score_documents(corpus(spark, [(0, counting(5, 1)), (1, counting(5, -1))]), model).collect())
+    both_ways = corpus(spark, [(0, counting(5, 1)), (1, counting(5, -1))])
+    forward, backward = sorted(score_documents(both_ways, model).collect())
     assert backward.score < backward.base_score and forward.score > forward.base_score / 10
 
 

@@ -25,8 +25,9 @@ def _brute_force(rows):
 def test_lines_are_judged_across_batches_and_partitions(spark, tiny_batches):
     draw, footer = random.Random(5), prose("footer", 12)
     stock = [*(prose(seed, 12) for seed in range(40)), "é" * 39, "é" * 40, "É" * 40, ""]
-    variants = [footer, f" \t{footer.title().replace('É', 'é')}\r", f"{footer}\n{footer}", f" {footer}"]
-    rows = [(n - 20, "\n".join([*draw.choices(stock, k=3), stock[-1 - n % 4], draw.choice(variants)])) for n in range(60)]
+    variants = [footer, f" \t{footer.title().replace('É', 'é')}\r", f"{footer}\n{footer}", f"\u00a0{footer}"]
+    texts = ["\n".join([*draw.choices(stock, k=3), stock[-1 - n % 4], draw.choice(variants)]) for n in range(60)]
+    rows = list(enumerate(texts, -20))
     rows += [rows[0], rows[-1], (None, footer), (7, footer), *ODD_ROWS]
 
     found = dedup_lines(corpus(spark, rows)).collect()

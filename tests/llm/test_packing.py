@@ -39,7 +39,10 @@ def _sequence_sizes(placed) -> list[int]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.dictionaries(st.integers(1, 40), st.integers(0, 9) | st.just(10**12)), st.sampled_from([plan_sequences, best_fit]))
+@given(
+    st.dictionaries(st.integers(1, 40), st.integers(0, 9) | st.just(10**12)),
+    st.sampled_from([plan_sequences, best_fit]),
+)
 def test_a_plan_uses_every_piece_once_and_overfills_nothing(counts, planner):
     used = Counter()
     for pattern, sequences in planner(counts, 40):

@@ -36,9 +36,11 @@ def _labels(sample_dir) -> dict[int, int]:
 
 def test_counts_of_odd_texts_and_a_corpus_too_small_for_outliers(spark):
     on_the_limit = f"a b c d e {prose(1, 40)} a b c d e"
-    rows = [*ODD_ROWS, (1, on_the_limit), (2, on_the_limit.replace(prose(1, 1), "")), (3, "a\n \n \na\nA\na\r\na"), (4, "z " * 6)]
+    rows = [(1, on_the_limit), (2, on_the_limit.replace(prose(1, 1), "")), (3, "a\n \n \na\nA\na\r\na"), (4, "z " * 6)]
+    rows += ODD_ROWS
     found = judge_quality(corpus(spark, rows))
-    assert bag(found) == Counter((doc_id, *_base_counts(text), not _base_counts(text)[-1], None) for doc_id, text in rows)
+    counted = [(doc_id, *_base_counts(text)) for doc_id, text in rows]
+    assert bag(found) == Counter((*row, not row[-1], None) for row in counted)
 
 
 def test_verdicts_on_the_sample_corpus(spark, sample_dir, sample_texts):
@@ -50,9 +52,10 @@ def test_verdicts_on_the_sample_corpus(spark, sample_dir, sample_texts):
 
 
 def test_a_document_is_judged_by_its_own_language_and_source(spark):
-    usual = [(n, prose(n, 80), "en", None) for n in range(300)] + [(n, _markup(n), "en", "wiki") for n in range(300, 345)]
+    usual = [(n, prose(n, 80), "en", None) for n in range(300)]
+    usual += [(n, _markup(n), "en", "wiki") for n in range(300, 345)]
     usual += [(500, prose("small source", 80), "en", "blog"), (None, prose("small language", 80), None, None)]
-    odd = [(300, _markup(300), "en", None), (501, _markup(1), "en", "blog"), (None, _markup(2), None, None), (502, None)]
+    odd = [(300, _markup(300), "en", None), (501, _markup(1), "en", "blog"), (None, _markup(2)), (502, None)]
     docs = corpus(spark, usual + odd)
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text", "lang", "source") == Counter(usual)
@@ -92,7 +95,8 @@ def test_held_out_accuracy(spark, sample_dir):
     found, labels = queries.quality_scores(spark, sample_dir).collect(), _labels(sample_dir)
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in found)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in found)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.95
+    tested = [row for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.95
 
 
 def test_held_out_repeated_and_null_labels_change_no_score(spark):

@@ -16,7 +16,7 @@ from strayflow.llm.words import Words, scramble
 from strayflow.runtime import local_table
 from tests.llm.support import shingles_of, smallest_linked
 
-_PARTS = ["a", "A", "b", "é", "É", "\x00", "\x1c", "x" * 7, "y" * 31, " ", " ", "\n", "\t", "\r", " "]
+_PARTS = ["a", "A", "b", "é", "É", "\x00", "\x1c", "x" * 7, "y" * 31, " ", " ", "\n", "\t", "\r", "\u00a0"]
 
 
 @settings(deadline=None)

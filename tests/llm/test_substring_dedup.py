@@ -21,7 +21,7 @@ def test_paragraphs_go_as_all_pairs_say(spark):
     paragraphs = [edited(draw.choice(bases), *draw.choice(damage), mark=number) for number in range(90)]
     rows = [(number, f"Title {number}\n{paragraph}\nEnd {number}") for number, paragraph in enumerate(paragraphs)]
     firsts = jaccard_groups([shingles_of(paragraph, 5) for paragraph in paragraphs], 80)
-    expected = {number: text if first == number else f"Title {number}\nEnd {number}" for (number, text), first in zip(rows, firsts)}
+    expected = {n: text if firsts[n] == n else f"Title {n}\nEnd {n}" for n, text in rows}
 
     found = dedup_passages(corpus(spark, rows)).collect()
     assert 10 < len(set(firsts)) < 70 and {row.doc_id: row.text for row in found} == expected
@@ -64,7 +64,8 @@ def test_the_sample_corpus_loses_its_repeats_and_nothing_else(spark, sample_text
 def test_the_bands_reach_their_recall_on_the_threshold():
     rule, pairs = PassageRule(recall=0.99), 3000
     values = np.random.default_rng(7).integers(0, 2**64, (pairs, 100), np.uint64)
-    left, right = (band_keys(part.ravel(), np.arange(pairs + 1) * 90, rule) for part in (values[:, :90], values[:, 10:]))
+    bounds = np.arange(pairs + 1) * 90
+    left, right = (band_keys(part.ravel(), bounds, rule) for part in (values[:, :90], values[:, 10:]))
     assert (left == right).any(axis=1).mean() >= 0.985
     assert not (left[1:] == right[:-1]).any()
 
