@@ -3,6 +3,9 @@
 A vector is described by its nearest pivots in order, and is entered in the inverted lists of the first few. Close
 vectors see nearly the same pivots, so the candidates are the members of a list that share enough of theirs. Every
 candidate is verified by its cosine in double precision. Pairs never leave a task; only counts and spanning links do.
+
+The vectors within half the linking angle of their nearest pivot form its *core*. Any two of them link, by the triangle
+inequality, so a flood of near copies is counted instead of being compared with itself.
 """
 
 from __future__ import annotations
@@ -10,7 +13,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,9 @@ from strayflow.runtime import materialize, scratch_scope
 # The pivots hold at most this many numbers in all, which bounds their broadcast.
 MAX_PIVOT_VALUES = 1 << 23
 _SCORES_AT_ONCE = 1 << 22
+# Cosines with pivots are taken in single precision; this keeps a core safely inside its angle.
+_CORE_MARGIN = 1e-3
+_FOUND = "node bigint, other bigint, links bigint"
 
 
 @dataclass(frozen=True)
@@ -67,10 +72,10 @@ def dedup_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: Pivot
         distinct = copies.agg(F.min("id").alias("id"), F.count("*").alias("weight"))
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        pivots = _draw_pivots(nodes, index, threshold)
-        compare = partial(_compare_tile, threshold=threshold, index=index)
-        tiles = _tiles(materialize(_described(nodes, pivots, index)), index).groupBy("dims", "pivot", "left", "right")
-        found = materialize(tiles.applyInArrow(lambda tile: compare(tile), "node bigint, other bigint, links bigint"))
+        described = materialize(_described(nodes, _draw_pivots(nodes, index, threshold), index, threshold))
+        tiles = _tiles(described, index).groupBy("dims", "pivot", "left", "right")
+        compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold, index), _FOUND)
+        found = materialize(compared.unionByName(_core_links(described)))
 
         components = connected_components(found.where("node != other"))
         degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
@@ -114,34 +119,60 @@ def _draw_pivots(nodes: DataFrame, index: PivotIndex, threshold: float) -> np.nd
     return pivots[~np.concatenate([earlier.any(axis=1) for earlier in close])]
 
 
-def _described(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex) -> DataFrame:
-    """Add ``nearest``: the numbers of a vector's nearest pivots, the nearest first."""
+def _described(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex, threshold: float) -> DataFrame:
+    """Add ``nearest``, the numbers of a vector's nearest pivots in order, and its ``core``, or -1 if it is in none."""
+    width, core_cosine = pivots.shape[1], math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
     shared = nodes.sparkSession.sparkContext.broadcast(pivots)
     count, step = min(index.described_by, len(pivots)), max(1, _SCORES_AT_ONCE // len(pivots))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
-            distances = -_unit_rows(part["embedding"], shared.value.shape[1]).astype(np.float32) @ shared.value.T
+            distances = -_unit_rows(part["embedding"], width).astype(np.float32) @ shared.value.T
             nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
             nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-            yield part.append_column("nearest", to_lists(nearest.ravel(), np.arange(len(part) + 1) * count))
+            in_core = (-distances.min(axis=1) >= core_cosine) & (part["embedding"].value_lengths().to_numpy() == width)
+            ranked = part.append_column("nearest", to_lists(nearest.ravel(), np.arange(len(part) + 1) * count))
+            yield ranked.append_column("core", pa.array(np.where(in_core, nearest[:, 0], -1)))
 
     vectors = nodes.select("node", "weight", "embedding")
-    return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, nearest array<int>")
+    return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, nearest array<int>, core int")
+
+
+def _core_links(described: DataFrame) -> DataFrame:
+    """For each node of a core, the number of rows that it links with there, and the core's first node."""
+    members = described.where("core >= 0")
+    cores = materialize(members.groupBy("core").agg(F.sum("weight").alias("total"), F.min("node").alias("other")))
+    return lookup_join(members, cores, ["core"]).selectExpr("node", "other", "total - weight AS links")
 
 
 def _tiles(described: DataFrame, index: PivotIndex) -> DataFrame:
-    """The entries of the inverted lists, each copied to the tiles in which its slice meets a slice of its list."""
+    """The entries of the inverted lists, each copied to the tiles in which its slice meets a slice of its list.
+
+    The largest core of a long list has slices of its own, after the others, and these do not meet each other.
+    """
     pivot = F.explode(F.slice("nearest", 1, index.listed_under)).alias("pivot")
     entries = described.select("*", F.size("embedding").alias("dims"), pivot)
-    lists = entries.groupBy("dims", "pivot").agg(F.ceil(F.count("*") / index.slice_rows).alias("slices"))
-    entries = lookup_join(entries, materialize(lists.where("slices > 1")), ["dims", "pivot"], "left")
-    slices = F.coalesce("slices", F.lit(1))
-    own, partner = F.pmod(F.xxhash64("node"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
-    paired = entries.select("*", own.alias("slice"), partner.alias("partner"))
-    tile = {"left": F.least("slice", "partner"), "right": F.greatest("slice", "partner")}
-    return paired.withColumns(tile).drop("slices", "partner")
+    cores = entries.groupBy("dims", "pivot", "core").agg(F.count("*").alias("rows"))
+    lists = cores.groupBy("dims", "pivot").agg(
+        F.expr("sum(rows) AS rows"),
+        F.expr("max(IF(core >= 0, rows, 0)) AS flood_rows"),
+        F.expr("max_by(core, IF(core >= 0, rows, NULL)) AS flood"),
+    )
+    long_lists = lists.where(F.col("rows") > index.slice_rows).selectExpr(
+        "dims",
+        "pivot",
+        "flood",
+        f"ceil(flood_rows / {index.slice_rows}) AS flood_slices",
+        f"ceil((rows - flood_rows) / {index.slice_rows}) AS other_slices",
+    )
+    sliced = lookup_join(entries, materialize(long_lists), ["dims", "pivot"], "left")
+    paired = sliced.fillna({"flood_slices": 0, "other_slices": 1}).where("other_slices > 0").selectExpr(
+        *entries.columns,
+        "IF(core = flood, other_slices + pmod(hash(node), flood_slices), pmod(hash(node), other_slices)) AS slice",
+        "explode(sequence(0L, other_slices + IF(core = flood, 0, flood_slices) - 1)) AS partner",
+    )
+    return paired.withColumns({"left": F.least("slice", "partner"), "right": F.greatest("slice", "partner")})
 
 
 def _candidates(left: np.ndarray, right: np.ndarray, pivot: int, index: PivotIndex) -> np.ndarray:
@@ -164,7 +195,9 @@ def _compare_tile(tile: pa.Table, threshold: float, index: PivotIndex) -> pa.Tab
     nodes, weights, vectors = tile["node"].to_numpy(), tile["weight"].to_numpy(), _unit_rows(tile["embedding"], dims)
     nearest = from_lists(tile["nearest"])[0].reshape(len(tile), -1)
 
-    candidates = _candidates(nearest[left], nearest[right], pivot, index)
+    cores = tile["core"].to_numpy()
+    apart = (cores[left, None] != cores[right]) | (cores[right] < 0)
+    candidates = apart & _candidates(nearest[left], nearest[right], pivot, index)
     rows, columns = np.nonzero(np.triu(candidates, 1) if sides[0] == sides[1] else candidates)
     # Where candidates are dense, one matrix product is cheaper than picking their vectors out.
     if len(rows) * dims > candidates.size:

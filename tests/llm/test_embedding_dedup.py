@@ -39,7 +39,8 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
 def test_a_flood_that_spans_many_tiles_is_counted_exactly(spark):
     draw = np.random.default_rng(12)
     others = _unit(draw.normal(size=(300, 32)))
-    flood = _at_cosine(np.repeat(others[:1], 200, axis=0), 0.99, draw)
+    tight, loose = (_at_cosine(np.repeat(others[:1], 100, axis=0), cosine, draw) for cosine in (0.999, 0.975))
+    flood = np.vstack([tight, loose])
     angles = np.arange(6)[:, None] * 0.3
     arc = np.cos(angles) * np.eye(32)[0] + np.sin(angles) * np.eye(32)[1]
     vectors = draw.permutation(np.vstack([others, flood, flood[:40], arc]))
@@ -48,6 +49,14 @@ def test_a_flood_that_spans_many_tiles_is_counted_exactly(spark):
     assert found == [(n, links[n].sum(), first, n == first) for n, first in enumerate(firsts)]
 
 
+def test_a_tight_flood_is_not_compared_with_itself(spark):
+    wobble = "transform(sequence(1, 16), slot -> xxhash64(id, slot) / 9.3e18)"
+    embedding = f"IF(id < 100000, transform({wobble}, value -> 1 + value / 100), {wobble})"
+    rows = spark.range(100_500).selectExpr("id AS vec_id", f"CAST({embedding} AS array<float>) AS embedding")
+    flood = dedup_embeddings(rows).where("vec_id < 100000")
+    assert bag(flood, "n_links", "component_id") == {(99_999, 0): 100_000}
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [*enumerate(unusable * 2), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1e30]), (None, [1e-44, 0.0])]
