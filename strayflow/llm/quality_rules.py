@@ -32,6 +32,7 @@ TOLERANCES = {
     "punctuation": 0.05,
     "capitals": 0.07,
     "digits": 0.09,
+    "stutters": 0.04,
     "repeated_lines": 0.10,
     "repeated_words": 0.08,
 }

@@ -23,7 +23,8 @@ _CHARACTERS = {
     "n_capitals": string.ascii_uppercase,
     "n_digits": string.digits,
 }
-COUNTS = ("n_words", "word_chars", *_CHARACTERS, "n_short_words", "n_lines", "n_dup_lines", "n_repeat_words")
+_WORD_COUNTS = ("n_words", "n_short_words", "n_stutters", "n_repeat_words")
+COUNTS = (*_WORD_COUNTS, "word_chars", *_CHARACTERS, "n_lines", "n_dup_lines")
 
 # Roots and logarithms make the spread of a statistic depend less on its level. The constants in the divisors keep a
 # single odd character or line from dominating a short text.
@@ -35,6 +36,7 @@ STATISTICS = {
     "punctuation": "sqrt(n_punctuation / (word_chars + 50))",
     "capitals": "sqrt(n_capitals / (word_chars + 50))",
     "digits": "sqrt(n_digits / (word_chars + 50))",
+    "stutters": "n_stutters / (n_words + 5)",
     "repeated_lines": "n_dup_lines / (n_lines + 2)",
     "repeated_words": "n_repeat_words / (n_words + 1)",
 }
@@ -45,7 +47,8 @@ def with_counts(texts: DataFrame) -> DataFrame:
 
     ``word_chars`` counts the code points in words, and a short word has at most three bytes. ``n_lines`` counts the
     lines that have a word, and ``n_dup_lines`` those of them that equal an earlier one. ``n_repeat_words`` counts the
-    words that lie in a five-word window which the text has more than once.
+    words that lie in a five-word window which the text has more than once, and ``n_stutters`` those that equal the word
+    before.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,9 +90,12 @@ def _word_counts(words: Words) -> dict[str, np.ndarray]:
     is_repeated = np.zeros(len(words.hashes), bool)
     for step in range(REPEAT_WINDOW):
         is_repeated[repeated + step] = True
+    is_stutter = np.append(np.diff(words.hashes, prepend=np.uint64(0)) == 0, False)
+    is_stutter[words.bounds] = False
     return {
         "n_words": n_words,
         "n_short_words": np.diff(bounds_of(words.ends - words.starts <= 3)[words.bounds]),
+        "n_stutters": np.diff(bounds_of(is_stutter)[words.bounds]),
         "n_repeat_words": np.diff(bounds_of(is_repeated)[words.bounds]),
     }
 

@@ -56,6 +56,7 @@ def test_a_document_is_judged_by_its_own_language_and_source(spark):
     usual += [(n, _markup(n), "en", "wiki") for n in range(300, 345)]
     usual += [(500, prose("small source", 80), "en", "blog"), (None, prose("small language", 80), None, None)]
     odd = [(300, _markup(300), "en", None), (501, _markup(1), "en", "blog"), (None, _markup(2)), (502, None)]
+    odd += [(503, " ".join(word for word in prose(3, 12).split() for _ in range(2)), "en", None)]
     docs = corpus(spark, usual + odd)
     kept = drop_low_quality(docs)
     assert kept.dtypes == docs.dtypes and bag(kept, "doc_id", "text", "lang", "source") == Counter(usual)
