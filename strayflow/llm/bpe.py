@@ -25,6 +25,7 @@ from strayflow.llm.arrays import bounds_of, from_binary, from_lists, rows_of, te
 from strayflow.llm.corpus import limit_batch_bytes, texts_of
 
 _REMEMBERED_SEGMENTS = 500_000
+_LONGEST_REMEMBERED = 32
 _SEGMENTS_PER_CALL = 128
 # The last byte but one of every white space character beyond ASCII is among these.
 _BEFORE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
@@ -97,14 +98,21 @@ class Codec:
         cuts = _segment_bounds(data, offsets)
         segments = to_binary(data, cuts).dictionary_encode()
         distinct = segments.dictionary.to_pylist()
-        # Frequent segments were met early, so the latest ones make room.
-        while len(self._known) > _REMEMBERED_SEGMENTS:
-            self._known.popitem()
-        self._learn([segment for segment in distinct if segment not in self._known])
+        new = [segment for segment in distinct if segment not in self._known]
+        self._learn(new)
         encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
+        self._make_room(new)
         ids, bounds = from_binary(encoded.take(segments.indices), np.int32)
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
+    def _make_room(self, new: list[bytes]) -> None:
+        """Forget the segments least likely to recur: long ones, and then the latest, as frequent ones come early."""
+        for segment in new:
+            if len(segment) > _LONGEST_REMEMBERED:
+                del self._known[segment]
+        while len(self._known) > _REMEMBERED_SEGMENTS:
+            self._known.popitem()
+
     def _learn(self, segments: list[bytes]) -> None:
         """Encode new segments. Those that are a space and a word can be strung together, which saves most calls."""
         texts = {segment: segment.decode(errors="replace") for segment in segments}

@@ -19,7 +19,8 @@ from tests.llm.support import ODD_ROWS, bag, corpus, table
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
-_PARTS = [*"ab'st1.é漢😀  \n\n\t\r\x00\x1c\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\u200b\ufeff", "aaa", "'ll", "<|endoftext|>"]
+_SPACES = "  \n\n\t\r\x00\x1c\x85\xa0     　​﻿"
+_PARTS = [*"ab'st1.é漢😀", *_SPACES, "aaa", "'ll", "<|endoftext|>"]
 
 
 @cache
