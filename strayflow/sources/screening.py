@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow import files
@@ -48,10 +48,10 @@ class Screening:
                 raise UnscorableRowsError(f"{first.reason} in the {input_name} input: {first.record}")
             return 0
         path = files.child(self.quarantine_path or fresh_folder(spark, "quarantine"), input_name)
-        tally = Observation()
-        StoredTable(spark, path).replace(skipped.observe(tally, F.count("*").alias("rows")))
+        table = StoredTable(spark, path)
+        table.replace(skipped)
         _log.info("unscorable rows of the %s input are in %s", input_name, path)
-        return tally.get["rows"]
+        return table.read().count()
 
     @contextmanager
     def encoded(
