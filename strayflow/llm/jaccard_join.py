@@ -71,7 +71,7 @@ def _components(docs: DataFrame, width: int, threshold: float) -> DataFrame:
             sets = materialize(sets.dropDuplicates(["node"]))
 
         postings = materialize(adaptive_prefixes(sets, similarity))
-        linked = nodes.join(link_sets(postings, sets, similarity, MAX_MATCHES), "node", "left")
+        linked = nodes.join(link_sets(postings, sets, similarity), "node", "left")
         by_set = linked.selectExpr(
             "fingerprint", "coalesce(first_id, id) AS first_id", "coalesce(component, node) AS component"
         )

@@ -16,7 +16,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.errors import StrayflowError
@@ -51,16 +51,17 @@ class Similarity:
         return common * self.denominator >= self.numerator * size
 
 
-def link_sets(postings: DataFrame, sets: DataFrame, similarity: Similarity, max_matches: int = 1) -> DataFrame:
+def link_sets(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``node``, its ``component`` and ``first_id``, the smallest id there, for every node that has a link.
 
     A flood of near copies is never expanded into pairs. The members of a crowded list are first compared with its
-    most typical one, and after that only nodes of different components meet. The components are those of all links.
+    most typical ones, and after that only nodes of different components meet. The components are those of all links.
     """
     leader_links = _verified(_leader_pairs(postings, similarity), sets, similarity)
     floods = connected_components(leader_links)
     grouped = lookup_join(postings, floods, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    links = _verified(_candidate_pairs(grouped, similarity, max_matches), sets, similarity)
+    candidates = _with_enough_matches(_meeting_pairs(grouped, similarity), postings, similarity)
+    links = _verified(candidates, sets, similarity)
     components = connected_components(links.unionByName(floods.toDF("node", "other")))
 
     roots = components.selectExpr("component AS node", "component").distinct()
@@ -70,34 +71,52 @@ def link_sets(postings: DataFrame, sets: DataFrame, similarity: Similarity, max_
 
 
 def _leader_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
-    """Pair the members of each crowded list with the one that has the fewest shingles out of reach."""
-    typical = F.min(F.struct(F.col("size") - F.col("reach"), "node", "size")).alias("leader")
-    lists = postings.groupBy("token").agg(typical, F.count("*").alias("members"))
-    leaders = lists.where(F.col("members") > CROWDED_LIST)
-    leaders = materialize(leaders.selectExpr("token", "leader.node AS other", "leader.size AS other_size"))
-    pairs = lookup_join(postings, leaders, ["token"]).where("node != other")
+    """Pair the members of each crowded list with its leaders for their own size and for the sizes next to it.
+
+    A leader is the member with the fewest shingles out of reach, such as the original among damaged copies.
+    """
+    step = max(math.log(similarity.denominator / similarity.numerator) / 2, 0.01)
+    graded = postings.withColumn("grade", F.floor(F.log("size") / step))
+    typical = F.min(F.struct(F.col("size") - F.col("reach"), -F.col("size"), "node", "size")).alias("leader")
+    grades = graded.groupBy("token", "grade").agg(typical, F.count("*").alias("members"))
+    leaders = grades.where(F.col("members") > CROWDED_LIST).selectExpr(
+        "token", "explode(sequence(grade - 1, grade + 1)) AS grade", "leader.node AS other", "leader.size AS other_size"
+    )
+    pairs = lookup_join(graded, materialize(leaders), ["token", "grade"]).where("node != other")
     pairs = pairs.where(similarity.met(F.least("reach", "other_size"), F.col("size"), F.col("other_size")))
     return pairs.select("node", "other", "size").distinct()
 
 
-def _candidate_pairs(postings: DataFrame, similarity: Similarity, max_matches: int) -> DataFrame:
-    """Pairs of different components that meet in as many lists as the larger set demands."""
-    size, other_size, reach, spare = F.col("size"), F.col("other_size"), F.col("reach"), F.col("matches") - 1
-    probes = postings.where(similarity.possible(reach + spare, size))
-    index = postings.where(similarity.met(reach + (max_matches - 1), size, size)).selectExpr(
+def _meeting_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pairs of different components, the larger set first, that meet in a list where both have enough in reach."""
+    size, other_size, reach = F.col("size"), F.col("other_size"), F.col("reach")
+    probes = postings.where(similarity.possible(reach, size))
+    index = postings.where(similarity.met(reach, size, size)).selectExpr(
         "token", "component AS other_component", "node AS other", "size AS other_size", "reach AS other_reach"
     )
-    in_reach = (other_size <= size) & similarity.met(F.least("reach", "other_reach") + spare, size, other_size)
+    in_reach = (other_size <= size) & similarity.met(F.least("reach", "other_reach"), size, other_size)
 
-    # A probe first meets one summary per component of its list, and then the members of the promising ones.
-    summaries = index.groupBy("token", "other_component").agg(
-        F.min("other_size").alias("other_size"), F.max("other_reach").alias("other_reach")
-    )
+    # A probe first meets one summary per component and size in its list, and then the members of the promising ones.
+    alike = ["token", "other_component", "other_size"]
+    summaries = index.groupBy(alike).agg(F.max("other_reach").alias("other_reach"))
     promising = probes.join(summaries, "token").where((F.col("component") != F.col("other_component")) & in_reach)
-    hits = promising.drop("other_size", "other_reach").join(index, ["token", "other_component"])
-    hits = hits.where(in_reach & similarity.possible(other_size, size) & F.expr("other_size < size OR other < node"))
-    shared = hits.groupBy("node", "other", "size", "matches").agg(F.count("*").alias("lists"))
-    return shared.where("lists >= matches").select("node", "other", "size")
+    hits = promising.drop("other_reach").join(index, alike).where(in_reach).where("other_size < size OR other < node")
+    return hits.groupBy("node", "other", "size", "other_size").agg(F.min("matches").alias("matches"))
+
+
+def _with_enough_matches(pairs: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs whose prefixes, each lengthened by ``matches - 1``, have ``matches`` tokens in common.
+
+    The further lists are consulted only for pairs that have met, so they can remove candidates but add none.
+    """
+
+    def in_prefix(entry: Column) -> Column:
+        return similarity.met(entry["reach"] + F.col("matches") - 1, F.col("size"), F.col("other_size"))
+
+    listed = materialize(postings.groupBy("node").agg(F.collect_list(F.struct("token", "reach")).alias("entries")))
+    both = pairs.join(listed, "node").join(listed.toDF("other", "other_entries"), "other")
+    shared = F.array_intersect(*(F.filter(side, in_prefix)["token"] for side in ("entries", "other_entries")))
+    return both.where(F.size(shared) >= F.col("matches")).select("node", "other", "size")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
