@@ -20,9 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.errors import StrayflowError
-from strayflow.llm.arrays import from_lists, ranges, rows_of, text_chunks, to_lists, utf8_list
+from strayflow.llm.arrays import from_lists, ranges, text_chunks, to_lists, utf8_list
 from strayflow.llm.corpus import IDENTITY, identified, rewritten, whole_text, with_findings
-from strayflow.llm.linking import Similarity, link_sets
+from strayflow.llm.jaccard_join import adaptive_prefixes
+from strayflow.llm.linking import CROWDED_LIST, Similarity, link_sets
 from strayflow.llm.lone_tokens import Described, with_lone_tokens
 from strayflow.llm.occurrences import later_occurrences
 from strayflow.llm.words import Words, fingerprints, scramble
@@ -53,6 +54,10 @@ class PassageRule:
     recall: float = 0.999
     max_hashes: int = 64
 
+    @property
+    def similarity(self) -> Similarity:
+        return Similarity.of(self.threshold)
+
     @property
     def stride(self) -> int:
         return max(1, self.min_words // 4)
@@ -197,24 +202,33 @@ def _later_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
     copies = paragraphs.groupBy("fingerprint").agg(F.min(F.struct("id", "node")).alias("first"))
     nodes = materialize(copies.select("fingerprint", "first.*"))
     sets = lookup_join(paragraphs.select("node", "id", "shingles"), nodes.select("node"), ["node"], "left_semi")
-
-    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[Described]:
-        for batch in batches:
-            shingles, bounds = from_lists(batch["shingles"])
-            keys = band_keys(shingles, bounds, rule).view(np.int64)
-            bands = to_lists(keys.ravel(), np.arange(len(batch) + 1) * keys.shape[1])
-            banded = pa.record_batch({"node": batch["node"], "size": np.diff(bounds), "bands": bands})
-            yield banded, shingles.view(np.uint64), rows_of(bounds)
-
-    # Shingles of its own limit what a paragraph can share, which rules out most pairs among damaged copies.
-    banded = with_lone_tokens(sets, describe, "node bigint, size bigint, bands array<bigint>")
-    postings = banded.selectExpr("explode(bands) AS token", "node", "size", "size - lone AS reach", "1 AS matches")
-    linked = nodes.join(link_sets(materialize(postings), sets, Similarity.of(rule.threshold)), "node", "left")
+    linked = nodes.join(link_sets(materialize(_postings(sets, rule)), sets, rule.similarity), "node", "left")
     firsts = materialize(linked.selectExpr("fingerprint", "coalesce(first_id, id) AS first_id"))
     places = paragraphs.select(*IDENTITY, "position", "stop", "fingerprint")
     return lookup_join(places, firsts, ["fingerprint"]).where("id != first_id").drop("fingerprint", "first_id")
 
 
+def _postings(sets: DataFrame, rule: PassageRule) -> DataFrame:
+    """Each paragraph under its bands.
+
+    Damaged copies of one paragraph crowd a few buckets, although most pairs of them are too far apart to link. The
+    members of such buckets are listed under their rarest shingles instead, which finds every link among them.
+    """
+
+    def band(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            shingles, bounds = from_lists(batch["shingles"])
+            for keys in band_keys(shingles, bounds, rule).view(np.int64).T:
+                yield pa.record_batch({"token": keys, "node": batch["node"], "size": np.diff(bounds)})
+
+    banded = materialize(sets.mapInArrow(band, "token bigint, node bigint, size bigint"))
+    buckets = materialize(banded.groupBy("token").agg(F.count("*").alias("members")).where("members > 1"))
+    colliding, is_crowded = lookup_join(banded, buckets, ["token"]), F.col("members") > CROWDED_LIST
+    crowd = lookup_join(sets, materialize(colliding.where(is_crowded).select("node").distinct()), ["node"], "left_semi")
+    by_band = colliding.where(~is_crowded).selectExpr("token", "node", "size", "size AS reach", "1L AS matches")
+    return by_band.unionByName(adaptive_prefixes(crowd, rule.similarity))
+
+
 def _merged(span_lists: pa.Array) -> pa.Array:
     """Join the ordered spans of each document where they overlap."""
     results = []
