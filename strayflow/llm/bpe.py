@@ -24,7 +24,7 @@ from strayflow.errors import StrayflowError
 from strayflow.llm.arrays import bounds_of, from_binary, from_lists, rows_of, text_chunks, to_binary, to_lists
 from strayflow.llm.corpus import limit_batch_bytes, texts_of
 
-_REMEMBERED_SEGMENTS = 500_000
+_REMEMBERED_SEGMENTS = 250_000
 _LONGEST_REMEMBERED = 32
 _SEGMENTS_PER_CALL = 128
 # The last byte but one of every white space character beyond ASCII is among these.
@@ -159,7 +159,14 @@ def map_with_codec(
 ) -> DataFrame:
     """``mapInArrow`` with a codec. The vocabulary is broadcast, so executors need no copy of its file."""
     definition = rows.sparkSession.sparkContext.broadcast(tokenizer.to_str())
-    return rows.mapInArrow(lambda batches: step(Codec(definition.value), batches), schema)
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from step(Codec(definition.value), batches)
+        # The worker lives on for other jobs, and would otherwise keep the codec's freed memory.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return rows.mapInArrow(run, schema)
 
 
 def encode_documents(docs: DataFrame, tokenizer: Tokenizer, offsets: bool = False, decoded: bool = False) -> DataFrame:
