@@ -23,8 +23,8 @@ def later_occurrences(occurrences: DataFrame, order: str, min_documents: int = 2
     column named by ``order``, which tells documents apart and ranks them. The result has the columns but for the key.
 
     Rows are range-partitioned by key and document, so a frequent key spreads over many tasks, and are streamed in
-    that order. A run that lies within one batch is decided there. The two runs at the ends of a batch may go on
-    elsewhere; they are decided by an aggregate over just those runs.
+    that order. Only the two runs at the ends of a batch may go on elsewhere. What the batch cannot decide of these, the
+    rows of a few documents at most, is decided by an aggregate.
     """
     rest = [name for name in occurrences.columns if name not in KEY]
 
@@ -34,15 +34,20 @@ def later_occurrences(occurrences: DataFrame, order: str, min_documents: int = 2
             runs = run_bounds(high, low)
             run = rows_of(runs)
             holders = np.diff(np.searchsorted(run_bounds(run, documents), runs))
-            is_later = (holders[run] >= min_documents) & (documents != documents[runs[run]])
-            is_open = (run == 0) | (run == len(holders) - 1)
-            yield batch.append_column("is_open", pa.array(is_open)).filter(is_later | is_open)
+            is_frequent = holders[run] >= min_documents
+            is_later = is_frequent & (documents != documents[runs[run]])
+            is_open = ((run == 0) | (run == len(holders) - 1)) & ~is_later
+            marked = batch.append_column("is_frequent", pa.array(is_frequent))
+            yield marked.append_column("is_open", pa.array(is_open)).filter(is_later | is_open)
 
     ordered = occurrences.repartitionByRange(*KEY, order, "position").sortWithinPartitions(*KEY, order, "position")
-    streamed = materialize(ordered.mapInArrow(decide, f"{occurrences.schema.toDDL()}, is_open boolean"))
+    schema = f"{occurrences.schema.toDDL()}, is_frequent boolean, is_open boolean"
+    streamed = materialize(ordered.mapInArrow(decide, schema))
 
     undecided = streamed.where("is_open")
-    totals = undecided.groupBy(*KEY).agg(F.min(order).alias("first"), F.count_distinct(order).alias("holders"))
-    repeated = materialize(totals.where(F.col("holders") >= min_documents))
+    holdings = undecided.groupBy(*KEY, order).agg(F.max("is_frequent").alias("is_frequent"))
+    is_frequent = F.max("is_frequent") | (F.count("*") >= min_documents)
+    totals = holdings.groupBy(*KEY).agg(F.min(order).alias("first"), is_frequent.alias("is_frequent"))
+    repeated = materialize(totals.where("is_frequent").drop("is_frequent"))
     late = lookup_join(undecided, repeated, KEY).where(F.col(order) != F.col("first"))
     return streamed.where("NOT is_open").select(rest).unionByName(late.select(rest))
