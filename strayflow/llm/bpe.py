@@ -1,8 +1,8 @@
 """Byte-level BPE: texts to token ids and back, with the ``tokenizers`` library over Arrow batches.
 
 The library works on characters, so each byte of a text is first mapped to a printable character; decoding reverses that
-table. No token reaches from a word into the white space after it. A batch is therefore cut at such places, and the
-library is asked only about the segments that a task has not met before.
+table. No token reaches from a word into the white space or punctuation after it. A batch is therefore cut at such
+places, and the library is asked only about the segments that a task has not met before.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
@@ -81,7 +82,7 @@ class Codec:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
+        self._segments = self._segment_ids = pa.array([], pa.binary())
         to_byte = {ord(character): byte for byte, character in enumerate(byte_characters())}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         tokens = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary.items()}
@@ -95,36 +96,32 @@ class Codec:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts without nulls."""
         data, offsets = from_binary(texts)
-        cuts = _segment_bounds(data, offsets)
-        segments = to_binary(data, cuts).dictionary_encode()
-        distinct = segments.dictionary.to_pylist()
-        new = [segment for segment in distinct if segment not in self._known]
-        self._learn(new)
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        self._make_room(new)
-        ids, bounds = from_binary(encoded.take(segments.indices), np.int32)
+        is_cut = _sure_cuts(data)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        # A dictionary lists its values in order of appearance, so the known segments keep their numbers.
+        known = len(self._segments)
+        segments = pa.concat_arrays([self._segments, to_binary(data, cuts)]).dictionary_encode()
+        encoded = pa.concat_arrays([self._segment_ids, self._tokenize(segments.dictionary[known:])])
+        self._remember(segments.dictionary, encoded)
+        ids, bounds = from_binary(encoded.cast(pa.large_binary()).take(segments.indices[known:]), np.int32)
         return ids, bounds[np.searchsorted(cuts, offsets)]
 
-    def _make_room(self, new: list[bytes]) -> None:
-        """Forget the segments least likely to recur: long ones, and then the latest, as frequent ones come early."""
-        for segment in new:
-            if len(segment) > _LONGEST_REMEMBERED:
-                del self._known[segment]
-        while len(self._known) > _REMEMBERED_SEGMENTS:
-            self._known.popitem()
-
-    def _learn(self, segments: list[bytes]) -> None:
-        """Encode new segments. Those that are a space and a word can be strung together, which saves most calls."""
-        texts = {segment: segment.decode(errors="replace") for segment in segments}
-        plain = [segment for segment, text in texts.items() if text[0] in " \n" and not text[-1].isspace()]
-        calls = [plain[first : first + _SEGMENTS_PER_CALL] for first in range(0, len(plain), _SEGMENTS_PER_CALL)]
-        calls += [[segment] for segment in texts.keys() - plain]
-        encodings = (self._tokenizer.encode("".join(map(texts.get, call)), add_special_tokens=False) for call in calls)
+    def _remember(self, segments: pa.Array, encoded: pa.Array) -> None:
+        """Keep the segments most likely to recur: the earliest short ones, as frequent ones come early."""
+        kept = np.flatnonzero(pc.binary_length(segments).to_numpy() <= _LONGEST_REMEMBERED)[:_REMEMBERED_SEGMENTS]
+        self._segments, self._segment_ids = segments.take(kept), encoded.take(kept)
+
+    def _tokenize(self, segments: pa.Array) -> pa.Array:
+        """The ids of each segment. Neighbours go to the library as one text wherever no token could join them."""
+        data, offsets = from_binary(_as_text(segments))
+        starts_call = ~_sure_cuts(data)[offsets]
+        starts_call[::_SEGMENTS_PER_CALL] = True
+        texts = to_binary(data, offsets[starts_call]).cast(pa.string()).to_pylist()
+        # Only the batch call can skip the library's own offsets, and a batch of one stays on this task's core.
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
         ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), np.int32)
-        in_order = list(chain.from_iterable(calls))
-        sizes = [len(texts[segment].encode()) for segment in in_order]
-        bounds = np.searchsorted(bounds_of(self._token_sizes[ids]), bounds_of(sizes))
-        self._known.update(zip(in_order, to_binary(ids, bounds).to_pylist()))
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_sizes[ids]), offsets))
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of each row. Tokens are joined as bytes, so a character split over several is whole again."""
@@ -142,13 +139,27 @@ class Codec:
         return begun[edges[:-1] + 1] - 1 - before, begun[edges[1:]] - before
 
 
-def _segment_bounds(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Cut between texts, and before each space or line feed that surely follows something other than white space."""
-    gaps = 2 + np.flatnonzero(((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" ")))
+def _sure_cuts(data: np.ndarray) -> np.ndarray:
+    """For each place in ``data``, whether the two sides surely have the same tokens apart as they have together.
+
+    That is so before a space or line feed that follows anything but white space, and between an ASCII letter and an
+    ASCII character that is no letter. The two ends are not marked.
+    """
+    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
     is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    is_gap = ((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) & (data[1:-1] > ord(" "))
+    gaps = 2 + np.flatnonzero(is_gap & ~is_letter[1:-1])
     is_cut[gaps] = (data[gaps - 1] < 0x80) | ~np.isin(data[gaps - 2], _BEFORE_WIDE_SPACE)
-    is_cut[offsets] = True
-    return np.flatnonzero(is_cut)
+    return is_cut
+
+
+def _as_text(segments: pa.Array) -> pa.Array:
+    """Bytes as strings, with U+FFFD for whatever is no UTF-8."""
+    try:
+        return segments.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([segment.decode(errors="replace") for segment in segments.to_pylist()], pa.string())
 
 
 def map_with_codec(

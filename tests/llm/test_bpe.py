@@ -2,7 +2,7 @@ import base64
 import hashlib
 from collections import Counter
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pyarrow as pa
 import pytest
@@ -54,6 +54,14 @@ def test_forgetting_segments_and_broken_bytes(monkeypatch):
         assert _encode([text]) == [_by_ranks().encode_ordinary(text.decode(errors="replace"))]
 
 
+def test_new_segments_that_could_merge_with_each_other_are_encoded_apart():
+    texts = list(map("".join, product(["", "a", "'", "s", "..", "1", " ", "\n", "é", "\xa0", "@["], repeat=4)))
+    for order in (texts, texts[::-1], ["", ""]):
+        ids, bounds = Codec(load_tokenizer(tokenizer_file(RANKS)).to_str()).encode(pa.array(order))
+        found = [ids[first:last].tolist() for first, last in pairwise(bounds)]
+        assert found == list(map(_by_ranks().encode_ordinary, order))
+
+
 def test_the_query_gives_the_digests_of_tiktoken(spark, sample_dir, sample_texts):
     expected = []
     for doc_id, text in sample_texts.items():
