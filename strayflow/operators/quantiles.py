@@ -107,18 +107,50 @@ def grouped_quantiles(rows: DataFrame, by: Sequence[str], column: str, quantiles
 
     Returns the ``by`` columns, which must not be null, then ``quantile``, ``value``, ``rows_above`` and ``total_rows``.
     """
-    _check(quantiles)
+    points, keys = _in_bands(rows, by, column), [*by, "band"]
+    return _select(_summarize_cells(points, keys), lambda ranges: lookup_join(points, ranges, keys), by, quantiles)
+
+
+def trailing_quantiles(rows: DataFrame, date: str, days: int, column: str, quantiles: Sequence[float]) -> DataFrame:
+    """:func:`grouped_quantiles` per ``date`` over the rows of the ``days`` calendar days before it, if there are any.
+
+    A row informs several dates but is counted once: only the daily counts and the wanted ranges are repeated.
+    """
+    if days < 1:
+        raise ValueError(f"a history needs at least one day, not {days}")
+    points = _in_bands(rows, [date], column).withColumnRenamed(date, "own_date")
+    lag = F.explode(F.sequence(F.lit(1), F.lit(days))).alias("lag")
+    daily = _summarize_cells(points, ["own_date", "band"]).select("*", lag)
+    bands = daily.groupBy(F.date_add("own_date", "lag").alias(date), "band").agg(
+        F.sum("inside").alias("inside"), F.min("low").alias("low"), F.max("high").alias("high")
+    )
+
+    def meet(ranges: DataFrame) -> DataFrame:
+        per_day = ranges.select("*", lag).withColumn("own_date", F.date_sub(date, "lag"))
+        return lookup_join(points, per_day, ["own_date", "band"])
+
+    return _select(bands, meet, [date], quantiles)
+
+
+def _in_bands(rows: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     points = rows.selectExpr(*by, f"double({column}) AS value").where("value IS NOT NULL")
-    points = points.selectExpr("*", f"{_BAND} AS band")
+    return points.selectExpr("*", f"{_BAND} AS band")
+
+
+def _select(
+    bands: DataFrame, meet: Callable[[DataFrame], DataFrame], by: Sequence[str], quantiles: Sequence[float]
+) -> DataFrame:
+    """Narrow each group's ``bands`` down to its quantiles. ``meet`` joins ranges to the values of their bands."""
+    _check(quantiles)
     group = f"PARTITION BY {', '.join(by)}"
-    bands = _summarize_cells(points, [*by, "band"]).selectExpr(
+    bands = bands.selectExpr(
         "*", f"sum(inside) OVER ({group}) AS total_rows", f"sum(inside) OVER ({group} ORDER BY low) - inside AS below"
     )
     wanted = f"explode(array({', '.join(map(sql_double, dict.fromkeys(quantiles)))})) AS quantile"
     ranges = materialize(_holding_the_rank(bands.selectExpr("*", wanted)))
     while not ranges.where(_is_crowded()).isEmpty():
-        ranges = materialize(_narrow(points, ranges, by))
-    return _narrow(points, ranges, by).selectExpr(
+        ranges = materialize(_narrow(meet(ranges), by))
+    return _narrow(meet(ranges), by).selectExpr(
         *by, "quantile", "low AS value", "total_rows - below - inside AS rows_above", "total_rows"
     )
 
@@ -136,10 +168,10 @@ def _holding_the_rank(ranges: DataFrame) -> DataFrame:
     return ranges.where("floor(quantile * (total_rows - 1)) - below BETWEEN 0 AND inside - 1")
 
 
-def _narrow(points: DataFrame, ranges: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Replace each range by the one of its cells that holds the rank."""
-    members = lookup_join(points, ranges, [*by, "band"]).where("value >= low AND value <= high")
-    cell = F.expr(f"IF({_is_crowded()}, {_even_cell('low', 'high')}, value)")
+def _narrow(met: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Replace each range, given beside the values of its band, by the one of its cells that holds the rank."""
+    members = met.where("value >= low AND value <= high")
+    cell = F.expr(f"IF({_is_crowded()}, {_even_cell('low', 'high')}, value) AS cell")
     cells = _summarize_cells(members, [*by, "quantile", "band", "total_rows", "below", cell])
     so_far = f"sum(inside) OVER (PARTITION BY {', '.join(by)}, quantile ORDER BY low)"
-    return _holding_the_rank(cells.withColumn("below", F.expr(f"below + {so_far} - inside"))).select(ranges.columns)
+    return _holding_the_rank(cells.withColumn("below", F.expr(f"below + {so_far} - inside"))).drop("cell")

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from strayflow.functions.columns import sql_double, week_start
 from strayflow.operators.joins import lookup_join
-from strayflow.operators.quantiles import grouped_quantiles, lower_quantiles
+from strayflow.operators.quantiles import grouped_quantiles, lower_quantiles, trailing_quantiles
 from strayflow.operators.training import DEFAULT_QUANTILE
-from strayflow.runtime import MERGE_GROUP, cached, local_table, materialize, merge_in_levels
+from strayflow.runtime import MERGE_GROUP, cached, local_table, materialize, merge_in_levels, scratch_scope
 
 # A summary holds the scores at this many evenly spaced ranks. Making it, and each level of merging, moves a rank by at
 # most one such step, so that even a billion tasks stay within 1/1000 of the scores.
@@ -81,10 +81,12 @@ def weekly_thresholds(sketches: DataFrame, quantile: float = DEFAULT_QUANTILE) -
 
 def thresholds_by(scores: DataFrame, key: str, quantile: float = DEFAULT_QUANTILE) -> DataFrame:
     """An exact threshold per ``key``, the rows above it, and the rows that the detector's own threshold flags."""
-    scores = materialize(scores.select(key, "sq_dist", "is_anomaly"))
-    flagged = scores.groupBy(key).agg(F.expr("count_if(is_anomaly) AS flagged_rows"))
-    cuts = grouped_quantiles(scores, [key], "sq_dist", [quantile]).join(flagged, key)
-    return cuts.selectExpr(key, "total_rows AS scored_rows", "value AS threshold", "rows_above", "flagged_rows")
+    with scratch_scope(scores.sparkSession) as keep:
+        scores = materialize(scores.select(key, "sq_dist", "is_anomaly"))
+        flagged = scores.groupBy(key).agg(F.expr("count_if(is_anomaly) AS flagged_rows"))
+        cuts = grouped_quantiles(scores, [key], "sq_dist", [quantile]).join(flagged, key)
+        columns = key, "total_rows AS scored_rows", "value AS threshold", "rows_above", "flagged_rows"
+        return keep(cuts.selectExpr(*columns))
 
 
 def cluster_thresholds(
@@ -114,19 +116,15 @@ def rolling_thresholds(scores: DataFrame, history_days: int = 7, quantile: float
 
     A date without any history has a null threshold and anomaly count.
     """
-    scores = materialize(scores.select("received_date", "sq_dist"))
-    # A score is repeated for each date that it informs, but only inside the task that counts it.
-    history = scores.selectExpr("*", f"explode(sequence(1, {history_days})) AS days_later").selectExpr(
-        "date_add(received_date, days_later) AS received_date", "sq_dist"
-    )
-    cuts = grouped_quantiles(history, ["received_date"], "sq_dist", [quantile])
-    return (
-        lookup_join(scores, materialize(cuts), ["received_date"], "left")
-        .groupBy("received_date")
-        .agg(
-            F.expr("count(*) AS scored_rows"),
-            F.expr("coalesce(max(total_rows), 0) AS history_rows"),
-            F.expr("max(value) AS threshold"),
-            F.expr("sum(bigint(sq_dist > value)) AS anomaly_count"),
+    with scratch_scope(scores.sparkSession) as keep:
+        scores = materialize(scores.select("received_date", "sq_dist"))
+        cuts = materialize(trailing_quantiles(scores, "received_date", history_days, "sq_dist", [quantile]))
+        dates = lookup_join(scores, cuts, ["received_date"], "left").groupBy("received_date")
+        return keep(
+            dates.agg(
+                F.expr("count(*) AS scored_rows"),
+                F.expr("coalesce(max(total_rows), 0) AS history_rows"),
+                F.expr("max(value) AS threshold"),
+                F.expr("sum(bigint(sq_dist > value)) AS anomaly_count"),
+            )
         )
-    )
