@@ -35,22 +35,24 @@ def quarantine_lines(lines: DataFrame, quarantine_path: str) -> DataFrame:
     A rerun adds nothing. If a quarantined line comes again changed, its old entry is retired with the earlier state of
     the table, so that a repaired line is no longer listed.
     """
-    spark = lines.sparkSession
-    with scratch_scope(spark):
-        rejected = rejected_lines(lines)
-        table = StoredTable(spark, quarantine_path, rejected.schema)
-        if not table.exists():
-            table.add(rejected)
-            return table.read()
-
-        rejected, stored = materialize(rejected), table.read()
-        earlier = materialize(_of_the_same_files(stored, lines))
-        met_again = materialize(lookup_join(lines.select(_LINE), earlier, _LINE))
-        outdated, new = met_again.subtract(rejected), rejected.subtract(met_again)
-        if not outdated.isEmpty():
-            table.replace(stored.join(outdated, _LINE, "left_anti").unionByName(new))
-        elif not new.isEmpty():
-            table.add(new)
+    with scratch_scope(lines.sparkSession):
+        return _update_quarantine(lines, rejected_lines(lines), quarantine_path)
+
+
+def _update_quarantine(lines: DataFrame, rejected: DataFrame, quarantine_path: str) -> DataFrame:
+    table = StoredTable(lines.sparkSession, quarantine_path, rejected.schema)
+    if not table.exists():
+        table.add(rejected)
+        return table.read()
+
+    rejected, stored = materialize(rejected), table.read()
+    earlier = materialize(_of_the_same_files(stored, lines))
+    met_again = materialize(lookup_join(lines.select(_LINE), earlier, _LINE))
+    outdated, new = met_again.subtract(rejected), rejected.subtract(met_again)
+    if not outdated.isEmpty():
+        table.replace(stored.join(outdated, _LINE, "left_anti").unionByName(new))
+    elif not new.isEmpty():
+        table.add(new)
     return table.read()
 
 
@@ -122,16 +124,19 @@ def train_evaluate_captures(
     calibration: Calibration = Calibration(),
 ) -> DataFrame:
     """Train on the unlabelled captures of a folder, measure on its labelled ones, and save the detector."""
-    lines = read_captures(spark, folder)
+
+    def quarantine(lines: DataFrame) -> int:
+        rejected = materialize(rejected_lines(lines))
+        _update_quarantine(lines, rejected, quarantine_path)
+        return rejected.count()
+
     part = side_of(F.col("labeled"), calibration)
-    with training_set(good_records(lines), HashedEncoder(), part, [is_attack()]) as vectors:
-        (trained, outcomes), line_count, _ = side_by_side(
-            spark,
-            lambda: train_and_test(vectors, kmeans, calibration),
-            lines.where("line_text != ''").count,
-            lambda: quarantine_lines(lines, quarantine_path),
-        )
+    with scratch_scope(spark):
+        lines = read_captures(spark, folder)
+        with training_set(good_records(lines), HashedEncoder(), part, [is_attack()]) as vectors:
+            (trained, outcomes), rejected_count = side_by_side(
+                spark, lambda: train_and_test(vectors, kmeans, calibration), lambda: quarantine(lines)
+            )
     save_detector(spark, trained.detector, model_path)
-    used = {"train_rows": trained.train_rows, "test_rows": outcomes.rows}
-    row_counts = {**used, "rejected_lines": line_count - sum(used.values())}
+    row_counts = {"train_rows": trained.train_rows, "test_rows": outcomes.rows, "rejected_lines": rejected_count}
     return evaluation_report(spark, row_counts, trained.detector, outcomes)
