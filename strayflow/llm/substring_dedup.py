@@ -4,8 +4,9 @@ Paragraphs that collide in a band are verified by the exact Jaccard similarity o
 of such links only the first document keeps its paragraphs.
 
 Similar paragraphs cannot reveal a passage that was pasted into the middle of a long paragraph or that runs over several
-short ones. For these the text is also cut into overlapping excerpts, at places that depend on the words alone, and
-excerpts that an earlier document has word for word go as well.
+short ones. So every window of a paragraph's least length that an earlier document has word for word goes as well.
+Windows are not shuffled one by one: each picks a shorter excerpt by its words alone, and neighbours that pick the same
+one are compared together, as a stretch.
 """
 
 from __future__ import annotations
@@ -20,19 +21,31 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.errors import StrayflowError
-from strayflow.llm.arrays import from_lists, ranges, text_chunks, to_lists, utf8_list
+from strayflow.llm.arrays import (
+    from_binary,
+    from_lists,
+    ranges,
+    rows_of,
+    run_bounds,
+    text_chunks,
+    to_binary,
+    to_lists,
+    utf8_list,
+)
 from strayflow.llm.corpus import IDENTITY, identified, rewritten, whole_text, with_findings
 from strayflow.llm.jaccard_join import adaptive_prefixes
 from strayflow.llm.linking import CROWDED_LIST, Similarity, link_sets
 from strayflow.llm.lone_tokens import Described, with_lone_tokens
-from strayflow.llm.occurrences import later_occurrences
+from strayflow.llm.occurrences import KEY, later_occurrences
 from strayflow.llm.words import Words, fingerprints, scramble
 from strayflow.operators.joins import lookup_join
 from strayflow.runtime import materialize, scratch_scope
 
 _PLACE = "id bigint, tag bigint, position bigint, stop bigint"
 _PARAGRAPHS = f"{_PLACE}, fingerprint binary, shingles array<bigint>"
-_EXCERPTS = f"{_PLACE}, high bigint, low bigint"
+_WINDOWS = f"{_PLACE}, high bigint, low bigint"
+_STRETCHES = f"{_WINDOWS}, windows binary"
+_WINDOW = np.dtype([("low", "<i8"), ("position", "<i4"), ("stop", "<i4")])
 _SPANS = "array<struct<position: bigint, stop: bigint>>"
 
 
@@ -44,8 +57,8 @@ class PassageRule:
     shingles have a Jaccard similarity of ``threshold`` or more. The bands find a pair that lies just on the threshold
     with a probability of at least ``recall``, using up to ``max_hashes`` MinHash values.
 
-    A verbatim passage of ``min_words`` words or more is always found, wherever it lies. Fewer than ``stride`` of its
-    words may remain at either end, and no verbatim passage of under ``excerpt_words`` words is removed.
+    A verbatim passage of ``min_words`` words or more is always found, wherever it lies, from its first word to its
+    last. A shorter one is no reason for removal.
     """
 
     min_words: int = 50
@@ -89,9 +102,8 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
         def cut(step, schema: str) -> DataFrame:
             return suspects.mapInArrow(lambda batches: (step(chunk, rule) for chunk in text_chunks(batches)), schema)
 
-        paragraphs = materialize(cut(_paragraph_rows, _PARAGRAPHS).withColumn("node", F.monotonically_increasing_id()))
-        excerpts = materialize(cut(_excerpt_rows, _EXCERPTS))
-        removals = _later_paragraphs(paragraphs, rule).unionByName(later_occurrences(excerpts, "id"))
+        verbatim = _later_windows(cut(_stretch_rows, _STRETCHES))
+        removals = verbatim.unionByName(_later_paragraphs(cut(_paragraph_rows, _PARAGRAPHS), rule))
         spans = F.sort_array(F.collect_set(F.struct("position", "stop")))
         return keep(removals.groupBy(*IDENTITY).agg(F.arrow_udf(_merged, _SPANS)(spans).alias("spans")))
 
@@ -136,20 +148,23 @@ def _paragraphs(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray
     return lines[long_enough], lines[long_enough + 1]
 
 
-def _excerpts(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
-    """The first words and the hashes of the excerpts: in every ``min_words`` words, the window with the lowest hash."""
+def _stretches(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first words of all windows, as a ragged array with a row per stretch, and the hash of each one's excerpt.
+
+    A window has ``min_words`` words, and picks the excerpt with the lowest hash among them.
+    """
     hashes = words.window_hashes(rule.excerpt_words)
-    passages = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - rule.min_words + 1, 0))
-    # With its place in the low bits, the minimum of a stretch also says where it lies.
+    windows = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - rule.min_words + 1, 0))
+    # With its place in the low bits, the minimum of a window also says where it lies.
     lowest = hashes >> np.uint64(32) << np.uint64(32) | np.arange(len(hashes), dtype=np.uint64)
     covered = 1
     while covered < rule.stride:
         step = min(covered, rule.stride - covered)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         covered += step
-    firsts = lowest[passages].astype(np.uint32).astype(np.int64)
-    firsts = firsts[np.diff(firsts, prepend=-1) > 0]
-    return firsts, hashes[firsts]
+    picked = lowest[windows].astype(np.uint32)
+    bounds = run_bounds(picked)
+    return windows, bounds, hashes[picked[bounds[:-1]]]
 
 
 def _documents_of(words: Words, firsts: np.ndarray) -> np.ndarray:
@@ -164,8 +179,8 @@ def _colliding_documents(texts: DataFrame, rule: PassageRule) -> DataFrame:
             words = Words(chunk["text"], lower=True)
             firsts, lasts = _paragraphs(words, rule)
             bands = band_keys(*words.shingles(firsts, lasts, rule.shingle_words), rule)
-            excerpt_firsts, excerpts = _excerpts(words, rule)
-            owners = _documents_of(words, np.concatenate([np.repeat(firsts, bands.shape[1]), excerpt_firsts]))
+            windows, bounds, excerpts = _stretches(words, rule)
+            owners = _documents_of(words, np.concatenate([np.repeat(firsts, bands.shape[1]), windows[bounds[:-1]]]))
             n_keys = pa.array(np.bincount(owners, minlength=len(chunk)))
             keys = np.concatenate([bands.ravel(), excerpts])
             yield chunk.select(IDENTITY).append_column("n_keys", n_keys), keys, owners
@@ -189,16 +204,49 @@ def _paragraph_rows(chunk: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
     return pa.record_batch({**_places(chunk, words, firsts, lasts), **sets})
 
 
-def _excerpt_rows(chunk: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+def _stretch_rows(chunk: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """Each stretch with its windows. ``high`` is the hash of its excerpt, and ``low`` that of all its words."""
     words = Words(chunk["text"], lower=True)
-    firsts, high = _excerpts(words, rule)
-    low = words.window_hashes(rule.excerpt_words, seed=1)[firsts]
-    places = _places(chunk, words, firsts, firsts + rule.excerpt_words)
-    return pa.record_batch({**places, "high": high.view(np.int64), "low": low.view(np.int64)})
+    firsts, bounds, excerpts = _stretches(words, rule)
+    lasts = firsts + rule.min_words
+    offsets = words.offsets[_documents_of(words, firsts)]
+    windows = np.empty(len(firsts), _WINDOW)
+    windows["low"] = words.window_hashes(rule.min_words, seed=1)[firsts].view(np.int64)
+    windows["position"], windows["stop"] = words.starts[firsts] - offsets, words.ends[lasts - 1] - offsets
+    places = _places(chunk, words, firsts[bounds[:-1]], lasts[bounds[1:] - 1])
+    keys = {"high": excerpts.view(np.int64), "low": np.add.reduceat(windows["low"], bounds[:-1])}
+    return pa.record_batch({**places, **keys, "windows": to_binary(windows, bounds)})
+
+
+def _window_rows(stretches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in stretches:
+        windows, bounds = from_binary(batch["windows"], _WINDOW)
+        owners = batch.select([*IDENTITY, "high"]).take(rows_of(bounds))
+        low, position, stop = (windows[name].astype(np.int64) for name in _WINDOW.names)
+        documents = {name: owners[name] for name in IDENTITY}
+        yield pa.record_batch({**documents, "position": position, "stop": stop, "high": owners["high"], "low": low})
+
+
+def _later_windows(stretches: DataFrame) -> DataFrame:
+    """Places that cover exactly the windows that a document with a smaller id has.
+
+    Inside a repeated passage, whole stretches repeat. At its ends they share an excerpt but differ in the words around
+    it. Only those are taken apart into windows, and only in their first document, as the later copies go whole.
+    """
+    with scratch_scope(stretches.sparkSession) as keep:
+        stretches = materialize(stretches)
+        varies = F.expr("min(low) != max(low) AND min(id) != max(id)").alias("varies")
+        ends = materialize(stretches.groupBy("high").agg(varies).where("varies").select("high"))
+        variants = lookup_join(stretches.select(*KEY, "id"), ends, ["high"], "left_semi")
+        firsts = materialize(variants.groupBy(*KEY).agg(F.min("id").alias("id")))
+        apart = lookup_join(stretches, firsts, [*KEY, "id"], "left_semi")
+        windows = materialize(apart.mapInArrow(_window_rows, _WINDOWS))
+        return keep(later_occurrences(stretches.drop("windows"), "id").unionByName(later_occurrences(windows, "id")))
 
 
 def _later_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
     """The places of the paragraphs whose component begins in a document with a smaller id."""
+    paragraphs = materialize(paragraphs.withColumn("node", F.monotonically_increasing_id()))
     copies = paragraphs.groupBy("fingerprint").agg(F.min(F.struct("id", "node")).alias("first"))
     nodes = materialize(copies.select("fingerprint", "first.*"))
     sets = lookup_join(paragraphs.select("node", "id", "shingles"), nodes.select("node"), ["node"], "left_semi")

@@ -29,8 +29,8 @@ def test_paragraphs_go_as_all_pairs_say(spark):
 
 def test_passages_are_found_wherever_they_lie(spark, tiny_batches):
     passages = [prose(f"passage {number}", 50 + number) for number in range(8)]
-    short = prose("short", RULE.excerpt_words - 1)
-    rows = [(n, f"{prose(n, 5 * n)} {passages[n % 8]} {prose(-n - 1, 30)}x {short}") for n in range(32)]
+    short = prose("short", RULE.min_words - 1)
+    rows = [(n, f"{prose(n, 5 * n)} a{n} {passages[n % 8]} b{n} {prose(-n - 1, 30)} c{n} {short}") for n in range(32)]
     rows += [(40, passages[0].title().replace("É", "é").replace(" ", "\n")), (None, passages[1]), rows[0], rows[9]]
     found = dedup_passages(corpus(spark, rows + ODD_ROWS)).collect()
 
@@ -41,23 +41,46 @@ def test_passages_are_found_wherever_they_lie(spark, tiny_batches):
         original = dict(rows)[row.doc_id].encode()
         ((position, stop),) = row.spans
         removed = " ".join(words_of(lowered(original[position:stop].decode())))
-        (source,) = (passage for passage in passages if removed in passage)
-        assert all(len(end.split()) < RULE.stride for end in source.split(removed))
+        assert removed in passages
         assert row.removed_bytes == stop - position
         assert words_of(row.text) == words_of((original[:position] + original[stop:]).decode())
 
 
+@pytest.mark.parametrize("width", [3, 12, 50])
+def test_exactly_the_words_of_repeated_windows_go(spark, tiny_batches, width):
+    # Made-up collages of one source, with a word on each line so that there are no paragraphs.
+    draw = random.Random(width)
+    source = words_of(prose("source", 8 * width)) + ["la"] * 2 * width
+    rows = []
+    for number in range(24):
+        starts = [draw.randrange(len(source)) for _ in range(3)]
+        pieces = [source[start : start + draw.randint(width - 2, 2 * width)] for start in starts]
+        rows.append((number, "\n".join(word for piece in pieces for word in piece)))
+    rows.append((24, rows[3][1]))
+
+    seen, expected = set(), {}
+    for number, text in rows:
+        words = words_of(lowered(text))
+        repeats = [first for first in range(len(words)) if tuple(words[first : first + width]) in seen]
+        covered = {place for first in repeats for place in range(first, first + width)}
+        expected[number] = "\n".join(word for place, word in enumerate(words_of(text)) if place not in covered)
+        seen |= _windows(text, width)
+
+    found = dedup_passages(corpus(spark, rows), PassageRule(min_words=width)).collect()
+    assert {row.doc_id: row.text for row in found} == expected
+    assert sum(0 < len(expected[number]) < len(text) for number, text in rows) > 3
+
+
 def test_the_sample_corpus_loses_its_repeats_and_nothing_else(spark, sample_texts):
-    seen, seen_excerpts, paragraphs = set(), set(), []
+    seen, paragraphs = set(), []
     for row in dedup_passages(corpus(spark, sample_texts.items())).orderBy("doc_id").collect():
         original = sample_texts[row.doc_id]
         own = [shingles_of(line, 5) for line in original.split("\n") if len(words_of(line)) >= 50]
         assert not _windows(row.text, 50) & _windows(original, 50) & seen
-        if row.spans and not _windows(original, RULE.excerpt_words) & seen_excerpts:
+        if row.spans and not _windows(original, 50) & seen:
             assert any(2 * len(a & b) >= len(a | b) for a in own for b in paragraphs)
         assert row.spans or row.text == original
         seen |= _windows(original, 50)
-        seen_excerpts |= _windows(original, RULE.excerpt_words)
         paragraphs += own
 
 
