@@ -12,7 +12,7 @@ one are compared together, as a stretch.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,17 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.errors import StrayflowError
-from strayflow.llm.arrays import (
-    from_binary,
-    from_lists,
-    ranges,
-    rows_of,
-    run_bounds,
-    text_chunks,
-    to_binary,
-    to_lists,
-    utf8_list,
-)
+from strayflow.llm.arrays import bounds_of, from_lists, ranges, rows_of, run_bounds, text_chunks, to_lists, utf8_list
 from strayflow.llm.corpus import IDENTITY, identified, rewritten, whole_text, with_findings
 from strayflow.llm.jaccard_join import adaptive_prefixes
 from strayflow.llm.linking import CROWDED_LIST, Similarity, link_sets
@@ -43,9 +33,7 @@ from strayflow.runtime import materialize, scratch_scope
 
 _PLACE = "id bigint, tag bigint, position bigint, stop bigint"
 _PARAGRAPHS = f"{_PLACE}, fingerprint binary, shingles array<bigint>"
-_WINDOWS = f"{_PLACE}, high bigint, low bigint"
-_STRETCHES = f"{_WINDOWS}, windows binary"
-_WINDOW = np.dtype([("low", "<i8"), ("position", "<i4"), ("stop", "<i4")])
+_KEYED_PLACES = f"{_PLACE}, high bigint, low bigint"
 _SPANS = "array<struct<position: bigint, stop: bigint>>"
 
 
@@ -98,12 +86,7 @@ def repeated_spans(docs: DataFrame, rule: PassageRule = PassageRule()) -> DataFr
     texts = identified(docs).drop("doc_id")
     with scratch_scope(docs.sparkSession) as keep:
         suspects = lookup_join(texts, materialize(_colliding_documents(texts, rule)), IDENTITY, "left_semi")
-
-        def cut(step, schema: str) -> DataFrame:
-            return suspects.mapInArrow(lambda batches: (step(chunk, rule) for chunk in text_chunks(batches)), schema)
-
-        verbatim = _later_windows(cut(_stretch_rows, _STRETCHES))
-        removals = verbatim.unionByName(_later_paragraphs(cut(_paragraph_rows, _PARAGRAPHS), rule))
+        removals = _later_windows(texts, suspects, rule).unionByName(_later_paragraphs(suspects, rule))
         spans = F.sort_array(F.collect_set(F.struct("position", "stop")))
         return keep(removals.groupBy(*IDENTITY).agg(F.arrow_udf(_merged, _SPANS)(spans).alias("spans")))
 
@@ -189,6 +172,10 @@ def _colliding_documents(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return counted.where("lone < n_keys").select(IDENTITY).distinct()
 
 
+def _cut(texts: DataFrame, step: Callable, schema: str, rule: PassageRule) -> DataFrame:
+    return texts.mapInArrow(lambda batches: (step(chunk, rule) for chunk in text_chunks(batches)), schema)
+
+
 def _places(chunk: pa.RecordBatch, words: Words, firsts: np.ndarray, lasts: np.ndarray) -> dict:
     rows = _documents_of(words, firsts)
     offsets = words.offsets[rows]
@@ -205,47 +192,56 @@ def _paragraph_rows(chunk: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
 
 
 def _stretch_rows(chunk: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
-    """Each stretch with its windows. ``high`` is the hash of its excerpt, and ``low`` that of all its words."""
+    """The place of each stretch. ``high`` is the hash of its excerpt, and ``low`` that of all its windows."""
     words = Words(chunk["text"], lower=True)
-    firsts, bounds, excerpts = _stretches(words, rule)
-    lasts = firsts + rule.min_words
-    offsets = words.offsets[_documents_of(words, firsts)]
-    windows = np.empty(len(firsts), _WINDOW)
-    windows["low"] = words.window_hashes(rule.min_words, seed=1)[firsts].view(np.int64)
-    windows["position"], windows["stop"] = words.starts[firsts] - offsets, words.ends[lasts - 1] - offsets
-    places = _places(chunk, words, firsts[bounds[:-1]], lasts[bounds[1:] - 1])
-    keys = {"high": excerpts.view(np.int64), "low": np.add.reduceat(windows["low"], bounds[:-1])}
-    return pa.record_batch({**places, **keys, "windows": to_binary(windows, bounds)})
-
-
-def _window_rows(stretches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in stretches:
-        windows, bounds = from_binary(batch["windows"], _WINDOW)
-        owners = batch.select([*IDENTITY, "high"]).take(rows_of(bounds))
-        low, position, stop = (windows[name].astype(np.int64) for name in _WINDOW.names)
-        documents = {name: owners[name] for name in IDENTITY}
-        yield pa.record_batch({**documents, "position": position, "stop": stop, "high": owners["high"], "low": low})
-
-
-def _later_windows(stretches: DataFrame) -> DataFrame:
+    windows, bounds, high = _stretches(words, rule)
+    low = np.add.reduceat(words.window_hashes(rule.min_words, seed=1)[windows], bounds[:-1])
+    places = _places(chunk, words, windows[bounds[:-1]], windows[bounds[1:] - 1] + rule.min_words)
+    return pa.record_batch({**places, "high": high.view(np.int64), "low": low.view(np.int64)})
+
+
+def _window_rows(chunk: pa.RecordBatch, rule: PassageRule) -> pa.RecordBatch:
+    """The place and the key of each window that lies within one of a document's ``spans``."""
+    words = Words(chunk["text"], lower=True)
+    positions, stops, bounds = _from_spans(chunk["spans"])
+    offsets = words.offsets[rows_of(bounds)]
+    firsts = np.searchsorted(words.starts, offsets + positions)
+    windows = ranges(firsts, np.searchsorted(words.starts, offsets + stops) - firsts - rule.min_words + 1)
+    high, low = (words.window_hashes(rule.min_words, seed)[windows].view(np.int64) for seed in (0, 1))
+    return pa.record_batch({**_places(chunk, words, windows, windows + rule.min_words), "high": high, "low": low})
+
+
+def _later_windows(texts: DataFrame, suspects: DataFrame, rule: PassageRule) -> DataFrame:
     """Places that cover exactly the windows that a document with a smaller id has.
 
-    Inside a repeated passage, whole stretches repeat. At its ends they share an excerpt but differ in the words around
+    Inside a repeated passage, whole stretches repeat. At its ends they share an excerpt but vary in the words around
     it. Only those are taken apart into windows, and only in their first document, as the later copies go whole.
     """
-    with scratch_scope(stretches.sparkSession) as keep:
-        stretches = materialize(stretches)
-        varies = F.expr("min(low) != max(low) AND min(id) != max(id)").alias("varies")
-        ends = materialize(stretches.groupBy("high").agg(varies).where("varies").select("high"))
-        variants = lookup_join(stretches.select(*KEY, "id"), ends, ["high"], "left_semi")
-        firsts = materialize(variants.groupBy(*KEY).agg(F.min("id").alias("id")))
-        apart = lookup_join(stretches, firsts, [*KEY, "id"], "left_semi")
-        windows = materialize(apart.mapInArrow(_window_rows, _WINDOWS))
-        return keep(later_occurrences(stretches.drop("windows"), "id").unionByName(later_occurrences(windows, "id")))
-
-
-def _later_paragraphs(paragraphs: DataFrame, rule: PassageRule) -> DataFrame:
+    with scratch_scope(texts.sparkSession) as keep:
+        stretches = _shared_stretches(suspects, rule)
+        firsts = materialize(stretches.groupBy(KEY).agg(F.min("id").alias("first_id")))
+        ranked = materialize(lookup_join(stretches, firsts, KEY).drop(*KEY))
+        copies = ranked.where("id != first_id").drop("first_id", "varies")
+
+        spans = F.collect_set(F.struct("position", "stop")).alias("spans")
+        ends = materialize(ranked.where("id = first_id AND varies").groupBy(IDENTITY).agg(spans))
+        windows = materialize(_cut(lookup_join(texts, ends, IDENTITY), _window_rows, _KEYED_PLACES, rule))
+        return keep(copies.unionByName(later_occurrences(windows, "id")))
+
+
+def _shared_stretches(texts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches whose excerpt is found under several ids, and whether what lies around that excerpt ``varies``."""
+    with scratch_scope(texts.sparkSession) as keep:
+        stretches = materialize(_cut(texts, _stretch_rows, _KEYED_PLACES, rule))
+        excerpts = stretches.groupBy("high").agg(
+            F.expr("min(id) != max(id) AS is_shared"), F.expr("min(low) != max(low) AS varies")
+        )
+        return keep(lookup_join(stretches, materialize(excerpts.where("is_shared").drop("is_shared")), ["high"]))
+
+
+def _later_paragraphs(texts: DataFrame, rule: PassageRule) -> DataFrame:
     """The places of the paragraphs whose component begins in a document with a smaller id."""
+    paragraphs = _cut(texts, _paragraph_rows, _PARAGRAPHS, rule)
     paragraphs = materialize(paragraphs.withColumn("node", F.monotonically_increasing_id()))
     copies = paragraphs.groupBy("fingerprint").agg(F.min(F.struct("id", "node")).alias("first"))
     nodes = materialize(copies.select("fingerprint", "first.*"))
@@ -277,18 +273,23 @@ def _postings(sets: DataFrame, rule: PassageRule) -> DataFrame:
     return by_band.unionByName(adaptive_prefixes(crowd, rule.similarity))
 
 
+def _from_spans(span_lists: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The positions and the stops of all spans, and the bounds of each document's."""
+    positions, stops = (field.to_numpy() for field in span_lists.flatten().flatten())
+    return positions, stops, bounds_of(span_lists.value_lengths().to_numpy())
+
+
 def _merged(span_lists: pa.Array) -> pa.Array:
     """Join the ordered spans of each document where they overlap."""
-    results = []
-    for spans in span_lists:
-        merged = []
-        for span in spans.as_py():
-            if merged and span["position"] <= merged[-1]["stop"]:
-                merged[-1]["stop"] = max(merged[-1]["stop"], span["stop"])
-            else:
-                merged.append(span)
-        results.append(merged)
-    return pa.array(results, span_lists.type)
+    positions, stops, bounds = _from_spans(span_lists)
+    # No text is longer than 2**32 bytes, so this lays the documents end to end without contact.
+    offsets = rows_of(bounds) << 32
+    reached = np.maximum.accumulate(np.concatenate([[-1], offsets + stops]))
+    edges = np.flatnonzero(np.append(offsets + positions > reached[:-1], True))
+    firsts = edges[:-1]
+    fields = [positions[firsts], reached[edges[1:]] - offsets[firsts]]
+    spans = pa.StructArray.from_arrays(fields, ["position", "stop"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(firsts, bounds), pa.int32()), spans)
 
 
 def without_spans(text: bytes, spans: list[dict]) -> bytes:
