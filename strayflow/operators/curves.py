@@ -12,7 +12,7 @@ from strayflow.functions.metrics import ratio
 from strayflow.operators.detector import Detector
 from strayflow.operators.running_totals import running_totals
 from strayflow.operators.scoring import score_with_each
-from strayflow.runtime import local_table
+from strayflow.runtime import local_table, scratch_scope
 
 
 def _steps(scores: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -39,15 +39,15 @@ def roc_curve(scores: DataFrame) -> DataFrame:
 
 def best_f1_threshold(scores: DataFrame) -> tuple[float, float] | None:
     """The score that, as threshold, gives the highest F1, and that F1. The highest such score wins a tie."""
-    candidates = _steps(scores).selectExpr("sq_dist", f"{ratio('2 * tp', 'tp + fp + attacks_total')} AS f1")
-    best = candidates.orderBy(F.desc("f1"), F.desc("sq_dist")).first()
+    with scratch_scope(scores.sparkSession):
+        candidates = _steps(scores).selectExpr("sq_dist", f"{ratio('2 * tp', 'tp + fp + attacks_total')} AS f1")
+        best = candidates.orderBy(F.desc("f1"), F.desc("sq_dist")).first()
     return best and (best.sq_dist, best.f1)
 
 
 def ranking_quality(labeled: DataFrame, detectors: Mapping[str, Detector]) -> DataFrame:
     """Each detector's area under the ROC curve (ties count half) and average precision; null if a class is empty."""
-    steps = _steps(score_with_each(labeled, detectors, [is_attack()]), ["model_name"])
-    quality = steps.groupBy("model_name").agg(
+    measures = (
         F.expr("sum(attacks)"),
         F.expr("sum(benign)"),
         F.expr("try_divide(sum(attacks * (benign_so_far - benign / 2)), double(sum(attacks)) * sum(benign))"),
@@ -56,7 +56,9 @@ def ranking_quality(labeled: DataFrame, detectors: Mapping[str, Detector]) -> Da
             F.expr("try_divide(sum(attacks * ((tp + attacks) / (tp + fp + attacks + benign))), sum(attacks))"),
         ),
     )
-    found = {row.model_name: row for row in quality.collect()}
+    with scratch_scope(labeled.sparkSession):
+        steps = _steps(score_with_each(labeled, detectors, [is_attack()]), ["model_name"])
+        found = {row.model_name: row for row in steps.groupBy("model_name").agg(*measures).collect()}
     return local_table(
         labeled.sparkSession,
         [found.get(name, (name, 0, 0, None, None)) for name in detectors],
