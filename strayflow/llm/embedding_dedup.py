@@ -4,8 +4,12 @@ A vector is described by its nearest pivots in order, and is entered in the inve
 vectors see nearly the same pivots, so the candidates are the members of a list that share enough of theirs. Every
 candidate is verified by its cosine in double precision. Pairs never leave a task; only counts and spanning links do.
 
-The vectors within half the linking angle of their nearest pivot form its *core*. Any two of them link, by the triangle
-inequality, so a flood of near copies is counted instead of being compared with itself.
+Pivots lie at least twice the linking angle apart. A dense cluster would otherwise hold many at almost equal distances,
+and their order, being mostly noise, would part vectors that link. This way its members meet in the same lists.
+
+The vectors within half the linking angle of their nearest *centre* form its *core*. Any two of them link, by the
+triangle inequality, so a flood of near copies is counted instead of being compared with itself. Centres come from the
+same sample as the pivots but only keep the linking angle apart, so that a flood inside a cluster has one too.
 """
 
 from __future__ import annotations
@@ -37,8 +41,8 @@ _FOUND = "node bigint, other bigint, links bigint"
 class PivotIndex:
     """The shape of the index.
 
-    There are ``pivots_per_root`` pivots times the square root of the number of distinct vectors, drawn from those by
-    their hashes. A vector is described by its ``described_by`` nearest pivots and listed under the first
+    There are up to ``pivots_per_root`` pivots times the square root of the number of distinct vectors, drawn from those
+    by their hashes. A vector is described by its ``described_by`` nearest pivots and listed under the first
     ``listed_under`` of them. Two vectors of one list are candidates if their descriptions have ``min_shared`` pivots in
     common. Lists are cut into slices of about ``slice_rows`` vectors, and a task holds two slices at a time.
     """
@@ -72,7 +76,7 @@ def dedup_embeddings(embeddings: DataFrame, threshold: float = 0.9, index: Pivot
         distinct = copies.agg(F.min("id").alias("id"), F.count("*").alias("weight"))
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
 
-        described = materialize(_described(nodes, _draw_pivots(nodes, index, threshold), index, threshold))
+        described = materialize(_described(nodes, _draw_centres(nodes, index, threshold), index, threshold))
         tiles = _tiles(described, index).groupBy("dims", "pivot", "left", "right")
         compared = tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold, index), _FOUND)
         found = materialize(compared.unionByName(_core_links(described)))
@@ -104,8 +108,8 @@ def _unit_rows(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix
 
 
-def _draw_pivots(nodes: DataFrame, index: PivotIndex, threshold: float) -> np.ndarray:
-    """A bounded sample of the vectors. Near copies among them would blur every order, so only the first stays."""
+def _draw_centres(nodes: DataFrame, index: PivotIndex, threshold: float) -> np.ndarray:
+    """A bounded sample of the vectors. Near copies among them would split a core, so only the first stays."""
     count, width = nodes.agg(F.count("*"), F.max(F.size("embedding"))).first()
     if not count:
         return np.ones((1, 1), np.float32)
@@ -113,27 +117,34 @@ def _draw_pivots(nodes: DataFrame, index: PivotIndex, threshold: float) -> np.nd
     # Thinning first keeps tasks from each sending a full sample of their own.
     thinned = nodes.where(F.pmod("digest.low", F.lit(count)) < 2 * wanted + 64)
     drawn = thinned.orderBy("digest").limit(wanted).select("embedding").toArrow()
-    pivots = _unit_rows(drawn["embedding"], width).astype(np.float32)
-    step = max(1, _SCORES_AT_ONCE // len(pivots))
-    close = (np.tril(pivots[at : at + step] @ pivots.T >= threshold, at - 1) for at in range(0, len(pivots), step))
-    return pivots[~np.concatenate([earlier.any(axis=1) for earlier in close])]
+    sample = _unit_rows(drawn["embedding"], width).astype(np.float32)
+    return sample[_spread_out(sample, threshold)]
+
+
+def _spread_out(vectors: np.ndarray, cosine: float) -> np.ndarray:
+    """The numbers of the unit vectors that reach ``cosine`` with no earlier one."""
+    step = max(1, _SCORES_AT_ONCE // len(vectors))
+    close = (np.tril(vectors[at : at + step] @ vectors.T >= cosine, at - 1) for at in range(0, len(vectors), step))
+    return np.flatnonzero(~np.concatenate([earlier.any(axis=1) for earlier in close]))
 
 
-def _described(nodes: DataFrame, pivots: np.ndarray, index: PivotIndex, threshold: float) -> DataFrame:
+def _described(nodes: DataFrame, centres: np.ndarray, index: PivotIndex, threshold: float) -> DataFrame:
     """Add ``nearest``, the numbers of a vector's nearest pivots in order, and its ``core``, or -1 if it is in none."""
-    width, core_cosine = pivots.shape[1], math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
-    shared = nodes.sparkSession.sparkContext.broadcast(pivots)
+    width, core_cosine = centres.shape[1], math.sqrt((1 + threshold) / 2) + _CORE_MARGIN
+    pivots = _spread_out(centres, 2 * max(threshold, 0) ** 2 - 1)
+    shared = nodes.sparkSession.sparkContext.broadcast(centres)
     count, step = min(index.described_by, len(pivots)), max(1, _SCORES_AT_ONCE // len(pivots))
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in (batch.slice(at, step) for batch in batches for at in range(0, len(batch), step)):
-            distances = -_unit_rows(part["embedding"], width).astype(np.float32) @ shared.value.T
+            cosines = _unit_rows(part["embedding"], width).astype(np.float32) @ shared.value.T
+            distances = -cosines.take(pivots, axis=1)
             nearest = np.argpartition(distances, count - 1, axis=1)[:, :count]
             order = np.argsort(np.take_along_axis(distances, nearest, axis=1), axis=1)
             nearest = np.take_along_axis(nearest, order, axis=1).astype(np.int32)
-            in_core = (-distances.min(axis=1) >= core_cosine) & (part["embedding"].value_lengths().to_numpy() == width)
+            in_core = (cosines.max(axis=1) >= core_cosine) & (part["embedding"].value_lengths().to_numpy() == width)
             ranked = part.append_column("nearest", to_lists(nearest.ravel(), np.arange(len(part) + 1) * count))
-            yield ranked.append_column("core", pa.array(np.where(in_core, nearest[:, 0], -1)))
+            yield ranked.append_column("core", pa.array(np.where(in_core, cosines.argmax(axis=1), -1), pa.int32()))
 
     vectors = nodes.select("node", "weight", "embedding")
     return vectors.mapInArrow(describe, f"{vectors.schema.toDDL()}, nearest array<int>, core int")

@@ -1,6 +1,7 @@
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from strayflow.llm.corpus import FIRST_STAND_IN
 from strayflow.llm.embedding_dedup import PivotIndex, dedup_embeddings
@@ -36,6 +37,17 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark):
     assert (degrees <= links.sum(axis=1)).all() and degrees.sum() >= 0.97 * links.sum() == 0.97 * 2000
 
 
+@pytest.mark.parametrize("cosine", [0.80, 0.83])
+def test_a_cluster_just_looser_than_the_threshold_keeps_all_its_links(spark, cosine):
+    draw = np.random.default_rng(13)
+    others = _unit(draw.normal(size=(3000, 64)))
+    cluster = np.sqrt(cosine) * others[0] + np.sqrt((1 - cosine) / 64) * draw.normal(size=(1500, 64))
+    found, links = _dedup(spark, np.vstack([cluster, others[1:]]))
+    firsts = smallest_linked(len(links), zip(*np.nonzero(links)))
+    assert links.sum() > 100
+    assert found == [(n, links[n].sum(), first, n == first) for n, first in enumerate(firsts)]
+
+
 def test_a_flood_that_spans_many_tiles_is_counted_exactly(spark):
     draw = np.random.default_rng(12)
     others = _unit(draw.normal(size=(300, 32)))
