@@ -3,8 +3,8 @@
 Paragraphs that collide in a band are verified by the exact Jaccard similarity of their shingles, and of each component
 of such links only the first document keeps its paragraphs.
 
-Similar paragraphs cannot reveal a passage that was pasted into the middle of a long paragraph or that runs over several
-short ones. So every window of a paragraph's least length that an earlier document has word for word goes as well.
+Similar paragraphs cannot reveal a passage that was pasted into the middle of a long paragraph or that runs from one
+into the next. So every window of a paragraph's least length that an earlier document has word for word goes as well.
 Windows are not shuffled one by one: each picks a shorter excerpt by its words alone, and neighbours that pick the same
 one are compared together, as a stretch.
 """
@@ -41,9 +41,13 @@ _SPANS = "array<struct<position: bigint, stop: bigint>>"
 class PassageRule:
     """What counts as a repeated passage.
 
-    A paragraph is a line of at least ``min_words`` words. Two of them link if their sets of ``shingle_words``-word
-    shingles have a Jaccard similarity of ``threshold`` or more. The bands find a pair that lies just on the threshold
-    with a probability of at least ``recall``, using up to ``max_hashes`` MinHash values.
+    A line of at least ``min_words`` words is a paragraph. Consecutive shorter lines, blank ones included, are joined
+    until they have that many, and a shorter rest goes to the last paragraph of their run. A run with fewer words in all
+    is no paragraph.
+
+    Two paragraphs link if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``threshold`` or
+    more. The bands find a pair that lies just on the threshold with a probability of at least ``recall``, using up to
+    ``max_hashes`` MinHash values.
 
     A verbatim passage of ``min_words`` words or more is always found, wherever it lies, from its first word to its
     last. A shorter one is no reason for removal.
@@ -126,9 +130,19 @@ def band_keys(shingles: np.ndarray, bounds: np.ndarray, rule: PassageRule) -> np
 
 def _paragraphs(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray]:
     """The first word of each paragraph, and the word after its last."""
-    lines = np.concatenate([[0], np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))])
-    long_enough = np.flatnonzero(np.diff(lines) >= rule.min_words)
-    return lines[long_enough], lines[long_enough + 1]
+    lines = np.union1d([0], np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
+    long_lines = np.flatnonzero(np.diff(lines) >= rule.min_words)
+    runs = np.unique(np.concatenate([words.bounds, lines[long_lines], lines[long_lines + 1]]))
+    # For every line, where a paragraph that began with it would end.
+    run_ends = runs[np.searchsorted(runs, lines[:-1], side="right")]
+    filled = lines.take(np.searchsorted(lines, lines[:-1] + rule.min_words), mode="clip")
+    onward = np.searchsorted(lines, np.where(run_ends - filled >= rule.min_words, filled, run_ends)).tolist()
+    first_lines = [0]
+    while first_lines[-1] < len(onward):
+        first_lines.append(onward[first_lines[-1]])
+    cuts = lines[first_lines]
+    long_enough = np.flatnonzero(np.diff(cuts) >= rule.min_words)
+    return cuts[long_enough], cuts[long_enough + 1]
 
 
 def _stretches(words: Words, rule: PassageRule) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,4 +1,5 @@
 import random
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -13,6 +14,41 @@ def _windows(text: str, width: int) -> set[tuple]:
     return shingles_of(text, width) if len(words_of(text)) >= width else set()
 
 
+def _paragraphs(text: str, width: int) -> list[tuple[range, set]]:
+    """The word numbers and the shingles of each paragraph."""
+    cuts, words = [0], words_of(text)
+    for _, run in groupby((len(words_of(line)) for line in text.split("\n")), lambda size: size >= width):
+        sizes, place = list(run), cuts[-1]
+        end = place + sum(sizes)
+        for size in sizes:
+            place += size
+            if place - cuts[-1] >= width and end - place >= width:
+                cuts.append(place)
+        cuts.append(end)
+    return [(range(a, b), shingles_of(" ".join(words[a:b]), 5)) for a, b in pairwise(cuts) if b - a >= width]
+
+
+def _in_lines(text: str, *sizes: int) -> str:
+    words = iter(words_of(text))
+    return "\n".join(" ".join(next(words) for _ in range(size)) for size in sizes)
+
+
+def test_edited_passages_that_run_over_short_lines_go(spark):
+    # Made-up copies with an edit in every 50-word window, so that only the bands can link them.
+    first, second, long_line = prose("first", 96), prose("second", 180), prose("long", 60)
+    rows = [
+        (0, _in_lines(first, 25, 48, 2, 21)),
+        (1, _in_lines(second, *[20] * 9)),
+        (2, _in_lines(edited(first, 47, mark=2), 25, 48, 2, 21)),
+        (3, f"Title\n{long_line}\n{_in_lines(edited(first, 47, mark=3), 30, 0, 30, 36)}"),
+        (4, edited(first, 47, mark=4)),
+        (5, _in_lines(edited(second, 40, 85, 132), *[20] * 9)),
+    ]
+    found = dedup_passages(corpus(spark, rows)).collect()
+    expected = {**dict(rows[:2]), 2: "", 3: f"Title\n{long_line}", 4: "", 5: ""}
+    assert {row.doc_id: row.text for row in found} == expected
+
+
 def test_paragraphs_go_as_all_pairs_say(spark):
     # Made-up copies that differ in the middle, so that they have no excerpt in common and only the bands can link them.
     draw = random.Random(6)
@@ -47,8 +83,8 @@ def test_passages_are_found_wherever_they_lie(spark, tiny_batches):
 
 
 @pytest.mark.parametrize("width", [3, 12, 50])
-def test_exactly_the_words_of_repeated_windows_go(spark, tiny_batches, width):
-    # Made-up collages of one source, with a word on each line so that there are no paragraphs.
+def test_exactly_the_words_of_repeated_windows_and_paragraphs_go(spark, tiny_batches, width):
+    # Made-up collages of one source, with a word on each line so that passages begin and end inside paragraphs.
     draw = random.Random(width)
     source = words_of(prose("source", 8 * width)) + ["la"] * 2 * width
     rows = []
@@ -58,11 +94,16 @@ def test_exactly_the_words_of_repeated_windows_go(spark, tiny_batches, width):
         rows.append((number, "\n".join(word for piece in pieces for word in piece)))
     rows.append((24, rows[3][1]))
 
+    paragraphs = [(number, *paragraph) for number, text in rows for paragraph in _paragraphs(text, width)]
+    firsts = jaccard_groups([shingles for *_, shingles in paragraphs], 80)
+    later = [(owner, places) for (owner, places, _), first in zip(paragraphs, firsts) if paragraphs[first][0] < owner]
+
     seen, expected = set(), {}
     for number, text in rows:
         words = words_of(lowered(text))
         repeats = [first for first in range(len(words)) if tuple(words[first : first + width]) in seen]
         covered = {place for first in repeats for place in range(first, first + width)}
+        covered |= {place for owner, places in later if owner == number for place in places}
         expected[number] = "\n".join(word for place, word in enumerate(words_of(text)) if place not in covered)
         seen |= _windows(text, width)
 
@@ -75,7 +116,7 @@ def test_the_sample_corpus_loses_its_repeats_and_nothing_else(spark, sample_text
     seen, paragraphs = set(), []
     for row in dedup_passages(corpus(spark, sample_texts.items())).orderBy("doc_id").collect():
         original = sample_texts[row.doc_id]
-        own = [shingles_of(line, 5) for line in original.split("\n") if len(words_of(line)) >= 50]
+        own = [shingles for _, shingles in _paragraphs(original, 50)]
         assert not _windows(row.text, 50) & _windows(original, 50) & seen
         if row.spans and not _windows(original, 50) & seen:
             assert any(2 * len(a & b) >= len(a | b) for a in own for b in paragraphs)
