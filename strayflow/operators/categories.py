@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 from strayflow.functions.columns import is_scorable, tokens_of
 from strayflow.functions.hashing import murmur3
-from strayflow.operators.encoders import OneHotEncoder
-from strayflow.operators.joins import lookup_join
+from strayflow.operators.encoders import JoinedOneHotEncoder, OneHotEncoder, RankEncoder
+from strayflow.operators.joins import lookup_join, measure_bytes
 from strayflow.operators.running_totals import running_totals
-from strayflow.runtime import local_table, materialize
+from strayflow.runtime import local_table, materialize, scratch_scope
 from strayflow.schema import HASH_BUCKETS, TEXT_FEATURES
 
+# A vocabulary that measures more stays a table, instead of being collected and sent to every task.
+HELD_VOCABULARY_BYTES = 16 * 1024 * 1024
+
 
 def text_values(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per record and non-null text feature: the ``keep`` columns, ``feature`` and ``value``."""
@@ -36,7 +39,11 @@ def rank_vocabulary(rows: DataFrame) -> DataFrame:
 
     ``value_index`` counts from 0 within a feature. ``dropped`` marks its last value, which gets no one-hot slot.
     """
-    counts = value_counts(rows.where(is_scorable())).selectExpr("*", "1 AS values")
+    return _ranked(value_counts(rows.where(is_scorable())))
+
+
+def _ranked(counts: DataFrame) -> DataFrame:
+    counts = counts.selectExpr("*", "1 AS values")
     ranked = running_totals(counts, [F.desc("row_count"), "value"], ["values"], by=["feature"])
     return ranked.selectExpr(
         "feature",
@@ -47,17 +54,27 @@ def rank_vocabulary(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_onehot(rows: DataFrame) -> OneHotEncoder:
+def fit_onehot(rows: DataFrame) -> RankEncoder:
     """Learn a one-hot encoder from the scorable rows, with slots in the order of :func:`rank_vocabulary`.
 
-    The vocabulary is part of the model: it has one entry for each slot of a centre, and travels with the centres.
+    The vocabulary is measured first. A small one travels with the encoder, so that encoding needs no join. A large one
+    is ranked on Spark and joined to the rows. The vectors are the same either way.
     """
-    counts = value_counts(rows.where(is_scorable())).toArrow()
-    ranked = counts.sort_by([("row_count", "descending"), ("value", "ascending")])
+    with scratch_scope(rows.sparkSession) as keep:
+        counts = materialize(value_counts(rows.where(is_scorable())))
+        if measure_bytes(counts) > HELD_VOCABULARY_BYTES:
+            return _joined_encoder(keep(_ranked(counts)))
+        ranked = counts.toArrow().sort_by([("row_count", "descending"), ("value", "ascending")])
     vocabulary = {name: ranked.filter(pc.field("feature") == name)["value"].to_pylist() for name in TEXT_FEATURES}
     return OneHotEncoder(vocabulary)
 
 
+def _joined_encoder(vocabulary: DataFrame) -> JoinedOneHotEncoder:
+    last_ranks = (f"max(IF(feature = '{name}', value_index, 0))" for name in TEXT_FEATURES)
+    digest, *widths = vocabulary.selectExpr("bit_xor(xxhash64(feature, value, value_index))", *last_ranks).first()
+    return JoinedOneHotEncoder(vocabulary, dict(zip(TEXT_FEATURES, widths)), digest)
+
+
 def index_values(rows: DataFrame, vocabulary: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """For each scorable row, ``<feature>_index``: its value's rank in a :func:`rank_vocabulary` table, else null."""
     vocabulary, indexed = materialize(vocabulary), rows.where(is_scorable())

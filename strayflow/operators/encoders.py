@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.functions.columns import as_doubles
@@ -26,6 +26,12 @@ class Encoder(ABC):
 
     dims: int
     slots: dict[str, slice]
+    # A vocabulary that is too large to travel with the encoder, and the column that gets each feature's rank from it.
+    table: DataFrame | None = None
+    rank_columns: Sequence[tuple[str, str]] = ()
+
+    def __getstate__(self) -> dict:
+        return {name: value for name, value in vars(self).items() if name != "table"}
 
     @abstractmethod
     def inputs(self) -> list[Column]:
@@ -129,22 +135,44 @@ class HashedEncoder(RecordEncoder):
         return {"kind": "hashed", "features": self.features, "buckets": self.buckets, "hash_name": self.hash_name}
 
 
-class OneHotEncoder(RecordEncoder):
+class RankEncoder(RecordEncoder):
     """Gives each known value of a text feature its own 0/1 slot; the feature's last value is all zeros.
 
     Values are compared exactly. A row with a value outside the vocabulary cannot be encoded. The cells of a row are
     its numbers and one rank per text feature, so the work per row does not depend on the size of the vocabulary.
     """
 
+    @property
+    def width(self) -> int:
+        return len(self.features)
+
+    def vectors(self, cells: np.ndarray) -> IndicatorVectors:
+        numbers, ranks = np.split(cells, [len(self.numeric_slots)])
+        blocks = [self.slots[name] for name in self.text_features]
+        return IndicatorVectors(self.dims, self.numeric_slots, blocks, numbers, ranks.astype(np.intp))
+
+    @abstractmethod
+    def _unseen_marks(self) -> Column:
+        """One bit for each text feature whose value is neither null nor in the vocabulary."""
+
+    def has_unseen_value(self) -> Column:
+        return self._unseen_marks() != 0
+
+    def unseen_features(self) -> Column:
+        """The names of the row's text features whose value is outside the vocabulary, in feature order."""
+        marks = self._unseen_marks()
+        names = (F.when(F.bit_get(marks, F.lit(bit)) == 1, name) for bit, name in enumerate(self.text_features))
+        return F.array_compact(F.array(*names))
+
+
+class OneHotEncoder(RankEncoder):
+    """Holds its vocabulary, each feature's values in order of rank, and looks values up inside the scan's task."""
+
     def __init__(self, vocabulary: Mapping[str, Sequence[str]], features: Sequence[str] = FEATURES):
         super().__init__(features, {name: max(len(values) - 1, 0) for name, values in vocabulary.items()})
         self.vocabulary = {name: list(values) for name, values in vocabulary.items()}
         self._ranks = {name: {value: rank for rank, value in enumerate(values)} for name, values in vocabulary.items()}
 
-    @property
-    def width(self) -> int:
-        return len(self.features)
-
     def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
         numbers, *texts = inputs
         cells = np.empty((self.width, len(numbers)))
@@ -153,18 +181,11 @@ class OneHotEncoder(RecordEncoder):
             line[:] = self._look_up(feature, column)
         return cells
 
-    def vectors(self, cells: np.ndarray) -> IndicatorVectors:
-        numbers, ranks = np.split(cells, [len(self.numeric_slots)])
-        blocks = [self.slots[name] for name in self.text_features]
-        return IndicatorVectors(self.dims, self.numeric_slots, blocks, numbers, ranks.astype(np.intp))
-
     def _look_up(self, feature: str, column: pa.Array) -> np.ndarray:
         values, codes = _distinct_values(column)
         return np.array([self._ranks[feature].get(value, np.nan) for value in values], float)[codes]
 
     def _unseen_marks(self) -> Column:
-        """One bit for each text feature whose value is neither null nor in the vocabulary."""
-
         @F.arrow_udf("bigint")
         def marks(texts: pa.Array) -> pa.Array:
             columns = zip(self.text_features, texts.flatten())
@@ -173,17 +194,35 @@ class OneHotEncoder(RecordEncoder):
 
         return marks(F.struct(*self.text_features))
 
-    def has_unseen_value(self) -> Column:
-        return self._unseen_marks() != 0
+    def describe(self) -> dict:
+        return {"kind": "onehot", "features": self.features, "vocabulary": self.vocabulary}
 
-    def unseen_features(self) -> Column:
-        """The names of the row's text features whose value is outside the vocabulary, in feature order."""
-        marks = self._unseen_marks()
-        names = (F.when(F.bit_get(marks, F.lit(bit)) == 1, name) for bit, name in enumerate(self.text_features))
-        return F.array_compact(F.array(*names))
+
+class JoinedOneHotEncoder(RankEncoder):
+    """Gets its ranks by a join with a ``table`` of ``feature``, ``value`` and ``value_index``.
+
+    Tasks receive only the ``widths`` of the blocks. ``digest`` stands for the table when encoders are compared.
+    """
+
+    def __init__(self, table: DataFrame, widths: Mapping[str, int], digest: int, features: Sequence[str] = FEATURES):
+        super().__init__(features, widths)
+        self.table = table
+        self.widths = dict(widths)
+        self.digest = digest
+        self.rank_columns = [(name, f"_{name}_rank") for name in self.text_features]
+
+    def inputs(self) -> list[Column]:
+        return [as_doubles([*self.numeric_features, *(rank for _, rank in self.rank_columns)])]
+
+    def encode(self, inputs: Sequence[pa.Array]) -> np.ndarray:
+        return _list_matrix(inputs[0], self.width).copy()
+
+    def _unseen_marks(self) -> Column:
+        unseen = (F.isnotnull(name) & F.isnull(rank) for name, rank in self.rank_columns)
+        return sum(F.shiftleft(own.cast("bigint"), bit) for bit, own in enumerate(unseen))
 
     def describe(self) -> dict:
-        return {"kind": "onehot", "features": self.features, "vocabulary": self.vocabulary}
+        return {"kind": "joined_onehot", "features": self.features, "widths": self.widths, "digest": self.digest}
 
 
 class ReadyMadeEncoder(Encoder):
@@ -212,6 +251,8 @@ class StandardizedEncoder(Encoder):
         self.base = base
         self.dims = base.dims
         self.slots = base.slots
+        self.table = base.table
+        self.rank_columns = base.rank_columns
         self.means = np.asarray(means, dtype=np.float64)
         self.deviations = np.asarray(deviations, dtype=np.float64)
 
@@ -240,14 +281,17 @@ class StandardizedEncoder(Encoder):
 _KINDS = {
     "hashed": HashedEncoder,
     "onehot": OneHotEncoder,
+    "joined_onehot": JoinedOneHotEncoder,
     "ready_made": ReadyMadeEncoder,
     "standardized": StandardizedEncoder,
 }
 
 
-def restore_encoder(description: Mapping) -> Encoder:
-    """Rebuild an encoder from what its ``describe()`` returned."""
+def restore_encoder(description: Mapping, table: DataFrame | None = None) -> Encoder:
+    """Rebuild an encoder from what its ``describe()`` returned, and from its ``table`` if it had one."""
     settings = dict(description)
     if "base" in settings:
-        settings["base"] = restore_encoder(settings["base"])
+        settings["base"] = restore_encoder(settings["base"], table)
+    elif table is not None:
+        settings["table"] = table
     return _KINDS[settings.pop("kind")](**settings)

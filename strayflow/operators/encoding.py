@@ -13,11 +13,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from strayflow.functions.indicators import Vectors, dense
 from strayflow.operators.encoders import Encoder
+from strayflow.operators.joins import lookup_join
 
 Keep = Sequence[str | Column]
 
@@ -45,10 +47,18 @@ def as_lists(vectors: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(vectors.shape[1] + 1, dtype=np.int32) * len(vectors), vectors.T.ravel())
 
 
+def with_ranks(rows: DataFrame, encoder: Encoder) -> DataFrame:
+    """Join on the ``rank_columns`` of an encoder whose vocabulary is a table. Other encoders need nothing."""
+    for name, rank in encoder.rank_columns:
+        ranks = encoder.table.where(F.col("feature") == name).select("value", "value_index")
+        rows = lookup_join(rows, ranks.toDF(name, rank), [name], "left")
+    return rows
+
+
 def encoder_input(rows: DataFrame, encoder: Encoder, keep: Keep) -> tuple[DataFrame, StructType]:
     """Prune ``rows`` to the ``keep`` columns followed by the encoder's inputs; also return the kept schema."""
     inputs = [column.alias(f"_input_{place}") for place, column in enumerate(encoder.inputs())]
-    pruned = rows.select(*keep, *inputs)
+    pruned = with_ranks(rows, encoder).select(*keep, *inputs)
     return pruned, StructType(pruned.schema.fields[: len(keep)]).toNullable()
 
 

@@ -142,6 +142,7 @@ def training_set(
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     packed = pack_blocks(rows, encoder, part, keep, keep_unscorable)
+    shuffled = shuffled or encoder.table is not None
     with ExitStack() as caches:
         stable = caches.enter_context(temporary_table(packed)) if shuffled else packed
         blocks = caches.enter_context(cached(stable))

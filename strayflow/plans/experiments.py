@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from strayflow.functions.columns import is_attack, week_start
 from strayflow.operators.categories import fit_onehot
 from strayflow.operators.encoders import Encoder, HashedEncoder, ReadyMadeEncoder
+from strayflow.operators.encoding import with_ranks
 from strayflow.operators.evaluation import CONFUSION_DDL, Confusion, confusion_by, evaluate, metrics_table
 from strayflow.operators.joins import without_copies
 from strayflow.operators.kmeans import Fit, KMeansSettings
@@ -39,7 +40,7 @@ def holdout_trial(
 def compare_encodings(training: DataFrame, test: DataFrame, kmeans: KMeansSettings = KMeansSettings()) -> DataFrame:
     """Train with hashed and with one-hot vectors, and test both on the rows that both can encode."""
     spark, onehot = training.sparkSession, fit_onehot(training)
-    common = test.where(~onehot.has_unseen_value())
+    common = with_ranks(test, onehot).where(~onehot.has_unseen_value()).to(test.schema)
 
     def trial(name: str, encoder: Encoder) -> tuple:
         detector = train_detector(training, encoder, kmeans, ALL_ROWS).detector

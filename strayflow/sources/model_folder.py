@@ -1,12 +1,14 @@
 """A detector as a folder of three small text files on any Hadoop file system.
 
 ``metadata.json`` holds ``k`` and the encoder, ``centers.jsonl`` one centre per line, and ``threshold.txt`` the
-threshold on its first line. Numbers are written with all their digits.
+threshold on its first line. Numbers are written with all their digits. An encoder's table, if it has one, is a Parquet
+folder beside the file that describes the encoder.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +31,8 @@ def save_detector(spark: SparkSession, detector: Detector, folder: str) -> None:
     The metadata is blanked first and written last, so a save that stops midway leaves a folder that is refused
     rather than a mixture of two models.
     """
-    metadata = {"class": "kmeans_detector", "version": "1.0", "k": detector.k, "encoder": detector.encoder.describe()}
+    encoder = _store_encoder(detector.encoder, files.child(folder, METADATA_FILE))
+    metadata = {"class": "kmeans_detector", "version": "1.0", "k": detector.k, "encoder": encoder}
     centers = [{"cluster_no": number, "center": center} for number, center in enumerate(detector.centers.tolist())]
     files.write_text(spark, files.child(folder, METADATA_FILE), "")
     files.write_text(spark, files.child(folder, CENTERS_FILE), "".join(json.dumps(row) + "\n" for row in centers))
@@ -43,7 +46,7 @@ def load_detector(spark: SparkSession, folder: str, threshold_path: str | None =
     center_lines = read_model_file(spark, files.child(folder, CENTERS_FILE)).splitlines()
     threshold_text = read_model_file(spark, threshold_path or files.child(folder, THRESHOLD_FILE))
     try:
-        encoder = restore_encoder(parse_metadata(metadata_json)["encoder"])
+        encoder = _stored_encoder(spark, parse_metadata(metadata_json)["encoder"], files.child(folder, METADATA_FILE))
         centers = [(int(row["cluster_no"]), list(map(float, row["center"]))) for row in map(json.loads, center_lines)]
     except (KeyError, TypeError, ValueError) as error:
         raise UnsoundModelError(f"the model in {folder} is incomplete or damaged") from error
@@ -67,13 +70,32 @@ def save_threshold(spark: SparkSession, threshold: float, path: str) -> None:
 
 
 def save_encoder(spark: SparkSession, encoder: Encoder, path: str) -> None:
-    """Save a fitted encoder on its own, as one JSON file."""
-    files.write_text(spark, path, json.dumps(encoder.describe()) + "\n")
+    """Save a fitted encoder on its own, as one JSON file and its table, if any."""
+    files.write_text(spark, path, json.dumps(_store_encoder(encoder, path)) + "\n")
 
 
 def load_encoder(spark: SparkSession, path: str) -> Encoder:
     """Load what :func:`save_encoder` wrote."""
-    return restore_encoder(json.loads(read_model_file(spark, path)))
+    return _stored_encoder(spark, json.loads(read_model_file(spark, path)), path)
+
+
+def _store_encoder(encoder: Encoder, path: str) -> dict:
+    """Write the encoder's table, if any, to a new folder beside ``path``, and return the description for that file."""
+    if encoder.table is None:
+        return encoder.describe()
+    suffix = f".table-{uuid.uuid4().hex}"
+    encoder.table.write.parquet(f"{path}{suffix}")
+    return {**encoder.describe(), "table_suffix": suffix}
+
+
+def _stored_encoder(spark: SparkSession, description: dict, path: str) -> Encoder:
+    settings = dict(description)
+    if "table_suffix" not in settings:
+        return restore_encoder(settings)
+    folder = f"{path}{settings.pop('table_suffix')}"
+    if not files.exists(spark, folder):
+        raise UnsoundModelError(f"the model is incomplete: {folder} is missing")
+    return restore_encoder(settings, spark.read.parquet(folder))
 
 
 def read_model_file(spark: SparkSession, path: str) -> str:
