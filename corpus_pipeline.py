@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from strayflow.llm.jaccard_join import drop_near_duplicates
 from strayflow.llm.line_dedup import drop_repeated_lines
 from strayflow.llm.quality_rules import drop_low_quality
-from strayflow.llm.queries import read_corpus_table, sequence_layout
+from strayflow.llm.queries import read_corpus_table, sequence_pieces
 from strayflow.llm.substring_dedup import drop_repeated_passages
 from strayflow.runtime import materialize, scratch_scope
 
@@ -40,8 +40,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and give each piece its place in a sequence of 1024 tokens."""
-    return sequence_layout(docs)
+    """Tokenize the documents and return each piece's token ids with its place in a sequence of 1024 tokens."""
+    return sequence_pieces(docs)
 
 
 STAGES = [

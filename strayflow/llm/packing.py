@@ -21,8 +21,9 @@ from strayflow.llm.arrays import bounds_of, rows_of, text_chunks, to_binary
 from strayflow.llm.bpe import Codec, map_with_codec
 from strayflow.llm.corpus import texts_of
 from strayflow.llm.packing_plan import plan_sequences
+from strayflow.operators.joins import lookup_join
 from strayflow.operators.running_totals import running_totals
-from strayflow.runtime import collect_bounded, local_table, materialize
+from strayflow.runtime import collect_bounded, local_table, materialize, scratch_scope
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLOTS = (
@@ -83,6 +84,15 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def pack_wide_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+    """:func:`pack_pieces` for rows that hold their tokens: they are stored once, and only their lengths are sorted."""
+    stored = materialize(pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id()))
+    with scratch_scope(pieces.sparkSession) as keep:
+        layout = pack_pieces(stored.select("_row", "doc_id", "piece", "length"), capacity)
+        places = keep(layout.select("_row", "sequence_id", "offset"))
+    return lookup_join(stored, places, ["_row"]).drop("_row")
+
+
 def pack_documents(docs: DataFrame, tokenizer: Tokenizer, capacity: int, end_id: int) -> DataFrame:
     """One row per training sequence: ``sequence_id``, its ``ids`` and the ``lengths`` of its pieces in order."""
     placed = pack_pieces(cut_pieces(docs, tokenizer, capacity, end_id), capacity)

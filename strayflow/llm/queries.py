@@ -14,7 +14,7 @@ from strayflow.llm.embedding_dedup import dedup_embeddings
 from strayflow.llm.jaccard_join import jaccard_components
 from strayflow.llm.language_model import score_corpus
 from strayflow.llm.line_dedup import dedup_lines
-from strayflow.llm.packing import cut_pieces, pack_pieces
+from strayflow.llm.packing import cut_pieces, pack_pieces, pack_wide_pieces
 from strayflow.llm.quality_classifier import classify_quality
 from strayflow.llm.quality_rules import judge_quality
 from strayflow.llm.substring_dedup import dedup_passages
@@ -92,11 +92,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_corpus(read_corpus_table(spark, data_dir, "documents"), folds=10)
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    tokenizer = load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    return cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID).withColumn("ids_crc32", F.crc32("ids"))
+
+
+def sequence_pieces(docs: DataFrame) -> DataFrame:
+    """:func:`sequence_layout` with each piece's ``ids``. Joined in order of ``offset``, they are the sequences."""
+    return pack_wide_pieces(_pieces(docs), SEQUENCE_TOKENS)
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """The place of every piece of ``docs`` in sequences of 1024 tokens, with a checksum in place of its ids."""
-    tokenizer = load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
-    pieces = cut_pieces(docs, tokenizer, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return pack_pieces(_pieces(docs).drop("ids"), SEQUENCE_TOKENS)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,11 @@
+import zlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from strayflow.llm.bpe import load_tokenizer, tokenizer_file
+from strayflow.llm.queries import END_OF_DOCUMENT_ID, SEQUENCE_TOKENS
 from strayflow.runtime import materialize
 from tests.llm.support import CLASHING, ODD_ROWS, bag, corpus, edited, prose
 
@@ -38,8 +43,28 @@ def test_stages_that_rewrite_texts_pass_odd_rows_through(spark, tmp_path, stage)
     assert bag(stage(spark, docs, str(tmp_path))) == bag(docs)
 
 
+def test_the_result_alone_gives_the_sequences_of_the_cleaned_texts(spark, tmp_path):
+    clean = {n: prose(n, 400, 50) for n in range(8)}
+    docs = corpus(spark, [(n, f"{text}\n{FOOTER}") for n, text in clean.items()])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
+
+    sequences, documents = {}, {}
+    for piece in sorted(pieces, key=lambda piece: piece.offset):
+        sequence = sequences.setdefault(piece.sequence_id, [])
+        assert (piece.offset, piece.ids_crc32) == (len(sequence), zlib.crc32(piece.ids))
+        sequence += np.frombuffer(piece.ids, "<u4").tolist()
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        documents.setdefault(piece.doc_id, []).extend(sequences[piece.sequence_id][piece.offset :][: piece.length])
+
+    tokenizer = load_tokenizer(tokenizer_file("byte_bpe_50k.json"))
+    assert max(map(len, sequences.values())) == SEQUENCE_TOKENS
+    assert {ids[-1] for ids in documents.values()} == {END_OF_DOCUMENT_ID}
+    assert {n: tokenizer.decode(ids[:-1]) for n, ids in documents.items()} == clean | {7: f"{clean[7]}\n{FOOTER}"}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     corpus(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
-    assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert packed.columns == ["doc_id", "piece", "start", "length", "ids", "ids_crc32", "sequence_id", "offset"]
     assert packed.collect() == []
