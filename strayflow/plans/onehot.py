@@ -9,14 +9,13 @@ from strayflow.operators.categories import fit_onehot
 from strayflow.operators.clusters import center_table
 from strayflow.operators.encoding import encode
 from strayflow.operators.kmeans import KMeansSettings, fit_centers
-from strayflow.operators.scoring import score
 from strayflow.operators.training import Calibration, calibrate
 from strayflow.operators.training_set import training_set
 from strayflow.operators.triage import first_anomalies
-from strayflow.runtime import cached, local_table
+from strayflow.runtime import local_table, temporary_table
 from strayflow.sources.connections import Source, load_connections
 from strayflow.sources.model_folder import load_encoder
-from strayflow.sources.screening import Screening, skipped_record
+from strayflow.sources.screening import Screening, score_with_skipped
 
 # A larger sample and a lower quantile than usual: about a tenth of the training traffic is flagged.
 SENSITIVE_CALIBRATION = Calibration(quantile=0.90, fraction=0.15)
@@ -37,8 +36,7 @@ def train_and_score(
     training_rows, rows = load_connections(spark, training), load_connections(spark, traffic)
     with screening.encoded(training_rows, "training", fit_onehot(training_rows), calibration.part()) as (vectors, _):
         detector = calibrate(vectors, fit_centers(vectors, kmeans), calibration.quantile).detector
-    keep = ["conn_id", skipped_record(rows, detector.encoder)]
-    with cached(score(rows, detector, keep, keep_unscorable=True)) as scores:
+    with temporary_table(score_with_skipped(rows, detector, ["conn_id"]).drop("cluster_no")) as scores:
         screening.settle(scores, "traffic")
         tally = ["count(sq_dist)", "count_if(skipped.reason = 'unseen_value')", "count_if(is_anomaly)"]
         scored, unseen, flagged = scores.selectExpr(*tally).first()

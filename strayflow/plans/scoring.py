@@ -13,7 +13,7 @@ from strayflow.runtime import cached, local_table
 from strayflow.sources.connections import Source, load_connections
 from strayflow.sources.model_folder import load_detector, save_threshold
 from strayflow.sources.reports import METRIC_TITLES, write_report
-from strayflow.sources.screening import Screening, skipped_record
+from strayflow.sources.screening import Screening, score_with_skipped
 from strayflow.sources.stored_table import StoredTable
 
 
@@ -37,7 +37,7 @@ def count_anomalies(
 ) -> DataFrame:
     """:func:`score_pretrained` for a loaded detector. One read of the input serves screening and counting."""
     rows = load_connections(spark, traffic)
-    scores = score(rows, detector, [skipped_record(rows, detector.encoder)], keep_unscorable=True)
+    scores = score_with_skipped(rows, detector)
     with cached(scores.select("skipped", "is_anomaly")) as outcomes:
         screening.settle(outcomes, "traffic")
         tally = ["count(is_anomaly)", "count_if(is_anomaly IS NULL)", "count_if(is_anomaly)"]

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from strayflow import files
 from strayflow.errors import UnscorableRowsError
 from strayflow.functions.columns import as_json_record, fields_where, is_scorable
+from strayflow.operators.detector import Detector
 from strayflow.operators.encoders import Encoder
 from strayflow.operators.encoding import Keep
+from strayflow.operators.scoring import score
 from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.runtime import fresh_folder
 from strayflow.sources.stored_table import StoredTable
@@ -24,10 +26,25 @@ _log = logging.getLogger(__name__)
 
 def skipped_record(rows: DataFrame, encoder: Encoder | None = None) -> Column:
     """The ``skipped`` column: null for a scorable row, else the ``reason`` and the whole row as a JSON ``record``."""
+    return _skipped(rows, encoder.has_unseen_value() if encoder else F.lit(False))
+
+
+def score_with_skipped(rows: DataFrame, detector: Detector, keep: Keep = ()) -> DataFrame:
+    """Every row's ``keep`` columns, its :func:`skipped_record` and its scores, from one pass through Python.
+
+    Scoring looks every value up anyway. So rows that may hold an unseen one take their record along, and lose it
+    again if they get a score.
+    """
+    suspected = _skipped(rows, detector.encoder.may_have_unseen_value())
+    scores = score(rows, detector, [*keep, suspected], keep_unscorable=True)
+    confirmed = F.expr("is_anomaly IS NULL OR skipped.reason = 'faulty_feature'")
+    return scores.withColumn("skipped", F.when(confirmed, F.col("skipped")))
+
+
+def _skipped(rows: DataFrame, is_unseen: Column) -> Column:
     record = as_json_record(rows.columns).alias("record")
     faulty, unseen = (F.struct(F.lit(reason).alias("reason"), record) for reason in ("faulty_feature", "unseen_value"))
-    skipped = F.when(~is_scorable(), faulty)
-    return (skipped.when(encoder.has_unseen_value(), unseen) if encoder else skipped).alias("skipped")
+    return F.when(~is_scorable(), faulty).when(is_unseen, unseen).alias("skipped")
 
 
 @dataclass(frozen=True)
