@@ -23,7 +23,8 @@ from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from strayflow.errors import StrayflowError
 from strayflow.llm.arrays import bounds_of, from_binary, from_lists, rows_of, text_chunks, to_binary, to_lists
-from strayflow.llm.corpus import limit_batch_bytes, texts_of
+from strayflow.llm.corpus import texts_of
+from strayflow.runtime import limit_batch_bytes
 
 _REMEMBERED_SEGMENTS = 250_000
 _LONGEST_REMEMBERED = 32

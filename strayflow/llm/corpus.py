@@ -12,12 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayflow.operators.joins import lookup_join
+from strayflow.runtime import limit_batch_bytes
 
 IDENTITY = ["id", "tag"]
 FIRST_STAND_IN = 1 << 62
-BATCH_BYTES = 6 << 20
-
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def id_or_stand_in(id_column: str, content: Column) -> Column:
@@ -31,16 +29,6 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
-def limit_batch_bytes(spark: SparkSession) -> None:
-    """Have Spark send Python small batches, unless the session says otherwise.
-
-    By default a batch is 10,000 rows or 64 MB, and both sides of every task keep several copies of one. Plans read the
-    setting only when they run, so it has to stay on the session.
-    """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
-
-
 def texts_of(docs: DataFrame, *further: Column) -> DataFrame:
     """``doc_id``, any further columns and a ``text`` that is never null, ready to be handed to Python."""
     limit_batch_bytes(docs.sparkSession)

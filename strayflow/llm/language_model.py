@@ -20,10 +20,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayflow.llm.arrays import bounds_of, from_binary, run_bounds, text_chunks, to_lists
-from strayflow.llm.corpus import BATCH_BYTES, is_held_out, texts_of
+from strayflow.llm.corpus import is_held_out, texts_of
 from strayflow.llm.gru import END, Network, Trainer, log_likelihoods
 from strayflow.llm.words import Words
-from strayflow.runtime import MERGE_GROUP, materialize, merge_in_levels, scratch_scope
+from strayflow.runtime import BATCH_BYTES, MERGE_GROUP, materialize, merge_in_levels, scratch_scope
 
 SMOOTHING = 0.1
 _OTHER = 1

@@ -23,10 +23,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from strayflow import files
 from strayflow.errors import StrayflowError
 from strayflow.llm.arrays import CHUNK_BYTES, text_chunks
-from strayflow.llm.corpus import limit_batch_bytes, whole_text
+from strayflow.llm.corpus import whole_text
 from strayflow.llm.warc_format import DamagedArchiveError, Record, read_records, sha1_label, write_record
 from strayflow.operators.joins import lookup_join
-from strayflow.runtime import materialize, scratch_scope
+from strayflow.runtime import limit_batch_bytes, materialize, scratch_scope
 
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 # The name that the WARC standard gives to revisits of an identical payload.

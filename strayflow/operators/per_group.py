@@ -20,7 +20,7 @@ from strayflow.operators.quantiles import grouped_quantiles
 from strayflow.operators.training import DEFAULT_QUANTILE
 from strayflow.operators.training_set import TrainingSet, training_set
 from strayflow.operators.vector_blocks import BLOCK_COLUMNS, pack_blocks, unpack_blocks
-from strayflow.runtime import local_table, materialize, scratch_scope
+from strayflow.runtime import BATCH_BYTES, local_table, materialize, scratch_scope
 
 _HOT_GROUP_BLOCKS = 200
 _CENTERS_SCHEMA = "part string, centers array<array<double>>"
@@ -67,12 +67,17 @@ def _score_blocks(blocks: DataFrame, models: DataFrame, encoder: Encoder) -> Dat
     """Join each block, rather than each row, to its group's centres, and score it."""
 
     def score_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scored = []
-            for part, _, vectors, (centers, threshold) in unpack_blocks([batch], encoder):
-                _, distances = assign(vectors, centers.values.flatten().to_numpy().reshape(-1, encoder.dims))
-                columns = [pa.repeat(part, len(distances)), distances, distances > threshold.as_py()]
-                scored.append(pa.record_batch(columns, ["part", "sq_dist", "is_anomaly"]))
+        scored, size = [], 0
+        for part, _, vectors, (centers, threshold) in unpack_blocks(batches, encoder):
+            _, distances = assign(vectors, centers.values.flatten().to_numpy().reshape(-1, encoder.dims))
+            columns = [pa.repeat(part, len(distances)), distances, distances > threshold.as_py()]
+            scored.append(pa.record_batch(columns, ["part", "sq_dist", "is_anomaly"]))
+            # The scores of a flood are far larger than its compressed blocks, so they are measured themselves.
+            size += scored[-1].get_total_buffer_size()
+            if size >= BATCH_BYTES:
+                yield pa.concat_batches(scored)
+                scored, size = [], 0
+        if scored:
             yield pa.concat_batches(scored)
 
     paired = lookup_join(blocks, models, ["part"], hot_key_rows=_HOT_GROUP_BLOCKS)

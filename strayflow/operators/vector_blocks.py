@@ -8,6 +8,7 @@ so picking parts is a filter.
 from __future__ import annotations
 
 import itertools
+import sys
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql.types import ArrayType, StructType
 from strayflow.functions.indicators import Vectors
 from strayflow.operators.encoders import Encoder
 from strayflow.operators.encoding import Keep, encoder_input, vector_batches
+from strayflow.runtime import limit_batch_bytes
 
 BLOCK_COLUMNS = ("part", "block_id", "row_count", "payload")
 BLOCK_ROWS = 2_500
@@ -28,6 +30,7 @@ BLOCK_ROWS = 2_500
 UNSCORABLE = "unscorable"
 
 _BLOCK_SCHEMA = "part string, block_id bigint, row_count bigint, payload binary"
+_REGROUPED_BYTES = 64 << 20
 
 
 class Block(NamedTuple):
@@ -46,15 +49,19 @@ def pack_blocks(
 
     With ``keep_unscorable``, the other rows make up the part ``UNSCORABLE``.
     """
+    # Blocks are so large that the limit on a batch's rows does not bound what a task holds when it reads them.
+    limit_batch_bytes(rows.sparkSession)
     part = F.lit("") if part is None else part.cast("string")
     pruned, kept_schema = encoder_input(rows, encoder, [part.alias("part"), *keep])
     schema = StructType.fromDDL(_BLOCK_SCHEMA)
     for column in kept_schema.fields[1:]:
         schema.add(column.name, ArrayType(column.dataType))
     names, kept_count = schema.names, len(kept_schema)
+    batch_rows = int(rows.sparkSession.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"))
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block_ids = itertools.count(TaskContext.get().partitionId() << 32)
+        batches = _regrouped(batches, batch_rows if batch_rows > 0 else sys.maxsize)
         for (parts, *kept), cells, _, scorable in vector_batches(batches, encoder, kept_count):
             groups = list(_block_rows(parts, scorable))
             if keep_unscorable and not scorable.all():
@@ -76,6 +83,20 @@ def pack_blocks(
     return pruned.mapInArrow(pack, schema)
 
 
+def _regrouped(batches: Iterable[pa.RecordBatch], batch_rows: int) -> Iterator[pa.RecordBatch]:
+    """Batches of ``batch_rows`` rows, so that the limit on bytes moves no row to another block and seeded draw."""
+    held, missing, size = [], batch_rows, 0
+    for batch in batches:
+        while taken := min(missing, len(batch)):
+            held.append(batch.slice(0, taken))
+            batch, missing, size = batch.slice(taken), missing - taken, size + held[-1].nbytes
+            if not missing or size >= _REGROUPED_BYTES:
+                yield pa.concat_batches(held) if len(held) > 1 else held[0]
+                held, missing, size = [], batch_rows, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _block_rows(parts: pa.Array, scorable: np.ndarray) -> Iterator[tuple[str, np.ndarray]]:
     """Divide a batch's scorable rows into blocks: the part and the row positions of each."""
     distinct = parts.dictionary_encode(null_encoding="encode")
