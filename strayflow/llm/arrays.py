@@ -24,6 +24,13 @@ def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTE
         chunks = max(1, round(starts[-1] / chunk_bytes))
         for first, last in pairwise(run_bounds(starts[:-1] * chunks // starts[-1])):
             yield batch.slice(first, last - first)
+        release_freed_memory()
+
+
+def release_freed_memory() -> None:
+    """Hand freed memory back to the system. A worker lives on for other jobs, and would otherwise keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def bounds_of(lengths) -> np.ndarray:

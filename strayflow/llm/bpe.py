@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, decoders, models, pre_tokenizers
 
 from strayflow.errors import StrayflowError
-from strayflow.llm.arrays import bounds_of, from_binary, from_lists, rows_of, text_chunks, to_binary, to_lists
+from strayflow.llm.arrays import (
+    bounds_of,
+    from_binary,
+    from_lists,
+    release_freed_memory,
+    rows_of,
+    text_chunks,
+    to_binary,
+    to_lists,
+)
 from strayflow.llm.corpus import texts_of
 from strayflow.runtime import limit_batch_bytes
 
@@ -173,10 +182,9 @@ def map_with_codec(
     definition = rows.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release_freed_memory()
         yield from step(Codec(definition.value), batches)
-        # The worker lives on for other jobs, and would otherwise keep the codec's freed memory.
-        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
-            pool.release_unused()
+        release_freed_memory()
 
     return rows.mapInArrow(run, schema)
 

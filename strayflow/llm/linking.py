@@ -59,8 +59,9 @@ def link_sets(postings: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     """
     leader_links = _verified(_leader_pairs(postings, similarity), sets, similarity)
     floods = connected_components(leader_links)
-    grouped = lookup_join(postings, floods, ["node"], "left").withColumn("component", F.coalesce("component", "node"))
-    candidates = _with_enough_matches(_meeting_pairs(grouped, similarity), postings, similarity)
+    listed = materialize(_listings(postings, floods))
+    grouped = listed.select("node", "size", "component", F.inline("entries"))
+    candidates = _with_enough_matches(_meeting_pairs(grouped, similarity), listed, similarity)
     links = _verified(candidates, sets, similarity)
     components = connected_components(links.unionByName(floods.toDF("node", "other")))
 
@@ -87,6 +88,13 @@ def _leader_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return pairs.select("node", "other", "size").distinct()
 
 
+def _listings(postings: DataFrame, floods: DataFrame) -> DataFrame:
+    """One row per node: its postings as ``entries``, and its ``component`` so far, looked up once for them all."""
+    entries = F.collect_list(F.struct("token", "reach", "matches")).alias("entries")
+    listed = postings.groupBy("node").agg(F.max("size").alias("size"), entries)
+    return listed.join(floods, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _meeting_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     """Pairs of different components, the larger set first, that meet in a list where both have enough in reach."""
     size, other_size, reach = F.col("size"), F.col("other_size"), F.col("reach")
@@ -104,7 +112,7 @@ def _meeting_pairs(postings: DataFrame, similarity: Similarity) -> DataFrame:
     return hits.groupBy("node", "other", "size", "other_size").agg(F.min("matches").alias("matches"))
 
 
-def _with_enough_matches(pairs: DataFrame, postings: DataFrame, similarity: Similarity) -> DataFrame:
+def _with_enough_matches(pairs: DataFrame, listed: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose prefixes, each lengthened by ``matches - 1``, have ``matches`` tokens in common.
 
     The further lists are consulted only for pairs that have met, so they can remove candidates but add none.
@@ -113,7 +121,7 @@ def _with_enough_matches(pairs: DataFrame, postings: DataFrame, similarity: Simi
     def in_prefix(entry: Column) -> Column:
         return similarity.met(entry["reach"] + F.col("matches") - 1, F.col("size"), F.col("other_size"))
 
-    listed = materialize(postings.groupBy("node").agg(F.collect_list(F.struct("token", "reach")).alias("entries")))
+    listed = listed.select("node", "entries")
     both = pairs.join(listed, "node").join(listed.toDF("other", "other_entries"), "other")
     shared = F.array_intersect(*(F.filter(side, in_prefix)["token"] for side in ("entries", "other_entries")))
     return both.where(F.size(shared) >= F.col("matches")).select("node", "other", "size")
